@@ -20,13 +20,16 @@ class Detector(ABC):
     mask_token = "<mask>"
     pad_token = "<pad>"
 
-    def loaded(self) -> Detector:
-        """The detector, ready for use in this task. A failure here fails the job and is not blamed on a script."""
-        return self
+    def load(self) -> None:
+        """Get ready in this task, if not yet done. A failure here fails the job and is not blamed on a script."""
 
     @abstractmethod
     def tokenize(self, code: str) -> list[str]:
-        """The tokens that the model reads, special ones included."""
+        """The tokens that the model reads, special ones included, cut at its input length."""
+
+    @abstractmethod
+    def windows(self, code: str, overlap: int) -> list[list[str]]:
+        """Inputs that together cover the whole code, of which neighbours share ``overlap`` tokens."""
 
     @abstractmethod
     def embed(self, tokens: list[str]) -> np.ndarray:
@@ -49,6 +52,12 @@ def loss(logits: np.ndarray) -> float:
     return float(-np.log(_sigmoid(logits[1] - logits[0]) + LOSS_EPSILON))
 
 
+def loss_slope(margin: np.ndarray) -> np.ndarray:
+    """The derivative of the loss with respect to the margin: the vulnerable logit minus the safe one."""
+    vulnerable = _sigmoid(margin)
+    return -vulnerable * _sigmoid(-margin) / (vulnerable + LOSS_EPSILON)
+
+
 class AttentionPoolingDetector(Detector):
     """Adds position vectors to the token vectors, pools them with attention heads and classifies the result."""
 
@@ -70,6 +79,9 @@ class AttentionPoolingDetector(Detector):
     def tokenize(self, code: str) -> list[str]:
         return self.tokenizer(code)
 
+    def windows(self, code: str, overlap: int) -> list[list[str]]:
+        return self.tokenizer.windows(code, overlap)
+
     def embed(self, tokens: list[str]) -> np.ndarray:
         return self.token_vectors.take(list(map(self.rows.__getitem__, tokens)), axis=0)
 
@@ -87,10 +99,7 @@ class AttentionPoolingDetector(Detector):
         direction = self.classes[1] - self.classes[0]
         evidence = (inputs @ direction)[:, None, :]
         pooled = (weights * evidence).sum(axis=2, keepdims=True)
-        margin = pooled.mean(axis=(1, 2))
-        vulnerable = _sigmoid(margin)
-        slope = -vulnerable * _sigmoid(-margin) / (vulnerable + LOSS_EPSILON)
-        pull = weights * (slope / len(self.heads))[:, None, None]
+        pull = weights * (loss_slope(pooled.mean(axis=(1, 2))) / len(self.heads))[:, None, None]
         return np.outer(pull.sum(axis=(0, 1)), direction) + (pull * (evidence - pooled)).sum(axis=0).T @ self.heads
 
     def _attend(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -28,6 +28,14 @@ class SubwordTokenizer:
         room = self.max_tokens - 2
         return [START, *self.pieces(code, room)[:room], END]
 
+    def windows(self, code: str, overlap: int) -> list[list[str]]:
+        """All pieces of the code, as framed inputs of which neighbours share ``overlap`` pieces."""
+        pieces, room = self.pieces(code), self.max_tokens - 2
+        if not 0 <= overlap < room:
+            raise ValueError(f"the overlap must be less than {room} pieces")
+        starts = range(0, max(len(pieces) - overlap, 1), room - overlap)
+        return [[START, *pieces[start : start + room], END] for start in starts]
+
     def pieces(self, code: str, enough: float = float("inf")) -> list[str]:
         """The pieces of the code in order, up to the unit that brings their number to ``enough``."""
         if len(self._pieces_of) > _REMEMBERED_UNITS:

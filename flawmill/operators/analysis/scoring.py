@@ -48,11 +48,11 @@ def run_detector(
     def analyse(code: str | None) -> list[tuple]:
         if code is None:
             return [(*nothing, None)]
-        model = detector.loaded()
+        detector.load()
         try:
-            tokens = model.tokenize(code)
-            vectors = model.embed(tokens)
-            return [(tokens if with_tokens else None, *[m.compute(model, vectors) for m in measures], None)]
+            tokens = detector.tokenize(code)
+            vectors = detector.embed(tokens)
+            return [(tokens if with_tokens else None, *[m.compute(detector, vectors) for m in measures], None)]
         except Exception as error:
             return [(*nothing, f"{type(error).__name__}: {error}")]
 
@@ -80,6 +80,32 @@ def score(scripts: DataFrame, detector: Detector, keep_code: bool = False) -> Da
     return with_verdict(run_detector(scripts, detector, LOGITS, with_tokens=False, keep_code=keep_code))
 
 
+def score_in_windows(scripts: DataFrame, detector: Detector, overlap: int = 64) -> DataFrame:
+    """Judge each script by its riskiest window, so that code beyond the detector's input length counts too.
+
+    ``missed_by_opening`` marks the vulnerable scripts that :func:`score`, which reads one window, calls safe.
+    """
+
+    def window_logits(code: str) -> list[tuple]:
+        detector.load()
+        return [([detector.logits(detector.embed(tokens)) for tokens in detector.windows(code, overlap)],)]
+
+    margins = F.transform("by_window", lambda logits: logits[1] - logits[0])
+    riskiest = F.array_position("margins", F.array_max("margins")).cast("int")
+    scored = (
+        flat_map(scripts, "code", window_logits, "by_window array<array<double>>")
+        .withColumn("margins", margins)
+        .select(
+            *scripts.drop("code").columns,
+            F.size("by_window").alias("windows"),
+            riskiest.alias("riskiest_window"),
+            ((F.array_max("margins") > 0) & (F.col("margins")[0] <= 0)).alias("missed_by_opening"),
+            F.element_at("by_window", riskiest).alias("logits"),
+        )
+    )
+    return with_verdict(scored)
+
+
 def evaluate_detector(samples: DataFrame, detector: Detector) -> DataFrame:
     """The confusion matrix and its ratios for each split of a labelled dataset. Vulnerable is the positive class."""
     labelled = samples.where(F.col("code").isNotNull() & F.col("label").isin(0, 1))

@@ -30,6 +30,11 @@ def score_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_scripts(inputs.scripts(spark, data_dir), inputs.detector(spark, data_dir), target).drop("error")
 
 
+def score_whole_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every script by all of its code, in overlapping windows, and show what the token limit hides."""
+    return scoring.score_in_windows(inputs.scripts(spark, data_dir), inputs.detector(spark, data_dir))
+
+
 def gradient_saliency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each token by how strongly a small change to it moves the verdict."""
     return attribution.token_scores(_measured(spark, data_dir, SALIENCY), "saliency")

@@ -53,7 +53,7 @@ def stream_workspace_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each workspace's daily cost current as usage records and corrections arrive."""
     source, prices = table_path(data_dir, "billing_usage"), read_table(spark, data_dir, "list_prices")
-    days = _caught_up(telemetry.follow_usage(spark, source, prices, scratch_folder(spark, "cost"), _options(spark)))
+    days = telemetry.follow_usage(spark, source, prices, scratch_folder(spark, "cost"), _options(spark)).result()
     amounts = [F.col(name).cast("double") for name in ("daily_cost_usd", "daily_usage_quantity")]
     return days.select(*DAY_KEY, "usage_rows", *amounts)
 
@@ -61,27 +61,22 @@ def stream_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the state and duration of every job run current as its periods arrive."""
     source = table_path(data_dir, "job_run_periods")
-    runs = _caught_up(telemetry.follow_job_runs(spark, source, scratch_folder(spark, "runs"), _options(spark)))
+    runs = telemetry.follow_job_runs(spark, source, scratch_folder(spark, "runs"), _options(spark)).result()
     return runs.select(*RUN_KEY, "periods", "result_state", "run_start_time", "run_end_time", "run_duration_seconds")
 
 
 def stream_node_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each cluster's hourly load current as node samples arrive."""
     source = table_path(data_dir, "node_samples")
-    return _caught_up(telemetry.follow_node_samples(spark, source, scratch_folder(spark, "load"), _options(spark)))
+    return telemetry.follow_node_samples(spark, source, scratch_folder(spark, "load"), _options(spark)).result()
 
 
 def stream_ml_metrics(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Keep the latest and best metrics of the live ML runs current while they train."""
     source, runs = table_path(data_dir, "ml_metrics"), read_table(spark, data_dir, "ml_runs")
     target = scratch_folder(spark, "metrics")
-    return _caught_up(telemetry.follow_ml_metrics(spark, source, runs, window, target, _options(spark)))
+    return telemetry.follow_ml_metrics(spark, source, runs, window, target, _options(spark)).result()
 
 
 def _options(spark: SparkSession) -> StreamOptions:
     return StreamOptions(scratch_folder(spark, "checkpoint"))
-
-
-def _caught_up(stream: telemetry.Maintained) -> DataFrame:
-    stream.query.awaitTermination()
-    return stream.table.read()

@@ -32,7 +32,7 @@ def follow_scripts(
 
 
 def read_verdicts(spark: SparkSession, target: str, ticket_id: str | None = None) -> DataFrame:
-    """What :func:`follow_scripts` has stored so far, for all tickets or for one."""
+    """Look up the verdicts that the script stream has stored so far, for all tickets or for one."""
     verdicts = spark.read.schema(VERDICT_SCHEMA).parquet(clean_path(target))
     return verdicts if ticket_id is None else verdicts.where(F.col("ticket_id") == ticket_id)
 

@@ -26,6 +26,11 @@ class Maintained(NamedTuple):
     query: StreamingQuery
     table: StoredTable
 
+    def result(self) -> DataFrame:
+        """Wait for the query to end, and read the table."""
+        self.query.awaitTermination()
+        return self.table.read()
+
 
 def follow_usage(spark: SparkSession, source: str, prices: DataFrame, target: str, options: StreamOptions) -> Maintained:
     """Cost and quantity per workspace and day."""

@@ -6,6 +6,7 @@ import io
 import math
 import tarfile
 import zipfile
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from decimal import Decimal
 from importlib import import_module
@@ -50,6 +51,16 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples, sorted by their first columns."""
+    chosen = result.select(*columns) if columns else result
+    return [tuple(row.values()) for row in rows_of(chosen.orderBy(*chosen.columns))]
+
+
+def only(rows: Iterable[dict], *columns: str) -> list[dict]:
+    return [{name: row[name] for name in columns} for row in rows]
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as database:
         for name in SCHEMAS:
