@@ -37,7 +37,7 @@ def is_switched_on(flag: Column | str) -> Column:
 def word_text(text: Column | str) -> Column:
     """The text's words, its lower-cased runs of ASCII letters and digits, with one space between them."""
     # Lower-casing comes last because it maps a few other letters, such as the Kelvin sign, into ASCII.
-    return F.lower(F.trim(F.regexp_replace(text, "[^A-Za-z0-9]+", " ")))
+    return F.lower(F.trim(F.regexp_replace(text, r"\P{Alnum}+", " ")))
 
 
 def words(text: Column | str) -> Column:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flawmill.models.subwords import SubwordTokenizer
+from flawmill.models.subwords import SubwordTokenizer, TokenBatch
 from flawmill.models.weights import Vectors, fetch_vectors
 
 # Attributions explain the loss -ln(p + LOSS_EPSILON), where p is the probability that the code is vulnerable.
@@ -15,41 +17,46 @@ LOSS_EPSILON = 1e-8
 
 
 class Detector(ABC):
-    """A two-class code classifier. It travels to the tasks, which call it with one script at a time."""
+    """A two-class code classifier. It travels to the tasks, which call it with a few scripts at a time.
 
+    A script's results must not depend on the other scripts of its batch.
+    """
+
+    vocabulary: pa.Array
+    token_vectors: np.ndarray
     mask_token = "<mask>"
     pad_token = "<pad>"
 
     def load(self) -> None:
-        """Get ready in this task, if not yet done. A failure here fails the job and is not blamed on a script."""
+        """Get ready in this task. A failure here fails the job and is not blamed on a script."""
 
     @abstractmethod
-    def tokenize(self, code: str) -> list[str]:
+    def tokenize(self, codes: Sequence[str]) -> TokenBatch:
         """The tokens that the model reads, special ones included, cut at its input length."""
 
     @abstractmethod
-    def windows(self, code: str, overlap: int) -> list[list[str]]:
-        """Inputs that together cover the whole code, of which neighbours share ``overlap`` tokens."""
+    def windows(self, codes: Sequence[str], overlap: int) -> list[list[Sequence[int]]]:
+        """Per script, inputs that together cover all of it, of which neighbours share ``overlap`` tokens."""
 
     @abstractmethod
-    def embed(self, tokens: list[str]) -> np.ndarray:
-        """One vector per token, without anything that depends on its position."""
+    def logits(self, batch: TokenBatch, scale: float = 1.0) -> np.ndarray:
+        """Per script, the logits for safe and for vulnerable, with all token vectors multiplied by ``scale``."""
 
     @abstractmethod
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        """The logits for safe and for vulnerable."""
+    def attention(self, batch: TokenBatch) -> np.ndarray:
+        """Per token, the attention that the classifier pays to it, averaged over heads and layers."""
 
     @abstractmethod
-    def attention(self, vectors: np.ndarray) -> np.ndarray:
-        """The attention that the classifier pays to each token, averaged over heads and layers."""
+    def loss_gradient(self, batch: TokenBatch, origin: np.ndarray, points: Sequence[float]) -> np.ndarray:
+        """Per token, the gradient of the loss with respect to its vector, averaged over ``points``.
 
-    @abstractmethod
-    def loss_gradient(self, variants: np.ndarray) -> np.ndarray:
-        """The gradient of the loss with respect to each token vector, summed over a stack of input variants."""
+        At point 0 every token vector is ``origin``, at point 1 it is the token's own, and between them it lies on
+        the straight line.
+        """
 
 
-def loss(logits: np.ndarray) -> float:
-    return float(-np.log(_sigmoid(logits[1] - logits[0]) + LOSS_EPSILON))
+def loss(logits: np.ndarray) -> np.ndarray:
+    return -np.log(_sigmoid(logits[:, 1] - logits[:, 0]) + LOSS_EPSILON)
 
 
 def loss_slope(margin: np.ndarray) -> np.ndarray:
@@ -59,15 +66,20 @@ def loss_slope(margin: np.ndarray) -> np.ndarray:
 
 
 class AttentionPoolingDetector(Detector):
-    """Adds position vectors to the token vectors, pools them with attention heads and classifies the result."""
+    """Adds position vectors to the token vectors, pools them with attention heads and classifies the result.
+
+    The model sees an input only through its dot products with the head and class vectors. Those are worked out
+    once per vocabulary token and position, as rows of affinities followed by two rows of class evidence.
+    """
 
     def __init__(self, tokens: Vectors, positions: np.ndarray, heads: np.ndarray, classes: np.ndarray) -> None:
         self.tokenizer = SubwordTokenizer(tokens.names, len(positions))
-        self.rows = {name: row for row, name in enumerate(tokens.names)}
-        self.token_vectors = tokens.matrix
-        self.positions = positions
-        self.heads = heads
-        self.classes = classes
+        if missing := self.tokenizer.vocabulary[len(tokens.names) :]:
+            raise ValueError(f"the model has no vectors for {missing}")
+        self.vocabulary = pa.array(tokens.names)
+        self.token_vectors, self.positions, self.heads, self.classes = tokens.matrix, positions, heads, classes
+        self._probes = np.vstack([heads, classes])
+        self._of_token, self._of_position = self._probes @ tokens.matrix.T, self._probes @ positions.T
 
     @classmethod
     def from_weights(cls, weights: DataFrame) -> AttentionPoolingDetector:
@@ -76,38 +88,46 @@ class AttentionPoolingDetector(Detector):
             raise ValueError("this detector is too large to travel with a job; load it from a model folder")
         return cls(parts["token"], parts["position"].numbered(), parts["head"].numbered(), parts["class"].numbered())
 
-    def tokenize(self, code: str) -> list[str]:
-        return self.tokenizer(code)
-
-    def windows(self, code: str, overlap: int) -> list[list[str]]:
-        return self.tokenizer.windows(code, overlap)
-
-    def embed(self, tokens: list[str]) -> np.ndarray:
-        return self.token_vectors.take(list(map(self.rows.__getitem__, tokens)), axis=0)
-
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        inputs, weights = self._attend(vectors)
-        return self.classes @ (weights.sum(axis=0) @ inputs) / len(self.heads)
-
-    def attention(self, vectors: np.ndarray) -> np.ndarray:
-        return self._attend(vectors)[1].sum(axis=0) / len(self.heads)
-
-    def loss_gradient(self, variants: np.ndarray) -> np.ndarray:
-        # The loss depends only on the margin between the two logits. A token moves the margin by its own
-        # evidence, and by drawing each head's attention away from the evidence that the head has pooled.
-        inputs, weights = self._attend(variants)
-        direction = self.classes[1] - self.classes[0]
-        evidence = (inputs @ direction)[:, None, :]
-        pooled = (weights * evidence).sum(axis=2, keepdims=True)
-        pull = weights * (loss_slope(pooled.mean(axis=(1, 2))) / len(self.heads))[:, None, None]
-        return np.outer(pull.sum(axis=(0, 1)), direction) + (pull * (evidence - pooled)).sum(axis=0).T @ self.heads
-
-    def _attend(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The inputs, and each head's softmax over the positions."""
-        inputs = vectors + self.positions[: vectors.shape[-2]]
-        affinity = self.heads @ inputs.swapaxes(-1, -2)
-        weights = np.exp(affinity - affinity.max(axis=-1, keepdims=True))
-        return inputs, weights / weights.sum(axis=-1, keepdims=True)
+    def tokenize(self, codes: Sequence[str]) -> TokenBatch:
+        return self.tokenizer(codes)
+
+    def windows(self, codes: Sequence[str], overlap: int) -> list[list[Sequence[int]]]:
+        return self.tokenizer.windows(codes, overlap)
+
+    def logits(self, batch: TokenBatch, scale: float = 1.0) -> np.ndarray:
+        tokens, positions = self._products(batch)
+        inputs = scale * tokens + positions
+        return batch.reduce(_softmax(batch, inputs[:-2]).mean(axis=0) * inputs[-2:]).T
+
+    def attention(self, batch: TokenBatch) -> np.ndarray:
+        tokens, positions = self._products(batch)
+        return _softmax(batch, tokens[:-2] + positions[:-2]).mean(axis=0)
+
+    def loss_gradient(self, batch: TokenBatch, origin: np.ndarray, points: Sequence[float]) -> np.ndarray:
+        # A token moves the margin directly, by its own evidence, and indirectly, by drawing each head's attention
+        # away from the evidence that the head has pooled.
+        tokens, positions = self._products(batch)
+        of_origin = (self._probes @ origin)[:, None]
+        start, travel = positions + of_origin, tokens - of_origin
+        direct, indirect = np.zeros((2, len(self.heads), len(batch.ids)))
+        for point in points:
+            inputs = start + point * travel
+            weights, evidence = _softmax(batch, inputs[:-2]), inputs[-1] - inputs[-2]
+            pooled = batch.reduce(weights * evidence)
+            weights *= batch.repeat(loss_slope(pooled.mean(axis=0)) / len(self.heads) / len(points))
+            direct += weights
+            indirect += weights * (evidence - batch.repeat(pooled))
+        along_margin = np.outer(direct.sum(axis=0), self.classes[1] - self.classes[0])
+        return along_margin + np.einsum("ht,hd->td", indirect, self.heads)
+
+    def _products(self, batch: TokenBatch) -> tuple[np.ndarray, np.ndarray]:
+        return self._of_token.take(batch.ids, axis=1), self._of_position.take(batch.positions(), axis=1)
+
+
+def _softmax(batch: TokenBatch, affinities: np.ndarray) -> np.ndarray:
+    weights = np.exp(affinities - batch.repeat(batch.reduce(affinities, np.maximum)))
+    weights *= batch.repeat(1 / batch.reduce(weights))
+    return weights
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

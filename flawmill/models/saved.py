@@ -9,14 +9,17 @@ Only the folder's name travels with a job. Two layouts are understood:
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from flawmill.models.detector import Detector, loss_slope
-from flawmill.models.subwords import MAX_TOKENS
+from flawmill.models.subwords import MAX_TOKENS, TokenBatch
 from flawmill.sources.files import clean_path, hadoop_path, list_names
 
 
@@ -39,42 +42,69 @@ def load_detector(spark: SparkSession, folder: str, max_tokens: int = MAX_TOKENS
 
 
 class SavedDetector(Detector):
-    """``folder`` is an absolute path on the executors, or the name of a folder that was added to the job."""
+    """``folder`` is an absolute path on the executors, or the name of a folder that was added to the job.
+
+    Scripts go through the model one by one, so no padding can touch a result. The points of a script's integration
+    path go through together, ``points_per_call`` at a time.
+    """
+
+    points_per_call = 10
 
     def __init__(self, folder: str, max_tokens: int = MAX_TOKENS) -> None:
         self.folder = Path(folder)
         self.max_tokens = max_tokens
-        self.is_loaded = False
 
     def load(self) -> None:
-        if not self.is_loaded:
-            self._read(self.folder if self.folder.is_absolute() else Path(SparkFiles.get(str(self.folder))))
-            self.is_loaded = True
+        self._read(self.folder if self.folder.is_absolute() else Path(SparkFiles.get(str(self.folder))))
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        self.vocabulary = pa.array(map(self.tokenizer.id_to_token, range(len(self.token_vectors))), pa.string())
 
-    def tokenize(self, code: str) -> list[str]:
-        self.tokenizer.enable_truncation(self.max_tokens)
-        return self.tokenizer.encode(code).tokens
+    def tokenize(self, codes: Sequence[str]) -> TokenBatch:
+        return TokenBatch.of([windows[0] for windows in self.windows(codes, 0)])
 
-    def windows(self, code: str, overlap: int) -> list[list[str]]:
-        self.tokenizer.no_truncation()
+    def windows(self, codes: Sequence[str], overlap: int) -> list[list[Sequence[int]]]:
+        return [self._windows_of(code, overlap) for code in codes]
+
+    def _windows_of(self, code: str, overlap: int) -> list[list[int]]:
         pieces = self.tokenizer.encode(code, add_special_tokens=False)
         pieces.truncate(self.max_tokens - self.tokenizer.num_special_tokens_to_add(False), overlap)
-        return [self.tokenizer.post_process(window).tokens for window in (pieces, *pieces.overflowing)]
+        return [self.tokenizer.post_process(window).ids for window in (pieces, *pieces.overflowing)]
+
+    def logits(self, batch: TokenBatch, scale: float = 1.0) -> np.ndarray:
+        return np.concatenate([self._logits(scale * vectors) for vectors in self._inputs(batch)])
 
-    def embed(self, tokens: list[str]) -> np.ndarray:
-        return self.token_vectors[[self.tokenizer.token_to_id(token) for token in tokens]].astype(float)
+    def attention(self, batch: TokenBatch) -> np.ndarray:
+        return np.concatenate([self._attention(vectors)[0].mean(axis=0) for vectors in self._inputs(batch)])
 
-    def loss_gradient(self, variants: np.ndarray) -> np.ndarray:
-        logits, gradients = self._margin_gradients(variants)
-        return np.tensordot(loss_slope(logits[:, 1] - logits[:, 0]), gradients, axes=1)
+    def loss_gradient(self, batch: TokenBatch, origin: np.ndarray, points: Sequence[float]) -> np.ndarray:
+        def summed(vectors: np.ndarray, some_points: Sequence[float]) -> np.ndarray:
+            path = origin + np.reshape(some_points, (-1, 1, 1)) * (vectors - origin)
+            logits, gradients = self._margin_gradients(path)
+            return np.tensordot(loss_slope(logits[:, 1] - logits[:, 0]), gradients, axes=1)
+
+        calls = list(batched(points, self.points_per_call))
+        totals = [sum(summed(vectors, call) for call in calls) for vectors in self._inputs(batch)]
+        return np.concatenate(totals) / len(points)
+
+    def _inputs(self, batch: TokenBatch) -> Iterator[np.ndarray]:
+        return (self.token_vectors[ids][None] for ids in batch.scripts())
 
     @abstractmethod
     def _read(self, folder: Path) -> None:
         """Load the model, and set ``tokenizer`` and ``token_vectors``."""
 
     @abstractmethod
-    def _margin_gradients(self, variants: np.ndarray) -> list[np.ndarray]:
-        """Each variant's logits, and the gradient of the second logit minus the first."""
+    def _logits(self, inputs: np.ndarray) -> np.ndarray:
+        """[batch, 2], for token vectors of shape [batch, tokens, width]."""
+
+    @abstractmethod
+    def _attention(self, inputs: np.ndarray) -> np.ndarray:
+        """[batch, heads of all layers, tokens], as seen from the classifying position."""
+
+    @abstractmethod
+    def _margin_gradients(self, inputs: np.ndarray) -> list[np.ndarray]:
+        """The logits, and the gradient of the second minus the first with respect to the inputs."""
 
 
 class OnnxDetector(SavedDetector):
@@ -95,19 +125,18 @@ class OnnxDetector(SavedDetector):
         self.session = onnxruntime.InferenceSession(folder / "model.onnx", options)
         self.token_vectors = np.asarray(np.load(folder / "token_embeddings.npy", mmap_mode="r"))
         self.tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
-        self.tokenizer.no_padding()
 
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        return self._run(vectors[None], "logits")[0][0]
+    def _logits(self, inputs: np.ndarray) -> np.ndarray:
+        return self._run(inputs, "logits")[0]
 
-    def attention(self, vectors: np.ndarray) -> np.ndarray:
-        return self._run(vectors[None], "attention")[0][0].mean(axis=0)
+    def _attention(self, inputs: np.ndarray) -> np.ndarray:
+        return self._run(inputs, "attention")[0]
 
-    def _margin_gradients(self, variants: np.ndarray) -> list[np.ndarray]:
-        return self._run(variants, "logits", "margin_gradient")
+    def _margin_gradients(self, inputs: np.ndarray) -> list[np.ndarray]:
+        return self._run(inputs, "logits", "margin_gradient")
 
-    def _run(self, batch: np.ndarray, *outputs: str) -> list[np.ndarray]:
-        results = self.session.run(outputs, {"inputs_embeds": batch.astype(self.token_vectors.dtype)})
+    def _run(self, inputs: np.ndarray, *outputs: str) -> list[np.ndarray]:
+        results = self.session.run(outputs, {"inputs_embeds": inputs.astype(self.token_vectors.dtype)})
         return [result.astype(float) for result in results]
 
 
@@ -122,25 +151,25 @@ class TorchDetector(SavedDetector):
             raise ImportError("this model needs torch and transformers on the executors") from error
 
         wrapper = AutoTokenizer.from_pretrained(folder)
-        self.tokenizer, self.mask_token, self.pad_token = wrapper.backend_tokenizer, wrapper.mask_token, wrapper.pad_token
-        self.tokenizer.no_padding()
+        self.tokenizer = wrapper.backend_tokenizer
+        self.mask_token, self.pad_token = wrapper.mask_token, wrapper.pad_token
         model = AutoModelForSequenceClassification.from_pretrained(folder, attn_implementation="eager")
         self.model = model.eval().requires_grad_(False).to("cuda" if torch.cuda.is_available() else "cpu")
         self.embeddings = self.model.get_input_embeddings().weight
         self.token_vectors = self.embeddings.float().cpu().numpy()
 
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        return _to_numpy(self.model(inputs_embeds=self.embeddings.new_tensor(vectors[None])).logits[0])
+    def _logits(self, inputs: np.ndarray) -> np.ndarray:
+        return _to_numpy(self.model(inputs_embeds=self.embeddings.new_tensor(inputs)).logits)
 
-    def attention(self, vectors: np.ndarray) -> np.ndarray:
-        output = self.model(inputs_embeds=self.embeddings.new_tensor(vectors[None]), output_attentions=True)
-        return np.mean([_to_numpy(layer[0, :, 0]) for layer in output.attentions], axis=(0, 1))
+    def _attention(self, inputs: np.ndarray) -> np.ndarray:
+        output = self.model(inputs_embeds=self.embeddings.new_tensor(inputs), output_attentions=True)
+        return np.concatenate([_to_numpy(layer[:, :, 0]) for layer in output.attentions], axis=1)
 
-    def _margin_gradients(self, variants: np.ndarray) -> list[np.ndarray]:
-        inputs = self.embeddings.new_tensor(variants, requires_grad=True)
-        logits = self.model(inputs_embeds=inputs).logits
+    def _margin_gradients(self, inputs: np.ndarray) -> list[np.ndarray]:
+        tracked = self.embeddings.new_tensor(inputs, requires_grad=True)
+        logits = self.model(inputs_embeds=tracked).logits
         (logits[:, 1] - logits[:, 0]).sum().backward()
-        return [_to_numpy(logits), _to_numpy(inputs.grad)]
+        return [_to_numpy(logits), _to_numpy(tracked.grad)]
 
 
 def _to_numpy(tensor) -> np.ndarray:

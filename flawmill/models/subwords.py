@@ -1,61 +1,125 @@
-"""Greedy longest-match subword tokenisation for source code."""
+"""Greedy longest-match subword tokenisation for source code, and batches of its output."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
+import string
+from collections.abc import Iterable, Sequence
+
+import numpy as np
+import pyarrow as pa
 
 START, END, UNKNOWN, CONTINUATION = "<s>", "</s>", "<unk>", "##"
 MAX_TOKENS = 512
 
-# A unit is a run of ASCII letters, digits and underscores, or any other single character but ASCII white space.
-_UNIT = re.compile(r"\w+|\S", re.ASCII)
+# The kind of each UTF-8 byte. A tail byte continues a character.
+_SYMBOL, _WORD, _SPACE, _TAIL = range(4)
+_BYTE_KINDS = np.full(256, _SYMBOL, np.uint8)
+_BYTE_KINDS[list(f"{string.ascii_letters}{string.digits}_".encode())] = _WORD
+_BYTE_KINDS[list(string.whitespace.encode())] = _SPACE
+_BYTE_KINDS[0x80:0xC0] = _TAIL
+
 _REMEMBERED_UNITS = 100_000
 
 
 class SubwordTokenizer:
-    """Cuts code into pieces of ``vocabulary``, between a start and an end token, ``max_tokens`` at most."""
+    """Cuts code into pieces of ``vocabulary``, between a start and an end token, ``max_tokens`` at most.
+
+    A token's ID is its place in the vocabulary.
+    """
 
     def __init__(self, vocabulary: Iterable[str], max_tokens: int = MAX_TOKENS) -> None:
         if max_tokens < 2:
             raise ValueError("max_tokens must leave room for the start and end tokens")
-        self.vocabulary = frozenset(vocabulary)
-        self.max_tokens = max_tokens
-        self._longest = max(map(len, self.vocabulary), default=1)
-        self._pieces_of: dict[str, list[str]] = {}
-
-    def __call__(self, code: str) -> list[str]:
-        room = self.max_tokens - 2
-        return [START, *self.pieces(code, room)[:room], END]
-
-    def windows(self, code: str, overlap: int) -> list[list[str]]:
-        """All pieces of the code, as framed inputs of which neighbours share ``overlap`` pieces."""
-        pieces, room = self.pieces(code), self.max_tokens - 2
-        if not 0 <= overlap < room:
-            raise ValueError(f"the overlap must be less than {room} pieces")
-        starts = range(0, max(len(pieces) - overlap, 1), room - overlap)
-        return [[START, *pieces[start : start + room], END] for start in starts]
-
-    def pieces(self, code: str, enough: float = float("inf")) -> list[str]:
-        """The pieces of the code in order, up to the unit that brings their number to ``enough``."""
-        if len(self._pieces_of) > _REMEMBERED_UNITS:
-            self._pieces_of.clear()
-        known, pieces = self._pieces_of, []
-        for match in _UNIT.finditer(code):
-            unit = match[0]
-            pieces += known.get(unit) or known.setdefault(unit, self._cut(unit))
-            if len(pieces) >= enough:
-                break
-        return pieces
+        self.vocabulary = list(dict.fromkeys([*vocabulary, START, END, UNKNOWN]))
+        self.ids = {token: number for number, token in enumerate(self.vocabulary)}
+        self.room = max_tokens - 2
+        self._longest = max(map(len, self.vocabulary))
+        self._pieces_of: dict[str, list[int]] = {}
+
+    def __call__(self, codes: Sequence[str]) -> TokenBatch:
+        return TokenBatch.of([self._framed(pieces, 0) for pieces in self._pieces(codes)])
+
+    def windows(self, codes: Sequence[str], overlap: int) -> list[list[np.ndarray]]:
+        """All pieces of each script, as framed inputs of which neighbours share ``overlap`` pieces."""
+        if not 0 <= overlap < self.room:
+            raise ValueError(f"the overlap must be less than {self.room} pieces")
+        return [
+            [self._framed(pieces, start) for start in range(0, max(len(pieces) - overlap, 1), self.room - overlap)]
+            for pieces in self._pieces(codes)
+        ]
 
-    def _cut(self, unit: str) -> list[str]:
+    def _framed(self, pieces: np.ndarray, start: int) -> np.ndarray:
+        return np.concatenate([[self.ids[START]], pieces[start : start + self.room], [self.ids[END]]])
+
+    def _pieces(self, codes: Sequence[str]) -> list[np.ndarray]:
+        """The pieces of each script. Only units that this task has not met before are cut in Python."""
+        known = self._pieces_of
+        if len(known) > _REMEMBERED_UNITS:
+            known.clear()
+        units, ends = split_units(codes)
+        coded = units.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        cuts = [known.get(unit) or known.setdefault(unit, self._cut(unit)) for unit in distinct]
+        by_unit = pa.array(cuts, pa.large_list(pa.int64())).take(coded.indices)
+        return np.split(by_unit.flatten().to_numpy(), by_unit.offsets.to_numpy()[ends[:-1]])
+
+    def _cut(self, unit: str) -> list[int]:
         pieces, start = [], 0
         while start < len(unit):
             mark = CONTINUATION if start else ""
-            ends = range(min(len(unit), start + self._longest), start, -1)
-            end = next((end for end in ends if mark + unit[start:end] in self.vocabulary), None)
-            if end is None:
-                return [UNKNOWN]
-            pieces.append(mark + unit[start:end])
+            for end in range(min(len(unit), start + self._longest), start, -1):
+                if (piece := self.ids.get(mark + unit[start:end])) is not None:
+                    break
+            else:
+                return [self.ids[UNKNOWN]]
+            pieces.append(piece)
             start = end
         return pieces
+
+
+def split_units(codes: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """The units of all scripts end to end, and where each script's units end.
+
+    A unit is a run of ASCII letters, digits and underscores, or any other single character. ASCII white space
+    only separates.
+    """
+    encoded = [f" {code}".encode() for code in codes]
+    data = np.frombuffer(b"".join(encoded), np.uint8)
+    kinds = _BYTE_KINDS.take(data)
+    kept, begins = kinds != _SPACE, (kinds == _SYMBOL) | ((kinds == _WORD) & (np.roll(kinds, 1) != _WORD))
+    offsets = np.flatnonzero(np.append(begins[kept], True))
+    units = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[kept]))
+    return units, np.searchsorted(np.flatnonzero(begins), np.cumsum(list(map(len, encoded))))
+
+
+class TokenBatch:
+    """The token ``ids`` of several scripts end to end, so that array operations need neither padding nor a loop."""
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.ids = ids
+        self.sizes = sizes
+        self.starts = np.cumsum(sizes) - sizes
+
+    @classmethod
+    def of(cls, scripts: Sequence[Sequence[int]]) -> TokenBatch:
+        return cls(np.concatenate(scripts).astype(np.intp), np.fromiter(map(len, scripts), np.intp))
+
+    def scripts(self) -> list[np.ndarray]:
+        return np.split(self.ids, self.starts[1:])
+
+    def where(self, chosen: np.ndarray) -> TokenBatch:
+        return TokenBatch(self.ids[self.repeat(chosen)], self.sizes[chosen])
+
+    def positions(self) -> np.ndarray:
+        return np.arange(len(self.ids)) - self.repeat(self.starts)
+
+    def reduce(self, per_token: np.ndarray, operation: np.ufunc = np.add) -> np.ndarray:
+        """From a value per token to a value per script, along the last axis."""
+        return operation.reduceat(per_token, self.starts, axis=-1)
+
+    def repeat(self, per_script: np.ndarray) -> np.ndarray:
+        """From a value per script to a value per token, along the last axis."""
+        return np.repeat(per_script, self.sizes, axis=-1)
+
+    def as_lists(self, per_token: np.ndarray | pa.Array) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.append(self.starts, len(self.ids)).astype(np.int32), per_token)

@@ -3,58 +3,60 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.arrays import min_max_scale
 from flawmill.models.detector import Detector, loss
-from flawmill.operators.analysis.scoring import LOGITS, Measure, run_detector, with_verdict
+from flawmill.models.subwords import TokenBatch
+from flawmill.operators.analysis.scoring import LOGITS, TOKENS, Measure, run_detector, with_verdict
 
 METHODS = ["saliency", "ig", "attention"]
 BASELINES = ("zero", "mask", "pad")
 STEPS = 20
 
-# Points of an integration path that go through the model together.
-_STEPS_PER_CALL = 20
-
 SALIENCY = Measure(
-    "saliency array<double>", lambda detector, vectors: np.linalg.norm(detector.loss_gradient(vectors[None]), axis=1)
+    "saliency array<double>",
+    lambda detector, batch: _lengths(batch, detector.loss_gradient(batch, _origin(detector, "zero"), [1.0])),
 )
-ATTENTION = Measure("attention array<double>", lambda detector, vectors: detector.attention(vectors))
+ATTENTION = Measure("attention array<double>", lambda detector, batch: batch.as_lists(detector.attention(batch)))
 
 
 def integrated_gradients(name: str = "ig", steps: int = STEPS, baseline: str = "zero") -> Measure:
     """Integrated gradients (Sundararajan et al., 2017) from all-zero, all-mask or all-padding token vectors."""
     if steps < 1 or baseline not in BASELINES:
         raise ValueError(f"steps must be positive and the baseline one of {BASELINES}")
-
-    def compute(detector: Detector, vectors: np.ndarray) -> np.ndarray:
-        token = {"mask": detector.mask_token, "pad": detector.pad_token}.get(baseline)
-        origin = detector.embed([token]) if token else 0.0
-        return np.linalg.norm(_integrate(detector, vectors, origin, np.arange(steps) / steps), axis=1)
-
-    return Measure(f"{name} array<double>", compute)
+    return Measure(
+        f"{name} array<double>",
+        lambda detector, batch: _lengths(batch, _integrate(detector, batch, baseline, np.arange(steps) / steps)),
+    )
 
 
 def convergence(steps: int = STEPS, max_steps: int = 320, absolute: float = 0.001, relative: float = 0.05) -> Measure:
-    """Doubles the steps of integrated gradients until the attributions add up to the change in loss."""
+    """Doubles each script's steps of integrated gradients until its attributions add up to its change in loss."""
+
+    def signed_totals(detector: Detector, batch: TokenBatch, points: np.ndarray) -> np.ndarray:
+        return batch.reduce(_integrate(detector, batch, "zero", points).sum(axis=1))
 
-    def compute(detector: Detector, vectors: np.ndarray) -> tuple:
-        gap = loss(detector.logits(vectors)) - loss(detector.logits(np.zeros_like(vectors)))
-        tolerance = absolute + relative * abs(gap)
-        n, total = steps, _integrate(detector, vectors, 0.0, np.arange(steps) / steps).sum()
-        while abs(total - gap) > tolerance and n < max_steps:
+    def compute(detector: Detector, batch: TokenBatch) -> pa.Array:
+        gaps = loss(detector.logits(batch)) - loss(detector.logits(batch, scale=0.0))
+        totals = signed_totals(detector, batch, np.arange(steps) / steps)
+        n, used = steps, np.full(len(gaps), steps, np.int32)
+        while (off := abs(totals - gaps) > absolute + relative * abs(gaps)).any() and n < max_steps:
             # Twice the steps are the points so far and the midpoints between them.
-            midpoints = _integrate(detector, vectors, 0.0, (np.arange(n) + 0.5) / n).sum()
-            n, total = 2 * n, (total + midpoints) / 2
-        return n, bool(abs(total - gap) <= tolerance), float(total), gap
+            totals[off] = (totals[off] + signed_totals(detector, batch.where(off), (np.arange(n) + 0.5) / n)) / 2
+            used[off] = n = 2 * n
+        names = ["steps", "converged", "attribution_total", "loss_gap"]
+        return pa.StructArray.from_arrays([used, ~off, totals, gaps], names)
 
-    return Measure("convergence struct<steps: int, converged: boolean, attribution_total: double, loss_gap: double>", compute)
+    fields = "steps: int, converged: boolean, attribution_total: double, loss_gap: double"
+    return Measure(f"convergence struct<{fields}>", compute)
 
 
 def attribute(scripts: DataFrame, detector: Detector, keep_code: bool = False) -> DataFrame:
     """Each script's verdict, its tokens and the scores of all three methods."""
-    measures = [LOGITS, SALIENCY, integrated_gradients(), ATTENTION]
+    measures = [TOKENS, LOGITS, SALIENCY, integrated_gradients(), ATTENTION]
     return with_verdict(run_detector(scripts, detector, *measures, keep_code=keep_code))
 
 
@@ -70,8 +72,20 @@ def token_scores(attributions: DataFrame, method: str) -> DataFrame:
     return per_token(scores, "score", "normalized")
 
 
-def _integrate(detector: Detector, vectors: np.ndarray, origin: np.ndarray | float, points: np.ndarray) -> np.ndarray:
-    """The mean gradient at ``points`` along the line from ``origin`` to the input, times the length of that line."""
-    travel = vectors - origin
-    batches = (points[start : start + _STEPS_PER_CALL] for start in range(0, len(points), _STEPS_PER_CALL))
-    return sum(detector.loss_gradient(origin + batch[:, None, None] * travel) for batch in batches) / len(points) * travel
+def _origin(detector: Detector, baseline: str) -> np.ndarray:
+    if baseline == "zero":
+        return np.zeros(detector.token_vectors.shape[1])
+    row = detector.vocabulary.index(detector.mask_token if baseline == "mask" else detector.pad_token).as_py()
+    if row < 0:
+        raise ValueError(f"the detector has no {baseline} token")
+    return detector.token_vectors[row]
+
+
+def _integrate(detector: Detector, batch: TokenBatch, baseline: str, points: np.ndarray) -> np.ndarray:
+    """The mean gradient at ``points`` on the way from the baseline to the input, times the length of that way."""
+    origin = _origin(detector, baseline)
+    return detector.loss_gradient(batch, origin, points) * (detector.token_vectors.take(batch.ids, axis=0) - origin)
+
+
+def _lengths(batch: TokenBatch, vectors: np.ndarray) -> pa.Array:
+    return batch.as_lists(np.sqrt(np.einsum("td,td->t", vectors, vectors)))

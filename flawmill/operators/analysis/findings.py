@@ -9,7 +9,7 @@ from flawmill.models.detector import Detector
 from flawmill.models.encoder import TextEncoder
 from flawmill.models.language import LanguageModel
 from flawmill.operators.analysis.scoring import VULNERABLE, score
-from flawmill.operators.batches import flat_map
+from flawmill.operators.batches import describe_error, flat_map
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
 from flawmill.operators.relational import stack
 from flawmill.operators.search.context import build_context
@@ -86,7 +86,7 @@ def generate_answers(prompts: DataFrame, model: LanguageModel) -> DataFrame:
         try:
             return [(model(messages, prompt["max_tokens"], prompt["temperature"]), None)]
         except Exception as error:
-            return [(None, f"{type(error).__name__}: {error}")]
+            return [(None, describe_error(error))]
 
     prompt = F.struct("system_message", "user_message", "max_tokens", "temperature").alias("prompt")
     return flat_map(prompts.select("request_id", "prediction", "weakness_ids", prompt), "prompt", ask, "answer string, error string")

@@ -1,64 +1,60 @@
-"""Running a detector over a table of scripts.
-
-Each script is scored on its own and nothing is shuffled, so equal code gives equal values and no key can be hot.
-"""
+"""Running a detector over a table of scripts. Nothing is shuffled, so no key can be hot."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Any, NamedTuple
+from itertools import batched, chain
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.models.detector import Detector
-from flawmill.operators.batches import flat_map
+from flawmill.models.subwords import SubwordTokenizer, TokenBatch
+from flawmill.operators.batches import CHUNK_ROWS, map_chunks
 
 VULNERABLE, SAFE = "VULNERABLE", "SAFE"
 
 
 class Measure(NamedTuple):
-    """A column to compute from a detector and a script's token vectors."""
+    """A column, as name and type, and how a detector computes it for a batch of scripts."""
 
     column: str
-    compute: Callable[[Detector, np.ndarray], Any]
+    compute: Callable[[Detector, TokenBatch], pa.Array]
 
 
-LOGITS = Measure("logits array<double>", lambda detector, vectors: detector.logits(vectors))
+TOKENS = Measure("tokens array<string>", lambda detector, batch: batch.as_lists(detector.vocabulary.take(batch.ids)))
+LOGITS = Measure("logits array<double>", lambda detector, batch: pa.array(detector.logits(batch).tolist()))
 
 
-def tokenize(scripts: DataFrame, tokenizer: Callable[[str], list[str]]) -> DataFrame:
+def tokenize(scripts: DataFrame, tokenizer: SubwordTokenizer) -> DataFrame:
     """Replace ``code`` with one row per token, with its place ``pos`` from 0."""
-    tokens = flat_map(scripts, "code", lambda code: [(tokenizer(code),)], "tokens array<string>")
-    return tokens.select("*", F.posexplode("tokens").alias("pos", "token")).drop("tokens")
+    vocabulary = pa.array(tokenizer.vocabulary)
+
+    def cut(codes: list[str]) -> list[pa.Array]:
+        batch = tokenizer(codes)
+        return [batch.as_lists(vocabulary.take(batch.ids))]
+
+    tokens = map_chunks(scripts, "code", cut, TOKENS.column)
+    return tokens.select(*scripts.drop("code").columns, F.posexplode("tokens").alias("pos", "token"))
 
 
-def run_detector(
-    scripts: DataFrame, detector: Detector, *measures: Measure, with_tokens: bool = True, keep_code: bool = False
-) -> DataFrame:
-    """Replace ``code`` with its ``tokens`` and the measures, all in one pass.
+def run_detector(scripts: DataFrame, detector: Detector, *measures: Measure, keep_code: bool = False) -> DataFrame:
+    """Replace ``code`` with the measures, all in one pass.
 
     Null code gives nulls. So does a script on which the detector fails, with the cause in ``error``.
     """
     if detector is None:
         raise ValueError("a detector is required")
-    nothing = (None,) * (1 + len(measures))
 
-    def analyse(code: str | None) -> list[tuple]:
-        if code is None:
-            return [(*nothing, None)]
-        detector.load()
-        try:
-            tokens = detector.tokenize(code)
-            vectors = detector.embed(tokens)
-            return [(tokens if with_tokens else None, *[m.compute(detector, vectors) for m in measures], None)]
-        except Exception as error:
-            return [(*nothing, f"{type(error).__name__}: {error}")]
+    def measure_all(codes: list[str]) -> list[pa.Array]:
+        batch = detector.tokenize(codes)
+        return [measure.compute(detector, batch) for measure in measures]
 
-    schema = ", ".join(["tokens array<string>", *[measure.column for measure in measures], "error string"])
-    results = flat_map(scripts, "code", analyse, schema, keep=keep_code)
-    return results if with_tokens else results.drop("tokens")
+    schema = ", ".join(measure.column for measure in measures)
+    return map_chunks(scripts, "code", measure_all, schema, detector.load, keep_code)
 
 
 def with_verdict(results: DataFrame) -> DataFrame:
@@ -77,7 +73,7 @@ def with_verdict(results: DataFrame) -> DataFrame:
 
 def score(scripts: DataFrame, detector: Detector, keep_code: bool = False) -> DataFrame:
     """Replace ``code`` with the detector's verdict, in batch or on a stream."""
-    return with_verdict(run_detector(scripts, detector, LOGITS, with_tokens=False, keep_code=keep_code))
+    return with_verdict(run_detector(scripts, detector, LOGITS, keep_code=keep_code))
 
 
 def score_in_windows(scripts: DataFrame, detector: Detector, overlap: int = 64) -> DataFrame:
@@ -86,14 +82,16 @@ def score_in_windows(scripts: DataFrame, detector: Detector, overlap: int = 64)
     ``missed_by_opening`` marks the vulnerable scripts that :func:`score`, which reads one window, calls safe.
     """
 
-    def window_logits(code: str) -> list[tuple]:
-        detector.load()
-        return [([detector.logits(detector.embed(tokens)) for tokens in detector.windows(code, overlap)],)]
+    def window_logits(codes: list[str]) -> list[pa.Array]:
+        windows = detector.windows(codes, overlap)
+        chunks = map(TokenBatch.of, batched(chain.from_iterable(windows), CHUNK_ROWS))
+        logits = pa.concat_arrays([LOGITS.compute(detector, chunk) for chunk in chunks])
+        return [pa.ListArray.from_arrays(np.cumsum([0, *map(len, windows)], dtype=np.int32), logits)]
 
     margins = F.transform("by_window", lambda logits: logits[1] - logits[0])
     riskiest = F.array_position("margins", F.array_max("margins")).cast("int")
     scored = (
-        flat_map(scripts, "code", window_logits, "by_window array<array<double>>")
+        map_chunks(scripts, "code", window_logits, "by_window array<array<double>>", detector.load)
         .withColumn("margins", margins)
         .select(
             *scripts.drop("code").columns,

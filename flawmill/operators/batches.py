@@ -1,4 +1,8 @@
-"""The bridge to Python for per-row work that Spark has no expression for."""
+"""The bridge to Python, for work that Spark has no expression for.
+
+Both functions replace one column with new ones and carry the others along in Arrow form. Spark cannot prune
+columns through them, so callers select what they need first.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from operator import length_hint
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,25 +19,22 @@ from pyspark.sql.types import StructType
 # Output is handed back whenever it holds this many characters, bytes and array elements.
 FLUSH_SIZE = 4_000_000
 
+# Rows that are computed together: enough to outweigh the cost of a call, few enough to stay in the CPU's cache.
+CHUNK_ROWS = 64
 
-def flat_map(
-    rows: DataFrame, column: str, expand: Callable[[Any], Iterable[tuple]], schema: str, keep: bool = False
-) -> DataFrame:
-    """One row per tuple that ``expand`` yields for the value of ``column``, which is dropped unless ``keep``.
 
-    The other columns are carried along in Arrow form. Output batches are cut by size, so an input that unpacks
-    to many times its size does not pile up in the task. Spark cannot prune columns through this step.
+def flat_map(rows: DataFrame, column: str, expand: Callable[[Any], Iterable[tuple]], schema: str) -> DataFrame:
+    """One row per tuple that ``expand`` yields for the value of ``column``.
+
+    Output batches are cut by size, so an input that unpacks to many times its size does not pile up in the task.
     """
-    added = StructType.fromDDL(schema)
+    added, carried = StructType.fromDDL(schema), rows.drop(column).schema
     arrow_types = to_arrow_schema(added).types
-    carried = [field for field in rows.schema if keep or field.name != column]
-    carried_names = [field.name for field in carried]
-    names = [*carried_names, *added.names]
 
     def assemble(batch: pa.RecordBatch, sources: list[int], results: list[tuple]) -> pa.RecordBatch:
-        copied = [batch[name].take(pa.array(sources)) for name in carried_names]
+        copied = [batch[name].take(pa.array(sources)) for name in carried.names]
         computed = [pa.array(values, kind) for values, kind in zip(zip(*results), arrow_types)]
-        return pa.RecordBatch.from_arrays([*copied, *computed], names)
+        return pa.RecordBatch.from_arrays([*copied, *computed], [*carried.names, *added.names])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,3 +51,50 @@ def flat_map(
                 yield assemble(batch, sources, results)
 
     return rows.mapInArrow(run, StructType([*carried, *added]))
+
+
+def map_chunks(
+    rows: DataFrame,
+    column: str,
+    compute: Callable[[list], list[pa.Array]],
+    schema: str,
+    prepare: Callable[[], None] = lambda: None,
+    keep: bool = False,
+) -> DataFrame:
+    """Add the arrays that ``compute`` returns for a list of values of ``column``, which stays only if ``keep``.
+
+    ``prepare`` runs once per task. A null value gives nulls. A chunk that fails is halved until the failing values
+    stand alone; those give nulls too, with the cause in the added column ``error``.
+    """
+    added, carried = StructType.fromDDL(schema), (rows if keep else rows.drop(column)).schema
+    arrow_types = to_arrow_schema(added).types
+
+    def attempt(chunk: pa.RecordBatch) -> list[pa.RecordBatch]:
+        distinct = chunk[column].drop_null().unique()
+        results, error = [pa.nulls(len(distinct), kind) for kind in arrow_types], None
+        try:
+            if len(distinct):
+                results = compute(distinct.to_pylist())
+        except Exception as cause:
+            if len(distinct) > 1:
+                return attempt(chunk[: len(chunk) // 2]) + attempt(chunk[len(chunk) // 2 :])
+            error = describe_error(cause)
+        places = pc.index_in(chunk[column], distinct)
+        computed = [result.take(places) for result in [*results, pa.array([error] * len(distinct), pa.string())]]
+        columns = [*(chunk[name] for name in carried.names), *computed]
+        return [pa.RecordBatch.from_arrays(columns, [*carried.names, *added.names, "error"])]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prepare()
+        for batch in batches:
+            for start in range(0, len(batch), CHUNK_ROWS):
+                yield from attempt(batch.slice(start, CHUNK_ROWS))
+
+    return rows.mapInArrow(run, StructType([*carried, *added]).add("error", "string"))
+
+
+def describe_error(error: Exception) -> str:
+    """What to record for a row that failed. Lack of memory is the task's failure, not the row's, so it is raised."""
+    if isinstance(error, MemoryError):
+        raise error
+    return f"{type(error).__name__}: {error}"

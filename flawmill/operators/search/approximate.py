@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
 from flawmill.operators.search.cells import closeness_slabs
-from flawmill.operators.search.ranking import cosine_scorer
+from flawmill.operators.search.scorers import CosineScorer
 from flawmill.operators.search.tiles import as_matrix, best_matches
 from flawmill.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def approximate_search(
     probes = _probes_needed(questions, members, cells, k, recall)
     probing = materialize(questions.withColumn("cells", _nearest_cells(cells, probes, k)("embedding")))
     visits = probing.select("request_id", F.explode("cells").alias("cell"), "embedding")
-    return best_matches(visits, members, "cell", cosine_scorer, k)
+    return best_matches(visits, members, "cell", CosineScorer, k)
 
 
 def _probes_needed(questions: DataFrame, members: DataFrame, cells: pa.Table, k: int, recall: float) -> int:
@@ -47,7 +47,7 @@ def _probes_needed(questions: DataFrame, members: DataFrame, cells: pa.Table, k:
         questions.sparkSession.createDataFrame(numbered).withColumns(everywhere),
         members.withColumns(everywhere),
         "scope",
-        cosine_scorer,
+        CosineScorer,
         k,
     )
     neighbours = exact.join(members, WEAKNESS_KEY).select("request_id", "cell").toArrow()

@@ -7,11 +7,8 @@ of the index and applies before ranking.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +16,8 @@ from flawmill.functions.text import cited_weakness, or_empty, words
 from flawmill.models.encoder import TextEncoder
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
 from flawmill.operators.relational import stack, top_per_key
-from flawmill.operators.search.tiles import SCORE_PLACES, TileSize, as_matrix, best_matches
-
-# BM25 (Robertson and Zaragoza, 2009): how fast repeats of a word saturate, and how much length counts.
-BM25_K1, BM25_B = 1.2, 0.75
+from flawmill.operators.search.scorers import CosineScorer, KeywordScorer
+from flawmill.operators.search.tiles import SCORE_PLACES, TileSize, best_matches
 
 # Reciprocal rank fusion (Cormack et al., 2009): the rank offset, and the length of the rankings that are fused.
 FUSION_OFFSET, FUSION_DEPTH = 60, 50
@@ -39,7 +34,7 @@ def vector_search(
     """The ``k`` entries with the greatest cosine similarity to each question."""
     asked = encoder(questions.select("request_id", "catalog_id", "query_text"), "query_text", ["request_id"])
     offered = _passing(index, where).select(*WEAKNESS_KEY, "embedding")
-    return best_matches(asked.drop("query_text"), offered, "catalog_id", cosine_scorer, k, tile)
+    return best_matches(asked.drop("query_text"), offered, "catalog_id", CosineScorer, k, tile)
 
 
 def keyword_search(
@@ -61,7 +56,7 @@ def keyword_search(
         .agg(F.sort_array(F.collect_list(F.struct("term", rarity.alias("rarity")))).alias("wanted"))
     )
     offered = _passing(index, where).select(*WEAKNESS_KEY, "word_count", "terms", "term_counts")
-    return best_matches(asked, offered, "catalog_id", bm25_scorer, k, tile)
+    return best_matches(asked, offered, "catalog_id", KeywordScorer, k, tile)
 
 
 def hybrid_search(
@@ -120,37 +115,5 @@ def evaluate_retrieval(cases: DataFrame, index: DataFrame, encoder: TextEncoder)
     )
 
 
-def cosine_scorer(entries: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    offered = np.ascontiguousarray(as_matrix(entries["embedding"]).T)
-    return lambda questions: as_matrix(questions["embedding"]) @ offered
-
-
-def bm25_scorer(entries: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    """Invert the tile's entries into postings, and add up the postings of each question's words."""
-    terms = entries["terms"].combine_chunks()
-    coded = terms.flatten().dictionary_encode()
-    order = np.argsort(coded.indices.to_numpy(), kind="stable")
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(coded.indices.to_numpy()))])
-    holders = pc.list_parent_indices(terms).to_numpy()[order]
-    counts = pc.list_flatten(entries["term_counts"]).to_numpy()[order]
-    lengths = entries["word_count"].to_numpy()[holders]
-    postings = dict(zip(coded.dictionary.to_pylist(), map(slice, bounds, bounds[1:])))
-    impacts = None
-
-    def score(questions: pa.Table) -> np.ndarray:
-        nonlocal impacts
-        if impacts is None:
-            norm = 1 - BM25_B + BM25_B * lengths / questions["mean_words"][0].as_py()
-            impacts = (BM25_K1 + 1) * counts / (counts + BM25_K1 * norm)
-        scores = np.zeros((questions.num_rows, entries.num_rows))
-        for row, wanted in zip(scores, questions["wanted"].to_pylist()):
-            for word in wanted:
-                if span := postings.get(word["term"]):
-                    np.add.at(row, holders[span], word["rarity"] * impacts[span])
-        return np.where(scores > 0, scores, -np.inf)
-
-    return score
-
-
 def _passing(index: DataFrame, where: Column | None) -> DataFrame:
     return index if where is None else index.where(where)

@@ -8,8 +8,7 @@ the shards' winners.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +22,19 @@ from flawmill.operators.relational import Lookup, stack, top_per_key
 # Scores are compared at this many places, so that rounding noise cannot reorder equal entries.
 SCORE_PLACES = 9
 
-# Scores held in memory at once.
-_SLAB_CELLS = 250_000
+# Questions that are scored against a tile's entries at once.
+_SLAB_QUESTIONS = 64
 
-# Given a tile's entries, returns the function that scores some questions against all of them.
-# Minus infinity means that an entry is no hit.
-Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
+
+class Scorer(Protocol):
+    """Made from a tile's entries. An entry is a hit only if it scores above ``floor``."""
+
+    floor: float
+
+    def __init__(self, entries: pa.Table) -> None: ...
+
+    def __call__(self, questions: pa.Table, scores: np.ndarray) -> None:
+        """Fill ``scores``, which has a row per question and a column per entry."""
 
 
 class TileSize(NamedTuple):
@@ -37,7 +43,7 @@ class TileSize(NamedTuple):
 
 
 def best_matches(
-    questions: DataFrame, entries: DataFrame, group: str, scorer: Scorer, k: int, tile: TileSize = TileSize()
+    questions: DataFrame, entries: DataFrame, group: str, scorer: type[Scorer], k: int, tile: TileSize = TileSize()
 ) -> DataFrame:
     """The ``k`` best entries of each question's ``group``: ``request_id``, ``rank``, the entry's key and ``score``.
 
@@ -75,16 +81,26 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def top_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of each row's ``k`` greatest finite scores. Ties go to the lower column."""
-    k = min(k, scores.shape[1])
-    cut = np.maximum(np.partition(scores, -k, axis=1)[:, -k], np.finfo(scores.dtype).min)
-    rows, columns = np.divmod(np.flatnonzero(scores >= cut[:, None]), scores.shape[1])
-    tied = scores[rows, columns] == cut[rows]
-    ties = np.bincount(rows[tied], minlength=len(scores))
-    room = k - np.bincount(rows[~tied], minlength=len(scores))
-    keep = ~tied | (np.cumsum(tied) <= (np.cumsum(ties) - ties + room)[rows])
-    return rows[keep], columns[keep]
+def top_cells(scores: np.ndarray, k: int, floor: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's ``k`` greatest rounded scores above ``floor``; ties go to the lower column."""
+    height, width = scores.shape
+    # The k-th greatest of the maxima of some groups of columns is at most the k-th greatest score. It takes one
+    # cheap pass to find, and few scores reach it.
+    groups = min(width, max(16 * k, 512))
+    maxima = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
+    bound = np.partition(maxima, -min(k, groups), axis=1)[:, -min(k, groups)].round(SCORE_PLACES)
+    cells = np.flatnonzero(scores > np.maximum(bound - 10.0**-SCORE_PLACES, floor)[:, None])
+    rows, rounded = cells // width, scores.take(cells).round(SCORE_PLACES)
+    # Copies of an entry can tie at the bound by the thousand. Only the first k of them need sorting.
+    tied = np.flatnonzero(rounded == bound[rows])
+    open_cells = np.concatenate([np.flatnonzero(rounded > bound[rows]), tied[_among_first(rows[tied], k)]])
+    ranked = open_cells[np.lexsort((-rounded[open_cells], rows[open_cells]))]
+    return np.divmod(cells[ranked[_among_first(rows[ranked], k)]], width)
+
+
+def _among_first(rows: np.ndarray, k: int) -> np.ndarray:
+    """In sorted row numbers, marks the first ``k`` occurrences of each."""
+    return rows != np.concatenate([np.full(k, -1), rows])[: len(rows)]
 
 
 def _large_groups(questions: DataFrame, entries: DataFrame, group: str, tile: TileSize) -> DataFrame:
@@ -97,16 +113,17 @@ def _large_groups(questions: DataFrame, entries: DataFrame, group: str, tile: Ti
     return sizes.where(F.col("blocks") * F.col("shards") > 1)
 
 
-def _search_tile(questions: pa.Table, entries: pa.Table, scorer: Scorer, k: int) -> pa.Table:
+def _search_tile(questions: pa.Table, entries: pa.Table, scorer: type[Scorer], k: int) -> pa.Table:
     # Rows without an embedding drop out here: a Spark filter on that column would compute it a second time.
     questions = questions.drop_null().combine_chunks()
     entries = entries.drop_null().sort_by([(name, "ascending") for name in WEAKNESS_KEY])
     found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
     if questions.num_rows and entries.num_rows:
-        score, step = scorer(entries), max(1, _SLAB_CELLS // entries.num_rows)
-        for start in range(0, questions.num_rows, step):
-            scores = score(questions.slice(start, step))
-            rows, columns = top_cells(scores.round(SCORE_PLACES), k)
+        score, slab = scorer(entries), np.empty((_SLAB_QUESTIONS, entries.num_rows))
+        for start in range(0, questions.num_rows, _SLAB_QUESTIONS):
+            scores = slab[: questions.num_rows - start]
+            score(questions.slice(start, _SLAB_QUESTIONS), scores)
+            rows, columns = top_cells(scores, k, score.floor)
             found.append((rows + start, columns, scores[rows, columns]))
     rows, columns, scores = map(np.concatenate, zip(*found))
     return pa.table(

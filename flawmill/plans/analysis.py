@@ -9,6 +9,7 @@ from flawmill.jobs import training
 from flawmill.models.language import LanguageModel, quote_catalog
 from flawmill.operators.analysis import agreement, attribution, findings, importance, scoring
 from flawmill.operators.analysis.attribution import ATTENTION, SALIENCY
+from flawmill.operators.analysis.scoring import LOGITS, TOKENS
 from flawmill.operators.catalog.coverage import citing_samples
 from flawmill.operators.intake.workspaces import unpack_uploads, winning_writes
 from flawmill.operators.relational import spread
@@ -37,7 +38,7 @@ def score_whole_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gradient_saliency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each token by how strongly a small change to it moves the verdict."""
-    return attribution.token_scores(_measured(spark, data_dir, SALIENCY), "saliency")
+    return attribution.token_scores(_measured(spark, data_dir, TOKENS, SALIENCY), "saliency")
 
 
 def integrated_gradients(
@@ -45,59 +46,59 @@ def integrated_gradients(
 ) -> DataFrame:
     """Score each token by integrated gradients, the main evidence for a verdict."""
     measure = attribution.integrated_gradients("ig", steps, baseline)
-    return attribution.token_scores(_measured(spark, data_dir, measure), "ig")
+    return attribution.token_scores(_measured(spark, data_dir, TOKENS, measure), "ig")
 
 
 def integrated_gradients_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integrated gradients from masked and from padded input, to see how much the baseline matters."""
     measures = [attribution.integrated_gradients(f"{name}_score", baseline=name) for name in ("mask", "pad")]
-    return attribution.per_token(_measured(spark, data_dir, *measures), "mask_score", "pad_score")
+    return attribution.per_token(_measured(spark, data_dir, TOKENS, *measures), "mask_score", "pad_score")
 
 
 def integrated_gradients_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps that each script's integrated gradients need to account for its verdict."""
-    return _measured(spark, data_dir, attribution.convergence(), with_tokens=False).select("request_id", "convergence.*")
+    return _measured(spark, data_dir, attribution.convergence()).select("request_id", "convergence.*")
 
 
 def attention_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each token by the attention that the detector pays to it."""
-    return attribution.token_scores(_measured(spark, data_dir, ATTENTION), "attention")
+    return attribution.token_scores(_measured(spark, data_dir, TOKENS, ATTENTION), "attention")
 
 
 def token_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """One importance and severity band per distinct token of each script."""
-    return importance.token_importance(_measured(spark, data_dir, _IG, ATTENTION))
+    return importance.token_importance(_measured(spark, data_dir, TOKENS, _IG, ATTENTION))
 
 
 def token_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tokens drive the vulnerable and the safe verdicts, across all scripts."""
-    return importance.token_risk_profile(scoring.with_verdict(_measured(spark, data_dir, scoring.LOGITS, _IG, ATTENTION)))
+    return importance.token_risk_profile(scoring.with_verdict(_measured(spark, data_dir, TOKENS, LOGITS, _IG, ATTENTION)))
 
 
 def highlight_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each script as safe HTML, with its words coloured by how much they drove the verdict."""
-    attributions = _measured(spark, data_dir, _IG, ATTENTION, keep_code=True)
+    attributions = _measured(spark, data_dir, TOKENS, _IG, ATTENTION, keep_code=True)
     return importance.with_highlighting(attributions).select("request_id", "html", "spans")
 
 
 def top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-scoring tokens of each script, for each attribution method."""
-    return agreement.top_tokens(_measured(spark, data_dir, *_ALL_METHODS))
+    return agreement.top_tokens(_measured(spark, data_dir, TOKENS, *_ALL_METHODS))
 
 
 def top_token_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each script's five leading tokens the attribution methods share."""
-    return agreement.top_token_overlap(_measured(spark, data_dir, *_ALL_METHODS))
+    return agreement.top_token_overlap(_measured(spark, data_dir, TOKENS, *_ALL_METHODS))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of normalised token scores per script and attribution method."""
-    return agreement.score_histogram(_measured(spark, data_dir, *_ALL_METHODS, with_tokens=False))
+    return agreement.score_histogram(_measured(spark, data_dir, *_ALL_METHODS))
 
 
 def method_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each pair of attribution methods agrees on each script, with significance."""
-    return agreement.method_correlation(_measured(spark, data_dir, *_ALL_METHODS, with_tokens=False))
+    return agreement.method_correlation(_measured(spark, data_dir, *_ALL_METHODS))
 
 
 def attribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +149,9 @@ def train_weakness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.predict_weakness(training.in_split(samples, "test").select("line_id", "weakness_id", "code"), folder)
 
 
-def _measured(spark: SparkSession, data_dir: str, *measures: scoring.Measure, **options: bool) -> DataFrame:
-    return scoring.run_detector(inputs.scripts(spark, data_dir), inputs.detector(spark, data_dir), *measures, **options)
+def _measured(spark: SparkSession, data_dir: str, *measures: scoring.Measure, keep_code: bool = False) -> DataFrame:
+    scripts, detector = inputs.scripts(spark, data_dir), inputs.detector(spark, data_dir)
+    return scoring.run_detector(scripts, detector, *measures, keep_code=keep_code)
 
 
 def _grounding(spark: SparkSession, data_dir: str) -> tuple:

@@ -1,11 +1,10 @@
-"""Slow, sequential versions of the archive jobs, one fetch or upload at a time, to check the Spark jobs against."""
+"""Slow, sequential versions of the jobs, one fetch, upload or script at a time, to check the Spark jobs against."""
 
 from __future__ import annotations
 
 import hashlib
 import io
 import json
-import math
 import re
 import tarfile
 import zipfile
@@ -15,6 +14,8 @@ from functools import cache
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+import numpy as np
+
 MODIFIED = "content_history_last_modified"
 LINEAGE = [MODIFIED, "source_version_id", "ingested_at_utc"]
 
@@ -229,7 +230,26 @@ def stored_files(requests: list[dict]) -> dict[str, dict]:
     return files
 
 
+def token_vectors(detector, code: str) -> np.ndarray:
+    return detector.token_vectors[detector.tokenize([code]).ids]
+
+
+def loss(detector, vectors: np.ndarray):
+    """The ready-made detector's loss, straight from its definition. It also takes complex vectors."""
+    return -np.log(_probability(detector, vectors) + 1e-8)
+
+
+def loss_derivative(detector, vectors: np.ndarray, direction: np.ndarray) -> float:
+    """By a tiny imaginary step, which unlike a real one is exact to rounding."""
+    return float(loss(detector, vectors + 1e-30j * direction).imag / 1e-30)
+
+
 def probability(detector, code: str) -> float:
-    """The probability that one script is vulnerable."""
-    safe, vulnerable = map(math.exp, detector.logits(detector.embed(detector.tokenize(code))))
+    return float(_probability(detector, token_vectors(detector, code)))
+
+
+def _probability(detector, vectors: np.ndarray):
+    inputs = vectors + detector.positions[: len(vectors)]
+    masses = np.exp(inputs @ detector.heads.T)
+    safe, vulnerable = np.exp(detector.classes @ ((masses / masses.sum(axis=0)).mean(axis=1) @ inputs))
     return vulnerable / (safe + vulnerable)

@@ -3,17 +3,20 @@
 import html
 import math
 import re
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from flawmill.functions.statistics import correlation_p_value
 from flawmill.jobs import analysis as jobs
-from flawmill.models.detector import AttentionPoolingDetector, loss
+from flawmill.models.detector import AttentionPoolingDetector
 from flawmill.models.encoder import WordVectorEncoder
 from flawmill.models.saved import load_detector
-from flawmill.models.subwords import SubwordTokenizer
+from flawmill.models.subwords import SubwordTokenizer, split_units
 from flawmill.operators.analysis import agreement, attribution, findings, importance, scoring
 from flawmill.operators.catalog.silver import SILVER_SCHEMA
 from flawmill.operators.search.entries import index_entries
@@ -42,28 +45,42 @@ def scored(spark, *scripts: dict):
     return frame(spark, schema, rows)
 
 
+def spell(tokenizer: SubwordTokenizer, inputs) -> list[str]:
+    return [" ".join(tokenizer.vocabulary[number] for number in ids) for ids in inputs]
+
+
+@settings(database=None, derandomize=True, deadline=None)
+@given(st.lists(st.text(st.sampled_from("aZ9_ \t\r\x0b\x1c(é😀") | st.characters(codec="utf-8")), min_size=1))
+def test_units_are_word_runs_and_single_characters(codes):
+    units, ends = split_units(codes)
+    assert [units[start:end].to_pylist() for start, end in pairwise([0, *ends])] == [re.findall(r"(?a)\w+|\S", c) for c in codes]
+
+
 def test_subwords_are_cut_greedily_without_going_back():
     tokenizer = SubwordTokenizer(["a", "ab", "##bd", "##c", "(", "#"], max_tokens=8)
-    assert tokenizer("") == ["<s>", "</s>"]
-    assert tokenizer("abc(\x0babd\N{NO-BREAK SPACE}#") == ["<s>", "ab", "##c", "(", "<unk>", "<unk>", "#", "</s>"]
-    assert tokenizer("a a a a a abcc") == ["<s>", *"aaaaa", "ab", "</s>"]
-    assert tokenizer("a a a a a abccx")[-2] == "<unk>"
+    expected = {
+        "": "<s> </s>",
+        "abc(\x0babd\N{NO-BREAK SPACE}#": "<s> ab ##c ( <unk> <unk> # </s>",
+        "a a a a a abcc": "<s> a a a a a ab </s>",
+        "a a a a a abccx": "<s> a a a a a <unk> </s>",
+    }
+    assert spell(tokenizer, tokenizer(list(expected)).scripts()) == list(expected.values())
 
 
 def test_windows_cover_every_piece():
     tokenizer = SubwordTokenizer("abcdefgh", max_tokens=6)
-    assert ["".join(window[1:-1]) for window in tokenizer.windows("a b c d e f g h", 1)] == ["abcd", "defg", "gh"]
-    assert [tokenizer.windows(code, 1) for code in ("", "a b c d")] == [[tokenizer("")], [tokenizer("a b c d")]]
+    assert [spell(tokenizer, windows) for windows in tokenizer.windows(["a b c d e f g h", "a b c d", ""], 1)] == [
+        ["<s> a b c d </s>", "<s> d e f g </s>", "<s> g h </s>"],
+        ["<s> a b c d </s>"],
+        ["<s> </s>"],
+    ]
 
 
-def test_gradient_matches_finite_differences(detector):
-    vectors = detector.embed(detector.tokenize("evalInput(abc)"))
-    expected = np.zeros_like(vectors)
-    for place in np.ndindex(vectors.shape):
-        nudge = np.zeros_like(vectors)
-        nudge[place] = 1e-6
-        expected[place] = (loss(detector.logits(vectors + nudge)) - loss(detector.logits(vectors - nudge))) / 2e-6
-    assert detector.loss_gradient(vectors[None]) == pytest.approx(expected, abs=1e-7)
+def test_gradient_matches_numerical_differentiation(detector):
+    vectors = by_hand.token_vectors(detector, "evalInput(abc)")
+    expected = [by_hand.loss_derivative(detector, vectors, axis.reshape(vectors.shape)) for axis in np.eye(vectors.size)]
+    gradient = detector.loss_gradient(detector.tokenize(["evalInput(abc)"]), np.ones(4), [1.0])
+    assert gradient.ravel() == pytest.approx(expected, rel=1e-9)
 
 
 def test_a_tie_is_safe_and_extreme_logits_do_not_overflow(spark):
@@ -78,6 +95,8 @@ def test_a_tie_is_safe_and_extreme_logits_do_not_overflow(spark):
 def test_a_missing_model_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="head"):
         AttentionPoolingDetector.from_weights(frame(spark, "model_weights", detector_weights()).where("weight_kind <> 'head'"))
+    with pytest.raises(ValueError, match="<unk>"):
+        AttentionPoolingDetector.from_weights(frame(spark, "model_weights", detector_weights()).where("weight_name <> '<unk>'"))
     with pytest.raises(ValueError, match="detector"):
         scoring.score(scripts_of(spark, "a"), None)
     with pytest.raises(FileNotFoundError):
@@ -85,8 +104,14 @@ def test_a_missing_model_is_an_error(spark, tmp_path):
 
 
 def test_a_script_that_cannot_be_scored_stops_no_other(spark, tmp_path):
-    weights = frame(spark, "model_weights", detector_weights()).where("weight_name <> '<unk>'")
-    summary = jobs.analyze_scripts(scripts_of(spark, "eval(a)", "?", ""), AttentionPoolingDetector.from_weights(weights), str(tmp_path))
+    class Picky(AttentionPoolingDetector):
+        def tokenize(self, codes):
+            if "?" in codes:
+                raise ValueError("cannot read")
+            return self.tokenizer(codes)
+
+    picky = Picky.from_weights(frame(spark, "model_weights", detector_weights()))
+    summary = jobs.analyze_scripts(scripts_of(spark, "eval(a)", "?", "").coalesce(1), picky, str(tmp_path))
     assert [(count, level is None) for _, count, level in tuples_of(summary, "request_id", "token_count", "consistency")] == [
         (6, False),
         (None, True),
@@ -94,7 +119,7 @@ def test_a_script_that_cannot_be_scored_stops_no_other(spark, tmp_path):
     ]
     first, failed, empty = rows_of(StoredTable(spark, str(tmp_path)).read().orderBy("request_id"))
     assert ">eval</span>(a)" in first["html"] and [len(first[m]) for m in attribution.METHODS] == [6, 6, 6]
-    assert (failed["prediction"], failed["error"], empty["html"]) == (None, "KeyError: '<unk>'", "")
+    assert (failed["prediction"], failed["error"], empty["html"]) == (None, "ValueError: cannot read", "")
 
 
 def test_equal_code_gives_equal_values_in_any_company(spark, detector):
@@ -104,6 +129,11 @@ def test_equal_code_gives_equal_values_in_any_company(spark, detector):
     assert together[0][1:] == together[3][1:] == alone[1:]
 
 
+def test_real_scripts_get_the_same_bits_in_any_batch(spark, data_dir):
+    scripts, detector = inputs.scripts(spark, data_dir), inputs.detector(spark, data_dir)
+    assert tuples_of(attribution.attribute(scripts, detector)) == tuples_of(attribution.attribute(scripts.repartition(3), detector))
+
+
 def test_windows_find_what_lies_beyond_the_token_limit(spark, detector):
     safest, *_, riskiest = sorted((f"{word} " * 10 for word in ("eval", "ev", "span", "amp", "a", "ab")), key=lambda c: by_hand.probability(detector, c))
     result = scoring.score_in_windows(scripts_of(spark, safest * 2 + riskiest, riskiest, safest), detector, overlap=0)
@@ -124,10 +154,10 @@ def test_whole_scripts_are_at_least_as_risky_as_their_opening(spark, data_dir):
 def test_convergence_equals_starting_afresh_at_each_step_count(spark, data_dir):
     detector, expected = inputs.detector(spark, data_dir), []
     for request_id, code in tuples_of(inputs.scripts(spark, data_dir)):
-        vectors = detector.embed(detector.tokenize(code))
-        gap = loss(detector.logits(vectors)) - loss(detector.logits(0 * vectors))
+        vectors = by_hand.token_vectors(detector, code)
+        gap = float(by_hand.loss(detector, vectors) - by_hand.loss(detector, 0 * vectors))
         for steps in (20, 40, 80, 160, 320):
-            total = float(np.mean([(detector.loss_gradient(vectors[None] * k / steps) * vectors).sum() for k in range(steps)]))
+            total = sum(by_hand.loss_derivative(detector, vectors * k / steps, vectors) for k in range(steps)) / steps
             if converged := abs(total - gap) <= 0.001 + 0.05 * abs(gap):
                 break
         expected.append({"request_id": request_id, "steps": steps, "converged": converged, "attribution_total": total, "loss_gap": gap})

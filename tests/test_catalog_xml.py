@@ -2,8 +2,11 @@
 
 import json
 
+import pytest
+
 from flawmill.operators.catalog import details
 from flawmill.operators.catalog.snapshots import snapshot_records, validate_snapshots
+from flawmill.sources import catalog_xml
 from tests.samples import catalog, fetch, weakness
 from tests.support import frame, rows_of, tuples_of, zip_of
 
@@ -20,7 +23,9 @@ def test_text_keeps_its_order_around_markup(spark):
     assert (record["weakness_id"], record["title"]) == ("007", " Padded ")
 
 
-def test_records_are_found_at_any_depth_and_under_any_prefix(spark):
+@pytest.mark.parametrize("block", [1, 7, 10_000])
+def test_records_are_found_at_any_depth_and_under_any_prefix(spark, monkeypatch, block):
+    monkeypatch.setattr(catalog_xml, "BLOCK_CHARACTERS", block)
     xml = """\ufeff<?xml version="1.0" encoding="ISO-8859-1"?>
         <c:Weakness xmlns:c="urn:test" ID="root"><!-- <c:Weakness ID="withdrawn"/> -->
           <c:Group><c:Weakness c:ID="1"><c:Description>é <c:Weakness ID="2">inner</c:Weakness></c:Description></c:Weakness></c:Group>

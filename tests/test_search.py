@@ -1,6 +1,7 @@
 """Search: exact rankings under skew, the stored index, cells and approximate search."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -52,11 +53,13 @@ def test_embeddings(spark, weights, broadcast_numbers):
     assert [vector for _, vector in tuples_of(embedded, "request_id", "embedding")] == [[0.6, 0.8], None, None, None, None]
 
 
-def test_top_cells_match_a_full_sort():
-    scores = np.random.default_rng(0).choice([-np.inf, -np.inf, -1.0, 0.0, 2.0], size=(200, 9))
-    for k in (1, 4, 20):
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        assert set(zip(*top_cells(scores, k))) == {(r, c) for r, row in enumerate(best) for c in row if scores[r, c] > -np.inf}
+@pytest.mark.parametrize("width, values", [(9, 4), (1_500, 4), (1_500, 300), (1_500, 10**6)])
+def test_top_cells_match_a_full_sort(width, values):
+    random = np.random.default_rng(0)
+    scores = random.integers(-values // 2, values // 2, (50, width)) * (1e-9 + random.normal(0, 1e-19, (50, width)))
+    for k, floor in product((1, 4, 50), (-np.inf, 0.0)):
+        best = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :k]
+        assert list(zip(*top_cells(scores, k, floor))) == [(r, c) for r, row in enumerate(best) for c in row if scores[r, c] > floor]
 
 
 def test_cutting_catalogs_into_tiles_changes_no_hit(spark, data_dir, many_partitions):
