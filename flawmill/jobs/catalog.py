@@ -9,18 +9,20 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawmill.jobs.together import run_together
 from flawmill.operators.catalog.alerts import sync_alerts
 from flawmill.operators.catalog.silver import RETIRED_COLUMNS, SILVER_SCHEMA, WEAKNESS_KEY, audit_silver, to_silver
 from flawmill.operators.catalog.snapshots import (
     accepted_records,
     bronze_changes,
     bronze_changes_in_order,
+    catalogs_of,
     fetched_documents,
-    newest_usable_fetches,
+    newest_records,
 )
-from flawmill.operators.catalog.sync import completed_fetches, gate_fetches, sync_state
+from flawmill.operators.catalog.sync import completed_fetches, fetches_to_land, gate_fetches, sync_state
 from flawmill.operators.merge import changes_by_content
-from flawmill.operators.relational import spread
+from flawmill.operators.relational import side_by_side, spread
 from flawmill.sources.catalog_xml import shred_documents
 from flawmill.sources.files import clean_path, scan_payloads
 from flawmill.sources.landing import land_snapshots, read_landed
@@ -88,13 +90,19 @@ def apply_fetches(fetches: DataFrame, tables: CatalogTables, whole_silver: bool
     gated = materialize(judge_new_fetches(fetches, tables))
     if gated.isEmpty():
         return False
-    documents = fetched_documents(completed_fetches(fetches, gated))
-    land_snapshots(documents, tables.landing)
-    shredded = materialize(shred_documents(documents))
-    tables.bronze.apply(bronze_changes_in_order(tables.bronze.read(), accepted_records(shredded)))
-    sync_silver(tables, None if whole_silver else shredded.select("catalog_id").distinct())
-    tables.alerts.insert_new(sync_alerts(gated))
-    rejected = shredded.select("fetch_id", F.col("xml_error").alias("reject_reason")).dropna()
+
+    def merge() -> DataFrame:
+        shredded = materialize(shred_documents(fetched_documents(completed_fetches(fetches, gated))))
+        tables.bronze.apply(bronze_changes_in_order(tables.bronze.read(), accepted_records(shredded)))
+        sync_silver(tables, None if whole_silver else catalogs_of(gated))
+        return shredded.select("fetch_id", F.col("xml_error").alias("reject_reason")).dropna()
+
+    rejected, _, _ = run_together(
+        fetches.sparkSession,
+        merge,
+        lambda: land_snapshots(fetched_documents(fetches_to_land(fetches, gated)), tables.landing),
+        lambda: tables.alerts.insert_new(sync_alerts(gated)),
+    )
     record_fetches(gated.join(rejected, "fetch_id", "left"), tables)
     return True
 
@@ -136,7 +144,7 @@ def merge_landed(spark: SparkSession, version_id: str, bronze: str, catalog_id:
 
 def merge_newest(fetches: DataFrame, tables: CatalogTables) -> dict[str, int]:
     """Merge each catalog's newest usable snapshot into bronze, whatever the gate would say."""
-    return merge_documents(fetched_documents(newest_usable_fetches(fetches)), tables)
+    return _merge_records(newest_records(fetches), tables)
 
 
 def merge_documents(documents: DataFrame, tables: CatalogTables) -> dict[str, int]:
@@ -145,19 +153,11 @@ def merge_documents(documents: DataFrame, tables: CatalogTables) -> dict[str, in
     If a snapshot is malformed, is empty or repeats an ID, this raises and bronze stays as it was.
     """
     shredded = materialize(shred_documents(documents))
-    copies = F.col("count")
-    parsed, error = (
-        shredded.groupBy(*WEAKNESS_KEY, "xml_error")
-        .count()
-        .agg(F.count("*"), F.min(F.coalesce("xml_error", F.when(copies > 1, "duplicate_id"))))
-        .first()
-    )
-    if error:
-        raise ValueError(f"snapshot refused: {error}")
-    tables.bronze.apply(bronze_changes(tables.bronze.read(), accepted_records(shredded)))
-    counts = {"parsed_records": parsed, "bronze_count": tables.bronze.read().count()}
-    log.info("merged into %s: %s", tables.bronze.path, counts)
-    return counts
+    repeated = F.when(F.count("*") > 1, "duplicate_id")
+    faults = shredded.groupBy(*WEAKNESS_KEY).agg(F.coalesce(F.min("xml_error"), repeated).alias("reason"))
+    if fault := faults.dropna(subset="reason").first():
+        raise ValueError(f"the snapshot of catalog {fault.catalog_id} is refused: {fault.reason}")
+    return _merge_records(accepted_records(shredded), tables)
 
 
 def transform_silver(spark: SparkSession, bronze: str, silver: str = "") -> dict[str, int]:
@@ -189,5 +189,13 @@ def report_counts(tables: CatalogTables) -> dict[str, int]:
     return counts
 
 
+def _merge_records(records: DataFrame, tables: CatalogTables) -> dict[str, int]:
+    tables.bronze.apply(bronze_changes(tables.bronze.read(), records))
+    parsed, stored = F.count("*").alias("parsed_records"), F.count("*").alias("bronze_count")
+    counts = side_by_side(records.agg(parsed), tables.bronze.read().agg(stored)).first().asDict()
+    log.info("merged into %s: %s", tables.bronze.path, counts)
+    return counts
+
+
 def _beside(bronze: str, name: str) -> str:
     return f"{clean_path(bronze, 'bronze location').rstrip('/')}_{name}"

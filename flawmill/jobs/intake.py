@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawmill.jobs.together import run_together
 from flawmill.operators.intake.requests import ingest_scripts
 from flawmill.operators.intake.workspaces import FILE_SCHEMA, list_directory, unpack_uploads, winning_writes
 from flawmill.operators.relational import spread
@@ -32,9 +33,12 @@ class WorkspaceStore:
         """Unpack uploads into the store. Neither their order nor loading one twice changes the outcome."""
         unpacked = materialize(unpack_uploads(requests))
         refused = F.col("reject_reason").isNotNull()
-        self.files.upsert(winning_writes(unpacked, self.files.read()))
-        self.written.insert_new(unpacked.where(~refused))
-        self.rejected.insert_new(unpacked.where(refused))
+        run_together(
+            requests.sparkSession,
+            lambda: self.files.upsert(winning_writes(unpacked, self.files.read())),
+            lambda: self.written.insert_new(unpacked.where(~refused)),
+            lambda: self.rejected.insert_new(unpacked.where(refused)),
+        )
 
 
 def load_uploads(spark: SparkSession, source: str, store: str) -> DataFrame:
@@ -56,8 +60,10 @@ def load_scripts(spark: SparkSession, source: str, store: str) -> DataFrame:
         StoredTable(spark, child(clean_path(store), name), scripts.schema, ["request_id"])
         for name in ("snippets", "rejected")
     )
-    snippets.insert_new(scripts.where(F.col("reject_reason").isNull()))
-    rejected.insert_new(scripts.where(F.col("reject_reason").isNotNull()))
+    refused = F.col("reject_reason").isNotNull()
+    run_together(
+        spark, lambda: snippets.insert_new(scripts.where(~refused)), lambda: rejected.insert_new(scripts.where(refused))
+    )
     return snippets.read().unionByName(rejected.read())
 
 

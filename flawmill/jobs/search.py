@@ -32,36 +32,48 @@ class SearchIndex:
 
     def apply(self, changes: DataFrame) -> None:
         """Apply rows of silver's change feed, in any order and any number of times."""
-        self.table.upsert(changed_entries(self.table.read(), changes, self.encoder))
+        built, _ = self._versions()
+        self.table.upsert(changed_entries(self.table.read(), changes, self.encoder, built or 0))
 
     def sync(self, silver: StoredTable) -> None:
-        """Catch up with silver: from its change feed, or afresh if there is no index or silver was replaced."""
-        seen = self.table.read().agg(F.max("silver_version")).first()[0]
-        if seen is None or any(commit.kind == REPLACED and commit.version > seen for commit in silver.commits()):
+        """Catch up with silver: from its change feed, or afresh if there is no index or the feed has a break."""
+        built, seen = self._versions()
+        if built is None or silver.replaced_after(built) or not silver.keeps_changes_after(seen):
             version = silver.version()
-            self.rebuild(silver.read(), version)
+            self.rebuild(silver.read(version), version)
         else:
             # The last version seen is read again, since a stream may have applied only part of it.
-            self.apply(silver.changes(since=seen))
+            self.table.upsert(changed_entries(self.table.read(), silver.changes(since=seen), self.encoder, built))
+
+    def _versions(self) -> tuple[int | None, int | None]:
+        """The version of silver that the index was built from, and the latest that it has seen."""
+        if not self.table.version():
+            return None, None
+        return self.table.read().agg(F.max("built_version"), F.max("silver_version")).first()
 
 
 class CellIndex:
-    """The stored layout for approximate search: the cells' ``centres`` and their ``members``."""
+    """The stored layout for approximate search: the cells' ``centres`` and their ``members``.
+
+    The centres are written last and name their version of the members, so a failed rebuild changes no search.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.centres = StoredTable(spark, child(clean_path(path), "centres"), CENTRE_SCHEMA)
+        self.centres = StoredTable(spark, child(clean_path(path), "centres"), f"{CENTRE_SCHEMA}, members_version int")
         self.members = StoredTable(spark, child(clean_path(path), "members"))
 
     def rebuild(self, index: DataFrame) -> None:
         embedded = _embedded(index.select(*WEAKNESS_KEY, "embedding"))
         cells = fit_cells(embedded)
         self.members.replace(assign_cells(embedded, cells))
-        self.centres.replace(centre_table(self.spark, cells))
+        centres = centre_table(index.sparkSession, cells)
+        self.centres.replace(centres.withColumn("members_version", F.lit(self.members.version())))
 
     def search(self, questions: DataFrame, encoder: TextEncoder, k: int = 10) -> DataFrame:
+        centres = self.centres.read()
+        members = self.members.read(centres.agg(F.max("members_version")).first()[0])
         embedded = _embedded(encoder(questions, "query_text", ["request_id"]).select("request_id", "embedding"))
-        return approximate_search(embedded, self.members.read(), self.centres.read(), k)
+        return approximate_search(embedded, members, centres, k)
 
 
 def cut_over(tables: CatalogTables, index: SearchIndex) -> DataFrame:

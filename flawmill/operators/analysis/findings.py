@@ -43,7 +43,8 @@ def scan_files(files: DataFrame, detector: Detector, suffix: str = ".js") -> Dat
     )
     vulnerable = F.col("prediction").eqNullSafe(VULNERABLE)
     by_risk = [F.round("vulnerability_prob", 9).desc(), "path"]
-    return stack(with_position(verdicts.where(vulnerable), ["folder"], by_risk, "priority"), verdicts.where(~vulnerable))
+    ranked = with_position(verdicts.where(vulnerable), ["folder"], by_risk)
+    return stack(ranked.select(*verdicts.columns, F.col("position").alias("priority")), verdicts.where(~vulnerable))
 
 
 def question_verdicts(scripts: DataFrame, detector: Detector) -> DataFrame:

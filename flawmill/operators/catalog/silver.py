@@ -48,7 +48,8 @@ def search_text() -> Column:
         "extended_description",
         "potential_mitigations",
     )
-    return F.trim(F.regexp_replace(parts, r"\s+", " "))
+    # The pattern passes over single spaces, which need no rewriting and are nearly all the matches of a plain \s+.
+    return F.trim(F.regexp_replace(parts, r"\s(?:\s+|(?<! ))", " "))
 
 
 def to_silver(bronze: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from flawmill.operators.catalog.silver import CONTENT_COLUMNS, WEAKNESS_KEY
 from flawmill.operators.catalog.sync import FETCH_ORDER, version_id
 from flawmill.operators.merge import changes_by_marker
 from flawmill.operators.relational import latest_per_key
-from flawmill.operators.sequences import with_previous
+from flawmill.operators.sequences import with_position
 from flawmill.sources.archives import extract_zip_xml
 from flawmill.sources.catalog_xml import check_documents, shred_documents
-from flawmill.sources.scratch import checkpoint, materialize
+from flawmill.sources.scratch import materialize
 
 MODIFIED = "content_history_last_modified"
 
@@ -27,11 +27,12 @@ def fetched_documents(fetches: DataFrame) -> DataFrame:
 def validate_snapshots(fetches: DataFrame) -> DataFrame:
     """One row per fetch, with its XML member and the ``reject_reason`` if it is not safe to merge."""
     failed = F.col("error_type").isNotNull()
-    archives = fetches.select("fetch_id", "catalog_id", "fetched_at", "error_type", F.when(~failed, F.col("payload")).alias("payload"))
+    payload = F.when(~failed, F.col("payload")).alias("payload")
+    archives = fetches.select("fetch_id", "catalog_id", "error_type", payload)
     documents = extract_zip_xml(archives).withColumn("xml_bytes", F.octet_length("xml").cast("bigint"))
     reason = F.coalesce(F.when(failed, "fetch_error"), "zip_error", "xml_error")
     return check_documents(documents).select(
-        "fetch_id", "catalog_id", "fetched_at", "member", "xml_bytes", "records", reason.alias("reject_reason")
+        "fetch_id", "catalog_id", "member", "xml_bytes", "records", reason.alias("reject_reason")
     )
 
 
@@ -45,48 +46,53 @@ def snapshot_records(fetches: DataFrame) -> DataFrame:
     return accepted_records(shred_documents(fetched_documents(fetches)))
 
 
-def newest_usable_fetches(fetches: DataFrame) -> DataFrame:
-    """Each catalog's latest fetch that is safe to merge."""
-    usable = validate_snapshots(fetches).where(F.col("reject_reason").isNull())
-    newest = materialize(latest_per_key(usable, ["catalog_id"], FETCH_ORDER).select("fetch_id"))
-    return fetches.join(newest, "fetch_id", "left_semi")
+def newest_records(fetches: DataFrame) -> DataFrame:
+    """The records of each catalog's latest usable fetch.
 
+    Nearly always that is its latest fetch, so earlier ones are parsed only for the catalogs where it is not.
+    """
+    headers = fetches.where(F.col("error_type").isNull()).select("catalog_id", *FETCH_ORDER)
+    latest = _records_of(fetches, latest_per_key(headers, ["catalog_id"], FETCH_ORDER))
+    earlier = _records_of(fetches, headers.join(catalogs_of(latest), "catalog_id", "left_anti"))
+    fallbacks = latest_per_key(earlier, ["catalog_id"], FETCH_ORDER)
+    return latest.unionByName(earlier.join(fallbacks, "fetch_id", "left_semi"))
+
+
+def catalogs_of(records: DataFrame) -> DataFrame:
+    return records.select("catalog_id").distinct()
 
-def bronze_changes(bronze: DataFrame, records: DataFrame, force: Column | None = None) -> DataFrame:
+
+def bronze_changes(bronze: DataFrame, records: DataFrame) -> DataFrame:
     """The changes that mirror one snapshot per catalog in bronze. Other catalogs are left alone.
 
     A stored row is replaced only if its modification date differs, even if the new date is older. Written rows
     are stamped with the version and time of their fetch.
     """
-    mirrored = bronze.join(records.select("catalog_id").distinct(), "catalog_id", "left_semi")
-    stamped = records.withColumns(
-        {"source_version_id": F.col("version_id"), "ingested_at_utc": format_iso_time("fetched_at")}
-    )
-    return changes_by_marker(mirrored, stamped, WEAKNESS_KEY, MODIFIED, force)
+    return _mirror(bronze, catalogs_of(records), records)
 
 
 def bronze_changes_in_order(bronze: DataFrame, records: DataFrame) -> DataFrame:
-    """The net effect of merging several snapshots per catalog one after another, without a loop over them.
+    """The net effect of :func:`bronze_changes` for several snapshots per catalog in turn, without a loop.
 
     A snapshot writes a weakness exactly when the snapshot before it lacks that ID with the same date. So each ID
     of the last snapshot ends up with its last such write. Only a write by the first snapshot still depends on
-    what bronze holds. The result does not change if the same snapshots are merged again.
+    what bronze holds. Merging the same snapshots again leaves the same rows.
     """
-    dated = records.select(*WEAKNESS_KEY, *FETCH_ORDER, MODIFIED)
-    snapshots = _linked_snapshots(dated)
-    earlier = dated.withColumnRenamed("fetch_id", "previous_fetch_id")
-    writes = dated.join(snapshots.select("fetch_id", "previous_fetch_id"), "fetch_id").join(
-        earlier, [*WEAKNESS_KEY, "previous_fetch_id", MODIFIED], "left_anti"
-    )
-    survivors = dated.join(latest_per_key(snapshots, ["catalog_id"], FETCH_ORDER), "fetch_id", "left_semi")
-    final = (
-        latest_per_key(writes, WEAKNESS_KEY, FETCH_ORDER)
-        .join(survivors, WEAKNESS_KEY, "left_semi")
-        .select("fetch_id", "weakness_id", "previous_fetch_id")
-    )
-    return bronze_changes(
-        bronze, records.join(final, ["fetch_id", "weakness_id"]), force=F.col("previous_fetch_id").isNotNull()
+    snapshots = _numbered_snapshots(records)
+    steps = _steps(records.select(*WEAKNESS_KEY, "fetch_id", MODIFIED), snapshots)
+    now, before, position = F.col("now"), F.col("before"), F.col("position")
+    written = now.isNotNull() & ~now[MODIFIED].eqNullSafe(before[MODIFIED])
+    last_writes = (
+        steps.groupBy(*WEAKNESS_KEY)
+        .agg(
+            F.max_by(now["fetch_id"], F.when(written, position)).alias("fetch_id"),
+            F.bool_or(written & (position > 1)).alias("rewritten"),
+            F.max_by(now.isNotNull(), position).alias("survives"),
+        )
+        .where("survives")
     )
+    final = records.join(last_writes, [*WEAKNESS_KEY, "fetch_id"])
+    return _mirror(bronze, snapshots.where(position == 1), final, force=F.col("rewritten"))
 
 
 def diff_snapshots(records: DataFrame) -> DataFrame:
@@ -94,36 +100,54 @@ def diff_snapshots(records: DataFrame) -> DataFrame:
 
     ``silent_edits`` changed without a new modification date, so a merge by date misses them.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.array(*CONTENT_COLUMNS)), 256))
-    prints = materialize(records.select(*WEAKNESS_KEY, *FETCH_ORDER, MODIFIED, digest.alias("digest")))
-    earlier = prints.select(
-        *WEAKNESS_KEY,
-        F.col("fetch_id").alias("previous_fetch_id"),
-        F.col(MODIFIED).alias("previous_date"),
-        F.col("digest").alias("previous_digest"),
-    )
-    same_date = F.col(MODIFIED) == F.col("previous_date")
-    same_content = F.col("digest") == F.col("previous_digest")
+    digest = F.unhex(F.sha2(F.to_json(F.array(*CONTENT_COLUMNS)), 256)).alias("digest")
+    prints = materialize(records.select(*WEAKNESS_KEY, *FETCH_ORDER, MODIFIED, digest))
+    now, before = F.col("now"), F.col("before")
+    same_date, same_content = now[MODIFIED] == before[MODIFIED], now["digest"] == before["digest"]
+    counts = {
+        "added": before.isNull(),
+        "removed": now.isNull(),
+        "redated": ~same_date,
+        "silent_edits": same_date & ~same_content,
+        "unchanged": same_date & same_content,
+    }
     return (
-        prints.join(_linked_snapshots(prints).drop("catalog_id", "fetched_at"), "fetch_id")
-        .join(earlier, [*WEAKNESS_KEY, "previous_fetch_id"], "left")
-        .groupBy("fetch_id", "catalog_id", "previous_fetch_id")
+        _steps(prints.drop("fetched_at"), _numbered_snapshots(prints))
+        .groupBy("catalog_id", "position")
         .agg(
-            F.count_if(F.col("previous_digest").isNull()).alias("added"),
-            (F.coalesce(F.max("previous_records"), F.lit(0)) - F.count("previous_digest")).alias("removed"),
-            F.count_if(~same_date).alias("redated"),
-            F.count_if(same_date & ~same_content).alias("silent_edits"),
-            F.count_if(same_date & same_content).alias("unchanged"),
+            F.max(now["fetch_id"]).alias("fetch_id"),
+            F.max(before["fetch_id"]).alias("previous_fetch_id"),
+            *[F.count_if(condition).alias(name) for name, condition in counts.items()],
         )
+        .select("fetch_id", "catalog_id", "previous_fetch_id", *counts)
     )
 
 
-def _linked_snapshots(records: DataFrame) -> DataFrame:
-    """One row per snapshot, with the ID and size of the one before it."""
-    sizes = records.groupBy("catalog_id", *FETCH_ORDER).agg(F.count("*").alias("records"))
-    return with_previous(sizes, ["catalog_id"], FETCH_ORDER, F.struct("fetch_id", "records"), "previous").select(
-        "catalog_id",
-        *FETCH_ORDER,
-        F.col("previous.fetch_id").alias("previous_fetch_id"),
-        F.col("previous.records").alias("previous_records"),
+def _records_of(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
+    # Once the IDs are stored, Spark knows their size and can broadcast them instead of shuffling the payloads.
+    return materialize(snapshot_records(fetches.join(materialize(chosen.select("fetch_id")), "fetch_id", "left_semi")))
+
+
+def _mirror(bronze: DataFrame, catalogs: DataFrame, records: DataFrame, force: Column | None = None) -> DataFrame:
+    lineage = {"source_version_id": F.col("version_id"), "ingested_at_utc": format_iso_time("fetched_at")}
+    stored = bronze.join(catalogs, "catalog_id", "left_semi")
+    return changes_by_marker(stored, records.withColumns(lineage), WEAKNESS_KEY, MODIFIED, force)
+
+
+def _numbered_snapshots(records: DataFrame) -> DataFrame:
+    return with_position(records.select("catalog_id", *FETCH_ORDER).distinct(), ["catalog_id"], FETCH_ORDER)
+
+
+def _steps(records: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per weakness and snapshot ``position``: its record ``now`` and one snapshot ``before``. One may be null."""
+    record = F.struct(*records.drop(*WEAKNESS_KEY).columns)
+    here_and_next = F.sequence("position", F.least(F.col("position") + 1, "last_position"))
+    return (
+        records.join(snapshots.select("fetch_id", "position", "last_position"), "fetch_id")
+        .select(*WEAKNESS_KEY, record.alias("record"), F.posexplode(here_and_next).alias("age", "position"))
+        .groupBy(*WEAKNESS_KEY, "position")
+        .agg(
+            F.first(F.when(F.col("age") == 0, F.col("record")), ignorenulls=True).alias("now"),
+            F.first(F.when(F.col("age") == 1, F.col("record")), ignorenulls=True).alias("before"),
+        )
     )

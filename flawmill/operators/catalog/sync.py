@@ -9,6 +9,7 @@ from flawmill.functions.text import is_switched_on, mask_url, or_empty, strip
 from flawmill.operators.relational import latest_per_key
 from flawmill.operators.sequences import with_previous
 from flawmill.sources.archives import inspect_zips
+from flawmill.sources.landing import VERSION_KEY
 from flawmill.sources.scratch import checkpoint
 
 FETCH_ORDER = ["fetched_at", "fetch_id"]
@@ -80,6 +81,12 @@ def completed_fetches(fetches: DataFrame, gated: DataFrame) -> DataFrame:
     return fetches.join(gated.where(F.col("status") == COMPLETED), "fetch_id", "left_semi")
 
 
+def fetches_to_land(fetches: DataFrame, gated: DataFrame) -> DataFrame:
+    """The last completed fetch of each catalog version. Chosen from the headers, so no other payload is unzipped."""
+    last = latest_per_key(gated.where(F.col("status") == COMPLETED), VERSION_KEY, FETCH_ORDER)
+    return fetches.join(last, "fetch_id", "left_semi")
+
+
 def sync_state(ledger: DataFrame) -> DataFrame:
     """Each catalog's last completed fetch, from the ledger of all judged fetches."""
     return latest_per_key(ledger.where(F.col("status") == COMPLETED), ["catalog_id"], FETCH_ORDER).select(

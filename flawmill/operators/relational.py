@@ -13,14 +13,14 @@ SALTS = 16
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores. Larger scans stay as they are.
+    """Give every core an even share of a small scan, or of each batch of a stream. Large scans stay as they are.
 
     Meant for the input of costly per-row work, before any shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
+    if scan.isStreaming or scan.rdd.getNumPartitions() <= cores:
+        return scan.repartition(cores)
+    return scan
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

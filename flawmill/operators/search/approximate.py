@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
 from flawmill.operators.search.cells import closeness_slabs
 from flawmill.operators.search.scorers import CosineScorer
-from flawmill.operators.search.tiles import as_matrix, best_matches
+from flawmill.operators.search.tiles import Tiling, as_matrix
 from flawmill.sources.scratch import materialize
 
 # Questions that are searched exactly to learn how many cells the others must probe.
@@ -31,9 +31,9 @@ def approximate_search(
     if not cells.num_rows:
         questions = questions.limit(0)
     probes = _probes_needed(questions, members, cells, k, recall)
-    probing = materialize(questions.withColumn("cells", _nearest_cells(cells, probes, k)("embedding")))
+    probing = materialize(questions.withColumn("cells", _nearest_cells(F.col("embedding"), cells, probes, k)))
     visits = probing.select("request_id", F.explode("cells").alias("cell"), "embedding")
-    return best_matches(visits, members, "cell", CosineScorer, k)
+    return Tiling(visits, members, "cell").best_matches(visits, members, CosineScorer, k)
 
 
 def _probes_needed(questions: DataFrame, members: DataFrame, cells: pa.Table, k: int, recall: float) -> int:
@@ -42,14 +42,10 @@ def _probes_needed(questions: DataFrame, members: DataFrame, cells: pa.Table, k:
     if not trial.num_rows:
         return 1
     numbered = pa.table({"request_id": np.arange(trial.num_rows), "embedding": trial["embedding"]})
-    everywhere = {"scope": F.lit(0)}
-    exact = best_matches(
-        questions.sparkSession.createDataFrame(numbered).withColumns(everywhere),
-        members.withColumns(everywhere),
-        "scope",
-        CosineScorer,
-        k,
+    asked, offered = (
+        rows.withColumn("scope", F.lit(0)) for rows in (questions.sparkSession.createDataFrame(numbered), members)
     )
+    exact = Tiling(asked, offered, "scope").best_matches(asked, offered, CosineScorer, k)
     neighbours = exact.join(members, WEAKNESS_KEY).select("request_id", "cell").toArrow()
     asker, home = neighbours["request_id"].to_numpy(), np.searchsorted(cells["cell"], neighbours["cell"])
     slabs = closeness_slabs(as_matrix(trial["embedding"]), as_matrix(cells["centre"]))
@@ -61,8 +57,8 @@ def _probes_needed(questions: DataFrame, members: DataFrame, cells: pa.Table, k:
     return int(np.quantile(places, recall, method="higher"))
 
 
-def _nearest_cells(cells: pa.Table, probes: int, k: int):
-    """The function from an embedding to its nearest cells: ``probes`` of them, or more until they hold ``k``."""
+def _nearest_cells(embedding: Column, cells: pa.Table, probes: int, k: int) -> Column:
+    """The cells nearest to an embedding: ``probes`` of them, or more until they hold ``k`` entries."""
 
     def choose(embeddings):
         names, sizes = cells["cell"].to_numpy(), cells["cell_size"].to_numpy()
@@ -76,4 +72,4 @@ def _nearest_cells(cells: pa.Table, probes: int, k: int):
             counts.append(wanted.sum(axis=1))
         return pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts), dtype=np.int32), np.concatenate(chosen))
 
-    return F.arrow_udf(choose, "array<int>")
+    return F.arrow_udf(choose, "array<int>")(embedding)

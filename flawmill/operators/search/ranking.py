@@ -17,7 +17,7 @@ from flawmill.models.encoder import TextEncoder
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
 from flawmill.operators.relational import stack, top_per_key
 from flawmill.operators.search.scorers import CosineScorer, KeywordScorer
-from flawmill.operators.search.tiles import SCORE_PLACES, TileSize, best_matches
+from flawmill.operators.search.tiles import SCORE_PLACES, TILE_SIZE, TileSize, Tiling, best_first
 
 # Reciprocal rank fusion (Cormack et al., 2009): the rank offset, and the length of the rankings that are fused.
 FUSION_OFFSET, FUSION_DEPTH = 60, 50
@@ -29,48 +29,40 @@ def vector_search(
     encoder: TextEncoder,
     k: int = 10,
     where: Column | None = None,
-    tile: TileSize = TileSize(),
+    tile: TileSize = TILE_SIZE,
 ) -> DataFrame:
     """The ``k`` entries with the greatest cosine similarity to each question."""
-    asked = encoder(questions.select("request_id", "catalog_id", "query_text"), "query_text", ["request_id"])
-    offered = _passing(index, where).select(*WEAKNESS_KEY, "embedding")
-    return best_matches(asked.drop("query_text"), offered, "catalog_id", CosineScorer, k, tile)
+    entries = _passing(index, where)
+    return Tiling(questions, entries, "catalog_id", tile).best_matches(*_by_meaning(questions, entries, encoder), k)
 
 
 def keyword_search(
-    questions: DataFrame, index: DataFrame, k: int = 10, where: Column | None = None, tile: TileSize = TileSize()
+    questions: DataFrame, index: DataFrame, k: int = 10, where: Column | None = None, tile: TileSize = TILE_SIZE
 ) -> DataFrame:
     """The ``k`` entries with the greatest BM25 score, among those that share a word with the question.
 
-    Word statistics are those of the catalog's whole index, whatever ``where`` lets through. Joining questions
-    to postings would pair every question with every entry through words like "the", so only the statistics are
-    joined and the postings are summed inside tiles.
+    Word statistics are those of the catalog's whole index, whatever ``where`` lets through.
     """
-    catalogs = index.groupBy("catalog_id").agg(F.count("*").alias("entries"), F.avg("word_count").alias("mean_words"))
-    frequencies = index.select("catalog_id", F.explode("terms").alias("term")).groupBy("catalog_id", "term").count()
-    rarity = F.log(1 + (F.col("entries") - F.col("count") + 0.5) / (F.col("count") + 0.5))
-    asked = (
-        questions.select("request_id", "catalog_id", F.explode(F.array_distinct(words("query_text"))).alias("term"))
-        .join(frequencies.join(catalogs, "catalog_id"), ["catalog_id", "term"])
-        .groupBy("request_id", "catalog_id", "mean_words")
-        .agg(F.sort_array(F.collect_list(F.struct("term", rarity.alias("rarity")))).alias("wanted"))
-    )
-    offered = _passing(index, where).select(*WEAKNESS_KEY, "word_count", "terms", "term_counts")
-    return best_matches(asked, offered, "catalog_id", KeywordScorer, k, tile)
+    entries = _passing(index, where)
+    return Tiling(questions, entries, "catalog_id", tile).best_matches(*_by_keywords(questions, entries, index), k)
 
 
 def hybrid_search(
-    questions: DataFrame, index: DataFrame, encoder: TextEncoder, k: int = 5, where: Column | None = None
+    questions: DataFrame,
+    index: DataFrame,
+    encoder: TextEncoder,
+    k: int = 5,
+    where: Column | None = None,
+    tile: TileSize = TILE_SIZE,
 ) -> DataFrame:
     """The ``k`` entries that rank best by meaning and by keywords together."""
-    rankings = stack(
-        vector_search(questions, index, encoder, FUSION_DEPTH, where), keyword_search(questions, index, FUSION_DEPTH, where)
-    )
-    fused = (
-        rankings.repartition("request_id")
-        .groupBy("request_id", *WEAKNESS_KEY)
-        .agg(F.sum(1 / (FUSION_OFFSET + F.col("rank"))).alias("score"))
-    )
+    entries = _passing(index, where)
+    tiling = Tiling(questions, entries, "catalog_id", tile)
+    searches = {"meaning": _by_meaning(questions, entries, encoder), "words": _by_keywords(questions, entries, index)}
+    winners = [tiling.winners(*search, FUSION_DEPTH).withColumn("by", F.lit(by)) for by, search in searches.items()]
+    # One shuffle by question serves both rankings, their fusion and the final ranking.
+    rankings = top_per_key(stack(*winners).repartition("request_id"), ["request_id", "by"], best_first(), FUSION_DEPTH)
+    fused = rankings.groupBy("request_id", *WEAKNESS_KEY).agg(F.sum(1 / (FUSION_OFFSET + F.col("rank"))).alias("score"))
     return top_per_key(fused, ["request_id"], [F.round("score", SCORE_PLACES).desc(), "weakness_id"], k)
 
 
@@ -87,8 +79,10 @@ def routed_search(questions: DataFrame, index: DataFrame, encoder: TextEncoder,
     A cited ID that the index lacks gives no hit, since anything else would answer a different question.
     """
     cited = cited_weakness("query_text")
-    looked_up = questions.select("request_id", "catalog_id", cited.alias("weakness_id")).join(index, WEAKNESS_KEY, "left_semi")
-    searched = hybrid_search(questions.where(cited.isNull()), index, encoder, k, ~or_empty("title").contains("DEPRECATED"))
+    citing = questions.select("request_id", "catalog_id", cited.alias("weakness_id"))
+    looked_up = citing.join(index, WEAKNESS_KEY, "left_semi")
+    current = ~or_empty("title").contains("DEPRECATED")
+    searched = hybrid_search(questions.where(cited.isNull()), index, encoder, k, current)
     return stack(
         searched.withColumn("search_mode", F.lit("hybrid")),
         looked_up.withColumns({"search_mode": F.lit("id"), "rank": F.lit(1)}),
@@ -115,5 +109,31 @@ def evaluate_retrieval(cases: DataFrame, index: DataFrame, encoder: TextEncoder)
     )
 
 
+def _by_meaning(questions: DataFrame, entries: DataFrame, encoder: TextEncoder) -> tuple:
+    """The questions, entries and scorer of a search by meaning."""
+    asked = encoder(questions.select("request_id", "catalog_id", "query_text"), "query_text", ["request_id"])
+    return asked.drop("query_text"), entries.select(*WEAKNESS_KEY, "embedding"), CosineScorer
+
+
+def _by_keywords(questions: DataFrame, entries: DataFrame, index: DataFrame) -> tuple:
+    """The questions, entries and scorer of a keyword search.
+
+    Joining questions to postings would pair every question with every entry through words like "the". So only
+    the word statistics are joined, and the postings are summed inside tiles.
+    """
+    catalogs = index.groupBy("catalog_id").agg(F.count("*").alias("entries"), F.avg("word_count").alias("mean_words"))
+    frequencies = index.select("catalog_id", F.explode("terms").alias("term")).groupBy("catalog_id", "term").count()
+    rarity = F.log(1 + (F.col("entries") - F.col("count") + 0.5) / (F.col("count") + 0.5))
+    asked = (
+        questions.select("request_id", "catalog_id", "query_text")
+        .join(catalogs, "catalog_id")
+        .withColumn("term", F.explode(F.array_distinct(words("query_text"))))
+        .join(frequencies, ["catalog_id", "term"])
+        .groupBy("request_id", "catalog_id", "mean_words")
+        .agg(F.sort_array(F.collect_list(F.struct("term", rarity.alias("rarity")))).alias("wanted"))
+    )
+    return asked, entries.select(*WEAKNESS_KEY, "word_count", "terms", "term_counts"), KeywordScorer
+
+
 def _passing(index: DataFrame, where: Column | None) -> DataFrame:
     return index if where is None else index.where(where)

@@ -38,41 +38,60 @@ class Scorer(Protocol):
 
 
 class TileSize(NamedTuple):
-    questions: int = 4_096
-    entries: int = 32_768
-
-
-def best_matches(
-    questions: DataFrame, entries: DataFrame, group: str, scorer: type[Scorer], k: int, tile: TileSize = TileSize()
-) -> DataFrame:
-    """The ``k`` best entries of each question's ``group``: ``request_id``, ``rank``, the entry's key and ``score``.
-
-    Equal scores go to the least key. Both inputs should hold only the columns that ``scorer`` reads.
-    """
-    questions = questions.where(F.col(group).isNotNull())
-    layout = Lookup(_large_groups(questions, entries, group, tile), [group])
-    blocks, shards = F.coalesce("blocks", F.lit(1)), F.coalesce("shards", F.lit(1))
-    question_tiles = layout.attach(questions).select(
-        *questions.columns,
-        F.pmod(F.xxhash64("request_id"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
-    )
-    entry_tiles = layout.attach(entries).select(
-        *entries.columns,
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.pmod(F.xxhash64(*WEAKNESS_KEY), shards).alias("shard"),
-    )
-    schema = StructType([questions.schema["request_id"], *[entries.schema[name] for name in WEAKNESS_KEY]])
-    winners = (
-        question_tiles.groupBy(group, "block", "shard")
-        .cogroup(entry_tiles.groupBy(group, "block", "shard"))
-        .applyInArrow(
-            lambda asked, offered: _search_tile(asked, offered, scorer, k),
-            schema.toNullable().add("score", "double").add("rounded", "double"),
+    questions: int
+    entries: int
+
+
+TILE_SIZE = TileSize(questions=4_096, entries=32_768)
+
+
+class Tiling:
+    """How the groups are cut, from a count of the questions and entries in each value of the column ``group``."""
+
+    def __init__(self, questions: DataFrame, entries: DataFrame, group: str, size: TileSize = TILE_SIZE) -> None:
+        members = stack(questions.select(group, F.lit(1).alias("asks")), entries.select(group, F.lit(1).alias("offers")))
+        cuts = members.groupBy(group).agg(
+            F.greatest(F.ceil(F.count("asks") / size.questions), F.lit(1)).alias("blocks"),
+            F.greatest(F.ceil(F.count("offers") / size.entries), F.lit(1)).alias("shards"),
         )
-    )
-    ranked = top_per_key(winners, ["request_id"], [F.desc("rounded"), *WEAKNESS_KEY], k)
-    return ranked.select("request_id", "rank", *WEAKNESS_KEY, "score")
+        self.group = group
+        self.large_groups = Lookup(cuts.where(F.col("blocks") * F.col("shards") > 1), [group])
+
+    def winners(self, questions: DataFrame, entries: DataFrame, scorer: type[Scorer], k: int) -> DataFrame:
+        """The ``k`` best entries of every shard for each question, to be ordered by :func:`best_first`.
+
+        Apart from their keys and the group, both inputs should hold only the columns that ``scorer`` reads.
+        """
+        blocks, shards = F.coalesce("blocks", F.lit(1)), F.coalesce("shards", F.lit(1))
+        question_tiles = self.large_groups.attach(questions.where(F.col(self.group).isNotNull())).select(
+            *questions.columns,
+            F.pmod(F.xxhash64("request_id"), blocks).alias("block"),
+            F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
+        )
+        entry_tiles = self.large_groups.attach(entries).select(
+            *entries.columns,
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+            F.pmod(F.xxhash64(*WEAKNESS_KEY), shards).alias("shard"),
+        )
+        keys = StructType([questions.schema["request_id"], *[entries.schema[name] for name in WEAKNESS_KEY]])
+        return (
+            question_tiles.groupBy(self.group, "block", "shard")
+            .cogroup(entry_tiles.groupBy(self.group, "block", "shard"))
+            .applyInArrow(
+                lambda asked, offered: _search_tile(asked, offered, scorer, k),
+                keys.toNullable().add("score", "double").add("rounded", "double"),
+            )
+        )
+
+    def best_matches(self, questions: DataFrame, entries: DataFrame, scorer: type[Scorer], k: int) -> DataFrame:
+        """The ``k`` best entries of each question's group: ``request_id``, ``rank``, the entry's key and ``score``."""
+        ranked = top_per_key(self.winners(questions, entries, scorer, k), ["request_id"], best_first(), k)
+        return ranked.select("request_id", "rank", *WEAKNESS_KEY, "score")
+
+
+def best_first() -> list[Column | str]:
+    """The order of a question's winners. Equal scores go to the least key."""
+    return [F.desc("rounded"), *WEAKNESS_KEY]
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

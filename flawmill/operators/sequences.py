@@ -30,14 +30,15 @@ def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], val
     )
 
 
-def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add ``name``: the row's place among all rows of its key, from 1."""
+def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add the row's ``position`` among the rows of its key, from 1, and the ``last_position`` of that key."""
     ranged = _ranges(rows, key, order)
     offsets = ranged.groupBy(*key, "_range").agg(
-        F.coalesce(F.sum(F.count("*")).over(_earlier(key, ["_range"])), F.lit(0)).alias("_offset")
+        F.coalesce(F.sum(F.count("*")).over(_earlier(key, ["_range"])), F.lit(0)).alias("_offset"),
+        F.sum(F.count("*")).over(Window.partitionBy(*key)).alias("last_position"),
     )
-    inside = F.row_number().over(Window.partitionBy(*key, "_range").orderBy(*order))
-    return ranged.join(offsets, [*key, "_range"]).select(*rows.columns, (F.col("_offset") + inside).alias(name))
+    position = F.col("_offset") + F.row_number().over(Window.partitionBy(*key, "_range").orderBy(*order))
+    return ranged.join(offsets, [*key, "_range"]).select(*rows.columns, position.alias("position"), "last_position")
 
 
 def _ranges(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

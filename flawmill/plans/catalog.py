@@ -45,13 +45,13 @@ def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The XML member of each fetched zip, and the reason if it is not safe to merge."""
-    return snapshots.validate_snapshots(inputs.fetches(spark, data_dir)).drop("fetched_at")
+    return snapshots.validate_snapshots(inputs.fetches(spark, data_dir))
 
 
 def snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw XML of every synced catalog version, and take stock of the landing store."""
     fetches, landing = inputs.fetches(spark, data_dir), scratch_folder(spark, "landing")
-    completed = sync.completed_fetches(fetches, materialize(sync.gate_fetches(fetches)))
+    completed = sync.fetches_to_land(fetches, materialize(sync.gate_fetches(fetches)))
     land_snapshots(snapshots.fetched_documents(completed), landing)
     return landing_inventory(spark, landing)
 

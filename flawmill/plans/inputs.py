@@ -35,6 +35,10 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_silver(bronze(spark, data_dir))
 
 
+def silver_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return to_silver(spread(bronze(spark, data_dir)))
+
+
 def catalog_tables(spark: SparkSession, data_dir: str) -> CatalogTables:
     """New stored tables whose bronze starts as the data folder's, which therefore stays untouched."""
     tables = CatalogTables(spark, child(scratch_folder(spark, "catalog"), "weaknesses"))
@@ -65,7 +69,7 @@ def encoder(spark: SparkSession, data_dir: str) -> WordVectorEncoder:
 def index_and_encoder(spark: SparkSession, data_dir: str) -> tuple[DataFrame, WordVectorEncoder]:
     """Silver with its embeddings, unstored: a search by meaning reads them only once."""
     words = encoder(spark, data_dir)
-    return words(silver(spark, data_dir), "search_text", WEAKNESS_KEY), words
+    return words(silver_to_index(spark, data_dir), "search_text", WEAKNESS_KEY), words
 
 
 def indexed_catalog(spark: SparkSession, data_dir: str) -> tuple[CatalogTables, SearchIndex]:

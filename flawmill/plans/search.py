@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmill.jobs.catalog import merge_newest, sync_silver
@@ -41,13 +41,15 @@ def search_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten weaknesses closest in meaning to each question, exactly."""
     index, encoder = inputs.index_and_encoder(spark, data_dir)
-    return _show(ranking.vector_search(_questions(spark, data_dir), index, encoder), index, "title")
+    hits = ranking.vector_search(_questions(spark, data_dir), index, encoder)
+    return _show(hits, inputs.silver(spark, data_dir), "title")
 
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten weaknesses that best match the words of each question, by BM25."""
-    keywords = with_keywords(inputs.silver(spark, data_dir)).select(*WEAKNESS_KEY, "word_count", "terms", "term_counts")
-    return ranking.keyword_search(_questions(spark, data_dir), materialize(keywords)).select(*_HIT)
+    keywords = with_keywords(inputs.silver_to_index(spark, data_dir))
+    index = materialize(keywords.select(*WEAKNESS_KEY, "word_count", "terms", "term_counts"))
+    return ranking.keyword_search(_questions(spark, data_dir), index).select(*_HIT)
 
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +60,11 @@ def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _show(hits, inputs.silver(spark, data_dir), *texts)
 
 
-def filtered_search(spark: SparkSession, data_dir: str, where: Column | str = "likelihood_of_exploit = 'High'") -> DataFrame:
+def filtered_search(spark: SparkSession, data_dir: str, where: str = "likelihood_of_exploit = 'High'") -> DataFrame:
     """Search by meaning among the weaknesses that pass a filter, by default those most likely to be exploited."""
     index, encoder = inputs.index_and_encoder(spark, data_dir)
-    return _show(ranking.vector_search(_questions(spark, data_dir), index, encoder, where=where), index, "title")
+    hits = ranking.vector_search(_questions(spark, data_dir), index, encoder, where=F.expr(where))
+    return _show(hits, inputs.silver(spark, data_dir), "title")
 
 
 def routed_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +110,7 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_index(spark: SparkSession, data_dir: str, encoder: TextEncoder) -> DataFrame:
     index = SearchIndex(spark, scratch_folder(spark, "index"), encoder)
-    index.rebuild(inputs.silver(spark, data_dir))
+    index.rebuild(inputs.silver_to_index(spark, data_dir))
     return index.entries()
 
 

@@ -18,9 +18,11 @@ _SCHEMA = "fetch_id bigint, fetched_at timestamp, xml binary, catalog_id bigint,
 
 
 def land_snapshots(documents: DataFrame, root: str) -> None:
-    """Store the ``xml`` of each catalog and version byte for byte, well-formed or not."""
-    newest = latest_per_key(documents.select(*VERSION_KEY, *_FETCH_ORDER, "xml"), VERSION_KEY, _FETCH_ORDER)
-    newest.write.mode("append").partitionBy(*VERSION_KEY).parquet(clean_path(root))
+    """Store the ``xml`` of each document byte for byte, well-formed or not."""
+    # The task count is fixed, because Spark would size tasks by bytes and the cost here is per folder.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = documents.select(*VERSION_KEY, *_FETCH_ORDER, "xml").repartition(tasks, "fetch_id")
+    dealt.write.mode("append").partitionBy(*VERSION_KEY).parquet(clean_path(root))
 
 
 def read_landed(spark: SparkSession, root: str, catalog_id: int | None = None, version_id: str = "*") -> DataFrame:

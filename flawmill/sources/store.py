@@ -63,8 +63,9 @@ class StoredTable:
         live = self._live_commits()
         return [commit.path for commit in self.commits() if commit not in live]
 
-    def read(self) -> DataFrame:
-        live = self._live_commits()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was at ``version``. Later writes do not change the DataFrame."""
+        live = self._live_commits(version)
         if not live and self.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         schema = self.schema or self.stored_schema()
@@ -86,6 +87,14 @@ class StoredTable:
         commits = [commit for commit in self.commits() if commit.kind == CHANGES and commit.version >= since]
         return self._scan(commits, _change_schema(self.schema))
 
+    def replaced_after(self, version: int) -> bool:
+        """Whether a later write replaced the table, which the change feed does not show."""
+        return any(commit.kind == REPLACED and commit.version > version for commit in self.commits())
+
+    def keeps_changes_after(self, version: int) -> bool:
+        """Whether no write after ``version`` has expired yet."""
+        return sum(commit.version > version for commit in self.commits()) == self.version() - version
+
     def stream_changes(self, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`changes` as a stream that picks up every later merge."""
         reader = self.spark.readStream.schema(_change_schema(self.schema))
@@ -125,14 +134,14 @@ class StoredTable:
         """Write the table out whole, so that reading it is a plain scan again."""
         self._publish(self.read(), COMPACTED)
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
+    def _live_commits(self, version: int | None = None) -> list[Commit]:
+        commits = [commit for commit in self.commits() if version is None or commit.version <= version]
         first = max((commit.version for commit in commits if commit.kind in (REPLACED, COMPACTED)), default=0)
         return [commit for commit in commits if commit.version >= first]
 
     def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
         if not commits:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
         return self.spark.read.schema(schema).parquet(*[commit.path for commit in commits])
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:

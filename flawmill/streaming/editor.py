@@ -25,7 +25,7 @@ def follow_scripts(
 ) -> StreamingQuery:
     """Append a verdict or a rejection to ``target`` for each script that arrives, exactly once."""
     scripts = ingest_scripts(stream_files(spark, source, "editor_requests", options.files_per_batch))
-    verdicts = score(scripts.select("request_id", "ticket_id", "reject_reason", "code"), detector)
+    verdicts = score(spread(scripts.select("request_id", "ticket_id", "reject_reason", "code")), detector)
     # A Bloom filter on the ticket lets a lookup skip the row groups that do not hold it.
     by_ticket = {"parquet.bloom.filter.enabled#ticket_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
     return options.writer(verdicts).format("parquet").options(**by_ticket).start(clean_path(target))

@@ -25,8 +25,9 @@ def test_previous_value_crosses_ranges(skewed, many_partitions):
 
 def test_positions_cross_ranges(skewed, many_partitions):
     order = [F.desc("value"), "id"]
-    expected = skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
-    assert tuples_of(with_position(skewed, ["key"], order, "place")) == tuples_of(expected)
+    whole = Window.partitionBy("key")
+    expected = skewed.withColumns({"place": F.row_number().over(whole.orderBy(*order)), "n": F.count("*").over(whole)})
+    assert tuples_of(with_position(skewed, ["key"], order)) == tuples_of(expected)
 
 
 @pytest.mark.parametrize("size, broadcast_rows", [(0, 5), (5, 5), (6, 5)])

@@ -69,6 +69,8 @@ def test_cutting_catalogs_into_tiles_changes_no_hit(spark, data_dir, many_partit
     by_meaning, by_words = ranking.vector_search(questions, index, encoder, tile=tile), ranking.keyword_search(questions, index, tile=tile)
     assert_same_rows(by_meaning.select(*HIT), only(run_sql(data_dir, search_sql.VECTOR_SEARCH), *HIT))
     assert_same_rows(by_words.select(*HIT), run_sql(data_dir, search_sql.KEYWORD_SEARCH))
+    by_both = ranking.hybrid_search(questions, index, encoder, tile=tile)
+    assert_same_rows(by_both.select(*HIT), only(run_sql(data_dir, search_sql.HYBRID_SEARCH), *HIT))
 
 
 def test_ties_go_to_the_least_id_as_text(spark, encoder):
