@@ -75,7 +75,9 @@ def format_iso_time(time: Column | str) -> Column:
     """The instant as text like ``2026-02-23T00:00:01.000000+00:00``."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch)
-    return F.concat(F.to_csv(F.struct(utc_clock), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), F.lit("+00:00"))
+    # Unlike date_format, the CSV writer prints a zoneless time without a detour through the session's zone.
+    text = F.to_csv(F.struct(utc_clock), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    return F.concat(text, F.lit("+00:00"))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -13,6 +13,7 @@ from flawmill.operators.analysis.attribution import attribute
 from flawmill.operators.analysis.findings import explanation_prompts, generate_answers, scan_files
 from flawmill.operators.analysis.importance import with_highlighting
 from flawmill.operators.analysis.scoring import score
+from flawmill.operators.relational import deal
 from flawmill.sources.store import StoredTable, save_table
 
 ANSWER_SCHEMA = "request_id bigint, prediction string, weakness_ids array<string>, answer string, error string"
@@ -25,7 +26,9 @@ def score_scripts(scripts: DataFrame, detector: Detector, target: str) -> DataFr
 
 def analyze_scripts(scripts: DataFrame, detector: Detector, target: str) -> DataFrame:
     """Store every script's verdict, tokens, three token scores and highlighted code, and return their summary."""
-    attributions = attribute(scripts.withColumn("code_chars", F.length("code").cast("bigint")), detector, keep_code=True)
+    attributions = attribute(scripts, detector, keep_code=True).withColumn(
+        "code_chars", F.length("code").cast("bigint")
+    )
     return attribution_summary(save_table(with_highlighting(attributions).drop("code"), target))
 
 
@@ -50,7 +53,5 @@ def explain_scripts(
     answers = StoredTable(scripts.sparkSession, target, ANSWER_SCHEMA, ["request_id"])
     unanswered = scripts.join(answers.read().where(F.col("answer").isNotNull()), "request_id", "left_anti")
     prompts = explanation_prompts(unanswered, detector, index, silver, encoder)
-    # A fixed number of partitions, because Spark would size them by bytes and not by the time a call takes.
-    calls = prompts.repartition(scripts.sparkSession.sparkContext.defaultParallelism, "request_id")
-    answers.upsert(generate_answers(calls, model))
+    answers.upsert(generate_answers(deal(prompts, "request_id"), model))
     return answers.read()

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from flawmill.jobs.together import run_together
 from flawmill.operators.intake.requests import ingest_scripts
-from flawmill.operators.intake.workspaces import FILE_SCHEMA, list_directory, unpack_uploads, winning_writes
+from flawmill.operators.intake.workspaces import (
+    FILE_SCHEMA,
+    list_directory,
+    script_drafts,
+    unpack_uploads,
+    winning_writes,
+)
 from flawmill.operators.relational import spread
 from flawmill.sources.dataset import parse_samples, scan_json_dataset, scan_lines
 from flawmill.sources.files import child, clean_path
@@ -40,6 +46,10 @@ class WorkspaceStore:
             lambda: self.rejected.insert_new(unpacked.where(refused)),
         )
 
+    def add_drafts(self, requests: DataFrame) -> None:
+        """Keep each workspace's latest accepted script as its working copy."""
+        self.files.upsert(winning_writes(script_drafts(requests), self.files.read()))
+
 
 def load_uploads(spark: SparkSession, source: str, store: str) -> DataFrame:
     """Add the uploads among the editor requests at ``source`` to the workspace store, and return its files."""

@@ -13,7 +13,7 @@ from flawmill.operators.search.cells import CENTRE_SCHEMA, assign_cells, centre_
 from flawmill.operators.search.entries import ENTRY_SCHEMA, changed_entries, index_entries
 from flawmill.sources.files import child, clean_path
 from flawmill.sources.scratch import checkpoint, materialize
-from flawmill.sources.store import REPLACED, StoredTable, count_columns
+from flawmill.sources.store import StoredTable, count_columns
 
 
 class SearchIndex:

@@ -61,9 +61,8 @@ def train_weakness_model(samples: DataFrame, folder: str) -> None:
     Each identifier votes for the weakness that it appears with most, as confidently as it has been right. The
     model is a table with one row per identifier, so it does not grow with the number of weaknesses.
     """
-    together = (
-        in_split(samples, "train").select(F.explode(_cues()).alias("cue"), "weakness_id").groupBy("cue", "weakness_id").count()
-    )
+    cues = in_split(samples, "train").select(F.explode(_cues()).alias("cue"), "weakness_id")
+    together = cues.groupBy("cue", "weakness_id").count()
     rules = together.groupBy("cue").agg(
         F.max(F.struct("count", "weakness_id"))["weakness_id"].alias("predicted_weakness_id"),
         (F.max("count") / (F.sum("count") + _SMOOTHING)).alias("confidence"),

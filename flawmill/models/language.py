@@ -13,7 +13,9 @@ class LanguageModel(Protocol):
 
 def quote_catalog(messages: list[dict[str, str]], max_tokens: int, temperature: float) -> str:
     """The fallback for sites without a language model: it only quotes the three closest weaknesses of the prompt."""
-    context, question = re.split(r"(?m)^(?=Which CWE weaknesses|Why is this code safe)", messages[-1]["content"], maxsplit=1)
+    context, question = re.split(
+        r"(?m)^(?=Which CWE weaknesses|Why is this code safe)", messages[-1]["content"], maxsplit=1
+    )
     documents = re.split(r"(?m)^\*\*Document \d+:\*\*$", context)[1:4]
     verdict = "safe" if question.startswith("Why") else "vulnerable"
     lines = [f"The detector rates this code as {verdict}."]

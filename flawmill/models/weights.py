@@ -23,7 +23,9 @@ class Vectors(NamedTuple):
         return self.matrix[np.argsort([int(name) for name in self.names])]
 
 
-def fetch_vectors(weights: DataFrame, kinds: Sequence[str], limit: int = BROADCAST_NUMBERS) -> dict[str, Vectors] | None:
+def fetch_vectors(
+    weights: DataFrame, kinds: Sequence[str], limit: int = BROADCAST_NUMBERS
+) -> dict[str, Vectors] | None:
     """The vectors of each kind, or None if they hold more than ``limit`` numbers. A missing kind is an error."""
     wanted = weights.where(F.col("weight_kind").isin(*kinds))
     if (wanted.agg(F.sum(F.size("weights"))).first()[0] or 0) > limit:

@@ -65,7 +65,8 @@ def score_histogram(attributions: DataFrame, bins: int = 20) -> DataFrame:
 def method_correlation(attributions: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation with p-values for each pair of methods, for scripts of over two tokens."""
     pairs = attributions.where(F.size("ig") > 2).select("request_id", F.size("ig").alias("n"), *_correlations())
-    return pairs.unpivot(["request_id", "n"], list(PAIRS), "pair", "values").select("request_id", "pair", "n", "values.*")
+    by_pair = pairs.unpivot(["request_id", "n"], list(PAIRS), "pair", "values")
+    return by_pair.select("request_id", "pair", "n", "values.*")
 
 
 def attribution_summary(attributions: DataFrame) -> DataFrame:

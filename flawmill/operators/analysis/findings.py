@@ -90,7 +90,9 @@ def generate_answers(prompts: DataFrame, model: LanguageModel) -> DataFrame:
             return [(None, describe_error(error))]
 
     prompt = F.struct("system_message", "user_message", "max_tokens", "temperature").alias("prompt")
-    return flat_map(prompts.select("request_id", "prediction", "weakness_ids", prompt), "prompt", ask, "answer string, error string")
+    return flat_map(
+        prompts.select("request_id", "prediction", "weakness_ids", prompt), "prompt", ask, "answer string, error string"
+    )
 
 
 def recurring_weaknesses(scripts: DataFrame, detector: Detector, index: DataFrame, encoder: TextEncoder) -> DataFrame:

@@ -44,7 +44,9 @@ def important_tokens() -> Column:
         return F.filter(ordered, lambda pair, i: ~pair["token"].eqNullSafe(F.get(ordered, i + 1)["token"]))
 
     def relative(blends: Column) -> Column:
-        return bind(F.array_max(blends), lambda top: F.transform(blends, lambda b: F.when(top > 0, b / top).otherwise(0.0)))
+        return bind(
+            F.array_max(blends), lambda top: F.transform(blends, lambda b: F.when(top > 0, b / top).otherwise(0.0))
+        )
 
     pairs = F.zip_with(
         cleaned_tokens(), bind(blend(), relative), lambda t, i: F.struct(t.alias("token"), i.alias("importance"))
@@ -81,7 +83,9 @@ def with_highlighting(attributions: DataFrame) -> DataFrame:
 
     The code is cut into runs once, with each entity as a run of its own, so markup is never taken for a word.
     """
-    opening_tags = F.create_map(*[F.lit(x) for name, colour in BAND_COLOURS.items() for x in (name, SPAN.format(colour))])
+    opening_tags = F.create_map(
+        *[F.lit(x) for name, colour in BAND_COLOURS.items() for x in (name, SPAN.format(colour))]
+    )
     tag_of_word = F.map_from_entries(
         F.transform(
             F.filter(important_tokens(), lambda t: t["token"].rlike(f"^[{_WORD_CHARACTERS}]")),

@@ -63,21 +63,26 @@ def map_chunks(
 ) -> DataFrame:
     """Add the arrays that ``compute`` returns for a list of values of ``column``, which stays only if ``keep``.
 
-    ``prepare`` runs once per task. A null value gives nulls. A chunk that fails is halved until the failing values
-    stand alone; those give nulls too, with the cause in the added column ``error``.
+    ``prepare`` runs once per task. A null value gives nulls, and copies within a chunk are computed once. A chunk
+    that fails is halved until the failing values stand alone; those give nulls too, with the cause in ``error``.
     """
     added, carried = StructType.fromDDL(schema), (rows if keep else rows.drop(column)).schema
     arrow_types = to_arrow_schema(added).types
 
+    def by_halves(chunk: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return attempt(chunk[: len(chunk) // 2]) + attempt(chunk[len(chunk) // 2 :])
+
     def attempt(chunk: pa.RecordBatch) -> list[pa.RecordBatch]:
         distinct = chunk[column].drop_null().unique()
+        if len(distinct) > 1 and distinct.nbytes > FLUSH_SIZE:
+            return by_halves(chunk)
         results, error = [pa.nulls(len(distinct), kind) for kind in arrow_types], None
         try:
             if len(distinct):
                 results = compute(distinct.to_pylist())
         except Exception as cause:
             if len(distinct) > 1:
-                return attempt(chunk[: len(chunk) // 2]) + attempt(chunk[len(chunk) // 2 :])
+                return by_halves(chunk)
             error = describe_error(cause)
         places = pc.index_in(chunk[column], distinct)
         computed = [result.take(places) for result in [*results, pa.array([error] * len(distinct), pa.string())]]

@@ -26,7 +26,11 @@ def alert_records(failures: DataFrame, source: str = "flawmill") -> DataFrame:
         "context",
         F.nullif("run_id", F.lit("")).alias("run_id"),
     )
-    return failures.withColumn("error_message", message).withColumn("alert_json", F.to_json(alert, {"ignoreNullFields": "true"})).drop("context", "run_id")
+    return (
+        failures.withColumn("error_message", message)
+        .withColumn("alert_json", F.to_json(alert, {"ignoreNullFields": "true"}))
+        .drop("context", "run_id")
+    )
 
 
 def sync_alerts(gated: DataFrame) -> DataFrame:

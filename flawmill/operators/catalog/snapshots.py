@@ -9,7 +9,7 @@ from flawmill.functions.time import format_iso_time
 from flawmill.operators.catalog.silver import CONTENT_COLUMNS, WEAKNESS_KEY
 from flawmill.operators.catalog.sync import FETCH_ORDER, version_id
 from flawmill.operators.merge import changes_by_marker
-from flawmill.operators.relational import latest_per_key
+from flawmill.operators.relational import deal, latest_per_key, once_per_value
 from flawmill.operators.sequences import with_position
 from flawmill.sources.archives import extract_zip_xml
 from flawmill.sources.catalog_xml import check_documents, shred_documents
@@ -20,20 +20,21 @@ MODIFIED = "content_history_last_modified"
 
 def fetched_documents(fetches: DataFrame) -> DataFrame:
     """The ``xml`` and ``version_id`` of every fetch that brought an XML member."""
-    archives = fetches.where(F.col("error_type").isNull()).select("catalog_id", *FETCH_ORDER, version_id(), "payload")
-    return extract_zip_xml(archives).where(F.col("zip_error").isNull()).drop("member", "zip_error")
+    return _unzipped(_archives(fetches))
 
 
 def validate_snapshots(fetches: DataFrame) -> DataFrame:
     """One row per fetch, with its XML member and the ``reject_reason`` if it is not safe to merge."""
+
+    def check(archives: DataFrame) -> DataFrame:
+        documents = extract_zip_xml(deal(archives, "digest"))
+        return check_documents(documents.withColumn("xml_bytes", F.octet_length("xml").cast("bigint")))
+
     failed = F.col("error_type").isNotNull()
-    payload = F.when(~failed, F.col("payload")).alias("payload")
-    archives = fetches.select("fetch_id", "catalog_id", "error_type", payload)
-    documents = extract_zip_xml(archives).withColumn("xml_bytes", F.octet_length("xml").cast("bigint"))
-    reason = F.coalesce(F.when(failed, "fetch_error"), "zip_error", "xml_error")
-    return check_documents(documents).select(
-        "fetch_id", "catalog_id", "member", "xml_bytes", "records", reason.alias("reject_reason")
-    )
+    payloads = fetches.withColumn("payload", F.when(~failed, F.col("payload")))
+    reason = F.coalesce(F.when(failed, "fetch_error"), "zip_error", "xml_error").alias("reject_reason")
+    checked = once_per_value(payloads, ["payload"], check)
+    return checked.select("fetch_id", "catalog_id", "member", "xml_bytes", "records", reason)
 
 
 def accepted_records(shredded: DataFrame) -> DataFrame:
@@ -42,8 +43,8 @@ def accepted_records(shredded: DataFrame) -> DataFrame:
 
 
 def snapshot_records(fetches: DataFrame) -> DataFrame:
-    """One row per weakness of every usable fetch."""
-    return accepted_records(shred_documents(fetched_documents(fetches)))
+    """One row per weakness of every usable fetch. Most polls repeat a payload, and each payload is parsed once."""
+    return once_per_value(_archives(fetches), ["payload"], lambda archives: _parsed(deal(archives, "digest")))
 
 
 def newest_records(fetches: DataFrame) -> DataFrame:
@@ -123,9 +124,22 @@ def diff_snapshots(records: DataFrame) -> DataFrame:
     )
 
 
+def _archives(fetches: DataFrame) -> DataFrame:
+    return fetches.where(F.col("error_type").isNull()).select("catalog_id", *FETCH_ORDER, version_id(), "payload")
+
+
+def _unzipped(archives: DataFrame) -> DataFrame:
+    return extract_zip_xml(archives).where(F.col("zip_error").isNull()).drop("member", "zip_error")
+
+
+def _parsed(archives: DataFrame) -> DataFrame:
+    return accepted_records(shred_documents(_unzipped(archives)))
+
+
 def _records_of(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
     # Once the IDs are stored, Spark knows their size and can broadcast them instead of shuffling the payloads.
-    return materialize(snapshot_records(fetches.join(materialize(chosen.select("fetch_id")), "fetch_id", "left_semi")))
+    ids = materialize(chosen.select("fetch_id"))
+    return materialize(_parsed(_archives(fetches.join(ids, "fetch_id", "left_semi"))))
 
 
 def _mirror(bronze: DataFrame, catalogs: DataFrame, records: DataFrame, force: Column | None = None) -> DataFrame:

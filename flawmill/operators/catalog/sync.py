@@ -70,9 +70,8 @@ def gate_fetches(fetches: DataFrame, state: DataFrame | None = None) -> DataFram
         .when(F.col("late"), "superseded")
         .otherwise(F.col("zip_error"))
     )
-    status = (
-        F.when(reason.isNull(), COMPLETED).when(reason.isin("source_unchanged", "superseded"), SKIPPED).otherwise(FAILED)
-    )
+    harmless = reason.isin("source_unchanged", "superseded")
+    status = F.when(reason.isNull(), COMPLETED).when(harmless, SKIPPED).otherwise(FAILED)
     return polls.select(*inspected.drop("zip_error").columns, status.alias("status"), reason.alias("reason"))
 
 

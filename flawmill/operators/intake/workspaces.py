@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flawmill.functions.arrays import bind
 from flawmill.functions.text import strip
-from flawmill.operators.intake.requests import missing_header, on_route
+from flawmill.operators.intake.requests import ingest_scripts, missing_header, on_route
 from flawmill.operators.relational import latest_per_key, stack
 from flawmill.sources.archives import explode_tarballs, inspect_tarballs
 
@@ -15,6 +16,9 @@ FILE_SCHEMA = """
     content_sha256 string, content binary"""
 FILE_FACTS = ["path", "request_id", "last_modified", "size", "content_sha256"]
 
+# The file that holds a workspace's most recently submitted script.
+DRAFT_NAME = "work.js"
+
 # Of several writes to a path, the greatest in this order wins.
 WRITE_ORDER = ["last_modified", "request_id", "member_no"]
 
@@ -29,19 +33,15 @@ def unpack_uploads(requests: DataFrame) -> DataFrame:
     """One row per file that an upload writes, and one row with a ``reject_reason`` per refused upload."""
     members = explode_tarballs(_screen(requests).drop("body_bytes"))
     name = F.rtrim(F.ltrim(strip("member"), F.lit("./")), F.lit("/"))
-    folder = strip(strip("workspace_id"), "/")
     refused = F.col("member").isNull()
-    return members.where(refused | (name != "")).select(
-        F.when(~refused, F.concat_ws("/", F.lit("workspaces"), F.nullif(folder, F.lit("")), name)).alias("path"),
-        folder.alias("folder"),
-        "request_id",
-        F.col("received_at").alias("last_modified"),
-        "member_no",
-        F.octet_length("content").cast("bigint").alias("size"),
-        F.sha2("content", 256).alias("content_sha256"),
-        "content",
-        _reason(unreadable=refused).alias("reject_reason"),
-    )
+    files = members.where(refused | (name != "")).withColumn("reject_reason", _reason(unreadable=refused))
+    return _writes(files, name)
+
+
+def script_drafts(requests: DataFrame) -> DataFrame:
+    """Every submitted script as a write to its workspace's working copy, in the form of :func:`unpack_uploads`."""
+    scripts = ingest_scripts(requests).withColumns({"member_no": F.lit(0), "content": F.col("code").cast("binary")})
+    return _writes(scripts, F.lit(DRAFT_NAME))
 
 
 def winning_writes(unpacked: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -61,8 +61,10 @@ def winning_writes(unpacked: DataFrame, stored: DataFrame | None = None) -> Data
 def list_directories(files: DataFrame) -> DataFrame:
     """The immediate files and subdirectories of every directory, the root included."""
     parents = files.select(F.regexp_extract("path", "(?s)^(.*)/", 1).alias("parent")).distinct()
-    depths = F.sequence(F.lit(1), F.size(F.split("parent", "/")))
-    ancestors = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("parent"), F.lit("/"), depth))
+    ancestors = bind(
+        F.split("parent", "/"),
+        lambda names: F.transform(names, lambda _, depth: F.array_join(F.slice(names, 1, depth + 1), "/")),
+    )
     subdirectories = (
         parents.where(F.col("parent") != "")
         .select(F.explode(ancestors).alias("ancestor"))
@@ -84,6 +86,22 @@ def list_directory(files: DataFrame, directory: str) -> DataFrame:
     return _listing(below.where(~rest.contains("/")), subdirectories)
 
 
+def _writes(files: DataFrame, name: Column) -> DataFrame:
+    folder = strip(strip("workspace_id"), "/")
+    path = F.concat_ws("/", F.lit("workspaces"), F.nullif(folder, F.lit("")), name)
+    return files.select(
+        F.when(F.col("reject_reason").isNull(), path).alias("path"),
+        folder.alias("folder"),
+        "request_id",
+        F.col("received_at").alias("last_modified"),
+        "member_no",
+        F.octet_length("content").cast("bigint").alias("size"),
+        F.sha2("content", 256).alias("content_sha256"),
+        "content",
+        "reject_reason",
+    )
+
+
 def _listing(files: DataFrame, subdirectories: DataFrame) -> DataFrame:
     """List files, and subdirectories whose paths end in a slash, under their parents."""
     is_directory = F.col("path").endswith("/")

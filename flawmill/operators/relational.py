@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +23,25 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def deal(rows: DataFrame, unique: str) -> DataFrame:
+    """Shuffle by a unique column into the session's full number of partitions.
+
+    Spark sizes tasks by bytes, which leaves cores idle when a row is small but costly to process.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), unique)
+
+
+def once_per_value(rows: DataFrame, columns: Sequence[str], compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace ``columns`` with the rows that ``compute`` makes of them, computing copies only once.
+
+    ``compute`` gets the distinct values with a unique ``digest``, which it must carry into its result.
+    """
+    hashes = [F.coalesce(F.sha2(F.col(name).cast("string"), 256), F.lit("")) for name in columns]
+    keyed = rows.withColumn("digest", F.unhex(F.sha2(F.concat_ws("|", *hashes), 256)))
+    results = compute(keyed.select("digest", *columns).distinct())
+    return keyed.drop(*columns).join(results, "digest").drop("digest")
+
+
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in ``rank``.
 

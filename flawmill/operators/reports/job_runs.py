@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flawmill.functions.time import ReportWindow, seconds_between
 from flawmill.operators.relational import enrich, latest_overall, latest_per_key, salted_join, side_by_side
+from flawmill.sources.scratch import checkpoint
 
 JOB_KEY = ["workspace_id", "job_id"]
 RUN_KEY = [*JOB_KEY, "run_id"]
@@ -54,6 +55,7 @@ def latest_run_overall(jobs: DataFrame, periods: DataFrame, window: ReportWindow
 
 def job_reliability(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     """Per job: its success rate, its mean duration, and the failures since it last succeeded."""
+    runs = checkpoint(runs.select(*RUN_KEY, "result_state", "run_end_time", "run_duration_seconds"))
     finished = F.col("result_state").isNotNull()
     succeeded = F.col("result_state") == "SUCCEEDED"
     last_success = F.max(F.when(succeeded, F.col("run_end_time"))).alias("last_success_time")

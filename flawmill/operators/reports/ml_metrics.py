@@ -1,12 +1,12 @@
 """What the freely named metrics of an ML run say about its quality and its training set.
 
-Every function here reduces the metric history before it meets the table of runs, so a run that logs a great deal
-is never a hot join key.
+The reports reduce the metric history before it meets the table of runs, so a run that logs a great deal is not a
+hot join key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.time import ReportWindow

@@ -7,7 +7,7 @@ of the index and applies before ranking.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flawmill.functions.text import cited_weakness, or_empty, words
 from flawmill.models.encoder import TextEncoder
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
-from flawmill.operators.relational import stack, top_per_key
+from flawmill.operators.relational import once_per_value, stack, top_per_key
 from flawmill.operators.search.scorers import CosineScorer, KeywordScorer
 from flawmill.operators.search.tiles import SCORE_PLACES, TILE_SIZE, TileSize, Tiling, best_first
 
@@ -33,7 +33,8 @@ def vector_search(
 ) -> DataFrame:
     """The ``k`` entries with the greatest cosine similarity to each question."""
     entries = _passing(index, where)
-    return Tiling(questions, entries, "catalog_id", tile).best_matches(*_by_meaning(questions, entries, encoder), k)
+    tiling = Tiling(questions, entries, "catalog_id", tile)
+    return _once_per_text(questions, lambda asked: tiling.best_matches(*_by_meaning(asked, entries, encoder), k))
 
 
 def keyword_search(
@@ -44,7 +45,8 @@ def keyword_search(
     Word statistics are those of the catalog's whole index, whatever ``where`` lets through.
     """
     entries = _passing(index, where)
-    return Tiling(questions, entries, "catalog_id", tile).best_matches(*_by_keywords(questions, entries, index), k)
+    tiling = Tiling(questions, entries, "catalog_id", tile)
+    return _once_per_text(questions, lambda asked: tiling.best_matches(*_by_keywords(asked, entries, index), k))
 
 
 def hybrid_search(
@@ -58,12 +60,20 @@ def hybrid_search(
     """The ``k`` entries that rank best by meaning and by keywords together."""
     entries = _passing(index, where)
     tiling = Tiling(questions, entries, "catalog_id", tile)
-    searches = {"meaning": _by_meaning(questions, entries, encoder), "words": _by_keywords(questions, entries, index)}
-    winners = [tiling.winners(*search, FUSION_DEPTH).withColumn("by", F.lit(by)) for by, search in searches.items()]
-    # One shuffle by question serves both rankings, their fusion and the final ranking.
-    rankings = top_per_key(stack(*winners).repartition("request_id"), ["request_id", "by"], best_first(), FUSION_DEPTH)
-    fused = rankings.groupBy("request_id", *WEAKNESS_KEY).agg(F.sum(1 / (FUSION_OFFSET + F.col("rank"))).alias("score"))
-    return top_per_key(fused, ["request_id"], [F.round("score", SCORE_PLACES).desc(), "weakness_id"], k)
+
+    def search(asked: DataFrame) -> DataFrame:
+        winners = stack(
+            tiling.winners(*_by_meaning(asked, entries, encoder), FUSION_DEPTH).withColumn("by", F.lit("meaning")),
+            tiling.winners(*_by_keywords(asked, entries, index), FUSION_DEPTH).withColumn("by", F.lit("words")),
+        )
+        # One shuffle by question serves both rankings, their fusion and the final ranking.
+        rankings = top_per_key(winners.repartition("request_id"), ["request_id", "by"], best_first(), FUSION_DEPTH)
+        fused = rankings.groupBy("request_id", *WEAKNESS_KEY).agg(
+            F.sum(1 / (FUSION_OFFSET + F.col("rank"))).alias("score")
+        )
+        return top_per_key(fused, ["request_id"], [F.round("score", SCORE_PLACES).desc(), "weakness_id"], k)
+
+    return _once_per_text(questions, search)
 
 
 def filtered_search(
@@ -109,9 +119,18 @@ def evaluate_retrieval(cases: DataFrame, index: DataFrame, encoder: TextEncoder)
     )
 
 
+def _once_per_text(questions: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Search each distinct question of a catalog once, and hand its hits to every request that asked it."""
+    return once_per_value(
+        questions.select("request_id", "catalog_id", "query_text").dropna(),
+        ["catalog_id", "query_text"],
+        lambda texts: search(texts.withColumnRenamed("digest", "request_id")).withColumnRenamed("request_id", "digest"),
+    )
+
+
 def _by_meaning(questions: DataFrame, entries: DataFrame, encoder: TextEncoder) -> tuple:
     """The questions, entries and scorer of a search by meaning."""
-    asked = encoder(questions.select("request_id", "catalog_id", "query_text"), "query_text", ["request_id"])
+    asked = encoder(questions, "query_text", ["request_id"])
     return asked.drop("query_text"), entries.select(*WEAKNESS_KEY, "embedding"), CosineScorer
 
 
@@ -125,8 +144,7 @@ def _by_keywords(questions: DataFrame, entries: DataFrame, index: DataFrame) ->
     frequencies = index.select("catalog_id", F.explode("terms").alias("term")).groupBy("catalog_id", "term").count()
     rarity = F.log(1 + (F.col("entries") - F.col("count") + 0.5) / (F.col("count") + 0.5))
     asked = (
-        questions.select("request_id", "catalog_id", "query_text")
-        .join(catalogs, "catalog_id")
+        questions.join(catalogs, "catalog_id")
         .withColumn("term", F.explode(F.array_distinct(words("query_text"))))
         .join(frequencies, ["catalog_id", "term"])
         .groupBy("request_id", "catalog_id", "mean_words")

@@ -12,7 +12,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,7 +49,9 @@ class Tiling:
     """How the groups are cut, from a count of the questions and entries in each value of the column ``group``."""
 
     def __init__(self, questions: DataFrame, entries: DataFrame, group: str, size: TileSize = TILE_SIZE) -> None:
-        members = stack(questions.select(group, F.lit(1).alias("asks")), entries.select(group, F.lit(1).alias("offers")))
+        members = stack(
+            questions.select(group, F.lit(1).alias("asks")), entries.select(group, F.lit(1).alias("offers"))
+        )
         cuts = members.groupBy(group).agg(
             F.greatest(F.ceil(F.count("asks") / size.questions), F.lit(1)).alias("blocks"),
             F.greatest(F.ceil(F.count("offers") / size.entries), F.lit(1)).alias("shards"),
@@ -122,16 +124,6 @@ def _among_first(rows: np.ndarray, k: int) -> np.ndarray:
     return rows != np.concatenate([np.full(k, -1), rows])[: len(rows)]
 
 
-def _large_groups(questions: DataFrame, entries: DataFrame, group: str, tile: TileSize) -> DataFrame:
-    """The numbers of question blocks and entry shards of the groups that need more than one tile."""
-    members = stack(questions.select(group, F.lit(1).alias("question")), entries.select(group, F.lit(1).alias("entry")))
-    sizes = members.groupBy(group).agg(
-        F.greatest(F.ceil(F.count("question") / tile.questions), F.lit(1)).alias("blocks"),
-        F.greatest(F.ceil(F.count("entry") / tile.entries), F.lit(1)).alias("shards"),
-    )
-    return sizes.where(F.col("blocks") * F.col("shards") > 1)
-
-
 def _search_tile(questions: pa.Table, entries: pa.Table, scorer: type[Scorer], k: int) -> pa.Table:
     # Rows without an embedding drop out here: a Spark filter on that column would compute it a second time.
     questions = questions.drop_null().combine_chunks()

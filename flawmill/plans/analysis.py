@@ -72,7 +72,9 @@ def token_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tokens drive the vulnerable and the safe verdicts, across all scripts."""
-    return importance.token_risk_profile(scoring.with_verdict(_measured(spark, data_dir, TOKENS, LOGITS, _IG, ATTENTION)))
+    return importance.token_risk_profile(
+        scoring.with_verdict(_measured(spark, data_dir, TOKENS, LOGITS, _IG, ATTENTION))
+    )
 
 
 def highlight_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +128,9 @@ def explain_findings(spark: SparkSession, data_dir: str, model: LanguageModel =
 def recurring_weaknesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which weaknesses keep coming back in each editor workspace."""
     scripts = inputs.scripts(spark, data_dir, "catalog_id", "workspace_id", "file_name", "received_at")
-    return findings.recurring_weaknesses(scripts, inputs.detector(spark, data_dir), *inputs.index_and_encoder(spark, data_dir))
+    return findings.recurring_weaknesses(
+        scripts, inputs.detector(spark, data_dir), *inputs.index_and_encoder(spark, data_dir)
+    )
 
 
 def detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +150,9 @@ def train_weakness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model that names the weakness in vulnerable code, and apply it to the held-out samples."""
     samples, folder = citing_samples(inputs.samples(spark, data_dir)), scratch_folder(spark, "weakness-model")
     training.train_weakness_model(samples, folder)
-    return training.predict_weakness(training.in_split(samples, "test").select("line_id", "weakness_id", "code"), folder)
+    return training.predict_weakness(
+        training.in_split(samples, "test").select("line_id", "weakness_id", "code"), folder
+    )
 
 
 def _measured(spark: SparkSession, data_dir: str, *measures: scoring.Measure, keep_code: bool = False) -> DataFrame:

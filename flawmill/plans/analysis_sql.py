@@ -10,9 +10,8 @@ _SCRIPTS = f"SELECT request_id, code FROM ({SCRIPT_INTAKE}) WHERE reject_reason
 def _tokens(scripts: str) -> str:
     return rf"""
     WITH RECURSIVE sources AS ({scripts}),
-    units AS (
-        SELECT request_id, place, unit
-        FROM sources, unnest(regexp_extract_all(code, '[A-Za-z0-9_]+|[^ \t\n\v\f\r]')) WITH ORDINALITY AS each(unit, place)),
+    lists AS (SELECT request_id, regexp_extract_all(code, '[A-Za-z0-9_]+|[^ \t\n\v\f\r]') AS found FROM sources),
+    units AS (SELECT request_id, generate_subscripts(found, 1) AS place, unnest(found) AS unit FROM lists),
     cuts(unit, rest, pieces) AS (
         SELECT DISTINCT unit, unit, []::VARCHAR[] FROM units
         UNION ALL
@@ -23,29 +22,35 @@ def _tokens(scripts: str) -> str:
     sequences AS (
         SELECT request_id, flatten(list(coalesce(pieces, ['<unk>']) ORDER BY place))[:510] AS pieces
         FROM units LEFT JOIN (FROM cuts WHERE rest = '##') USING (unit) GROUP BY request_id)
-    SELECT request_id, (place - 1)::INT AS pos, token
-    FROM sources LEFT JOIN sequences USING (request_id),
-         unnest(['<s>'] || coalesce(pieces, []) || ['</s>']) WITH ORDINALITY AS each(token, place)"""
+    SELECT request_id, (generate_subscripts(framed, 1) - 1)::INT AS pos, unnest(framed) AS token
+    FROM (SELECT request_id, ['<s>'] || coalesce(pieces, []) || ['</s>'] AS framed
+          FROM sources LEFT JOIN sequences USING (request_id))"""
 
 
 def _vector(kind: str, name: str) -> str:
     return f"(SELECT weights FROM model_weights WHERE weight_kind = '{kind}' AND weight_name = '{name}')"
 
 
+def _along(vector: str) -> str:
+    return f"(list_dot_product(start, {vector}) + factor * list_dot_product(moved.travel, {vector}))"
+
+
 def _attended(scripts: str, origin: str = "[0.0 FOR x IN t.weights]", factors: str = "[1.0]") -> str:
     """Each head's attention to each position, with the token vectors moved ``factors`` of the way from ``origin``."""
     return f"""
     WITH placed AS (
-        SELECT request_id, pos, token, t.weights AS e, p.weights AS place, {origin} AS b, unnest({factors}) AS factor
+        SELECT request_id, pos, token, t.weights AS e, p.weights AS place, {origin} AS b
         FROM ({_tokens(scripts)})
         JOIN model_weights t ON t.weight_kind = 'token' AND t.weight_name = token
         JOIN model_weights p ON p.weight_kind = 'position' AND p.weight_name = pos::VARCHAR),
-    moved AS (SELECT *, [v[1] - v[2] FOR v IN list_zip(e, b)] AS travel FROM placed),
-    inputs AS (SELECT *, [v[1] + factor * v[2] + v[3] FOR v IN list_zip(b, travel, place)] AS x FROM moved)
-    SELECT request_id, pos, token, factor, travel, h.weight_name AS head,
-           list_dot_product(x, {_vector("class", "0")}) AS safe, list_dot_product(x, {_vector("class", "1")}) AS vulnerable,
-           exp(list_dot_product(x, h.weights)) AS mass, mass / sum(mass) OVER (PARTITION BY request_id, factor, head) AS share
-    FROM inputs JOIN model_weights h ON h.weight_kind = 'head'"""
+    moved AS MATERIALIZED (
+        SELECT request_id, pos, token, [v[1] + v[2] FOR v IN list_zip(b, place)] AS start,
+               [v[1] - v[2] FOR v IN list_zip(e, b)] AS travel
+        FROM placed)
+    SELECT request_id, pos, token, factor, if(factor = 0, travel, NULL) AS travel, h.weight_name AS head,
+           {_along(_vector("class", "0"))} AS safe, {_along(_vector("class", "1"))} AS vulnerable,
+           exp({_along("h.weights")}) AS mass, mass / sum(mass) OVER (PARTITION BY request_id, factor, head) AS share
+    FROM moved, (SELECT unnest({factors}) AS factor), model_weights h WHERE h.weight_kind = 'head'"""
 
 
 def _verdicts(scripts: str) -> str:
@@ -76,7 +81,8 @@ def _gradient_lengths(attended: str, weight: str) -> str:
         SELECT request_id, pos, token, axis,
                sum((direct * ({_vector("class", "1")}[axis] - {_vector("class", "0")}[axis]) + indirect * weights[axis])
                    * {weight}) AS gradient
-        FROM by_head JOIN model_weights ON weight_kind = 'head' AND weight_name = head, generate_series(1, 16) AS each(axis)
+        FROM by_head JOIN model_weights ON weight_kind = 'head' AND weight_name = head,
+             generate_series(1, 16) AS each(axis)
         GROUP BY 1, 2, 3, 4)
     SELECT request_id, pos, token, sqrt(sum(gradient * gradient)) AS score FROM by_axis GROUP BY ALL"""
 
@@ -96,7 +102,9 @@ TOKENIZE_SCRIPTS = _tokens(_SCRIPTS)
 
 SCORE_SCRIPTS = _verdicts(_SCRIPTS)
 
-ATTENTION_SCORES = _normalized(f"SELECT request_id, pos, token, avg(share) AS score FROM ({_attended(_SCRIPTS)}) GROUP BY ALL")
+ATTENTION_SCORES = _normalized(
+    f"SELECT request_id, pos, token, avg(share) AS score FROM ({_attended(_SCRIPTS)}) GROUP BY ALL"
+)
 
 GRADIENT_SALIENCY = _normalized(_gradient_lengths(_attended(_SCRIPTS), "1"))
 
@@ -122,7 +130,8 @@ _CLEANED = "if(token IN ('<s>', '</s>'), '', lower(replace(token, '##', '')))"
 
 TOKEN_IMPORTANCE = f"""
 WITH relative AS (
-    SELECT request_id, {_CLEANED} AS word, coalesce(blend / nullif(max(blend) OVER (PARTITION BY request_id), 0), 0) AS share
+    SELECT request_id, {_CLEANED} AS word,
+           coalesce(blend / nullif(max(blend) OVER (PARTITION BY request_id), 0), 0) AS share
     FROM ({_POSITIONS}))
 SELECT request_id, word AS token, max(share) AS importance,
        CASE WHEN importance > 0.4 THEN 'critical' WHEN importance > 0.25 THEN 'medium' ELSE 'low' END AS band
@@ -135,15 +144,18 @@ FROM ({TOKEN_IMPORTANCE}) JOIN ({SCORE_SCRIPTS}) USING (request_id) GROUP BY ALL
 
 HIGHLIGHT_CODE = rf"""
 WITH runs AS (
-    SELECT request_id, place, run
-    FROM ({_SCRIPTS}), unnest([''] || regexp_extract_all(code, '(?s)[\pL\pN_]+|.')) WITH ORDINALITY AS each(run, place)),
+    SELECT request_id, generate_subscripts(found, 1) AS place, unnest(found) AS run
+    FROM (SELECT request_id, [''] || regexp_extract_all(code, '(?s)[\pL\pN_]+|.') AS found FROM ({_SCRIPTS}))),
 marked AS (
     SELECT runs.request_id, place, band,
-           coalesce('<span style="background-color: #' || MAP(['critical', 'medium', 'low'], ['ff6b6b', 'ffa94d', '51cf66'])[band]
-                        || '; color: white; font-weight: bold; padding: 2px 4px; border-radius: 2px;">' || run || '</span>',
+           coalesce('<span style="background-color: #'
+                        || MAP(['critical', 'medium', 'low'], ['ff6b6b', 'ffa94d', '51cf66'])[band]
+                        || '; color: white; font-weight: bold; padding: 2px 4px; border-radius: 2px;">'
+                        || run || '</span>',
                     MAP(['&', '<', '>', '"', ''''], ['&amp;', '&lt;', '&gt;', '&quot;', '&#x27;'])[run], run) AS markup
     FROM runs LEFT JOIN ({TOKEN_IMPORTANCE}) t ON t.request_id = runs.request_id AND t.token = lower(run))
-SELECT request_id, string_agg(markup, '' ORDER BY place) AS html, count(band) AS spans FROM marked GROUP BY request_id"""
+SELECT request_id, string_agg(markup, '' ORDER BY place) AS html, count(band) AS spans
+FROM marked GROUP BY request_id"""
 
 TOP_TOKENS = f"""
 SELECT request_id, method, (row_number() OVER (PARTITION BY request_id, method ORDER BY score DESC, pos))::INT AS rank,
@@ -152,7 +164,8 @@ FROM ({_METHOD_SCORES}) QUALIFY rank <= 10"""
 
 TOP_TOKEN_OVERLAP = f"""
 WITH leaders AS (
-    SELECT request_id, token, bool_or(method = 'saliency') AS s, bool_or(method = 'ig') AS i, bool_or(method = 'attention') AS a
+    SELECT request_id, token, bool_or(method = 'saliency') AS s, bool_or(method = 'ig') AS i,
+           bool_or(method = 'attention') AS a
     FROM ({TOP_TOKENS}) WHERE rank <= 5 GROUP BY ALL)
 SELECT request_id, count_if(s AND i)::INT AS saliency_ig, count_if(s AND a)::INT AS saliency_attention,
        count_if(i AND a)::INT AS ig_attention, count_if(s AND i AND a)::INT AS all_three, 5 AS k
@@ -165,16 +178,20 @@ FROM ({_METHOD_SCORES}) GROUP BY ALL"""
 _METHODS = ["saliency", "ig", "attention"]
 
 _AVERAGE_RANKS = ", ".join(
-    f"rank() OVER (PARTITION BY request_id ORDER BY {m}) + (count(*) OVER (PARTITION BY request_id, {m}) - 1) / 2 AS {m}_rank"
+    f"rank() OVER (PARTITION BY request_id ORDER BY {m}) "
+    f"+ (count(*) OVER (PARTITION BY request_id, {m}) - 1) / 2 AS {m}_rank"
     for m in _METHODS
 )
 
-_LEADERS = ", ".join(f"first(token ORDER BY {m} DESC, pos) AS {m}_top_token, max({m}) AS {m}_top_score" for m in _METHODS)
+_LEADERS = ", ".join(
+    f"first(token ORDER BY {m} DESC, pos) AS {m}_top_token, max({m}) AS {m}_top_score" for m in _METHODS
+)
 
 ATTRIBUTION_REPORT = f"""
 WITH ranked AS (SELECT *, {_CLEANED} AS word, {_AVERAGE_RANKS} FROM ({_POSITIONS})),
 summary AS (
-    SELECT request_id, count(*)::INT AS token_count, (count(DISTINCT word) FILTER (length(word) > 1))::INT AS important_tokens,
+    SELECT request_id, count(*)::INT AS token_count,
+           (count(DISTINCT word) FILTER (length(word) > 1))::INT AS important_tokens,
            avg(blend) AS mean_importance, {_LEADERS},
            if(token_count > 2, nullif((corr(saliency_rank, ig_rank) + corr(saliency_rank, attention_rank)
                                        + corr(ig_rank, attention_rank)) / 3, 'NaN'::DOUBLE), NULL) AS mean_spearman
@@ -184,7 +201,8 @@ SELECT request_id, prediction, vulnerability_prob, length(code) AS code_chars, s
             ELSE 'low' END AS consistency
 FROM summary JOIN ({SCORE_SCRIPTS}) USING (request_id) JOIN ({_SCRIPTS}) USING (request_id)"""
 
-_LABELLED = f"SELECT line_id AS request_id, code, label, split FROM ({SAMPLES}) WHERE code IS NOT NULL AND label IN (0, 1)"
+_LABELLED = f"""
+SELECT line_id AS request_id, code, label, split FROM ({SAMPLES}) WHERE code IS NOT NULL AND label IN (0, 1)"""
 
 DETECTOR_EVALUATION = f"""
 SELECT coalesce(split, 'none') AS split,

@@ -9,12 +9,12 @@ from flawmill.jobs import catalog as jobs
 from flawmill.operators.catalog import details, snapshots, sync
 from flawmill.operators.catalog.alerts import sync_alerts
 from flawmill.operators.catalog.coverage import weakness_coverage
-from flawmill.operators.catalog.silver import WEAKNESS_KEY
+from flawmill.operators.catalog.silver import WEAKNESS_KEY, audit_silver
 from flawmill.operators.merge import CHANGE_TYPE, INSERT, POSTIMAGE
 from flawmill.plans import inputs
 from flawmill.sources.landing import land_snapshots, landing_inventory
 from flawmill.sources.scratch import materialize, scratch_folder
-from flawmill.sources.tables import table_path
+from flawmill.sources.tables import read_table, table_path
 
 
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The XML member of each fetched zip, and the reason if it is not safe to merge."""
-    return snapshots.validate_snapshots(inputs.fetches(spark, data_dir))
+    return snapshots.validate_snapshots(read_table(spark, data_dir, "catalog_fetches"))
 
 
 def snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +109,11 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.silver.read()
 
 
+def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog: the rows of both layers, and the silver rows that must not be indexed."""
+    return audit_silver(inputs.bronze(spark, data_dir), inputs.silver(spark, data_dir), by=["catalog_id"])
+
+
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row changes that silver publishes when the newest catalog releases are merged."""
     tables = inputs.catalog_tables(spark, data_dir)
@@ -160,4 +165,4 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.snapshot_records(inputs.fetches(spark, data_dir))
+    return snapshots.snapshot_records(read_table(spark, data_dir, "catalog_fetches"))

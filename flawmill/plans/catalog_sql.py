@@ -13,6 +13,14 @@ SILVER_TRANSFORM = f"""
 SELECT * EXCLUDE (content_history_last_modified, source_version_id, ingested_at_utc), {SEARCH_TEXT} AS search_text
 FROM weakness_bronze WHERE NOT {IS_DEPRECATED}"""
 
+SILVER_AUDIT = f"""
+SELECT catalog_id, count(*) AS bronze_count, count(live) AS silver_count, count_if(stale)::BIGINT AS deprecated_rows,
+       count_if(blank)::BIGINT AS empty_search_text
+FROM (SELECT catalog_id, nullif(NOT {IS_DEPRECATED}, false) AS live, live IS NOT NULL AND {IS_DEPRECATED} AS stale,
+             live IS NOT NULL AND {SEARCH_TEXT} = '' AS blank
+      FROM weakness_bronze)
+GROUP BY catalog_id"""
+
 _LIST_ITEMS = """
 WITH lists AS (SELECT catalog_id, weakness_id, try(json_extract({column}, '$[*]')) AS items FROM weakness_bronze)
 SELECT catalog_id, weakness_id, (place - 1)::INT AS pos, {fields}
@@ -53,7 +61,8 @@ FROM numbered"""
 
 DATASET_WEAKNESS_COVERAGE = f"""
 WITH citations AS (FROM ({SAMPLES}) WHERE catalog_id IS NOT NULL AND weakness_id IS NOT NULL),
-known AS (SELECT catalog_id, weakness_id, title, if({IS_DEPRECATED}, 'deprecated', 'active') AS status FROM weakness_bronze)
+known AS (
+    SELECT catalog_id, weakness_id, title, if({IS_DEPRECATED}, 'deprecated', 'active') AS status FROM weakness_bronze)
 SELECT catalog_id, weakness_id, coalesce(status, 'unknown') AS catalog_status, title,
        count(line_id) AS samples, count(DISTINCT repo) AS repos
 FROM known FULL JOIN citations USING (catalog_id, weakness_id) GROUP BY ALL"""

@@ -21,7 +21,8 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that each accepted upload writes, including those that a later upload replaces."""
-    return _unpacked(spark, data_dir).dropna(subset="path").select("request_id", "member_no", "path", "size", "content_sha256")
+    writes = _unpacked(spark, data_dir).dropna(subset="path")
+    return writes.select("request_id", "member_no", "path", "size", "content_sha256")
 
 
 def workspace_upload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,13 @@ def workspace_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select(*workspaces.FILE_FACTS)
 
 
+def workspace_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each workspace's latest submitted script as its working copy, and return those files."""
+    store = jobs.WorkspaceStore(spark, scratch_folder(spark, "workspaces"))
+    store.add_drafts(inputs.requests(spark, data_dir))
+    return store.files.read().select(*workspaces.FILE_FACTS)
+
+
 def workspace_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The immediate files and subdirectories of every directory that the uploads create."""
     files = workspaces.winning_writes(_unpacked(spark, data_dir)).select("path", "size", "last_modified")

@@ -14,6 +14,14 @@ SELECT request_id, ticket_id, workspace_id, file_name, reject_reason,
        if(reject_reason IS NULL, base64(bytes), NULL) AS code_base64
 FROM decoded"""
 
+WORKSPACE_DRAFTS = rf"""
+WITH drafts AS (
+    SELECT *, regexp_replace(s.workspace_id, '^[\s\pZ]*/*|/*[\s\pZ]*$', '', 'g') AS folder
+    FROM ({SCRIPT_INTAKE}) s JOIN editor_requests USING (request_id) WHERE reject_reason IS NULL)
+SELECT DISTINCT ON (folder) concat_ws('/', 'workspaces', nullif(folder, ''), 'work.js') AS path, request_id,
+       timezone('UTC', received_at) AS last_modified, strlen(code) AS size, sha256(code) AS content_sha256
+FROM drafts ORDER BY received_at DESC, request_id DESC"""
+
 TICKET_STATUS = """
 WITH runs AS (
     SELECT ticket_id, arg_max(job_run, request_id) AS run FROM editor_requests

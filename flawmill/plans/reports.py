@@ -115,6 +115,18 @@ def approximate_active_compute(spark: SparkSession, data_dir: str, window: Repor
     return compute.approximate_active_compute(read_table(spark, data_dir, "node_samples"), window)
 
 
+def ml_metric_history(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Every recent value that the live ML runs logged, with its standard bucket: the data of learning curves."""
+    runs, metrics = _ml_tables(spark, data_dir)
+    classified = ml_metrics.classify_metrics(ml_metrics.recent_metrics(metrics, window))
+    return ml_metrics.of_runs(classified, ml_metrics.live_runs(runs, window))
+
+
+def ml_size_candidates(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Every value that could be a live ML run's training set size, with its score, to check an inferred size."""
+    return ml_metrics.size_candidates(ml_metric_history(spark, data_dir, window)).drop("metric_step", "bucket")
+
+
 def ml_metric_summary(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """The latest and best value of each standard metric of every live ML run."""
     runs, metrics = _ml_tables(spark, data_dir)

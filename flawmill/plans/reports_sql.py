@@ -165,11 +165,13 @@ FROM node_samples WHERE start_time >= {_START}"""
 
 CLUSTER_UTILIZATION = f"""
 WITH clusters AS (
-    SELECT workspace_id, cluster_id, resource_name AS cluster_name, delete_time IS NOT NULL AS is_deleted FROM ({_CLUSTERS}))
+    SELECT workspace_id, cluster_id, resource_name AS cluster_name, delete_time IS NOT NULL AS is_deleted
+    FROM ({_CLUSTERS}))
 SELECT workspace_id, cluster_id, cluster_name, is_deleted, count(start_time) AS samples,
        count(DISTINCT instance_id) AS instances,
        avg(cpu_user_percent) AS avg_cpu_user_percent, avg(mem_used_percent) AS avg_mem_used_percent,
-       sum(network_sent_bytes) / 2 ** 30 AS network_sent_gb, sum(network_received_bytes) / 2 ** 30 AS network_received_gb,
+       sum(network_sent_bytes) / 2 ** 30 AS network_sent_gb,
+       sum(network_received_bytes) / 2 ** 30 AS network_received_gb,
        timezone('UTC', max(end_time)) AS last_observed, {_FRESHNESS}
 FROM clusters FULL JOIN (FROM node_samples WHERE start_time >= {_START}) USING (workspace_id, cluster_id)
 GROUP BY 1, 2, 3, 4"""
@@ -180,26 +182,39 @@ _METRICS = f"""
 SELECT run_id, lower(metric_name) AS name, metric_value AS value, metric_time, metric_step
 FROM ml_metrics SEMI JOIN ({_LIVE_RUNS}) USING (run_id) WHERE metric_time >= {_START}"""
 
-ML_METRIC_SUMMARY = f"""
+ML_METRIC_HISTORY = f"""
 WITH splits(p, s) AS (VALUES ('training', 'train'), ('val', 'val'), ('test', 'test')),
 buckets AS (
     SELECT p || unnest(['_score', '_r2', '_r2', '_rmse', '_mse', '_mse', '_mae']) AS bucket,
            unnest([p || '_score', p || '_r2_score', 'r2_score_x_' || s, p || '_root_mean_squared_error',
                    p || '_mean_squared_error', 'mean_squared_error_x_' || s, p || '_mean_absolute_error']) AS name
     FROM splits)
+SELECT run_id, name AS metric_name, value AS metric_value, timezone('UTC', metric_time) AS metric_time, metric_step,
+       bucket
+FROM ({_METRICS}) LEFT JOIN buckets USING (name)"""
+
+ML_METRIC_SUMMARY = f"""
 SELECT run_id, bucket, count(*) AS points,
-       last(value ORDER BY metric_time, metric_step NULLS FIRST, value NULLS FIRST) AS latest_value,
-       if(regexp_matches(bucket, 'score|r2'), max(value), min(value)) AS best_value
-FROM ({_METRICS}) JOIN buckets USING (name) GROUP BY 1, 2"""
+       last(metric_value ORDER BY metric_time, metric_step NULLS FIRST, metric_value NULLS FIRST) AS latest_value,
+       if(regexp_matches(bucket, 'score|r2'), max(metric_value), min(metric_value)) AS best_value
+FROM ({ML_METRIC_HISTORY}) WHERE bucket IS NOT NULL GROUP BY 1, 2"""
 
 _SIZE_CANDIDATES = f"""
-SELECT run_id, value AS training_data_count, name AS training_data_count_key, timezone('UTC', metric_time) AS observed_at,
-       CASE WHEN regexp_full_match(name, 'train(ing)?_((example|sample|row)_count|rows)|dataset_row(_count|s)|num_train_(rows|samples)') THEN 220
+SELECT run_id, value AS training_data_count, name AS training_data_count_key,
+       timezone('UTC', metric_time) AS observed_at,
+       CASE WHEN regexp_full_match(name, 'train(ing)?_((example|sample|row)_count|rows)')
+              OR name IN ('dataset_row_count', 'dataset_rows', 'num_train_rows', 'num_train_samples') THEN 220
             WHEN regexp_matches(name, '(train|dataset).*(example|sample|row|record).*(count|num|size)', 's') THEN 170
             WHEN regexp_matches(name, '(example|sample|row|record).*(count|num|size).*(train|dataset)', 's') THEN 160
             WHEN regexp_matches(name, '(train|dataset).*(example|sample|row|record)', 's') THEN 130
             ELSE 70 END AS candidate_score
-FROM ({_METRICS}) WHERE value > 0 AND value < 1e15 AND regexp_matches(name, 'train|dataset|example|sample|row|record')"""
+FROM ({_METRICS})
+WHERE value > 0 AND value < 1e15 AND regexp_matches(name, 'train|dataset|example|sample|row|record')"""
+
+ML_SIZE_CANDIDATES = f"""
+SELECT run_id, training_data_count_key AS metric_name, training_data_count AS metric_value,
+       observed_at AS metric_time, candidate_score
+FROM ({_SIZE_CANDIDATES})"""
 
 ML_TRAINING_SIZE = f"""
 SELECT DISTINCT ON (run_id) * FROM ({_SIZE_CANDIDATES})
@@ -220,7 +235,8 @@ headline AS (
            list_position(['test_r2', 'val_r2', 'training_r2', 'test_score', 'val_score', 'training_score',
                           'test_rmse', 'val_rmse', 'training_rmse'], bucket) AS preference
     FROM summary WHERE preference > 0 AND latest_value IS NOT NULL ORDER BY preference),
-names AS (SELECT run_id, array_to_string(list_sort(list(DISTINCT name))[:50], ', ') AS keys FROM ({_METRICS}) GROUP BY 1)
+names AS (
+    SELECT run_id, array_to_string(list_sort(list(DISTINCT name))[:50], ', ') AS keys FROM ({_METRICS}) GROUP BY 1)
 SELECT workspace_id, experiment_id, run_id, run_name, status, created_by,
        {_zones("start_time", "run_start_time")}, {_zones("end_time", "run_end_time")},
        (floor(epoch(end_time)) - floor(epoch(start_time)))::BIGINT AS run_duration_seconds,
@@ -237,7 +253,8 @@ ORDER BY coalesce(end_time, start_time) DESC, run_id DESC"""
 TRAINING_SIZE_REPORT = f"""
 WITH sized AS (FROM ({_LIVE_RUNS}) LEFT JOIN ({ML_TRAINING_SIZE}) USING (run_id)),
 totals AS (
-    SELECT count(*) AS total_runs_30d, if(count(*) > 0, count(training_data_count), NULL) AS runs_with_training_data_count,
+    SELECT count(*) AS total_runs_30d,
+           if(count(*) > 0, count(training_data_count), NULL) AS runs_with_training_data_count,
            max(training_data_count) AS max_training_data_count, min(training_data_count) AS min_training_data_count,
            round(avg(training_data_count), 2) AS avg_training_data_count,
            last(sized ORDER BY coalesce(end_time, start_time), run_id) FILTER (training_data_count IS NOT NULL) AS run
@@ -255,7 +272,8 @@ FROM totals"""
 EXPERIMENT_LEADERBOARD = f"""
 SELECT workspace_id, experiment_id, primary_metric_name,
        (row_number() OVER (PARTITION BY workspace_id, experiment_id, primary_metric_name
-                           ORDER BY primary_metric_latest * if(primary_metric_name LIKE '%error', 1, -1), run_id DESC))::INT AS rank,
+                           ORDER BY primary_metric_latest * if(primary_metric_name LIKE '%error', 1, -1),
+                                    run_id DESC))::INT AS rank,
        run_id, run_name, primary_metric_latest, training_data_count
 FROM ({ML_RUNS_REPORT}) WHERE NOT isnan(primary_metric_latest) QUALIFY rank <= 3"""
 
@@ -265,7 +283,8 @@ WITH activity AS (
     UNION ALL BY NAME
     SELECT workspace_id, run_start_time::DATE AS activity_date, job_id, result_state FROM ({JOB_RUN_ROLLUP})
     UNION ALL BY NAME
-    SELECT workspace_id, timezone('UTC', start_time)::DATE AS activity_date, cluster_id, cpu_user_percent FROM node_samples
+    SELECT workspace_id, timezone('UTC', start_time)::DATE AS activity_date, cluster_id, cpu_user_percent
+    FROM node_samples
     UNION ALL BY NAME
     SELECT workspace_id, timezone('UTC', start_time)::DATE AS activity_date, experiment_id FROM ({_LIVE_RUNS}))
 SELECT workspace_id, activity_date, max(daily_cost_usd) AS daily_cost_usd, count(job_id) AS job_runs,

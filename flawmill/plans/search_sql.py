@@ -49,7 +49,8 @@ def _keyword_hits(questions: str, k: int, condition: str = "true") -> str:
     asked AS (SELECT DISTINCT request_id, catalog_id, unnest({_words("query_text")}) AS word FROM ({questions})),
     pairs AS (
         SELECT request_id, catalog_id, weakness_id,
-               sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * size / mean_size))) AS score
+               sum(ln(1 + (total - n + 0.5) / (n + 0.5))
+                   * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * size / mean_size))) AS score
         FROM asked JOIN postings USING (catalog_id, word) WHERE allowed GROUP BY ALL)
     SELECT *, {_RANK} FROM pairs QUALIFY rank <= {k}"""
 

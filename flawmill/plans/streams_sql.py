@@ -20,7 +20,8 @@ FROM ({RUNS_OF_PERIODS.format(condition="true")})"""
 STREAM_NODE_UTILIZATION = """
 SELECT workspace_id, cluster_id, date_trunc('hour', timezone('UTC', start_time)) AS hour_start, count(*) AS samples,
        avg(cpu_user_percent) AS avg_cpu_user_percent, avg(mem_used_percent) AS avg_mem_used_percent,
-       sum(network_sent_bytes)::BIGINT AS network_sent_bytes, sum(network_received_bytes)::BIGINT AS network_received_bytes,
+       sum(network_sent_bytes)::BIGINT AS network_sent_bytes,
+       sum(network_received_bytes)::BIGINT AS network_received_bytes,
        timezone('UTC', max(end_time)) AS last_observed
 FROM node_samples GROUP BY ALL"""
 

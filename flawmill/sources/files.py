@@ -34,6 +34,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    file_system, location = hadoop_path(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def require_files(spark: SparkSession, path: str) -> str:
     """The cleaned path or pattern, which must match something."""
     cleaned = clean_path(path)

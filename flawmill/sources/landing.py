@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawmill.operators.relational import latest_per_key
+from flawmill.operators.relational import deal, latest_per_key
 from flawmill.sources.files import child, clean_path, require_files
 
 VERSION_KEY = ["catalog_id", "version_id"]
@@ -19,9 +19,7 @@ _SCHEMA = "fetch_id bigint, fetched_at timestamp, xml binary, catalog_id bigint,
 
 def land_snapshots(documents: DataFrame, root: str) -> None:
     """Store the ``xml`` of each document byte for byte, well-formed or not."""
-    # The task count is fixed, because Spark would size tasks by bytes and the cost here is per folder.
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = documents.select(*VERSION_KEY, *_FETCH_ORDER, "xml").repartition(tasks, "fetch_id")
+    dealt = deal(documents.select(*VERSION_KEY, *_FETCH_ORDER, "xml"), "fetch_id")
     dealt.write.mode("append").partitionBy(*VERSION_KEY).parquet(clean_path(root))
 
 
@@ -45,7 +43,8 @@ def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
     return (
         latest_per_key(digests, VERSION_KEY, _FETCH_ORDER)
         .join(current.select("fetch_id", F.lit(True).alias("is_current")), "fetch_id", "left")
-        .select(*VERSION_KEY, "fetch_id", "xml_bytes", "xml_sha256", F.col("is_current").isNotNull().alias("is_current"))
+        .fillna({"is_current": False})
+        .select(*VERSION_KEY, "fetch_id", "xml_bytes", "xml_sha256", "is_current")
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flawmill.operators.merge import CHANGE_TYPE, COMMIT_VERSION, POSTIMAGE, apply_changes, net_changes
-from flawmill.sources.files import child, clean_path, hadoop_path, list_names
+from flawmill.sources.files import child, clean_path, folder_size, hadoop_path, list_names
 
 # The kinds of write. The first two hold the whole table and supersede everything before them.
 REPLACED, COMPACTED, APPENDED, CHANGES = "replaced", "compacted", "appended", "changes"
@@ -51,8 +51,10 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """The published writes, oldest first."""
-        matches = map(_COMMIT_NAME.fullmatch, list_names(self.spark, self.path))
-        return sorted(Commit(int(m[1]), m[2], child(self.path, m[0])) for m in matches if m)
+        matches = [_COMMIT_NAME.fullmatch(name) for name in list_names(self.spark, self.path) if name[0] not in "._"]
+        if not all(matches):
+            raise ValueError(f"{self.path} holds files that are not a stored table; choose another location")
+        return sorted(Commit(int(m[1]), m[2], child(self.path, m[0])) for m in matches)
 
     def version(self) -> int:
         """The number of the last write, 0 if the table does not exist."""
@@ -119,6 +121,7 @@ class StoredTable:
             self.upsert(rows)
         else:
             self._publish(self._conform(rows), APPENDED)
+            self._compact_if_due()
 
     def upsert(self, rows: DataFrame) -> None:
         """Store one row per key, in place of any stored row with that key."""
@@ -127,13 +130,20 @@ class StoredTable:
     def apply(self, changes: DataFrame) -> None:
         """Store change rows: at most one per key, preimages aside."""
         self._publish(self._conform(changes, CHANGE_TYPE), CHANGES)
-        if sum(commit.kind == CHANGES for commit in self._live_commits()) >= self.compact_after:
-            self.compact()
+        self._compact_if_due()
 
     def compact(self) -> None:
         """Write the table out whole, so that reading it is a plain scan again."""
         self._publish(self.read(), COMPACTED)
 
+    def _compact_if_due(self) -> None:
+        """Every few writes, compact if they add up to half of the table, or have become very many."""
+        live = self._live_commits()
+        if len(live) % self.compact_after == 0:
+            base, *added = (folder_size(self.spark, commit.path) for commit in live)
+            if sum(added) >= base / 2 or len(live) >= self.compact_after**2:
+                self.compact()
+
     def _live_commits(self, version: int | None = None) -> list[Commit]:
         commits = [commit for commit in self.commits() if version is None or commit.version <= version]
         first = max((commit.version for commit in commits if commit.kind in (REPLACED, COMPACTED)), default=0)

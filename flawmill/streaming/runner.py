@@ -33,7 +33,8 @@ class StreamOptions:
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return rows.writeStream.option("checkpointLocation", clean_path(self.checkpoint, "checkpoint")).trigger(**trigger)
+        checkpoint = clean_path(self.checkpoint, "checkpoint")
+        return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def for_each_batch(rows: DataFrame, action: Callable[[DataFrame], object], options: StreamOptions) -> StreamingQuery:

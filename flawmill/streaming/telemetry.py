@@ -32,7 +32,9 @@ class Maintained(NamedTuple):
         return self.table.read()
 
 
-def follow_usage(spark: SparkSession, source: str, prices: DataFrame, target: str, options: StreamOptions) -> Maintained:
+def follow_usage(
+    spark: SparkSession, source: str, prices: DataFrame, target: str, options: StreamOptions
+) -> Maintained:
     """Cost and quantity per workspace and day."""
     usage = stream_files(spark, source, "billing_usage", options.files_per_batch)
     return _maintained(daily_cost(price_usage(usage, prices)), DAY_KEY, target, options)

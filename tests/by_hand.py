@@ -67,18 +67,24 @@ def _record(node) -> dict:
     real = []
     for text in dates:
         try:
-            real.append(date(*map(int, re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", text).groups())).isoformat())
+            real.append(
+                date(*map(int, re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", text).groups())).isoformat()
+            )
         except (AttributeError, ValueError):
             pass
     notes = [
         {
             **_children(note, "usage", "rationale", "comments"),
-            "reasons": [{"type": r.getAttribute("Type"), "value": _texts([r])[0]} for r in _below(note, "Reasons", "Reason")],
+            "reasons": [
+                {"type": r.getAttribute("Type"), "value": _texts([r])[0]} for r in _below(note, "Reasons", "Reason")
+            ],
         }
         for note in _below(node, "Mapping_Notes")
     ]
     nested = {
-        "alternative_terms": [_children(n, "term", "description") for n in _below(node, "Alternate_Terms", "Alternate_Term")],
+        "alternative_terms": [
+            _children(n, "term", "description") for n in _below(node, "Alternate_Terms", "Alternate_Term")
+        ],
         "potential_mitigations": [
             {"mitigation_id": n.getAttribute("Mitigation_ID"), **_children(n, "phase", "strategy", "description")}
             for n in _below(node, "Potential_Mitigations", "Mitigation")
@@ -92,7 +98,9 @@ def _record(node) -> dict:
             for n in _below(node, "Demonstrative_Examples", "Demonstrative_Example")
         ],
         "selected_observed_examples": [
-            _children(n, "reference", "description", "link") for n in _below(node, "Observed_Examples", "Observed_Example")
+            _children(n, "reference", "description", "link") for n in _below(
+                node, "Observed_Examples", "Observed_Example"
+            )
         ],
         "vulnerability_mapping_notes": [*notes, {}][0],
     }
@@ -194,7 +202,10 @@ def refreshed(bronze: list[dict], fetches: list[dict]) -> list[dict]:
     final = merged(bronze, usable(completed(fetches)))
     texts = {key: row["search_text"] for key, row in silver(final).items()}
     names = ["catalog_id", "weakness_id", "title", "description", *LINEAGE]
-    return [{**{n: row[n] for n in names}, "search_text": texts.get((row["catalog_id"], row["weakness_id"]))} for row in final]
+    return [
+        {**{n: row[n] for n in names}, "search_text": texts.get((row["catalog_id"], row["weakness_id"]))}
+        for row in final
+    ]
 
 
 def upload(request: dict) -> tuple[list[tuple[str, bytes]] | None, str | None]:
@@ -213,7 +224,9 @@ def upload(request: dict) -> tuple[list[tuple[str, bytes]] | None, str | None]:
 
 def stored_files(requests: list[dict]) -> dict[str, dict]:
     files = {}
-    for request in sorted((r for r in requests if r["route"] == "upload"), key=lambda r: (r["received_at"], r["request_id"])):
+    for request in sorted(
+        (r for r in requests if r["route"] == "upload"), key=lambda r: (r["received_at"], r["request_id"])
+    ):
         for member, content in upload(request)[0] or []:
             folder = re.sub(r"^\s*/*|/*\s*$", "", request["workspace_id"])
             if name := re.sub(r"^\s*[./]*|/*\s*$", "", member):

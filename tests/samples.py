@@ -13,7 +13,8 @@ START = at("2026-02-23T00:00:00")
 
 
 def weakness(weakness_id: str, modified: str = "2024-01-01", text: str = "text", title: str = "Title") -> str:
-    history = f"<Content_History><Modification><Modification_Date>{modified}</Modification_Date></Modification></Content_History>"
+    date = f"<Modification_Date>{modified}</Modification_Date>"
+    history = f"<Content_History><Modification>{date}</Modification></Content_History>"
     return f'<Weakness ID="{weakness_id}" Name="{title}"><Description>{text}</Description>{history}</Weakness>'
 
 
@@ -40,17 +41,29 @@ def random_history(seed: int, polls: int) -> list[dict]:
     history = []
     for fetch_id in range(polls):
         ids = pick.sample("12345", pick.randint(3, 5))
-        xml = catalog(*(weakness(i, pick.choice(["2024-01-01"] * 4 + ["2023-01-01", ""]), f"poll {fetch_id}") for i in ids))
-        damage = pick.choice([{}] * 6 + [{"payload": b"junk"}, {"error_type": "Timeout"}, {"payload": zip_of(("a.xml", "<"))}])
+        xml = catalog(
+            *(weakness(i, pick.choice(["2024-01-01"] * 4 + ["2023-01-01", ""]), f"poll {fetch_id}") for i in ids)
+        )
+        damage = pick.choice(
+            [{}] * 6 + [{"payload": b"junk"}, {"error_type": "Timeout"}, {"payload": zip_of(("a.xml", "<"))}]
+        )
         columns = {"catalog_id": pick.choice([1, 1, 1, 2, 3]), "force_flag": pick.choice([None, None, "y"]), **damage}
-        history.append(fetch(fetch_id, pick.choice("abc"), xml, fetched_at=START.replace(hour=pick.randrange(8)), **columns))
+        history.append(
+            fetch(fetch_id, pick.choice("abc"), xml, fetched_at=START.replace(hour=pick.randrange(8)), **columns)
+        )
     return history
 
 
 def request(request_id: int, route: str, **columns) -> dict:
     """An editor request with all its headers, ``request_id`` minutes after the start."""
     headers = {"machine_id": "m", "workspace_id": "w", "file_name": "a.js", "catalog_id": 1}
-    return {"request_id": request_id, "received_at": START + timedelta(minutes=request_id), "route": route, **headers, **columns}
+    return {
+        "request_id": request_id,
+        "received_at": START + timedelta(minutes=request_id),
+        "route": route,
+        **headers,
+        **columns,
+    }
 
 
 def upload(request_id: int, *members: tuple, **columns) -> dict:
@@ -63,7 +76,24 @@ def word_weights(**vectors: list[float]) -> list[dict]:
 
 def detector_weights(positions: int = 12) -> list[dict]:
     """A random detector with four numbers per vector."""
-    tokens = ["<s>", "</s>", "<unk>", "<pad>", "<mask>", "eval", "ev", "span", "amp", "a", "ab", "##b", "##c", "##Input", "(", ")"]
+    tokens = [
+        "<s>",
+        "</s>",
+        "<unk>",
+        "<pad>",
+        "<mask>",
+        "eval",
+        "ev",
+        "span",
+        "amp",
+        "a",
+        "ab",
+        "##b",
+        "##c",
+        "##Input",
+        "(",
+        ")",
+    ]
     names = {"token": tokens, "position": range(positions), "head": range(2), "class": range(2)}
     random = np.random.default_rng(7)
     return [

@@ -71,7 +71,9 @@ def run_sql(data_dir: str, sql: str) -> list[dict]:
 
 def stated_in_sql() -> dict[str, str]:
     """The SQL of every named query that has some."""
-    constants = {name: sql for family in FAMILIES for name, sql in vars(import_module(f"flawmill.plans.{family}_sql")).items()}
+    constants = {
+        name: sql for family in FAMILIES for name, sql in vars(import_module(f"flawmill.plans.{family}_sql")).items()
+    }
     return {name: constants[name.upper()] for name in named_queries() if name.upper() in constants}
 
 

@@ -41,7 +41,9 @@ def scored(spark, *scripts: dict):
     """Attributions from given ``tokens`` and scores. ``scores`` stands for every method that is not given."""
     schema = """request_id bigint, code string, code_chars bigint, prediction string, vulnerability_prob double,
                 tokens array<string>, saliency array<double>, ig array<double>, attention array<double>"""
-    rows = [{"request_id": i, **dict.fromkeys(attribution.METHODS, s.get("scores")), **s} for i, s in enumerate(scripts)]
+    rows = [
+        {"request_id": i, **dict.fromkeys(attribution.METHODS, s.get("scores")), **s} for i, s in enumerate(scripts)
+    ]
     return frame(spark, schema, rows)
 
 
@@ -53,7 +55,9 @@ def spell(tokenizer: SubwordTokenizer, inputs) -> list[str]:
 @given(st.lists(st.text(st.sampled_from("aZ9_ \t\r\x0b\x1c(é😀") | st.characters(codec="utf-8")), min_size=1))
 def test_units_are_word_runs_and_single_characters(codes):
     units, ends = split_units(codes)
-    assert [units[start:end].to_pylist() for start, end in pairwise([0, *ends])] == [re.findall(r"(?a)\w+|\S", c) for c in codes]
+    assert [units[start:end].to_pylist() for start, end in pairwise([0, *ends])] == [
+        re.findall(r"(?a)\w+|\S", c) for c in codes
+    ]
 
 
 def test_subwords_are_cut_greedily_without_going_back():
@@ -78,13 +82,17 @@ def test_windows_cover_every_piece():
 
 def test_gradient_matches_numerical_differentiation(detector):
     vectors = by_hand.token_vectors(detector, "evalInput(abc)")
-    expected = [by_hand.loss_derivative(detector, vectors, axis.reshape(vectors.shape)) for axis in np.eye(vectors.size)]
+    expected = [
+        by_hand.loss_derivative(detector, vectors, axis.reshape(vectors.shape)) for axis in np.eye(vectors.size)
+    ]
     gradient = detector.loss_gradient(detector.tokenize(["evalInput(abc)"]), np.ones(4), [1.0])
     assert gradient.ravel() == pytest.approx(expected, rel=1e-9)
 
 
 def test_a_tie_is_safe_and_extreme_logits_do_not_overflow(spark):
-    logits = frame(spark, "logits array<double>", [{"logits": pair} for pair in ([1.0, 1.0], [-900.0, 900.0], [900.0, -900.0])])
+    logits = frame(
+        spark, "logits array<double>", [{"logits": pair} for pair in ([1.0, 1.0], [-900.0, 900.0], [900.0, -900.0])]
+    )
     assert tuples_of(scoring.with_verdict(logits), "vulnerability_prob", "confidence", "prediction") == [
         (0.0, 1.0, "SAFE"),
         (0.5, 0.5, "SAFE"),
@@ -94,9 +102,13 @@ def test_a_tie_is_safe_and_extreme_logits_do_not_overflow(spark):
 
 def test_a_missing_model_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="head"):
-        AttentionPoolingDetector.from_weights(frame(spark, "model_weights", detector_weights()).where("weight_kind <> 'head'"))
+        AttentionPoolingDetector.from_weights(
+            frame(spark, "model_weights", detector_weights()).where("weight_kind <> 'head'")
+        )
     with pytest.raises(ValueError, match="<unk>"):
-        AttentionPoolingDetector.from_weights(frame(spark, "model_weights", detector_weights()).where("weight_name <> '<unk>'"))
+        AttentionPoolingDetector.from_weights(
+            frame(spark, "model_weights", detector_weights()).where("weight_name <> '<unk>'")
+        )
     with pytest.raises(ValueError, match="detector"):
         scoring.score(scripts_of(spark, "a"), None)
     with pytest.raises(FileNotFoundError):
@@ -112,7 +124,7 @@ def test_a_script_that_cannot_be_scored_stops_no_other(spark, tmp_path):
 
     picky = Picky.from_weights(frame(spark, "model_weights", detector_weights()))
     summary = jobs.analyze_scripts(scripts_of(spark, "eval(a)", "?", "").coalesce(1), picky, str(tmp_path))
-    assert [(count, level is None) for _, count, level in tuples_of(summary, "request_id", "token_count", "consistency")] == [
+    assert [(row["token_count"], row["consistency"] is None) for row in rows_of(summary.orderBy("request_id"))] == [
         (6, False),
         (None, True),
         (2, True),
@@ -131,11 +143,16 @@ def test_equal_code_gives_equal_values_in_any_company(spark, detector):
 
 def test_real_scripts_get_the_same_bits_in_any_batch(spark, data_dir):
     scripts, detector = inputs.scripts(spark, data_dir), inputs.detector(spark, data_dir)
-    assert tuples_of(attribution.attribute(scripts, detector)) == tuples_of(attribution.attribute(scripts.repartition(3), detector))
+    assert tuples_of(attribution.attribute(scripts, detector)) == tuples_of(
+        attribution.attribute(scripts.repartition(3), detector)
+    )
 
 
 def test_windows_find_what_lies_beyond_the_token_limit(spark, detector):
-    safest, *_, riskiest = sorted((f"{word} " * 10 for word in ("eval", "ev", "span", "amp", "a", "ab")), key=lambda c: by_hand.probability(detector, c))
+    safest, *_, riskiest = sorted(
+        (f"{word} " * 10 for word in ("eval", "ev", "span", "amp", "a", "ab")),
+        key=lambda c: by_hand.probability(detector, c),
+    )
     result = scoring.score_in_windows(scripts_of(spark, safest * 2 + riskiest, riskiest, safest), detector, overlap=0)
     assert tuples_of(result, "request_id", "windows", "riskiest_window", "missed_by_opening", "vulnerability_prob") == [
         (0, 3, 3, True, pytest.approx(by_hand.probability(detector, riskiest))),
@@ -146,7 +163,9 @@ def test_windows_find_what_lies_beyond_the_token_limit(spark, detector):
 
 def test_whole_scripts_are_at_least_as_risky_as_their_opening(spark, data_dir):
     opening = dict(tuples_of(analysis.score_scripts(spark, data_dir), "request_id", "vulnerability_prob"))
-    whole = tuples_of(analysis.score_whole_scripts(spark, data_dir), "request_id", "riskiest_window", "vulnerability_prob")
+    whole = tuples_of(
+        analysis.score_whole_scripts(spark, data_dir), "request_id", "riskiest_window", "vulnerability_prob"
+    )
     assert len(whole) == len(opening)
     assert all(risk == opening[key] if window == 1 else risk > opening[key] for key, window, risk in whole)
 
@@ -160,7 +179,15 @@ def test_convergence_equals_starting_afresh_at_each_step_count(spark, data_dir):
             total = sum(by_hand.loss_derivative(detector, vectors * k / steps, vectors) for k in range(steps)) / steps
             if converged := abs(total - gap) <= 0.001 + 0.05 * abs(gap):
                 break
-        expected.append({"request_id": request_id, "steps": steps, "converged": converged, "attribution_total": total, "loss_gap": gap})
+        expected.append(
+            {
+                "request_id": request_id,
+                "steps": steps,
+                "converged": converged,
+                "attribution_total": total,
+                "loss_gap": gap,
+            }
+        )
     assert_same_rows(analysis.integrated_gradients_convergence(spark, data_dir), expected)
 
 
@@ -192,13 +219,23 @@ def test_highlighting_never_matches_its_own_markup(spark):
 
 def test_leading_tokens_and_their_overlap(spark):
     script = scored(spark, {"tokens": list("aabc"), "scores": [2.0, 2.0, 1.0, 0.0], "attention": [0.0, 1.0, 1.0, 1.0]})
-    assert tuples_of(agreement.top_tokens(script, k=2).where("method = 'attention'"), "rank", "pos", "token") == [(1, 1, "a"), (2, 2, "b")]
+    assert tuples_of(agreement.top_tokens(script, k=2).where("method = 'attention'"), "rank", "pos", "token") == [
+        (1, 1, "a"),
+        (2, 2, "b"),
+    ]
     assert tuples_of(agreement.top_token_overlap(script, k=2)) == [(0, 1, 1, 1, 1, 2)]
 
 
 def test_histogram_bins_hold_their_lower_edge(spark):
-    histogram = agreement.score_histogram(scored(spark, {"scores": [0.0, 0.049, 0.25, 0.96, 1.0]}, {"scores": [3.0, 3.0]}))
-    assert tuples_of(histogram.where("method = 'ig'"), "request_id", "bin", "tokens") == [(0, 1, 2), (0, 6, 1), (0, 20, 2), (1, 20, 2)]
+    histogram = agreement.score_histogram(
+        scored(spark, {"scores": [0.0, 0.049, 0.25, 0.96, 1.0]}, {"scores": [3.0, 3.0]})
+    )
+    assert tuples_of(histogram.where("method = 'ig'"), "request_id", "bin", "tokens") == [
+        (0, 1, 2),
+        (0, 6, 1),
+        (0, 20, 2),
+        (1, 20, 2),
+    ]
 
 
 def test_undefined_correlations_mean_low_consistency(spark):
@@ -213,7 +250,11 @@ def test_undefined_correlations_mean_low_consistency(spark):
         (1, "ig_attention", pytest.approx(math.sqrt(0.9)), pytest.approx(1 - math.sqrt(0.9))),
     ]
     assert len(pairs) == 6
-    assert tuples_of(agreement.attribution_summary(scripts), "request_id", "consistency") == [(0, "low"), (1, "high"), (2, None)]
+    assert tuples_of(agreement.attribution_summary(scripts), "request_id", "consistency") == [
+        (0, "low"),
+        (1, "high"),
+        (2, None),
+    ]
 
 
 def t_tail(r: float, n: int) -> float:
@@ -226,7 +267,9 @@ def t_tail(r: float, n: int) -> float:
 
 def test_p_values_are_accurate_far_into_the_tail():
     cases = [(r, n) for r in (0.0, 1e-4, -0.05, 0.08, 0.3, -0.7, 0.95) for n in (3, 4, 11, 120, 512)]
-    assert correlation_p_value(*map(np.array, zip(*cases))) == pytest.approx([t_tail(*case) for case in cases], rel=1e-9, abs=0)
+    assert correlation_p_value(*map(np.array, zip(*cases))) == pytest.approx(
+        [t_tail(*case) for case in cases], rel=1e-9, abs=0
+    )
     assert list(correlation_p_value(np.array([1.0, -1 + 1e-13, 0.99]), np.array([3, 3, 512]))) == [0, 0, 0]
 
 
@@ -242,9 +285,15 @@ def test_correlations_match_pandas(spark, tiny_dir):
 
 
 def test_files_are_ranked_within_their_folder(spark, detector, many_partitions):
-    risky = max((f"{word} " * 10 for word in ("eval", "ev", "span", "amp", "a", "ab")), key=lambda c: by_hand.probability(detector, c))
+    risky = max(
+        (f"{word} " * 10 for word in ("eval", "ev", "span", "amp", "a", "ab")),
+        key=lambda c: by_hand.probability(detector, c),
+    )
     files = [{"path": f"{i:02}.JS", "folder": "big" if i < 40 else "", "content": risky.encode()} for i in range(42)]
-    files += [{"path": "binary.js", "folder": "", "content": b"\xff"}, {"path": "notes.json", "folder": "", "content": b""}]
+    files += [
+        {"path": "binary.js", "folder": "", "content": b"\xff"},
+        {"path": "notes.json", "folder": "", "content": b""},
+    ]
     scan = findings.scan_files(frame(spark, "path string, folder string, content binary", files), detector)
     assert [row[1:] for row in tuples_of(scan, "path", "prediction", "priority")] == [
         *[("VULNERABLE", place) for place in [*range(1, 41), 1, 2]],
@@ -265,8 +314,14 @@ def test_only_unanswered_scripts_are_put_to_the_model_again(spark, detector, tmp
 
     answered = (0, ["95"], "system user 1024 0.7", None)
     columns = ["request_id", "weakness_ids", "answer", "error"]
-    assert tuples_of(jobs.explain_scripts(*arguments, flaky, str(tmp_path)), *columns) == [answered, (1, [], None, "TimeoutError: busy")]
-    assert tuples_of(jobs.explain_scripts(*arguments, lambda *_: "later", str(tmp_path)), *columns) == [answered, (1, [], "later", None)]
+    assert tuples_of(jobs.explain_scripts(*arguments, flaky, str(tmp_path)), *columns) == [
+        answered,
+        (1, [], None, "TimeoutError: busy"),
+    ]
+    assert tuples_of(jobs.explain_scripts(*arguments, lambda *_: "later", str(tmp_path)), *columns) == [
+        answered,
+        (1, [], "later", None),
+    ]
 
 
 def test_the_fallback_explanation_quotes_the_closest_weaknesses(spark, tiny_dir):
@@ -283,8 +338,12 @@ def test_a_saved_torch_classifier_is_scored_and_attributed(spark, tmp_path):
     vocabulary = {name: i for i, name in enumerate(["<unk>", "<pad>", "<mask>", "eval", "a"])}
     words = tokenizers.Tokenizer(tokenizers.models.WordLevel(vocabulary, "<unk>"))
     words.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    transformers.PreTrainedTokenizerFast(tokenizer_object=words, mask_token="<mask>", pad_token="<pad>").save_pretrained(tmp_path)
-    config = transformers.RobertaConfig(vocab_size=5, hidden_size=8, num_hidden_layers=2, num_attention_heads=2, intermediate_size=8)
+    transformers.PreTrainedTokenizerFast(
+        tokenizer_object=words, mask_token="<mask>", pad_token="<pad>"
+    ).save_pretrained(tmp_path)
+    config = transformers.RobertaConfig(
+        vocab_size=5, hidden_size=8, num_hidden_layers=2, num_attention_heads=2, intermediate_size=8
+    )
     transformers.RobertaForSequenceClassification(config).save_pretrained(tmp_path)
     [row] = rows_of(attribution.attribute(scripts_of(spark, "eval a a"), load_detector(spark, str(tmp_path))))
     assert row["error"] is None and sum(row["attention"]) == pytest.approx(1) and min(row["saliency"]) > 0

@@ -67,7 +67,11 @@ def test_only_web_addresses_are_masked(spark):
     # The signatures are made up for the test.
     urls = ["https://a.test/x?sig=1\n#f", "http://a.test/x#f?sig=1", "store://a/x?sig=1", None]
     gated = gate_fetches(fetches_of(spark, *(fetch(i, "a", source_url=url) for i, url in enumerate(urls))))
-    assert [url for _, url in tuples_of(gated, "fetch_id", "masked_url")] == ["https://a.test/x", "http://a.test/x", *urls[2:]]
+    assert [url for _, url in tuples_of(gated, "fetch_id", "masked_url")] == [
+        "https://a.test/x",
+        "http://a.test/x",
+        *urls[2:],
+    ]
 
 
 @pytest.mark.parametrize("seed, polls", [(1, 6), (2, 12), (3, 120)])
@@ -111,7 +115,12 @@ def test_a_stopped_refresh_is_finished_by_the_next(spark, tables, tmp_path, monk
 
     expected = by_hand.refreshed(arrow_table("weakness_bronze", STORED).to_pylist(), history)
     assert_same_rows(tables.overview(), expected)
-    assert counts == {"bronze_count": len(expected), "silver_count": len(expected), "deprecated_rows": 0, "empty_search_text": 0}
+    assert counts == {
+        "bronze_count": len(expected),
+        "silver_count": len(expected),
+        "deprecated_rows": 0,
+        "empty_search_text": 0,
+    }
     failed = sorted((key,) for key, (status, _) in by_hand.outcomes(history).items() if status == "failed")
     assert tuples_of(tables.alerts.read(), "fetch_id") == failed
     assert tables.silver.changes().count() == len(expected)
@@ -121,7 +130,9 @@ def test_a_later_run_continues_from_the_saved_state(spark, tables):
     first = [fetch(5, "a", catalog(weakness("7")), last_modified="Monday")]
     later = [fetch(4, "old", catalog(weakness("8"))), fetch(6, "a", last_modified="Monday"), fetch(7, "b", catalog())]
     assert jobs.apply_fetches(fetches_of(spark, *first), tables)
-    assert tuples_of(sync_state(tables.ledger.read()), "fetch_id", "last_modified", "trigger_type") == [(5, "Monday", "timer")]
+    assert tuples_of(sync_state(tables.ledger.read()), "fetch_id", "last_modified", "trigger_type") == [
+        (5, "Monday", "timer")
+    ]
     assert jobs.apply_fetches(fetches_of(spark, *first, *later), tables)
     assert not jobs.apply_fetches(fetches_of(spark, *first, *later), tables)
     assert tuples_of(tables.ledger.read(), "fetch_id", "reason", "reject_reason") == [
@@ -147,12 +158,15 @@ def test_landing_a_version_again_replaces_only_that_version(spark, tmp_path):
 
 def test_merging_xml_files(spark, tables, tmp_path):
     path = tmp_path / "catalog.xml"
-    path.write_text(catalog(weakness("1", "2020-01-01", "older date"), weakness("2", "", "same date"), weakness("4", text="new")))
+    path.write_text(
+        catalog(weakness("1", "2020-01-01", "older date"), weakness("2", "", "same date"), weakness("4", text="new"))
+    )
     assert jobs.merge_xml(spark, f" '{path}' ", "v2", tables.bronze.path) == {"parsed_records": 3, "bronze_count": 4}
     version = tables.bronze.version()
     jobs.merge_xml(spark, str(path), "v3", tables.bronze.path)
     assert tables.bronze.version() == version
-    assert tuples_of(tables.bronze.read().where("catalog_id = 1"), "weakness_id", "description", "source_version_id") == [
+    merged = tables.bronze.read().where("catalog_id = 1")
+    assert tuples_of(merged, "weakness_id", "description", "source_version_id") == [
         ("1", "older date", "v2"),
         ("2", "stored", None),
         ("4", "new", "v2"),
@@ -161,14 +175,20 @@ def test_merging_xml_files(spark, tables, tmp_path):
 
 
 def test_a_landed_version_can_be_merged_again(spark, tables):
-    jobs.apply_fetches(fetches_of(spark, fetch(1, "a", catalog(weakness("5"))), fetch(2, "b", catalog(weakness("6")))), tables)
+    jobs.apply_fetches(
+        fetches_of(spark, fetch(1, "a", catalog(weakness("5"))), fetch(2, "b", catalog(weakness("6")))), tables
+    )
     jobs.merge_landed(spark, by_hand.version_of({"etag": "a"}), tables.bronze.path)
     assert tuples_of(tables.bronze.read(), "catalog_id", "weakness_id") == [(1, "5"), (9, "1")]
 
 
 @pytest.mark.parametrize(
     "files, reason",
-    [([catalog(weakness("1"))[:-3]], "bad_xml"), ([catalog()], "no_records"), ([catalog(weakness("1"))] * 2, "duplicate_id")],
+    [
+        ([catalog(weakness("1"))[:-3]], "bad_xml"),
+        ([catalog()], "no_records"),
+        ([catalog(weakness("1"))] * 2, "duplicate_id"),
+    ],
 )
 def test_an_unusable_snapshot_leaves_bronze_alone(spark, tables, tmp_path, files, reason):
     (tmp_path / "xml").mkdir()
@@ -199,12 +219,23 @@ def test_silver_location():
 
 def test_deprecation_and_search_text(spark):
     titles = ["  deprecated: gone", "\tDEPRECATED:  tab\nfirst", "Not DEPRECATED: a\u00a0b", None]
-    bronze = frame(spark, "weakness_bronze", [{"weakness_id": str(i), "title": t, "potential_mitigations": " [] "} for i, t in enumerate(titles)])
-    assert tuples_of(to_silver(bronze), "search_text") == [("CWE-1 tab first []",), ("CWE-2 Not DEPRECATED: a\u00a0b []",), ("CWE-3 []",)]
+    bronze = frame(
+        spark,
+        "weakness_bronze",
+        [{"weakness_id": str(i), "title": t, "potential_mitigations": " [] "} for i, t in enumerate(titles)],
+    )
+    assert tuples_of(to_silver(bronze), "search_text") == [
+        ("CWE-1 tab first []",),
+        ("CWE-2 Not DEPRECATED: a\u00a0b []",),
+        ("CWE-3 []",),
+    ]
 
 
 def test_silver_is_reset_once_and_then_left_alone(spark, tables):
-    save_table(tables.bronze.read().select("catalog_id", F.lit("x").alias("weakness_id"), F.lit(1).alias("IS_Deprecated")), tables.silver.path)
+    save_table(
+        tables.bronze.read().select("catalog_id", F.lit("x").alias("weakness_id"), F.lit(1).alias("IS_Deprecated")),
+        tables.silver.path,
+    )
     assert jobs.transform_silver(spark, tables.bronze.path)["silver_count"] == 4
     version = tables.silver.version()
     tables.bronze.upsert(tables.bronze.read().fillna(""))
@@ -223,7 +254,11 @@ def test_an_alert_names_its_run_only_if_there_is_one(spark):
     schema = """component string, trigger_type string, error_type string, error_message string,
                 occurred_at_utc timestamp, run_id string, context map<string, string>"""
     failure = {"component": "c", "trigger_type": "t", "error_type": "Timeout", "occurred_at_utc": START, "context": {}}
-    failures = frame(spark, schema, [{**failure, "error_message": "\u2003", "run_id": ""}, {**failure, "error_message": " x ", "run_id": "7"}])
+    failures = frame(
+        spark,
+        schema,
+        [{**failure, "error_message": "\u2003", "run_id": ""}, {**failure, "error_message": " x ", "run_id": "7"}],
+    )
     first, second = (json.loads(text) for _, text in tuples_of(alert_records(failures), "error_message", "alert_json"))
     assert (first["error_message"], first["context"], "run_id" in first) == ("Timeout", {}, False)
     assert (second["error_message"], second["run_id"]) == ("x", "7")

@@ -28,13 +28,17 @@ def test_records_are_found_at_any_depth_and_under_any_prefix(spark, monkeypatch,
     monkeypatch.setattr(catalog_xml, "BLOCK_CHARACTERS", block)
     xml = """\ufeff<?xml version="1.0" encoding="ISO-8859-1"?>
         <c:Weakness xmlns:c="urn:test" ID="root"><!-- <c:Weakness ID="withdrawn"/> -->
-          <c:Group><c:Weakness c:ID="1"><c:Description>é <c:Weakness ID="2">inner</c:Weakness></c:Description></c:Weakness></c:Group>
+          <c:Group><c:Weakness c:ID="1">
+            <c:Description>é <c:Weakness ID="2">inner</c:Weakness></c:Description>
+          </c:Weakness></c:Group>
           <Weakness/>
         </c:Weakness>"""
     records = parse(spark, xml)
     assert records.keys() == {"1", "2", ""}
     assert records["1"]["description"] == "é inner"
-    missing = [records[""][name] for name in ("title", "description", "potential_mitigations", "vulnerability_mapping_notes")]
+    missing = [
+        records[""][name] for name in ("title", "description", "potential_mitigations", "vulnerability_mapping_notes")
+    ]
     assert missing == ["", "", "[]", "{}"]
 
 
@@ -43,7 +47,9 @@ def test_nested_lists_become_json(spark):
         spark,
         catalog("""<Weakness ID="1">
           <Alternate_Terms><Alternate_Term><Term>입력 "a\\b"</Term></Alternate_Term></Alternate_Terms>
-          <Potential_Mitigations><Mitigation Mitigation_ID="M"><Phase>First</Phase><Phase>Second</Phase></Mitigation></Potential_Mitigations>
+          <Potential_Mitigations>
+            <Mitigation Mitigation_ID="M"><Phase>First</Phase><Phase>Second</Phase></Mitigation>
+          </Potential_Mitigations>
           <Potential_Mitigations><Mitigation/></Potential_Mitigations>
           <Demonstrative_Examples><Demonstrative_Example>
             <Example_Code>a();<br/>b();</Example_Code><Example_Code> </Example_Code><Example_Code>c();</Example_Code>
@@ -52,7 +58,10 @@ def test_nested_lists_become_json(spark):
         </Weakness>"""),
     )["1"]
     assert record["alternative_terms"] == r'[{"term": "입력 \"a\\b\"", "description": ""}]'
-    assert [(m["mitigation_id"], m["phase"]) for m in json.loads(record["potential_mitigations"])] == [("M", "First"), ("", "")]
+    assert [(m["mitigation_id"], m["phase"]) for m in json.loads(record["potential_mitigations"])] == [
+        ("M", "First"),
+        ("", ""),
+    ]
     assert json.loads(record["demonstrative_examples"])[0]["example_code"] == "a(); b();\nc();"
     assert record["vulnerability_mapping_notes"] == (
         '{"usage": "Allowed", "rationale": "", "comments": "", "reasons": [{"type": "T", "value": ""}]}'
@@ -67,8 +76,15 @@ def test_latest_modification_prefers_real_dates(spark):
         "": [],
     }
     entry = "<Modification><Modification_Date>{}</Modification_Date></Modification>".format
-    xml = catalog(*(f'<Weakness ID="{k}"><Content_History>{"".join(map(entry, v))}</Content_History></Weakness>' for k, v in cases.items()))
-    assert {key: record["content_history_last_modified"] for key, record in parse(spark, xml).items()} == {k: k for k in cases}
+    xml = catalog(
+        *(
+            f'<Weakness ID="{k}"><Content_History>{"".join(map(entry, v))}</Content_History></Weakness>'
+            for k, v in cases.items()
+        )
+    )
+    assert {key: record["content_history_last_modified"] for key, record in parse(spark, xml).items()} == {
+        k: k for k in cases
+    }
 
 
 def test_each_kind_of_damage_has_its_reason(spark):
@@ -106,12 +122,16 @@ def test_each_kind_of_damage_has_its_reason(spark):
 
 
 def bronze_with(spark, column: str, values: list):
-    return frame(spark, "weakness_bronze", [{"catalog_id": i, "weakness_id": "1", column: v} for i, v in enumerate(values)])
+    return frame(
+        spark, "weakness_bronze", [{"catalog_id": i, "weakness_id": "1", column: v} for i, v in enumerate(values)]
+    )
 
 
 def test_only_a_complete_json_list_gives_items(spark):
     unusable = [None, "", "[]", '{"term": "a"}', '[{"term": "a"}', '[{"term": "a"}] x', "[{'term': 'a'}]"]
-    bronze = bronze_with(spark, "alternative_terms", ['[{"term": "a\\nb", "description": ""}, {"Term": "c"}, null, 3]', *unusable])
+    bronze = bronze_with(
+        spark, "alternative_terms", ['[{"term": "a\\nb", "description": ""}, {"Term": "c"}, null, 3]', *unusable]
+    )
     assert tuples_of(details.alternate_terms(bronze), "catalog_id", "pos", "term", "description") == [
         (0, 0, "a\nb", ""),
         (0, 1, None, None),

@@ -45,7 +45,9 @@ def test_refused_uploads_keep_their_reason_and_write_nothing(spark, store):
 def test_member_names_become_paths(spark):
     names = [".env", " ./a//b.js ", "../../etc/x", "/a/../A", "..", "한.js"]
     unpacked = workspaces.unpack_uploads(
-        requests_of(spark, upload(1, *[(n, b"") for n in names], workspace_id=" /w/ "), upload(2, ("x", b""), workspace_id="/"))
+        requests_of(
+            spark, upload(1, *[(n, b"") for n in names], workspace_id=" /w/ "), upload(2, ("x", b""), workspace_id="/")
+        )
     )
     assert [path for *_, path in tuples_of(unpacked, "request_id", "member_no", "path")] == [
         "workspaces/w/env",
@@ -62,7 +64,10 @@ def test_the_last_write_wins_whatever_the_order_of_loading(spark, store):
     batches = [[newest], [upload(2, ("a", b"tied time"), ("b", b"kept"), received_at=START)], [newest]]
     for batch in batches:
         store.add_uploads(requests_of(spark, *batch))
-    assert tuples_of(store.files.read(), "path", "content") == [("workspaces/w/a", b"second member"), ("workspaces/w/b", b"kept")]
+    assert tuples_of(store.files.read(), "path", "content") == [
+        ("workspaces/w/a", b"second member"),
+        ("workspaces/w/b", b"kept"),
+    ]
     assert tuples_of(store.written.read(), "request_id", "member_no") == [(2, 0), (2, 1), (3, 0), (3, 1)]
 
 
@@ -75,7 +80,12 @@ def test_one_directory_is_listed_as_in_the_full_listing(spark, tmp_path):
         ("b", "file", 3),
         ("c", "directory", 3),
     ]
-    for typed, directory in {" //workspaces/w/a ": "workspaces/w/a/", "workspaces/w/": "workspaces/w/", "/": "", "x": "x/"}.items():
+    for typed, directory in {
+        " //workspaces/w/a ": "workspaces/w/a/",
+        "workspaces/w/": "workspaces/w/",
+        "/": "",
+        "x": "x/",
+    }.items():
         listing = tuples_of(jobs.list_workspace(spark, str(tmp_path / "store"), typed))
         assert listing == [entry for entry in everything if entry[1] == directory]
 
@@ -87,7 +97,9 @@ def test_scripts_are_decoded_strictly_and_stored_once(spark, tmp_path):
     scripts.append(request(5, "scripts", body=b"\xff", workspace_id="", file_name=None))
     source = write_rows(tmp_path / "requests.parquet", "editor_requests", scripts)
     jobs.load_scripts(spark, source, str(tmp_path / "store"))
-    stored = jobs.load_scripts(spark, source, str(tmp_path / "store")).withColumn("decoded", requests.decode_parameter("code_base64"))
+    stored = jobs.load_scripts(spark, source, str(tmp_path / "store")).withColumn(
+        "decoded", requests.decode_parameter("code_base64")
+    )
     assert tuples_of(stored, "request_id", "reject_reason", "code", "code_chars", "code_base64", "decoded") == [
         (0, None, code, len(code), base64.b64encode(code.encode()).decode(), code),
         (1, None, "", 0, "", ""),
@@ -99,7 +111,10 @@ def test_scripts_are_decoded_strictly_and_stored_once(spark, tmp_path):
 def test_ticket_answers(spark):
     done = {"life_cycle_state": "TERMINATED", "result_state": "SUCCESS", "output": "of run", "state_message": "why"}
     runs = {
-        "tasks": {**done, "tasks": [{"task_run_id": "1", "output": "of task"}, {"task_run_id": "", "output": "x"}, None]},
+        "tasks": {
+            **done,
+            "tasks": [{"task_run_id": "1", "output": "of task"}, {"task_run_id": "", "output": "x"}, None],
+        },
         "plain": {**done, "tasks": []},
         "failed": {**done, "life_cycle_state": "INTERNAL_ERROR", "result_state": "FAILED"},
         "odd": {**done, "result_state": "success"},
@@ -108,7 +123,10 @@ def test_ticket_answers(spark):
     }
     rows = [request(1, "scripts", ticket_id="plain", job_run=runs["failed"]), request(99, "scripts", ticket_id="plain")]
     for number, (ticket, run) in enumerate(runs.items()):
-        rows += [request(10 + number, "scripts", ticket_id=ticket, job_run=run), request(20 + number, "ticket", ticket_id=ticket)]
+        rows += [
+            request(10 + number, "scripts", ticket_id=ticket, job_run=run),
+            request(20 + number, "ticket", ticket_id=ticket),
+        ]
     answers = requests.ticket_status(requests_of(spark, *rows))
     assert tuples_of(answers, "request_id", "task_no", "status", "reason", "output", "error") == [
         (20, 1, "SUCCESS", None, "of task", None),
@@ -129,7 +147,15 @@ def test_dataset_lines_are_typed_field_by_field(spark, tmp_path):
         '{"sample_id": "c", "label": {"x": 1}, "Reviewed": true, "meta": "none"}',
         "{}",
     ]
-    corrupt = ['{"sample_id": "d"', '{"sample_id": "d"} x', '{"sample_id": "d"}, {}', '[{"sample_id": "d"}]', "42", "null", "\u00a0"]
+    corrupt = [
+        '{"sample_id": "d"',
+        '{"sample_id": "d"} x',
+        '{"sample_id": "d"}, {}',
+        '[{"sample_id": "d"}]',
+        "42",
+        "null",
+        "\u00a0",
+    ]
     (tmp_path / "lines" / "part").mkdir(parents=True)
     (tmp_path / "lines" / "part" / "a.jsonl").write_text("\n".join([*sound, "", " \t", *corrupt]), encoding="utf-8")
     table = jobs.load_dataset(spark, str(tmp_path / "lines"), str(tmp_path / "table"))
@@ -139,13 +165,18 @@ def test_dataset_lines_are_typed_field_by_field(spark, tmp_path):
         ("b", None, None, "p", None),
         ("c", None, None, None, None),
     ]
-    assert tuples_of(table.where("is_corrupt"), "corrupt_line", "sample_id") == [(line, None) for line in sorted(corrupt)]
+    assert tuples_of(table.where("is_corrupt"), "corrupt_line", "sample_id") == [
+        (line, None) for line in sorted(corrupt)
+    ]
 
 
 def test_other_datasets_get_an_inferred_schema(spark, tmp_path):
     (tmp_path / "a.jsonl").write_text('{"n": 1, "tags": ["x"]}\n{"n": \n')
     inferred = jobs.load_json_lines(spark, str(tmp_path / "a.jsonl"), str(tmp_path / "inferred"))
-    assert rows_of(inferred.orderBy("n")) == [{"corrupt_line": '{"n": ', "n": None, "tags": None}, {"corrupt_line": None, "n": 1, "tags": ["x"]}]
+    assert rows_of(inferred.orderBy("n")) == [
+        {"corrupt_line": '{"n": ', "n": None, "tags": None},
+        {"corrupt_line": None, "n": 1, "tags": ["x"]},
+    ]
     declared = jobs.load_json_lines(spark, str(tmp_path / "a.jsonl"), str(tmp_path / "declared"), "n double")
     assert declared.dtypes == [("n", "double"), ("corrupt_line", "string")]
     with pytest.raises(ValueError, match="blank"):

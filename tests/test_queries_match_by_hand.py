@@ -35,7 +35,9 @@ def silvers(bronze, fetches):
 
 @pytest.fixture(scope="module")
 def rebuilt_index(data_dir, bronze, fetches, tmp_path_factory):
-    merged = write_rows(tmp_path_factory.mktemp("merged") / "rows.parquet", "weakness_bronze", by_hand.newest_merged(bronze, fetches))
+    merged = write_rows(
+        tmp_path_factory.mktemp("merged") / "rows.parquet", "weakness_bronze", by_hand.newest_merged(bronze, fetches)
+    )
     entries = run_sql(data_dir, f"WITH weakness_bronze AS (FROM '{merged}') {search_sql.SEARCH_INDEX_BUILD}")
     return only(entries, "catalog_id", "weakness_id", "title", "word_count", "embedding")
 
@@ -43,7 +45,12 @@ def rebuilt_index(data_dir, bronze, fetches, tmp_path_factory):
 def test_sync_status(spark, data_dir, fetches):
     outcomes = by_hand.outcomes(fetches)
     expected = [
-        dict(zip(["fetch_id", "version_id", "status", "reason"], [f["fetch_id"], by_hand.version_of(f), *outcomes[f["fetch_id"]]]))
+        dict(
+            zip(
+                ["fetch_id", "version_id", "status", "reason"],
+                [f["fetch_id"], by_hand.version_of(f), *outcomes[f["fetch_id"]]],
+            )
+        )
         for f in fetches
     ]
     assert_same_rows(catalog.catalog_sync_status(spark, data_dir).select(*expected[0]), expected)
@@ -63,7 +70,9 @@ def test_failure_alerts(spark, data_dir, fetches):
         alert = alerts[fetch["fetch_id"]]
         assert alert["error_type"] == (fetch["error_type"] or failed[fetch["fetch_id"]])
         assert alert["error_message"] == ((fetch["error_message"] or "").strip() or alert["error_type"])
-        assert json.loads(alert["alert_json"])["occurred_at_utc"] == fetch["fetched_at"].isoformat(timespec="microseconds")
+        assert json.loads(alert["alert_json"])["occurred_at_utc"] == fetch["fetched_at"].isoformat(
+            timespec="microseconds"
+        )
 
 
 def test_snapshot_validation(spark, data_dir, fetches):
@@ -72,7 +81,9 @@ def test_snapshot_validation(spark, data_dir, fetches):
         member, xml, _ = by_hand.unzip(fetch["payload"] if fetch["error_type"] is None else None)
         records, reason = by_hand.snapshot(fetch)
         sizes = {"xml_bytes": None if xml is None else len(xml), "records": None if records is None else len(records)}
-        expected.append({**only([fetch], "fetch_id", "catalog_id")[0], "member": member, **sizes, "reject_reason": reason})
+        expected.append(
+            {**only([fetch], "fetch_id", "catalog_id")[0], "member": member, **sizes, "reject_reason": reason}
+        )
     assert_same_rows(catalog.snapshot_validation(spark, data_dir), expected)
 
 
@@ -106,7 +117,9 @@ def test_snapshot_diff(spark, data_dir, fetches):
         previous_id, old = last.get(fetch["catalog_id"], (None, {}))
         new = {record["weakness_id"]: record for record in by_hand.snapshot(fetch)[0]}
         both = [(old[key], new[key]) for key in old.keys() & new.keys()]
-        redated, unchanged = sum(a[by_hand.MODIFIED] != b[by_hand.MODIFIED] for a, b in both), sum(a == b for a, b in both)
+        redated, unchanged = sum(a[by_hand.MODIFIED] != b[by_hand.MODIFIED] for a, b in both), sum(
+            a == b for a, b in both
+        )
         expected.append(
             {
                 **only([fetch], "fetch_id", "catalog_id")[0],
@@ -137,7 +150,10 @@ def test_silver_change_feed(spark, data_dir, silvers):
     expected += [{**old[key], "change_type": "delete"} for key in old.keys() - new.keys()]
     for key in old.keys() & new.keys():
         if any((value or "") != (new[key][name] or "") for name, value in old[key].items()):
-            expected += [{**old[key], "change_type": "update_preimage"}, {**new[key], "change_type": "update_postimage"}]
+            expected += [
+                {**old[key], "change_type": "update_preimage"},
+                {**new[key], "change_type": "update_postimage"},
+            ]
     assert_same_rows(catalog.silver_change_feed(spark, data_dir), expected)
 
 
@@ -187,7 +203,9 @@ def test_workspace_listing(spark, data_dir, uploads):
         entries[path] = directory, name, "file", file["size"], file["last_modified"]
     counts = Counter(entry[0] for entry in entries.values())
     listing = intake.workspace_listing(spark, data_dir)
-    assert_same_rows(listing, [dict(zip(listing.columns, [path, *entry, counts[entry[0]]])) for path, entry in entries.items()])
+    assert_same_rows(
+        listing, [dict(zip(listing.columns, [path, *entry, counts[entry[0]]])) for path, entry in entries.items()]
+    )
 
 
 def test_workspace_scan(spark, data_dir, uploads):

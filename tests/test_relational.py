@@ -34,7 +34,9 @@ def test_positions_cross_ranges(skewed, many_partitions):
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, many_partitions, size, broadcast_rows):
     rows = spark.range(size).select((F.col("id") % 5).alias("key"), (F.col("id") * 50).alias("floor"))
     joined = Lookup(rows, ["key"], broadcast_rows).attach(skewed, F.col("id") > F.col("floor"))
-    expected = skewed.join(rows, (skewed["key"] == rows["key"]) & (F.col("id") > F.col("floor")), "left").drop(rows["key"])
+    expected = (
+        skewed.join(rows, (skewed["key"] == rows["key"]) & (F.col("id") > F.col("floor")), "left").drop(rows["key"])
+    )
     assert tuples_of(joined) == tuples_of(expected)
     assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == (0 < size <= broadcast_rows)
 

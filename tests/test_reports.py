@@ -28,14 +28,18 @@ def test_only_iso_times_are_read(spark):
         "2026-02-01T03:04-0130": "2026-02-01T04:34:00",
         "2026-02-01T03:04": "2026-02-01T03:04:00",
     }
-    unreadable = [None, "", "n/a", "2026", "2026-02-01", "03:04:05", "2026-02-31T00:00:00Z", "2026-02-01T25:00:00", "now"]
+    unreadable = (
+        [None, "", "n/a", "2026", "2026-02-01", "03:04:05", "2026-02-31T00:00:00Z", "2026-02-01T25:00:00", "now"]
+    )
     texts = frame(spark, "text string", [{"text": text} for text in [*readable, *unreadable]])
     parsed = dict(tuples_of(texts.select("text", parse_iso_time(F.col("text")).alias("time"))))
     assert parsed == {**{text: at(time) for text, time in readable.items()}, **dict.fromkeys(unreadable)}
 
 
 def test_days_split_at_local_midnight_and_halves_round_up(spark):
-    times = ["2026-01-29T23:59:59.999999Z", "2026-01-30T15:00:00Z", "2026-01-30T14:59:59Z", *["2026-01-30T00:00:00Z"] * 31]
+    times = (
+        ["2026-01-29T23:59:59.999999Z", "2026-01-30T15:00:00Z", "2026-01-30T14:59:59Z", *["2026-01-30T00:00:00Z"] * 31]
+    )
     rows = [{"ingested_at_utc": time, "title": "DEPRECATED: x" if i == 2 else None} for i, time in enumerate(times)]
     assert tuples_of(catalog.deprecated_ratio(frame(spark, "weakness_bronze", rows), WINDOW)) == [
         (date(2026, 1, 30), date(2026, 1, 30), 32, 1, 3.13),
@@ -49,7 +53,13 @@ def test_a_window_needs_a_time_zone():
 
 
 def change(job_id: str, name: str | None, hour: int = 0) -> dict:
-    return {"workspace_id": "w", "resource_kind": "job", "resource_id": job_id, "resource_name": name, "change_time": hours(hour)}
+    return {
+        "workspace_id": "w",
+        "resource_kind": "job",
+        "resource_id": job_id,
+        "resource_name": name,
+        "change_time": hours(hour),
+    }
 
 
 def period(job_id: str, run_id: str, start: float, end: float | None, state: str | None) -> dict:
@@ -58,7 +68,9 @@ def period(job_id: str, run_id: str, start: float, end: float | None, state: str
 
 
 def test_latest_run_follows_current_names_and_text_order(spark):
-    changes = [change("1", "cwe"), change("1", "renamed", 1), change("2", None), change("2", "my CWE"), change("1001", None)]
+    changes = (
+        [change("1", "cwe"), change("1", "renamed", 1), change("2", None), change("2", "my CWE"), change("1001", None)]
+    )
     periods = [
         period("1", "1", 0, 9, "SUCCEEDED"),
         period("2", "10", 0, 4, "FAILED"),
@@ -76,16 +88,31 @@ def test_latest_run_follows_current_names_and_text_order(spark):
 
 
 def test_failures_count_only_after_the_last_success(spark):
-    periods = [period("1", str(i), 0, end, state) for i, (end, state) in enumerate([(1, "FAILED"), (2, "SUCCEEDED"), (2, "FAILED"), (3, "SKIPPED"), (None, "FAILED"), (4, None)])]
-    periods += [period("2", "1", 0, None, "SUCCEEDED"), period("2", "2", 0, None, "FAILED"), period("3", "1", 0, 1, None)]
+    periods = [
+        period("1", str(i), 0, end, state)
+        for i, (end, state) in enumerate(
+            [(1, "FAILED"), (2, "SUCCEEDED"), (2, "FAILED"), (3, "SKIPPED"), (None, "FAILED"), (4, None)]
+        )
+    ]
+    periods += [
+        period("2", "1", 0, None, "SUCCEEDED"),
+        period("2", "2", 0, None, "FAILED"),
+        period("3", "1", 0, 1, None),
+    ]
     runs = job_runs.rollup_runs(frame(spark, "job_run_periods", periods))
     report = job_runs.job_reliability(resources.current_jobs(frame(spark, "resource_changes", [])), runs)
-    assert tuples_of(report, "job_id", "success_rate", "failures_since_success") == [("1", 0.2, 1), ("2", 0.5, 1), ("3", None, 0)]
+    assert tuples_of(report, "job_id", "success_rate", "failures_since_success") == [
+        ("1", 0.2, 1),
+        ("2", 0.5, 1),
+        ("3", None, 0),
+    ]
 
 
 def test_tiles_have_one_row_without_data(spark):
     changes, samples, runs = (frame(spark, name, []) for name in ("resource_changes", "node_samples", "ml_runs"))
-    [latest] = rows_of(job_runs.latest_run_overall(resources.current_jobs(changes), frame(spark, "job_run_periods", []), WINDOW))
+    [latest] = rows_of(
+        job_runs.latest_run_overall(resources.current_jobs(changes), frame(spark, "job_run_periods", []), WINDOW)
+    )
     assert list(latest.values())[:8] == [*["N/A"] * 5, "NO_DATA", None, None]
     assert latest["generated_at_kst"] == at("2026-03-01T09:00")
     [status] = rows_of(compute.compute_status(resources.current_clusters(changes), samples, WINDOW))
@@ -111,11 +138,21 @@ def billing(spark):
     sku = {"cloud": "c", "sku_name": "s", "usage_unit": "U"}
     prices = [
         {**sku, "price_start_time": hours(0), "price_end_time": hours(2), "pricing": {"default": Decimal("0.00005")}},
-        {**sku, "price_start_time": hours(2), "pricing": {"default": Decimal(9), "effective_list": {"default": Decimal(2)}}},
+        {
+            **sku,
+            "price_start_time": hours(2),
+            "pricing": {"default": Decimal(9), "effective_list": {"default": Decimal(2)}},
+        },
         {**sku, "price_start_time": hours(3), "currency_code": "EUR"},
     ]
     usage = [
-        {**sku, "workspace_id": workspace, "usage_date": date(2026, 2, day), "usage_end_time": hours(hour), "usage_quantity": Decimal(quantity)}
+        {
+            **sku,
+            "workspace_id": workspace,
+            "usage_date": date(2026, 2, day),
+            "usage_end_time": hours(hour),
+            "usage_quantity": Decimal(quantity),
+        }
         for workspace, day, hour, quantity in [("w", 1, -1, 1), ("w", 2, 1, -1), ("w", 3, 2, 1), ("other", 4, 3, 1)]
     ]
     return frame(spark, "billing_usage", usage), frame(spark, "list_prices", prices)
@@ -123,13 +160,18 @@ def billing(spark):
 
 @pytest.mark.parametrize("broadcast_rows", [1, 100])
 def test_prices_start_inclusive_end_exclusive_and_may_overlap(billing, broadcast_rows):
-    priced = cost.price_usage(*billing, broadcast_rows).select(F.day("usage_date").alias("day"), "currency_code", "cost")
-    assert tuples_of(priced) == [(1, "USD", 0), (2, "USD", Decimal("-0.00005")), (3, "USD", 2), (4, "EUR", 0), (4, "USD", 2)]
+    priced = cost.price_usage(*billing, broadcast_rows).select(
+        F.day("usage_date").alias("day"), "currency_code", "cost"
+    )
+    assert (
+        tuples_of(priced)
+        == [(1, "USD", 0), (2, "USD", Decimal("-0.00005")), (3, "USD", 2), (4, "EUR", 0), (4, "USD", 2)]
+    )
 
 
 def test_cost_report_for_one_workspace(billing):
     report = cost.cost_report(*billing, WINDOW, cost.Workspace("w", "Lab", "https://lab.example"))
-    assert [(r["workspace_name"], r["daily_cost_usd"], r["running_cost_usd"], r["total_cost_usd_30d"]) for r in rows_of(report)] == [
+    assert report.select("workspace_name", "daily_cost_usd", "running_cost_usd", "total_cost_usd_30d").collect() == [
         ("Lab", 0.0, 0.0, 1.9999),
         ("Lab", -0.0001, -0.0001, 1.9999),
         ("Lab", 2.0, 1.9999, 1.9999),
@@ -137,7 +179,10 @@ def test_cost_report_for_one_workspace(billing):
 
 
 def logged(spark, *values: tuple):
-    rows = [{"run_id": "r", "metric_name": n, "metric_value": v, "metric_time": hours(h), "metric_step": s} for n, v, h, s in values]
+    rows = [
+        {"run_id": "r", "metric_name": n, "metric_value": v, "metric_time": hours(h), "metric_step": s}
+        for n, v, h, s in values
+    ]
     return ml_metrics.recent_metrics(frame(spark, "ml_metrics", rows), WINDOW)
 
 
@@ -151,25 +196,42 @@ def test_latest_and_best_values(spark):
         ("test_mean_absolute_error", None, 1, 0),
         (" val_score", 1.0, 0, 0),
     )
-    assert tuples_of(ml_metrics.summarize_metrics(metrics)) == [("r", "test_mae", 3, None, 3.0), ("r", "val_r2", 2, 0.5, 0.9)]
+    assert tuples_of(ml_metrics.summarize_metrics(metrics)) == [
+        ("r", "test_mae", 3, None, 3.0),
+        ("r", "val_r2", 2, 0.5, 0.9),
+    ]
 
 
 def test_size_candidates_are_scored_by_name(spark):
-    scores = {"train_rows": 220, "my_dataset_record_num": 170, "row_count_train": 160, "train_records": 130, "training_score": 70}
+    scores = {
+        "train_rows": 220,
+        "my_dataset_record_num": 170,
+        "row_count_train": 160,
+        "train_records": 130,
+        "training_score": 70,
+    }
     implausible = [("train_rows", value, 0, 0) for value in (0.0, -1.0, 1e15, math.nan, math.inf, None)]
-    candidates = ml_metrics.size_candidates(logged(spark, *[(name, 5.0, 0, 0) for name in [*scores, "loss"]], *implausible))
+    candidates = ml_metrics.size_candidates(
+        logged(spark, *[(name, 5.0, 0, 0) for name in [*scores, "loss"]], *implausible)
+    )
     assert tuples_of(candidates, "metric_name", "candidate_score") == sorted(scores.items())
     guesses = candidates.where("candidate_score = 70")
-    assert (ml_metrics.training_sizes(guesses).count(), ml_metrics.training_sizes(guesses, min_score=100).count()) == (1, 0)
+    assert (
+        (ml_metrics.training_sizes(guesses).count(), ml_metrics.training_sizes(guesses, min_score=100).count())
+        == (1, 0)
+    )
 
 
 def test_duration_quantiles_stay_within_their_ranks(spark, data_dir):
     exact = run_sql(
         data_dir,
-        f"""SELECT workspace_id, job_id, list_sort(list(run_duration_seconds)) AS durations FROM ({reports_sql.JOB_RUN_ROLLUP})
+        f"""SELECT workspace_id, job_id, list_sort(list(run_duration_seconds)) AS durations
+            FROM ({reports_sql.JOB_RUN_ROLLUP})
             WHERE result_state IS NOT NULL AND run_duration_seconds IS NOT NULL GROUP BY ALL""",
     )
-    estimates = {(row["workspace_id"], row["job_id"]): row for row in rows_of(reports.approximate_run_durations(spark, data_dir))}
+    estimates = {
+        (row["workspace_id"], row["job_id"]): row for row in rows_of(reports.approximate_run_durations(spark, data_dir))
+    }
     assert len(estimates) == len(exact)
     for job in exact:
         row, n = estimates[job["workspace_id"], job["job_id"]], len(job["durations"])
@@ -182,21 +244,29 @@ def test_duration_quantiles_stay_within_their_ranks(spark, data_dir):
 def test_distinct_estimates_are_close_and_ignore_repeats(spark):
     machine = F.when(F.col("id") > 1, F.col("id").cast("string")).when(F.col("id") == 1, "")
     samples = spark.range(100_002).select(
-        F.least("id", F.lit(2)).alias("workspace_id"), (F.col("id") % 700).alias("cluster_id"), machine.alias("instance_id"), F.lit(DAY).alias("start_time")
+        F.least("id", F.lit(2)).alias("workspace_id"), (
+            F.col("id") % 700
+        ).alias("cluster_id"), machine.alias("instance_id"), F.lit(DAY).alias("start_time")
     )
     columns = ["workspace_id", "active_clusters", "active_instances"]
     once = tuples_of(compute.approximate_active_compute(samples, WINDOW), *columns)
     assert once == [(0, 1, 0), (1, 1, 1), (2, 700, pytest.approx(100_000, rel=0.03))]
-    assert tuples_of(compute.approximate_active_compute(samples.union(samples).repartition(3), WINDOW), *columns) == once
+    assert (
+        tuples_of(compute.approximate_active_compute(samples.union(samples).repartition(3), WINDOW), *columns) == once
+    )
 
 
 def test_active_compute_is_exact_for_small_workspaces(spark, data_dir):
     exact = """SELECT workspace_id, count(*), count(DISTINCT cluster_id), count(DISTINCT instance_id) FROM node_samples
                WHERE start_time >= TIMESTAMPTZ '2026-01-30 00:00:00+00' GROUP BY 1 ORDER BY 1"""
-    assert tuples_of(reports.approximate_active_compute(spark, data_dir)) == [tuple(row.values()) for row in run_sql(data_dir, exact)]
+    assert tuples_of(reports.approximate_active_compute(spark, data_dir)) == [
+        tuple(row.values()) for row in run_sql(data_dir, exact)
+    ]
 
 
-@pytest.mark.parametrize("query", [q for q in named_queries().values() if q.__module__ == reports.__name__], ids=lambda q: q.__name__)
+@pytest.mark.parametrize(
+    "query", [q for q in named_queries().values() if q.__module__ == reports.__name__], ids=lambda q: q.__name__
+)
 def test_reports_need_neither_python_nor_cross_joins(spark, tiny_dir, many_partitions, query):
     plan = query(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in ("Python", "InArrow", "Cartesian", "NestedLoop") if step in plan]

@@ -37,7 +37,10 @@ def encoder(weights):
 
 
 def silver_of(spark, texts: dict[str, str], **columns):
-    rows = [{"catalog_id": 1, "weakness_id": key, "title": text, "search_text": text, **columns} for key, text in texts.items()]
+    rows = [
+        {"catalog_id": 1, "weakness_id": key, "title": text, "search_text": text, **columns}
+        for key, text in texts.items()
+    ]
     return frame(spark, SILVER_SCHEMA, rows)
 
 
@@ -50,7 +53,9 @@ def asking(spark, *texts, catalog_id=1):
 def test_embeddings(spark, weights, broadcast_numbers):
     texts = asking(spark, "SQL,sql_sql shell shell;Shell-shell other", "sql safe", "other \N{KELVIN SIGN}", "", None)
     embedded = WordVectorEncoder(weights, broadcast_numbers)(texts, "query_text", ["request_id"])
-    assert [vector for _, vector in tuples_of(embedded, "request_id", "embedding")] == [[0.6, 0.8], None, None, None, None]
+    assert (
+        [vector for _, vector in tuples_of(embedded, "request_id", "embedding")] == [[0.6, 0.8], None, None, None, None]
+    )
 
 
 @pytest.mark.parametrize("width, values", [(9, 4), (1_500, 4), (1_500, 300), (1_500, 10**6)])
@@ -59,14 +64,20 @@ def test_top_cells_match_a_full_sort(width, values):
     scores = random.integers(-values // 2, values // 2, (50, width)) * (1e-9 + random.normal(0, 1e-19, (50, width)))
     for k, floor in product((1, 4, 50), (-np.inf, 0.0)):
         best = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :k]
-        assert list(zip(*top_cells(scores, k, floor))) == [(r, c) for r, row in enumerate(best) for c in row if scores[r, c] > floor]
+        assert list(zip(*top_cells(scores, k, floor))) == [
+            (r, c) for r, row in enumerate(best) for c in row if scores[r, c] > floor
+        ]
 
 
 def test_cutting_catalogs_into_tiles_changes_no_hit(spark, data_dir, many_partitions):
     encoder = inputs.encoder(spark, data_dir)
-    questions, index = search_questions(inputs.requests(spark, data_dir)), index_entries(inputs.silver(spark, data_dir), encoder)
+    questions, index = search_questions(inputs.requests(spark, data_dir)), index_entries(
+        inputs.silver(spark, data_dir), encoder
+    )
     tile = TileSize(questions=8, entries=7)
-    by_meaning, by_words = ranking.vector_search(questions, index, encoder, tile=tile), ranking.keyword_search(questions, index, tile=tile)
+    by_meaning, by_words = ranking.vector_search(questions, index, encoder, tile=tile), ranking.keyword_search(
+        questions, index, tile=tile
+    )
     assert_same_rows(by_meaning.select(*HIT), only(run_sql(data_dir, search_sql.VECTOR_SEARCH), *HIT))
     assert_same_rows(by_words.select(*HIT), run_sql(data_dir, search_sql.KEYWORD_SEARCH))
     by_both = ranking.hybrid_search(questions, index, encoder, tile=tile)
@@ -76,13 +87,20 @@ def test_cutting_catalogs_into_tiles_changes_no_hit(spark, data_dir, many_partit
 def test_ties_go_to_the_least_id_as_text(spark, encoder):
     index = index_entries(silver_of(spark, {str(i): "sql" for i in range(8, 30)}), encoder)
     tile = TileSize(questions=1, entries=3)
-    for hits in (ranking.vector_search(asking(spark, "sql"), index, encoder, 3, tile=tile), ranking.keyword_search(asking(spark, "sql"), index, 3)):
+    for hits in (
+        ranking.vector_search(asking(spark, "sql"), index, encoder, 3, tile=tile),
+        ranking.keyword_search(asking(spark, "sql"), index, 3),
+    ):
         assert tuples_of(hits, "rank", "weakness_id") == [(1, "10"), (2, "11"), (3, "12")]
 
 
 def test_questions_that_cannot_match_give_no_rows(spark, encoder):
     index = index_entries(silver_of(spark, {"1": "sql", "2": "unknown words"}), encoder)
-    for questions in (asking(spark, None, "", "?!", "absent"), asking(spark, "sql", catalog_id=None), asking(spark, "sql", catalog_id=2)):
+    for questions in (
+        asking(spark, None, "", "?!", "absent"),
+        asking(spark, "sql", catalog_id=None),
+        asking(spark, "sql", catalog_id=2),
+    ):
         assert ranking.hybrid_search(questions, index, encoder).isEmpty()
     assert ranking.hybrid_search(asking(spark, "sql"), index.limit(0), encoder).isEmpty()
 
@@ -101,27 +119,37 @@ def test_a_filter_on_silver_applies_before_ranking(spark, encoder, tmp_path):
     silver = silver_of(spark, {"1": "sql"}).union(silver_of(spark, {"2": "safe"}, likelihood_of_exploit="High"))
     index = SearchIndex(spark, str(tmp_path / "index"), encoder)
     index.rebuild(silver)
-    hits = ranking.filtered_search(asking(spark, "sql"), index.entries(), silver, encoder, F.col("likelihood_of_exploit") == "High", k=1)
+    hits = ranking.filtered_search(
+        asking(spark, "sql"), index.entries(), silver, encoder, F.col("likelihood_of_exploit") == "High", k=1
+    )
     assert tuples_of(hits, "weakness_id", "score") == [("2", -1.0)]
 
 
 def test_context_leaves_out_blank_values(spark, encoder):
     silver = silver_of(spark, {"1": " sql "}, description=" \n", alternative_terms="[]")
     questions = asking(spark, "sql", None)
-    contexts = build_context(questions, ranking.vector_search(questions, index_entries(silver, encoder), encoder), silver)
+    contexts = build_context(
+        questions, ranking.vector_search(questions, index_entries(silver, encoder), encoder), silver
+    )
+    heading = "### Related CWE Information\n\n"
     assert tuples_of(contexts, "request_id", "weakness_ids", "context") == [
-        (0, ["1"], "### Related CWE Information\n\n**Document 1:**\n- Weakness Id: 1\n- Title:  sql \n- Alternative Terms: []\n\n"),
-        (1, [], "### Related CWE Information\n\n"),
+        (0, ["1"], heading + "**Document 1:**\n- Weakness Id: 1\n- Title:  sql \n- Alternative Terms: []\n\n"),
+        (1, [], heading),
     ]
 
 
 @pytest.fixture
 def indexed(spark, encoder, tmp_path):
     """Catalog tables, their index, and a function that publishes a new bronze state to silver."""
-    tables, index = CatalogTables(spark, str(tmp_path / "weaknesses")), SearchIndex(spark, str(tmp_path / "index"), encoder)
+    tables, index = CatalogTables(spark, str(tmp_path / "weaknesses")), SearchIndex(
+        spark, str(tmp_path / "index"), encoder
+    )
 
     def publish(**titles: str) -> None:
-        rows = [{"catalog_id": 1, "weakness_id": k, "title": t, "alternative_terms": str(len(titles))} for k, t in titles.items()]
+        rows = [
+            {"catalog_id": 1, "weakness_id": k, "title": t, "alternative_terms": str(len(titles))}
+            for k, t in titles.items()
+        ]
         tables.bronze.replace(frame(spark, "weakness_bronze", rows))
         sync_silver(tables)
 
@@ -135,7 +163,11 @@ def test_a_sync_embeds_only_new_texts(indexed):
     publish(same="sql", edited="shell", retired="DEPRECATED: sql", new="shell")
     index.encoder = lambda rows, text, key: rows.withColumn("embedding", F.when(F.col(text).isNotNull(), F.lit([9.0])))
     index.sync(tables.silver)
-    assert tuples_of(index.entries(), "weakness_id", "embedding") == [("edited", [9.0]), ("new", [9.0]), ("same", [1.0, 0.0])]
+    assert tuples_of(index.entries(), "weakness_id", "embedding") == [
+        ("edited", [9.0]),
+        ("new", [9.0]),
+        ("same", [1.0, 0.0]),
+    ]
     version = index.table.version()
     index.sync(tables.silver)
     assert index.table.version() == version
@@ -155,7 +187,9 @@ def test_a_failed_sync_leaves_the_old_index(indexed):
     tables, index, publish = indexed
     before = tuples_of(index.entries())
     publish(edited="shell")
-    index.encoder = lambda rows, text, key: rows.withColumn("embedding", F.raise_error("encoder is down").cast("array<double>"))
+    index.encoder = lambda rows, text, key: rows.withColumn(
+        "embedding", F.raise_error("encoder is down").cast("array<double>")
+    )
     with pytest.raises(PySparkException, match="encoder is down"):
         index.sync(tables.silver)
     assert tuples_of(index.entries()) == before
@@ -192,7 +226,9 @@ def test_cells_are_refined_means(spark, data_dir, embeddings):
     k = math.ceil(math.sqrt(distinct))
     assert 0 <= used[0] and used[-1] < k <= 2 * len(used)
     assert len(np.unique(np.column_stack([vectors, own]), axis=0)) == distinct
-    distances = np.array([((vectors - vectors[own == cell].mean(axis=0)) ** 2).sum(axis=1) for cell in range(len(used))])
+    distances = np.array(
+        [((vectors - vectors[own == cell].mean(axis=0)) ** 2).sum(axis=1) for cell in range(len(used))]
+    )
     to_own = distances[own, np.arange(len(own))]
     assert [m["distance"] for m in members] == pytest.approx(to_own, abs=1e-9)
     assert [m["cell_size"] for m in members] == list(sizes[own])
@@ -214,6 +250,10 @@ def test_approximate_search_finds_most_true_neighbours(spark, data_dir, embeddin
 
 @pytest.mark.parametrize("texts", [[], ["other"], ["sql", "sql", "shell", "safe", "k", "other"]])
 def test_approximate_search_returns_everything_from_a_small_index(spark, encoder, tmp_path, texts):
-    CellIndex(spark, str(tmp_path)).rebuild(index_entries(silver_of(spark, {str(i): t for i, t in enumerate(texts)}), encoder))
+    CellIndex(spark, str(tmp_path)).rebuild(
+        index_entries(silver_of(spark, {str(i): t for i, t in enumerate(texts)}), encoder)
+    )
     hits = CellIndex(spark, str(tmp_path)).search(asking(spark, "sql", "other", catalog_id=None), encoder)
-    assert tuples_of(hits, "request_id", "weakness_id") == [(0, str(i)) for i, text in enumerate(texts) if text != "other"]
+    assert tuples_of(hits, "request_id", "weakness_id") == [
+        (0, str(i)) for i, text in enumerate(texts) if text != "other"
+    ]

@@ -54,7 +54,9 @@ def test_a_table_follows_its_merges_through_compaction(spark, table):
 def test_a_failed_write_changes_nothing(spark, table, tmp_path):
     table.replace(pairs(spark, {1: "a"}))
     earlier = table.read()
-    failing = pairs(spark, {2: "b", 3: "c"}).repartition(2).withColumn("v", F.when(F.col("k") == 3, F.raise_error("lost")).otherwise("x"))
+    failing = pairs(spark, {2: "b", 3: "c"}).repartition(2).withColumn(
+        "v", F.when(F.col("k") == 3, F.raise_error("lost")).otherwise("x")
+    )
     with pytest.raises(PySparkException, match="lost"):
         table.replace(failing)
     assert tuples_of(table.read()) == [(1, "a")]
@@ -71,6 +73,20 @@ def test_rows_are_inserted_once(spark, table):
     assert tuples_of(table.read()) == [(1, "again"), (2, "b")]
 
 
+def test_small_writes_do_not_rewrite_a_large_table(spark, table):
+    table.replace(spark.range(20_000).select(F.col("id").cast("int").alias("k"), F.md5(F.hex("id")).alias("v")))
+    for value in "ab":
+        table.upsert(pairs(spark, {1: value}))
+    assert [commit.kind for commit in table.commits()] == ["replaced", "changes", "changes"]
+    assert [tuples_of(table.read(version).where("k = 1")) for version in (2, None)] == [[(1, "a")], [(1, "b")]]
+
+
+def test_plain_files_are_not_taken_for_an_empty_table(spark, table):
+    pairs(spark, {1: "a"}).write.parquet(table.path)
+    with pytest.raises(ValueError, match="not a stored table"):
+        table.read()
+
+
 def test_scratch_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "rows")
     assert scratch_folder(spark, "rows") != scratch_folder(spark, "rows")
@@ -85,7 +101,10 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_payloads_are_read_whole(spark, tmp_path):
     (tmp_path / "a.xml").write_text("첫\n둘", encoding="utf-8")
     (tmp_path / "b.xml").write_bytes(b"\xff")
-    assert tuples_of(scan_payloads(spark, f'"{tmp_path}"'), "content", "text") == [("첫\n둘".encode(), "첫\n둘"), (b"\xff", None)]
+    assert tuples_of(scan_payloads(spark, f'"{tmp_path}"'), "content", "text") == [
+        ("첫\n둘".encode(), "첫\n둘"),
+        (b"\xff", None),
+    ]
 
 
 def test_a_named_table_can_be_previewed(spark):

@@ -62,10 +62,16 @@ def test_summary_tables(spark, tiny_dir, tmp_path, options, table):
         "billing_usage": (telemetry.follow_usage, [prices], lambda rows: daily_cost(price_usage(rows, prices))),
         "job_run_periods": (telemetry.follow_job_runs, [], rollup_runs),
         "node_samples": (telemetry.follow_node_samples, [], hourly_load),
-        "ml_metrics": (telemetry.follow_ml_metrics, [runs, inputs.DEFAULT_WINDOW], lambda _: reports.ml_metric_summary(spark, tiny_dir)),
+        "ml_metrics": (
+            telemetry.follow_ml_metrics,
+            [runs, inputs.DEFAULT_WINDOW],
+            lambda _: reports.ml_metric_summary(spark, tiny_dir),
+        ),
     }[table]
     stored = deliver(
-        tmp_path / "in", table, shuffled(tiny_dir, table), options, lambda source: follow(spark, source, *fixed_inputs, target, options).result()
+        tmp_path / "in", table, shuffled(tiny_dir, table), options, lambda source: follow(
+            spark, source, *fixed_inputs, target, options
+        ).result()
     )
     assert_same_rows(stored, batch(whole))
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
@@ -81,35 +87,59 @@ def test_catalog_refresh(spark, tmp_path, options):
     versions = deliver(tmp_path / "in", "catalog_fetches", history, options, run)
     assert_same_rows(tables.overview(), by_hand.refreshed([], history))
     rejected = [f["fetch_id"] for f in by_hand.completed(history) if by_hand.snapshot(f)[1]]
-    assert sorted(row["fetch_id"] for row in rows_of(tables.ledger.read().where("reject_reason = 'bad_xml'"))) == sorted(rejected)
+    assert (
+        sorted(row["fetch_id"] for row in rows_of(tables.ledger.read().where("reject_reason = 'bad_xml'")))
+        == sorted(rejected)
+    )
     assert run(str(tmp_path / "in")) == versions
 
 
 def test_index_follows_silver(spark, tiny_dir, tmp_path, options):
     tables, bronze = CatalogTables(spark, str(tmp_path / "weaknesses")), inputs.bronze(spark, tiny_dir)
     index = SearchIndex(spark, str(tmp_path / "index"), inputs.encoder(spark, tiny_dir))
-    for release in (bronze.where("weakness_id < '3'"), bronze.where("weakness_id > '2'").withColumn("title", bronze["description"])):
+    for release in (
+        bronze.where("weakness_id < '3'"),
+        bronze.where("weakness_id > '2'").withColumn("title", bronze["description"]),
+    ):
         tables.bronze.replace(release)
         sync_silver(tables)
         catalog.follow_silver(tables.silver, index, options).awaitTermination()
         lose_last_commit(options)
     columns = index.entries().drop("silver_version", "embedded_version").columns
-    assert_same_rows(index.entries().select(columns), index_entries(tables.silver.read(), index.encoder).select(columns))
+    assert_same_rows(
+        index.entries().select(columns), index_entries(tables.silver.read(), index.encoder).select(columns)
+    )
 
 
 def test_uploads(spark, data_dir, tmp_path, options):
     store, requests = WorkspaceStore(spark, str(tmp_path / "store")), shuffled(data_dir, "editor_requests")
-    deliver(tmp_path / "in", "editor_requests", requests, options, lambda source: editor.follow_uploads(spark, source, store, options).awaitTermination())
+    deliver(
+        tmp_path / "in",
+        "editor_requests",
+        requests,
+        options,
+        lambda source: editor.follow_uploads(spark, source, store, options).awaitTermination(),
+    )
     assert_same_rows(store.files.read().select(FILE_FACTS), only(by_hand.stored_files(requests).values(), *FILE_FACTS))
-    assert store.rejected.read().count() == sum(r["route"] == "upload" and by_hand.upload(r)[1] is not None for r in requests)
+    assert store.rejected.read().count() == sum(
+        r["route"] == "upload" and by_hand.upload(r)[1] is not None for r in requests
+    )
 
 
 def test_script_verdicts(spark, data_dir, tmp_path, options):
     detector, target = inputs.detector(spark, data_dir), str(tmp_path / "verdicts")
     requests = shuffled(data_dir, "editor_requests")
-    deliver(tmp_path / "in", "editor_requests", requests, options, lambda source: editor.follow_scripts(spark, source, detector, target, options).awaitTermination())
+    deliver(
+        tmp_path / "in",
+        "editor_requests",
+        requests,
+        options,
+        lambda source: editor.follow_scripts(spark, source, detector, target, options).awaitTermination(),
+    )
     verdicts = editor.read_verdicts(spark, target)
     expected = rows_of(score(ingest_scripts(inputs.requests(spark, data_dir)), detector).select(verdicts.columns))
     assert_same_rows(verdicts, expected)
     ticket = next(row["ticket_id"] for row in expected if row["ticket_id"])
-    assert_same_rows(editor.read_verdicts(spark, target, ticket), [row for row in expected if row["ticket_id"] == ticket])
+    assert_same_rows(
+        editor.read_verdicts(spark, target, ticket), [row for row in expected if row["ticket_id"] == ticket]
+    )

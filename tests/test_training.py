@@ -25,7 +25,10 @@ def folder(scale: str) -> str:
 def test_vulnerability_accuracy(spark, scale, accuracy):
     rows = rows_of(analysis.train_vulnerability_detector(spark, folder(scale)))
     assert all((0.5 < row["vulnerability_prob"] <= 1) == (row["prediction"] == "VULNERABLE") for row in rows)
-    assert np.mean([(row["prediction"] == "VULNERABLE") == row["label"] for row in rows if row["label"] in (0, 1)]) >= accuracy
+    assert (
+        np.mean([(row["prediction"] == "VULNERABLE") == row["label"] for row in rows if row["label"] in (0, 1)])
+        >= accuracy
+    )
 
 
 @pytest.mark.parametrize("scale, accuracy", [("sf0.01", 0.7), ("sf0.1", 0.85)])
@@ -36,7 +39,10 @@ def test_weakness_accuracy(spark, scale, accuracy):
 
 
 def test_held_out_rows_teach_nothing(spark, tmp_path):
-    taught = [("train", "run(eval)", 1, "95"), ("train", "run(parse)", 0, "20")] * 10 + [("train", "x", -1, "20"), ("train", None, 1, "1")]
+    taught = [("train", "run(eval)", 1, "95"), ("train", "run(parse)", 0, "20")] * 10 + [
+        ("train", "x", -1, "20"),
+        ("train", None, 1, "1"),
+    ]
     samples = samples_of(spark, *taught, *[("test", "run(eval)", 0, "7")] * 50)
     probes = samples_of(spark, (None, "eval"), (None, "parse"), (None, "")).select("line_id", "code")
     training.train_vulnerability_model(samples, str(tmp_path / "detector"))
@@ -51,5 +57,13 @@ def test_models_without_training_rows_still_answer(spark, tmp_path):
     samples = samples_of(spark, ("test", "eval", 1, "95"))
     training.train_vulnerability_model(samples, str(tmp_path / "detector"))
     training.train_weakness_model(samples, str(tmp_path / "weakness"))
-    assert tuples_of(training.predict_vulnerability(samples, str(tmp_path / "detector")), "vulnerability_prob", "prediction") == [(0.5, "SAFE")]
-    assert tuples_of(training.predict_weakness(samples, str(tmp_path / "weakness")), "predicted_weakness_id", "confidence") == [(None, None)]
+    assert (
+        tuples_of(
+            training.predict_vulnerability(samples, str(tmp_path / "detector")), "vulnerability_prob", "prediction"
+        )
+        == [(0.5, "SAFE")]
+    )
+    assert (
+        tuples_of(training.predict_weakness(samples, str(tmp_path / "weakness")), "predicted_weakness_id", "confidence")
+        == [(None, None)]
+    )
