@@ -24,11 +24,13 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def deal(rows: DataFrame, unique: str) -> DataFrame:
-    """Shuffle by a unique column into the session's full number of partitions.
+    """Shuffle by a unique column into the configured number of partitions, or else one per core.
 
-    Spark sizes tasks by bytes, which leaves cores idle when a row is small but costly to process.
+    Spark would merge partitions by their bytes, which leaves cores idle when a row is small but costly to process.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), unique)
+    spark = rows.sparkSession
+    tasks = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return rows.repartition(int(tasks), unique)
 
 
 def once_per_value(rows: DataFrame, columns: Sequence[str], compute: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -181,3 +181,11 @@ def test_other_datasets_get_an_inferred_schema(spark, tmp_path):
     assert declared.dtypes == [("n", "double"), ("corrupt_line", "string")]
     with pytest.raises(ValueError, match="blank"):
         jobs.load_dataset(spark, " ", str(tmp_path / "table"))
+
+
+def test_the_latest_accepted_script_is_the_working_copy(spark, store):
+    store.add_uploads(requests_of(spark, upload(2, ("work.js", b"uploaded"))))
+    store.add_drafts(requests_of(spark, request(1, "scripts", body=b"older")))
+    assert tuples_of(store.files.read(), "content") == [(b"uploaded",)]
+    store.add_drafts(requests_of(spark, request(3, "scripts", body=b"newer"), request(4, "scripts", body=b"\xff")))
+    assert tuples_of(store.files.read(), "path", "content") == [("workspaces/w/work.js", b"newer")]
