@@ -19,6 +19,7 @@ from flawmill.operators.catalog.snapshots import (
     catalogs_of,
     fetched_documents,
     newest_records,
+    of_catalogs,
 )
 from flawmill.operators.catalog.sync import completed_fetches, fetches_to_land, gate_fetches, sync_state
 from flawmill.operators.merge import changes_by_content
@@ -74,10 +75,12 @@ class CatalogTables:
 
 
 def refresh_catalog(spark: SparkSession, source: str, bronze: str, silver: str = "") -> dict[str, int]:
-    """Apply the new fetches at ``source`` to bronze and silver, and report the tables' counts."""
+    """Apply the new fetches at ``source`` to bronze and silver, and report the tables' counts.
+
+    Tables that do not exist yet are created.
+    """
     tables = CatalogTables(spark, bronze, silver)
-    if not apply_fetches(spread(read_files(spark, source, "catalog_fetches")), tables):
-        sync_silver(tables)
+    apply_fetches(spread(read_files(spark, source, "catalog_fetches")), tables)
     return report_counts(tables)
 
 
@@ -89,6 +92,8 @@ def apply_fetches(fetches: DataFrame, tables: CatalogTables, whole_silver: bool
     """
     gated = materialize(judge_new_fetches(fetches, tables))
     if gated.isEmpty():
+        if whole_silver:
+            sync_silver(tables)
         return False
 
     def merge() -> DataFrame:
@@ -178,7 +183,7 @@ def sync_silver(tables: CatalogTables, catalogs: DataFrame | None = None) -> Non
         tables.silver.reset_if_retired(RETIRED_COLUMNS)
     bronze, silver = tables.bronze.read(), tables.silver.read()
     if catalogs is not None:
-        bronze, silver = (rows.join(catalogs, "catalog_id", "left_semi") for rows in (bronze, silver))
+        bronze, silver = of_catalogs(bronze, catalogs), of_catalogs(silver, catalogs)
     tables.silver.apply(changes_by_content(silver, to_silver(bronze), WEAKNESS_KEY))
 
 

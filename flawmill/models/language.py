@@ -5,6 +5,16 @@ from __future__ import annotations
 import re
 from typing import Protocol
 
+# What the language model is told, what it is asked about each verdict, and how it samples its answer.
+SYSTEM_MESSAGE = (
+    "Answer as a security analyst. Rely on the catalog entries that precede the question, "
+    "name the weakness IDs you use, and say so if they do not cover the code."
+)
+VULNERABLE_QUESTION = "Which CWE weaknesses does this code have, and how could they be exploited?"
+SAFE_QUESTION = "Why is this code safe?"
+MAX_ANSWER_TOKENS = 1024
+TEMPERATURE = 0.7
+
 
 class LanguageModel(Protocol):
     def __call__(self, messages: list[dict[str, str]], max_tokens: int, temperature: float) -> str:
@@ -13,11 +23,10 @@ class LanguageModel(Protocol):
 
 def quote_catalog(messages: list[dict[str, str]], max_tokens: int, temperature: float) -> str:
     """The fallback for sites without a language model: it only quotes the three closest weaknesses of the prompt."""
-    context, question = re.split(
-        r"(?m)^(?=Which CWE weaknesses|Why is this code safe)", messages[-1]["content"], maxsplit=1
-    )
+    asking = f"(?m)^({re.escape(VULNERABLE_QUESTION)}|{re.escape(SAFE_QUESTION)})$"
+    context, question, _ = re.split(asking, messages[-1]["content"], maxsplit=1)
     documents = re.split(r"(?m)^\*\*Document \d+:\*\*$", context)[1:4]
-    verdict = "safe" if question.startswith("Why") else "vulnerable"
+    verdict = "safe" if question == SAFE_QUESTION else "vulnerable"
     lines = [f"The detector rates this code as {verdict}."]
     lines.append("The closest catalog entries are:" if documents else "The catalog has no related entry.")
     for document in documents:

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from flawmill.models.detector import Detector
 from flawmill.models.encoder import TextEncoder
-from flawmill.models.language import LanguageModel
+from flawmill.models.language import (
+    MAX_ANSWER_TOKENS,
+    SAFE_QUESTION,
+    SYSTEM_MESSAGE,
+    TEMPERATURE,
+    VULNERABLE_QUESTION,
+    LanguageModel,
+)
 from flawmill.operators.analysis.scoring import VULNERABLE, score
 from flawmill.operators.batches import describe_error, flat_map
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
@@ -17,16 +24,6 @@ from flawmill.operators.search.ranking import vector_search
 from flawmill.operators.sequences import with_position
 from flawmill.sources.scratch import checkpoint, materialize
 
-# What the language model is told, what it is asked about each verdict, and how it samples its answer.
-SYSTEM_MESSAGE = (
-    "Answer as a security analyst. Rely on the catalog entries that precede the question, "
-    "name the weakness IDs you use, and say so if they do not cover the code."
-)
-VULNERABLE_QUESTION = "Which CWE weaknesses does this code have, and how could they be exploited?"
-SAFE_QUESTION = "Why is this code safe?"
-MAX_ANSWER_TOKENS = 1024
-TEMPERATURE = 0.7
-
 
 def scan_files(files: DataFrame, detector: Detector, suffix: str = ".js") -> DataFrame:
     """Score the stored files that end in ``suffix``, and number each folder's vulnerable ones by risk.
@@ -90,9 +87,8 @@ def generate_answers(prompts: DataFrame, model: LanguageModel) -> DataFrame:
             return [(None, describe_error(error))]
 
     prompt = F.struct("system_message", "user_message", "max_tokens", "temperature").alias("prompt")
-    return flat_map(
-        prompts.select("request_id", "prediction", "weakness_ids", prompt), "prompt", ask, "answer string, error string"
-    )
+    calls = prompts.select("request_id", "prediction", "weakness_ids", prompt)
+    return flat_map(calls, "prompt", ask, "answer string, error string")
 
 
 def recurring_weaknesses(scripts: DataFrame, detector: Detector, index: DataFrame, encoder: TextEncoder) -> DataFrame:

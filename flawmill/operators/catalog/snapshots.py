@@ -9,7 +9,7 @@ from flawmill.functions.time import format_iso_time
 from flawmill.operators.catalog.silver import CONTENT_COLUMNS, WEAKNESS_KEY
 from flawmill.operators.catalog.sync import FETCH_ORDER, version_id
 from flawmill.operators.merge import changes_by_marker
-from flawmill.operators.relational import deal, latest_per_key, once_per_value
+from flawmill.operators.relational import deal, latest_per_key, once_per_value, salted_join
 from flawmill.operators.sequences import with_position
 from flawmill.sources.archives import extract_zip_xml
 from flawmill.sources.catalog_xml import check_documents, shred_documents
@@ -31,7 +31,9 @@ def validate_snapshots(fetches: DataFrame) -> DataFrame:
         return check_documents(documents.withColumn("xml_bytes", F.octet_length("xml").cast("bigint")))
 
     failed = F.col("error_type").isNotNull()
-    payloads = fetches.withColumn("payload", F.when(~failed, F.col("payload")))
+    payloads = fetches.select(
+        "fetch_id", "catalog_id", "error_type", F.when(~failed, F.col("payload")).alias("payload")
+    )
     reason = F.coalesce(F.when(failed, "fetch_error"), "zip_error", "xml_error").alias("reject_reason")
     checked = once_per_value(payloads, ["payload"], check)
     return checked.select("fetch_id", "catalog_id", "member", "xml_bytes", "records", reason)
@@ -54,7 +56,7 @@ def newest_records(fetches: DataFrame) -> DataFrame:
     """
     headers = fetches.where(F.col("error_type").isNull()).select("catalog_id", *FETCH_ORDER)
     latest = _records_of(fetches, latest_per_key(headers, ["catalog_id"], FETCH_ORDER))
-    earlier = _records_of(fetches, headers.join(catalogs_of(latest), "catalog_id", "left_anti"))
+    earlier = _records_of(fetches, salted_join(headers, catalogs_of(latest), ["catalog_id"], "left_anti"))
     fallbacks = latest_per_key(earlier, ["catalog_id"], FETCH_ORDER)
     return latest.unionByName(earlier.join(fallbacks, "fetch_id", "left_semi"))
 
@@ -63,6 +65,10 @@ def catalogs_of(records: DataFrame) -> DataFrame:
     return records.select("catalog_id").distinct()
 
 
+def of_catalogs(rows: DataFrame, catalogs: DataFrame) -> DataFrame:
+    return salted_join(rows, catalogs.select("catalog_id"), ["catalog_id"], "left_semi")
+
+
 def bronze_changes(bronze: DataFrame, records: DataFrame) -> DataFrame:
     """The changes that mirror one snapshot per catalog in bronze. Other catalogs are left alone.
 
@@ -144,7 +150,7 @@ def _records_of(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def _mirror(bronze: DataFrame, catalogs: DataFrame, records: DataFrame, force: Column | None = None) -> DataFrame:
     lineage = {"source_version_id": F.col("version_id"), "ingested_at_utc": format_iso_time("fetched_at")}
-    stored = bronze.join(catalogs, "catalog_id", "left_semi")
+    stored = of_catalogs(bronze.select(*WEAKNESS_KEY, MODIFIED), catalogs)
     return changes_by_marker(stored, records.withColumns(lineage), WEAKNESS_KEY, MODIFIED, force)
 
 
@@ -157,7 +163,7 @@ def _steps(records: DataFrame, snapshots: DataFrame) -> DataFrame:
     record = F.struct(*records.drop(*WEAKNESS_KEY).columns)
     here_and_next = F.sequence("position", F.least(F.col("position") + 1, "last_position"))
     return (
-        records.join(snapshots.select("fetch_id", "position", "last_position"), "fetch_id")
+        salted_join(records, snapshots.select("fetch_id", "position", "last_position"), ["fetch_id"], "inner")
         .select(*WEAKNESS_KEY, record.alias("record"), F.posexplode(here_and_next).alias("age", "position"))
         .groupBy(*WEAKNESS_KEY, "position")
         .agg(

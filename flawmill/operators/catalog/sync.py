@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.text import is_switched_on, mask_url, or_empty, strip
-from flawmill.operators.relational import latest_per_key
+from flawmill.operators.relational import latest_per_key, salted_join
 from flawmill.operators.sequences import with_previous
 from flawmill.sources.archives import inspect_zips
 from flawmill.sources.landing import VERSION_KEY
@@ -51,7 +51,7 @@ def gate_fetches(fetches: DataFrame, state: DataFrame | None = None) -> DataFram
     A fetch that turns up after a later one was completed is skipped as superseded: it would roll the catalog back.
     """
     sound = F.col("error_type").isNull() & F.col("zip_error").isNull()
-    inspected = inspect_fetches(fetches)
+    inspected = checkpoint(inspect_fetches(fetches))
     if state is None:
         polls = inspected.withColumns({"saved_version": F.lit(None).cast("string"), "late": F.lit(False)})
     else:
@@ -59,10 +59,9 @@ def gate_fetches(fetches: DataFrame, state: DataFrame | None = None) -> DataFram
             "catalog_id", F.col("version_id").alias("saved_version"), F.struct(*FETCH_ORDER).alias("saved_at")
         )
         late = F.coalesce(F.struct(*FETCH_ORDER) < F.col("saved_at"), F.lit(False))
-        polls = inspected.join(saved, "catalog_id", "left").withColumn("late", late).drop("saved_at")
-    polls = with_previous(
-        checkpoint(polls), ["catalog_id"], FETCH_ORDER, F.when(sound & ~F.col("late"), F.col("version_id")), "in_force"
-    )
+        polls = salted_join(inspected, saved, ["catalog_id"]).withColumn("late", late).drop("saved_at")
+    takes_force = F.when(sound & ~F.col("late"), F.col("version_id"))
+    polls = with_previous(polls, ["catalog_id"], FETCH_ORDER, takes_force, "in_force")
     unchanged = ~F.col("forced") & (F.col("version_id") == F.coalesce("in_force", "saved_version"))
     reason = (
         F.when(F.col("error_type").isNotNull(), "fetch_error")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flawmill.functions.arrays import bind
 from flawmill.functions.text import strip
 from flawmill.operators.intake.requests import ingest_scripts, missing_header, on_route
-from flawmill.operators.relational import latest_per_key, stack
+from flawmill.operators.relational import latest_per_key, salted_join, stack
 from flawmill.sources.archives import explode_tarballs, inspect_tarballs
 
 FILE_SCHEMA = """
@@ -116,7 +116,7 @@ def _listing(files: DataFrame, subdirectories: DataFrame) -> DataFrame:
         "last_modified",
     )
     counts = entries.groupBy("directory").agg(F.count("*").alias("entry_count"))
-    return entries.join(counts, "directory").select(*entries.columns, "entry_count")
+    return salted_join(entries, counts, ["directory"])
 
 
 def _screen(requests: DataFrame) -> DataFrame:

@@ -8,8 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flawmill.sources.scratch import checkpoint
+
 BROADCAST_ROWS = 200_000
-SALTS = 16
+
+# A salted join splits this many keys at most, each into parts of at least ROWS_PER_SALT rows and at most MAX_SALTS.
+HOT_KEYS, ROWS_PER_SALT, MAX_SALTS = 2_000, 250, 2_000
+STREAM_SALTS = 32
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def once_per_value(rows: DataFrame, columns: Sequence[str], compute: Callable[[D
     hashes = [F.coalesce(F.sha2(F.col(name).cast("string"), 256), F.lit("")) for name in columns]
     keyed = rows.withColumn("digest", F.unhex(F.sha2(F.concat_ws("|", *hashes), 256)))
     results = compute(keyed.select("digest", *columns).distinct())
-    return keyed.drop(*columns).join(results, "digest").drop("digest")
+    return salted_join(checkpoint(keyed.drop(*columns)), results, ["digest"], "inner").drop("digest")
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -102,10 +107,25 @@ def running_and_total(value: Column, key: Sequence[str], day: str) -> tuple[Colu
 def salted_join(
     facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left", condition: Column | None = None
 ) -> DataFrame:
-    """An inner or left join that deals the facts of each key out to several tasks and copies the lookup to each."""
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return _join(dealt, copies, [*key, "_salt"], how, condition).drop("_salt")
+    """Join ``facts`` to a lookup with few rows per key, dealing the facts of their busiest keys out to many tasks.
+
+    Only those keys' lookup rows are copied, and any other key holds less than ``1 / HOT_KEYS`` of the facts.
+    Adaptive execution is no substitute: it cannot split a hot key when the lookup is an aggregate by that key.
+    ``how`` is inner, left, left_semi or left_anti. The facts are read twice, and none of their columns is pruned.
+    """
+    if facts.isStreaming:
+        sides = [rows.withColumn("_salts", F.lit(STREAM_SALTS)) for rows in (facts, lookup)]
+    else:
+        key_hash = F.xxhash64(*key)
+        counts = facts.groupBy(key_hash.alias("_hot")).agg(F.count("*").alias("_rows"))
+        busiest = counts.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"), "_hot").limit(HOT_KEYS)
+        parts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
+        splits = F.broadcast(busiest.select("_hot", parts))
+        sides = [rows.join(splits, key_hash == F.col("_hot"), "left") for rows in (facts, lookup)]
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = sides[0].select(*facts.columns, F.pmod(F.hash(*facts.columns), salts).alias("_salt"))
+    copied = sides[1].select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    return _join(dealt, copied, [*key, "_salt"], how, condition).drop("_salt")
 
 
 class Lookup:

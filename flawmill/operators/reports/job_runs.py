@@ -37,8 +37,8 @@ def rollup_runs(periods: DataFrame) -> DataFrame:
 
 def recent_runs(periods: DataFrame, window: ReportWindow, jobs: DataFrame | None = None) -> DataFrame:
     """:func:`rollup_runs` over the periods that start inside the window, of all jobs or only of ``jobs``."""
-    runs = rollup_runs(periods.where(window.covers("period_start_time")))
-    return runs if jobs is None else runs.join(jobs, JOB_KEY, "left_semi")
+    recent = periods.where(window.covers("period_start_time"))
+    return rollup_runs(recent if jobs is None else salted_join(recent, jobs.select(*JOB_KEY), JOB_KEY, "left_semi"))
 
 
 def latest_run_per_job(jobs: DataFrame, periods: DataFrame, window: ReportWindow) -> DataFrame:

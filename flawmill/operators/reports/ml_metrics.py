@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.time import ReportWindow
-from flawmill.operators.relational import top_per_key
+from flawmill.operators.relational import salted_join, top_per_key
 
 BUCKET_KEY = ["run_id", "bucket"]
 
@@ -65,10 +65,16 @@ def recent_metrics(metrics: DataFrame, window: ReportWindow) -> DataFrame:
 
 
 def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows that belong to one of ``runs``."""
+    """Of rows that are already reduced to a few per run, those that belong to one of ``runs``."""
     return rows.join(runs, "run_id", "left_semi")
 
 
+def scope_metrics(metrics: DataFrame, runs: DataFrame, window: ReportWindow) -> DataFrame:
+    """The recent values of the live runs, unreduced."""
+    live = live_runs(runs, window).select("run_id")
+    return salted_join(recent_metrics(metrics, window), live, ["run_id"], "left_semi")
+
+
 def classify_metrics(metrics: DataFrame) -> DataFrame:
     """Add the ``bucket`` of each lower-cased name; null for a metric that is not a standard one."""
     bucket = F.coalesce(*[F.when(F.col("metric_name").isin(names), name) for name, names in BUCKET_NAMES.items()])

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
 from flawmill.operators.search.cells import closeness_slabs
 from flawmill.operators.search.scorers import CosineScorer
-from flawmill.operators.search.tiles import Tiling, as_matrix
+from flawmill.operators.search.tiles import TILE_SIZE, Tiling, as_matrix
 from flawmill.sources.scratch import materialize
 
 # Questions that are searched exactly to learn how many cells the others must probe.
 CALIBRATION_QUESTIONS = 256
+_CALIBRATION_TILE = TILE_SIZE._replace(entries=2_048)
 
 
 def approximate_search(
@@ -45,7 +46,7 @@ def _probes_needed(questions: DataFrame, members: DataFrame, cells: pa.Table, k:
     asked, offered = (
         rows.withColumn("scope", F.lit(0)) for rows in (questions.sparkSession.createDataFrame(numbered), members)
     )
-    exact = Tiling(asked, offered, "scope").best_matches(asked, offered, CosineScorer, k)
+    exact = Tiling(asked, offered, "scope", _CALIBRATION_TILE).best_matches(asked, offered, CosineScorer, k)
     neighbours = exact.join(members, WEAKNESS_KEY).select("request_id", "cell").toArrow()
     asker, home = neighbours["request_id"].to_numpy(), np.searchsorted(cells["cell"], neighbours["cell"])
     slabs = closeness_slabs(as_matrix(trial["embedding"]), as_matrix(cells["centre"]))

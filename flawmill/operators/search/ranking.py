@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flawmill.functions.text import cited_weakness, or_empty, words
 from flawmill.models.encoder import TextEncoder
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
-from flawmill.operators.relational import once_per_value, stack, top_per_key
+from flawmill.operators.relational import once_per_value, salted_join, stack, top_per_key
 from flawmill.operators.search.scorers import CosineScorer, KeywordScorer
 from flawmill.operators.search.tiles import SCORE_PLACES, TILE_SIZE, TileSize, Tiling, best_first
 
@@ -140,15 +140,22 @@ def _by_keywords(questions: DataFrame, entries: DataFrame, index: DataFrame) ->
     Joining questions to postings would pair every question with every entry through words like "the". So only
     the word statistics are joined, and the postings are summed inside tiles.
     """
-    catalogs = index.groupBy("catalog_id").agg(F.count("*").alias("entries"), F.avg("word_count").alias("mean_words"))
-    frequencies = index.select("catalog_id", F.explode("terms").alias("term")).groupBy("catalog_id", "term").count()
-    rarity = F.log(1 + (F.col("entries") - F.col("count") + 0.5) / (F.col("count") + 0.5))
+    # Every text is given the empty word too. Its statistics are then those of the whole catalog.
+    term = F.col("term")
+    statistics = (
+        index.select("catalog_id", "word_count", F.explode(F.array_append("terms", "")).alias("term"))
+        .groupBy("catalog_id", "term")
+        .agg(F.count("*").alias("holders"), F.avg("word_count").alias("mean_words"))
+    )
+    terms = F.explode(F.array_union(words("query_text"), F.lit([""]))).alias("term")
     asked = (
-        questions.join(catalogs, "catalog_id")
-        .withColumn("term", F.explode(F.array_distinct(words("query_text"))))
-        .join(frequencies, ["catalog_id", "term"])
-        .groupBy("request_id", "catalog_id", "mean_words")
-        .agg(F.sort_array(F.collect_list(F.struct("term", rarity.alias("rarity")))).alias("wanted"))
+        salted_join(questions.select("request_id", "catalog_id", terms), statistics, ["catalog_id", "term"], "inner")
+        .groupBy("request_id", "catalog_id")
+        .agg(
+            F.max(F.when(term == "", F.col("holders"))).alias("catalog_size"),
+            F.max(F.when(term == "", F.col("mean_words"))).alias("mean_words"),
+            F.sort_array(F.collect_list(F.when(term != "", F.struct("term", "holders")))).alias("wanted"),
+        )
     )
     return asked, entries.select(*WEAKNESS_KEY, "word_count", "terms", "term_counts"), KeywordScorer
 

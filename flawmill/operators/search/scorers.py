@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -45,15 +47,16 @@ class KeywordScorer:
 
     def __call__(self, questions: pa.Table, scores: np.ndarray) -> None:
         scores.fill(0.0)
-        mean_words = questions["mean_words"][0].as_py()
+        catalog = questions["catalog_size"][0].as_py(), questions["mean_words"][0].as_py()
         for row, wanted in zip(scores, questions["wanted"].to_numpy()):
             for word in wanted:
-                if word["term"] in self.numbers:
-                    holders, gains = self.gains.get(word["term"]) or self._weigh(**word, mean_words=mean_words)
+                if (term := word["term"]) in self.numbers:
+                    holders, gains = self.gains.get(term) or self._weigh(term, word["holders"], *catalog)
                     row[holders] += gains
 
-    def _weigh(self, term: str, rarity: float, mean_words: float) -> tuple:
-        """Work out and remember what a word adds to the scores of the entries that hold it."""
+    def _weigh(self, term: str, all_holders: int, catalog_size: int, mean_words: float) -> tuple:
+        """Work out and remember what a word adds to the scores of this tile's entries that hold it."""
+        rarity = math.log(1 + (catalog_size - all_holders + 0.5) / (all_holders + 0.5))
         postings = slice(self.bounds[self.numbers[term]], self.bounds[self.numbers[term] + 1])
         holders, counts = self.holders[postings], self.counts[postings]
         damping = BM25_K1 * (1 - BM25_B) + BM25_K1 * BM25_B / mean_words * self.lengths[holders]

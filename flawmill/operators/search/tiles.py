@@ -49,12 +49,13 @@ class Tiling:
     """How the groups are cut, from a count of the questions and entries in each value of the column ``group``."""
 
     def __init__(self, questions: DataFrame, entries: DataFrame, group: str, size: TileSize = TILE_SIZE) -> None:
-        members = stack(
-            questions.select(group, F.lit(1).alias("asks")), entries.select(group, F.lit(1).alias("offers"))
-        )
+        members = stack(questions.select(group, F.lit(1).alias("q")), entries.select(group, F.lit(1).alias("e")))
+        # Every block needs its own copy of the entries, so a group with few entries can afford smaller blocks.
+        fullness = F.count("e") / size.entries
+        block_size = size.questions * F.least(F.greatest(fullness, F.lit(1 / 16)), F.lit(1.0))
         cuts = members.groupBy(group).agg(
-            F.greatest(F.ceil(F.count("asks") / size.questions), F.lit(1)).alias("blocks"),
-            F.greatest(F.ceil(F.count("offers") / size.entries), F.lit(1)).alias("shards"),
+            F.greatest(F.ceil(F.count("q") / block_size), F.lit(1)).alias("blocks"),
+            F.greatest(F.ceil(fullness), F.lit(1)).alias("shards"),
         )
         self.group = group
         self.large_groups = Lookup(cuts.where(F.col("blocks") * F.col("shards") > 1), [group])

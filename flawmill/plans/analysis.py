@@ -14,7 +14,7 @@ from flawmill.operators.catalog.coverage import citing_samples
 from flawmill.operators.intake.workspaces import unpack_uploads, winning_writes
 from flawmill.operators.relational import spread
 from flawmill.plans import inputs
-from flawmill.sources.scratch import scratch_folder
+from flawmill.sources.scratch import materialize, scratch_folder
 
 _IG = attribution.integrated_gradients()
 _ALL_METHODS = (SALIENCY, _IG, ATTENTION)
@@ -140,7 +140,8 @@ def detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_vulnerability_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a detector on the labelled dataset, and score the held-out samples with the saved model."""
-    samples, folder = inputs.samples(spark, data_dir), scratch_folder(spark, "vulnerability-model")
+    samples = materialize(inputs.samples(spark, data_dir).select("line_id", "split", "label", "code"))
+    folder = scratch_folder(spark, "vulnerability-model")
     training.train_vulnerability_model(samples, folder)
     held_out = training.in_split(samples, "test").select("line_id", "label", "code")
     return training.predict_vulnerability(held_out, folder).drop("code")

@@ -1,6 +1,6 @@
 """The ready-made detector and its attributions in DuckDB's SQL, from tokenisation to the gradients."""
 
-from flawmill.operators.analysis.findings import SYSTEM_MESSAGE
+from flawmill.models.language import SYSTEM_MESSAGE
 from flawmill.plans.intake_sql import SAMPLES, SCRIPT_INTAKE
 from flawmill.plans.search_sql import contexts, vector_hits
 

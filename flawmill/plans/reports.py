@@ -118,8 +118,7 @@ def approximate_active_compute(spark: SparkSession, data_dir: str, window: Repor
 def ml_metric_history(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Every recent value that the live ML runs logged, with its standard bucket: the data of learning curves."""
     runs, metrics = _ml_tables(spark, data_dir)
-    classified = ml_metrics.classify_metrics(ml_metrics.recent_metrics(metrics, window))
-    return ml_metrics.of_runs(classified, ml_metrics.live_runs(runs, window))
+    return ml_metrics.classify_metrics(ml_metrics.scope_metrics(metrics, runs, window))
 
 
 def ml_size_candidates(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:

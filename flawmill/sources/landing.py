@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flawmill.operators.relational import deal, latest_per_key
 from flawmill.sources.files import child, clean_path, require_files
+from flawmill.sources.scratch import checkpoint
 
 VERSION_KEY = ["catalog_id", "version_id"]
 _FETCH_ORDER = ["fetched_at", "fetch_id"]
@@ -33,12 +34,8 @@ def read_landed(spark: SparkSession, root: str, catalog_id: int | None = None, v
 
 def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
     """The size and SHA-256 of every stored version, and whether it is its catalog's current one."""
-    digests = _copies(spark, root).select(
-        *VERSION_KEY,
-        *_FETCH_ORDER,
-        F.octet_length("xml").cast("bigint").alias("xml_bytes"),
-        F.sha2("xml", 256).alias("xml_sha256"),
-    )
+    facts = {"xml_bytes": F.octet_length("xml").cast("bigint"), "xml_sha256": F.sha2("xml", 256)}
+    digests = checkpoint(_copies(spark, root).withColumns(facts).drop("xml").hint("rebalance"))
     current = digests.groupBy("catalog_id").agg(F.max_by("fetch_id", F.struct(*_FETCH_ORDER)).alias("fetch_id"))
     return (
         latest_per_key(digests, VERSION_KEY, _FETCH_ORDER)

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flawmill.operators import batches
-from flawmill.operators.relational import Lookup, key_profile, side_by_side
+from flawmill.operators.relational import Lookup, key_profile, once_per_value, salted_join, side_by_side
 from flawmill.operators.sequences import with_position, with_previous
 from tests.support import frame, tuples_of
 
@@ -38,7 +38,26 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, many_partit
         skewed.join(rows, (skewed["key"] == rows["key"]) & (F.col("id") > F.col("floor")), "left").drop(rows["key"])
     )
     assert tuples_of(joined) == tuples_of(expected)
-    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == (0 < size <= broadcast_rows)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin [key" in plan) == (0 < size <= broadcast_rows)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_has_no_hot_task(spark, many_partitions, how):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    facts = spark.range(60_000).select(key.alias("key"), "id")
+    lookup = spark.range(0, 60_000, 2).groupBy(F.col("id").alias("key")).count()
+    joined = salted_join(facts, lookup, ["key"], how)
+    assert tuples_of(joined) == tuples_of(facts.join(lookup, "key", how))
+    loads = [rows for _, rows in tuples_of(joined.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert max(loads) < sum(loads) / 4
+
+
+def test_copies_are_computed_once(spark):
+    values = [("a", "b"), ("a", "b"), ("ab", ""), ("ab", None), (None, "ab")]
+    rows = frame(spark, "id int, x string, y string", [{"id": i, "x": x, "y": y} for i, (x, y) in enumerate(values)])
+    result = once_per_value(rows, ["x", "y"], lambda distinct: distinct.withColumn("n", F.lit(distinct.count())))
+    assert tuples_of(result) == [(i, x, y, 4) for i, (x, y) in enumerate(values)]
 
 
 def test_parts_without_rows_still_make_one_row(spark):
