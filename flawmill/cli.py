@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flawmill.functions.time import ReportWindow
 from flawmill.jobs import analysis, catalog, intake
@@ -66,9 +68,11 @@ def cut_over_search(spark: SparkSession, bronze: str, index: str, weights: str,
 def search(spark: SparkSession, text: str, index: str, weights: str, catalog_id: int = 1) -> DataFrame:
     """Put one question to the stored index."""
     stored = _index(spark, index, weights)
+    stored.table.require()
     question = spark.createDataFrame([(1, catalog_id, text)], "request_id bigint, catalog_id bigint, query_text string")
-    hits = routed_search(question, stored.entries(), stored.encoder)
-    return with_columns(hits, stored.entries(), ["title"]).drop("request_id").orderBy("rank")
+    entries = stored.entries().where(F.col("catalog_id") == catalog_id)
+    hits = with_columns(routed_search(question, entries, stored.encoder), entries, ["title"])
+    return hits.select("rank", "search_mode", "weakness_id", "score", "title").orderBy("rank")
 
 
 def analyze(spark: SparkSession, source: str, target: str, weights: str = "", model_folder: str = "") -> DataFrame:
@@ -85,7 +89,7 @@ def follow_fetches(spark: SparkSession, options: StreamOptions, source: str, bro
 
 def follow_silver(spark: SparkSession, options: StreamOptions, silver: str, index: str, weights: str) -> None:
     """Stream silver's change feed into the search index."""
-    table = catalog.silver_table(spark, silver)
+    table = catalog.silver_table(spark, silver).require()
     catalog_streams.follow_silver(table, _index(spark, index, weights), options).awaitTermination()
 
 
@@ -191,7 +195,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["options"] = StreamOptions(*map(arguments.pop, ["checkpoint", "interval", "files_per_batch"]))
     try:
         result = job(SparkSession.getActiveSession() or build_session(), **arguments)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"flawmill: {error}\n")
     if output:
         result.write.parquet(output)

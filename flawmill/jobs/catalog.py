@@ -92,7 +92,7 @@ def apply_fetches(fetches: DataFrame, tables: CatalogTables, whole_silver: bool
     """
     gated = materialize(judge_new_fetches(fetches, tables))
     if gated.isEmpty():
-        if whole_silver:
+        if whole_silver and tables.bronze.version():
             sync_silver(tables)
         return False
 
@@ -168,8 +168,6 @@ def merge_documents(documents: DataFrame, tables: CatalogTables) -> dict[str, in
 def transform_silver(spark: SparkSession, bronze: str, silver: str = "") -> dict[str, int]:
     """Bring silver in step with bronze, and report the tables' counts."""
     tables = CatalogTables(spark, bronze, silver)
-    if not tables.bronze.version():
-        raise FileNotFoundError(f"no table at {tables.bronze.path}")
     sync_silver(tables)
     return report_counts(tables)
 
@@ -179,6 +177,7 @@ def sync_silver(tables: CatalogTables, catalogs: DataFrame | None = None) -> Non
 
     The rows that the merge stores are silver's change feed. A table with a retired column is reset first.
     """
+    tables.bronze.require()
     if catalogs is None:
         tables.silver.reset_if_retired(RETIRED_COLUMNS)
     bronze, silver = tables.bronze.read(), tables.silver.read()

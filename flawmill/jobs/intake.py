@@ -60,7 +60,7 @@ def load_uploads(spark: SparkSession, source: str, store: str) -> DataFrame:
 
 def list_workspace(spark: SparkSession, store: str, directory: str = "") -> DataFrame:
     """List one directory of the workspace store."""
-    return list_directory(WorkspaceStore(spark, store).files.read(), directory)
+    return list_directory(WorkspaceStore(spark, store).files.require().read(), directory)
 
 
 def load_scripts(spark: SparkSession, source: str, store: str) -> DataFrame:

@@ -37,6 +37,7 @@ class SearchIndex:
 
     def sync(self, silver: StoredTable) -> None:
         """Catch up with silver: from its change feed, or afresh if there is no index or the feed has a break."""
+        silver.require()
         built, seen = self._versions()
         if built is None or silver.replaced_after(built) or not silver.keeps_changes_after(seen):
             version = silver.version()
@@ -69,11 +70,11 @@ class CellIndex:
         centres = centre_table(index.sparkSession, cells)
         self.centres.replace(centres.withColumn("members_version", F.lit(self.members.version())))
 
-    def search(self, questions: DataFrame, encoder: TextEncoder, k: int = 10) -> DataFrame:
+    def search(self, questions: DataFrame, encoder: TextEncoder, k: int = 10, probes: int | None = None) -> DataFrame:
         centres = self.centres.read()
         members = self.members.read(centres.agg(F.max("members_version")).first()[0])
         embedded = _embedded(encoder(questions, "query_text", ["request_id"]).select("request_id", "embedding"))
-        return approximate_search(embedded, members, centres, k)
+        return approximate_search(embedded, members, centres, k, probes=probes)
 
 
 def cut_over(tables: CatalogTables, index: SearchIndex) -> DataFrame:

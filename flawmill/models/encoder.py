@@ -8,12 +8,13 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.arrays import bind
 from flawmill.functions.text import word_text, words
-from flawmill.models.weights import BROADCAST_NUMBERS, Vectors, fetch_vectors
+from flawmill.models.weights import BROADCAST_NUMBERS, fetch_vectors
 from flawmill.operators.relational import salted_join
 
 
@@ -31,12 +32,16 @@ class WordVectorEncoder:
 
     def __init__(self, weights: DataFrame, broadcast_numbers: int = BROADCAST_NUMBERS) -> None:
         self.table = weights.where(F.col("weight_kind") == "word").select(F.col("weight_name").alias("word"), "weights")
-        self.small = fetch_vectors(weights, ["word"], broadcast_numbers)
+        small = fetch_vectors(weights, ["word"], broadcast_numbers)
+        self.shared = None
+        if small:
+            names, matrix = small["word"]
+            self.shared = weights.sparkSession.sparkContext.broadcast((pa.array(names), matrix.T.copy()))
 
     def __call__(self, rows: DataFrame, text: str, key: Sequence[str]) -> DataFrame:
-        if self.small is None:
+        if self.shared is None:
             return rows.join(self._embed_by_join(rows, text, key), list(key), "left")
-        return rows.withColumn("embedding", _embed_in_place(word_text(text), self.small["word"]))
+        return rows.withColumn("embedding", _embed_in_place(word_text(text), self.shared))
 
     def _embed_by_join(self, rows: DataFrame, text: str, key: Sequence[str]) -> DataFrame:
         dimensions = self.table.select(F.size("weights")).first()[0]
@@ -52,10 +57,9 @@ class WordVectorEncoder:
         )
 
 
-def _embed_in_place(spaced_words: Column, vectors: Vectors) -> Column:
-    vocabulary, by_dimension = pa.array(vectors.names), np.ascontiguousarray(vectors.matrix.T)
-
+def _embed_in_place(spaced_words: Column, shared: Broadcast) -> Column:
     def embed(texts):
+        vocabulary, by_dimension = shared.value
         split = pc.split_pattern(texts, " ")
         rows = pc.index_in(pc.list_flatten(split), vocabulary)
         owners = pc.list_parent_indices(split).filter(rows.is_valid()).to_numpy()

@@ -6,31 +6,33 @@ hot join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.time import ReportWindow
 from flawmill.operators.relational import salted_join, top_per_key
+from flawmill.sources.scratch import materialize
 
 BUCKET_KEY = ["run_id", "bucket"]
 
-# The data splits, as metric names spell them at the start and at the end.
-SPLITS = {"training": "train", "val": "val", "test": "test"}
-
-# The standard measures and the metric names that count as each. The first name is the usual one.
-MEASURES = {
-    "score": ["{prefix}_score"],
-    "r2": ["{prefix}_r2_score", "r2_score_x_{suffix}"],
-    "rmse": ["{prefix}_root_mean_squared_error"],
-    "mse": ["{prefix}_mean_squared_error", "mean_squared_error_x_{suffix}"],
-    "mae": ["{prefix}_mean_absolute_error"],
-}
-
-# A bucket is one measure on one split, such as val_r2.
+# The standard metrics, as buckets of one measure on one data split, and the names that count as each.
+# The first name is the usual one.
 BUCKET_NAMES = {
-    f"{prefix}_{measure}": [name.format(prefix=prefix, suffix=suffix) for name in names]
-    for measure, names in MEASURES.items()
-    for prefix, suffix in SPLITS.items()
+    "training_score": ["training_score"],
+    "val_score": ["val_score"],
+    "test_score": ["test_score"],
+    "training_r2": ["training_r2_score", "r2_score_x_train"],
+    "val_r2": ["val_r2_score", "r2_score_x_val"],
+    "test_r2": ["test_r2_score", "r2_score_x_test"],
+    "training_rmse": ["training_root_mean_squared_error"],
+    "val_rmse": ["val_root_mean_squared_error"],
+    "test_rmse": ["test_root_mean_squared_error"],
+    "training_mse": ["training_mean_squared_error", "mean_squared_error_x_train"],
+    "val_mse": ["val_mean_squared_error", "mean_squared_error_x_val"],
+    "test_mse": ["test_mean_squared_error", "mean_squared_error_x_test"],
+    "training_mae": ["training_mean_absolute_error"],
+    "val_mae": ["val_mean_absolute_error"],
+    "test_mae": ["test_mean_absolute_error"],
 }
 HIGHER_IS_BETTER = [bucket for bucket in BUCKET_NAMES if bucket.endswith(("_score", "_r2"))]
 
@@ -64,6 +66,19 @@ def recent_metrics(metrics: DataFrame, window: ReportWindow) -> DataFrame:
     return metrics.where(window.covers("metric_time")).withColumn("metric_name", F.lower("metric_name"))
 
 
+def decisive_values(metrics: DataFrame) -> DataFrame:
+    """The few values per run and name that can be a latest value, a best value or a training size.
+
+    They are found in one scan and stored, so that a report with several parts reads the history only once.
+    """
+    value = F.col("metric_value")
+    point = F.struct("metric_time", "metric_step", "metric_value")
+    latest_size = F.max_by(point, F.when(_is_size(value), F.struct("metric_time", "metric_value")))
+    extremes = [F.max(point), F.max_by(point, value), F.min_by(point, value), latest_size]
+    per_name = metrics.groupBy("run_id", "metric_name").agg(F.array_distinct(F.array(*extremes)).alias("points"))
+    return materialize(per_name.select("run_id", "metric_name", F.inline(F.array_compact("points"))))
+
+
 def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Of rows that are already reduced to a few per run, those that belong to one of ``runs``."""
     return rows.join(runs, "run_id", "left_semi")
@@ -109,7 +124,7 @@ def size_candidates(metrics: DataFrame) -> DataFrame:
         .when(name.rlike(f"(?s){_DATA}.*{_UNIT}"), 130)
         .otherwise(70)
     )
-    plausible = (value > 0) & (value < 1e15) & name.rlike(f"{_DATA}|{_UNIT}")
+    plausible = _is_size(value) & name.rlike(f"{_DATA}|{_UNIT}")
     return metrics.where(plausible).withColumn("candidate_score", score)
 
 
@@ -126,3 +141,7 @@ def training_sizes(candidates: DataFrame, min_score: int = 0) -> DataFrame:
         F.col("metric_time").alias("observed_at"),
         "candidate_score",
     )
+
+
+def _is_size(value: Column) -> Column:
+    return (value > 0) & (value < 1e15)

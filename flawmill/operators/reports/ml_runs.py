@@ -10,6 +10,7 @@ from flawmill.operators.relational import enrich, key_profile, side_by_side, top
 from flawmill.operators.reports.ml_metrics import (
     BUCKET_NAMES,
     HIGHER_IS_BETTER,
+    decisive_values,
     live_runs,
     of_runs,
     recent_metrics,
@@ -19,7 +20,17 @@ from flawmill.operators.reports.ml_metrics import (
 )
 
 # A run is judged by the first of these buckets that has a latest value.
-PRIMARY_BUCKETS = [f"{split}_{measure}" for measure in ("r2", "score", "rmse") for split in ("test", "val", "training")]
+PRIMARY_BUCKETS = [
+    "test_r2",
+    "val_r2",
+    "training_r2",
+    "test_score",
+    "val_score",
+    "training_score",
+    "test_rmse",
+    "val_rmse",
+    "training_rmse",
+]
 
 
 def metric_columns(summary: DataFrame) -> DataFrame:
@@ -35,7 +46,7 @@ def metric_columns(summary: DataFrame) -> DataFrame:
 
 def ml_runs_report(runs: DataFrame, metrics: DataFrame, window: ReportWindow) -> DataFrame:
     """One row per live run with its standard metrics, primary metric and training size; latest activity first."""
-    metrics = recent_metrics(metrics, window)
+    metrics = decisive_values(recent_metrics(metrics, window))
     standard = metric_columns(summarize_metrics(metrics))
     sizes = training_sizes(size_candidates(metrics))
     names = key_profile(metrics, "metric_name", by=["run_id"])
@@ -66,7 +77,7 @@ def ml_runs_report(runs: DataFrame, metrics: DataFrame, window: ReportWindow) ->
 def training_size_report(runs: DataFrame, metrics: DataFrame, window: ReportWindow) -> DataFrame:
     """Exactly one row: the spread of training sizes, the latest run that has one, and the names that hint at one."""
     runs = live_runs(runs, window)
-    candidates = size_candidates(recent_metrics(metrics, window))
+    candidates = size_candidates(decisive_values(recent_metrics(metrics, window)))
     sized = enrich(runs, training_sizes(candidates), key=["run_id"])
     size = F.col("training_data_count")
     totals = sized.agg(
@@ -97,7 +108,7 @@ def training_size_report(runs: DataFrame, metrics: DataFrame, window: ReportWind
 
 def experiment_leaderboard(runs: DataFrame, metrics: DataFrame, window: ReportWindow, k: int = 3) -> DataFrame:
     """The ``k`` best live runs of each experiment. Runs compete only with those that share their primary metric."""
-    metrics = recent_metrics(metrics, window)
+    metrics = decisive_values(recent_metrics(metrics, window))
     value = F.col("primary_metric_latest")
     judged = metric_columns(summarize_metrics(metrics)).select("run_id", *_primary_metric())
     entrants = enrich(

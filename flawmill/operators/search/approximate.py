@@ -19,22 +19,29 @@ _CALIBRATION_TILE = TILE_SIZE._replace(entries=2_048)
 
 
 def approximate_search(
-    questions: DataFrame, members: DataFrame, centres: DataFrame, k: int = 10, recall: float = 0.97
+    questions: DataFrame,
+    members: DataFrame,
+    centres: DataFrame,
+    k: int = 10,
+    recall: float = 0.97,
+    probes: int | None = None,
 ) -> DataFrame:
     """About ``recall`` of each question's ``k`` nearest entries, filled up to ``k``, with their true scores.
 
     ``questions`` have a ``request_id`` and a non-null ``embedding``. ``members`` and ``centres`` come from
-    ``assign_cells`` and ``centre_table``; ``fit_cells`` keeps the centres small enough to send to every task.
+    ``assign_cells`` and ``centre_table``; ``fit_cells`` keeps the cells few enough to send to every task.
+    Measuring how many cells give that recall costs a scan of the members. A known number of ``probes`` saves it.
     """
     cells = centres.orderBy("cell").toArrow()
     members = members.select(*WEAKNESS_KEY, "cell", "embedding")
     questions = questions.select("request_id", "embedding")
     if not cells.num_rows:
         questions = questions.limit(0)
-    probes = _probes_needed(questions, members, cells, k, recall)
+    probes = probes or _probes_needed(questions, members, cells, k, recall)
     probing = materialize(questions.withColumn("cells", _nearest_cells(F.col("embedding"), cells, probes, k)))
     visits = probing.select("request_id", F.explode("cells").alias("cell"), "embedding")
-    return Tiling(visits, members, "cell").best_matches(visits, members, CosineScorer, k)
+    visited = members.join(F.broadcast(visits.select("cell").distinct()), "cell", "left_semi")
+    return Tiling(visits, members, "cell").best_matches(visits, visited, CosineScorer, k)
 
 
 def _probes_needed(questions: DataFrame, members: DataFrame, cells: pa.Table, k: int, recall: float) -> int:

@@ -1,5 +1,6 @@
 """The dashboard reports over the default window, in DuckDB's SQL. Times are returned as UTC wall clock times."""
 
+from flawmill.operators.reports.ml_metrics import SIZE_NAMES
 from flawmill.plans.catalog_sql import IS_DEPRECATED, SEARCH_TEXT
 
 _NOW = "TIMESTAMPTZ '2026-03-01 00:00:00+00'"
@@ -202,8 +203,7 @@ FROM ({ML_METRIC_HISTORY}) WHERE bucket IS NOT NULL GROUP BY 1, 2"""
 _SIZE_CANDIDATES = f"""
 SELECT run_id, value AS training_data_count, name AS training_data_count_key,
        timezone('UTC', metric_time) AS observed_at,
-       CASE WHEN regexp_full_match(name, 'train(ing)?_((example|sample|row)_count|rows)')
-              OR name IN ('dataset_row_count', 'dataset_rows', 'num_train_rows', 'num_train_samples') THEN 220
+       CASE WHEN name IN {SIZE_NAMES} THEN 220
             WHEN regexp_matches(name, '(train|dataset).*(example|sample|row|record).*(count|num|size)', 's') THEN 170
             WHEN regexp_matches(name, '(example|sample|row|record).*(count|num|size).*(train|dataset)', 's') THEN 160
             WHEN regexp_matches(name, '(train|dataset).*(example|sample|row|record)', 's') THEN 130

@@ -1,6 +1,6 @@
 """Parquet tables that a failed job cannot damage.
 
-A table is a folder of numbered Parquet folders, one per write. Spark writes under a hidden name and one rename
+A table is a folder of numbered Parquet folders, one per write. Spark writes under a staging name and one rename
 publishes the result, so readers see all of a write or none of it. Nothing published is overwritten or removed.
 A merge stores only the rows that changed, and those folders double as the table's change feed.
 
@@ -24,6 +24,7 @@ from flawmill.sources.files import child, clean_path, folder_size, hadoop_path,
 # The kinds of write. The first two hold the whole table and supersede everything before them.
 REPLACED, COMPACTED, APPENDED, CHANGES = "replaced", "compacted", "appended", "changes"
 _COMMIT_NAME = re.compile(rf"(\d+)-({REPLACED}|{COMPACTED}|{APPENDED}|{CHANGES})")
+_STAGING = "staging-"
 
 
 class Commit(NamedTuple):
@@ -51,7 +52,8 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """The published writes, oldest first."""
-        matches = [_COMMIT_NAME.fullmatch(name) for name in list_names(self.spark, self.path) if name[0] not in "._"]
+        names = list_names(self.spark, self.path)
+        matches = [_COMMIT_NAME.fullmatch(name) for name in names if not name.startswith((".", "_", _STAGING))]
         if not all(matches):
             raise ValueError(f"{self.path} holds files that are not a stored table; choose another location")
         return sorted(Commit(int(m[1]), m[2], child(self.path, m[0])) for m in matches)
@@ -60,6 +62,12 @@ class StoredTable:
         """The number of the last write, 0 if the table does not exist."""
         return max((commit.version for commit in self.commits()), default=0)
 
+    def require(self) -> StoredTable:
+        """The table, which must exist. Jobs ask this of their inputs, lest a mistyped path be mirrored as empty."""
+        if not self.commits():
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self
+
     def superseded(self) -> list[str]:
         """Folders that only the change feed still needs; a retention policy may expire them."""
         live = self._live_commits()
@@ -68,9 +76,7 @@ class StoredTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at ``version``. Later writes do not change the DataFrame."""
         live = self._live_commits(version)
-        if not live and self.schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        schema = self.schema or self.stored_schema()
+        schema = self.schema or self.require().stored_schema()
         rows = self._scan([commit for commit in live if commit.kind != CHANGES], schema)
         pending = [commit for commit in live if commit.kind == CHANGES]
         if not pending:
@@ -163,7 +169,7 @@ class StoredTable:
         version = self.version() + 1
         if kind == CHANGES:
             rows = rows.withColumn(COMMIT_VERSION, F.lit(version).cast("bigint"))
-        staging = child(self.path, f"_staging-{uuid.uuid4().hex}")
+        staging = child(self.path, _STAGING + uuid.uuid4().hex)
         file_system, staged = hadoop_path(self.spark, staging)
         try:
             rows.write.parquet(staging)

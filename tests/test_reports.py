@@ -1,6 +1,7 @@
 """The reports at their edges: empty input, ties, boundaries and the promises of the estimates."""
 
 import math
+import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -202,6 +203,17 @@ def test_latest_and_best_values(spark):
     ]
 
 
+def test_decisive_values_decide_like_the_whole_history(spark):
+    pick = random.Random(3).choice
+    names, values = ["val_r2_score", "r2_score_x_val", "val_mean_squared_error", "train_rows"], [None, -1.0, 2e15]
+    history = [(pick(names), pick([*values, *range(9)]), pick(range(3)), pick([None, 0, 1])) for _ in range(300)]
+    whole = logged(spark, *history)
+    few = ml_metrics.decisive_values(whole)
+    assert few.count() <= 4 * len(names)
+    for derive in (ml_metrics.summarize_metrics, lambda m: ml_metrics.training_sizes(ml_metrics.size_candidates(m))):
+        assert tuples_of(derive(few).drop("points")) == tuples_of(derive(whole).drop("points"))
+
+
 def test_size_candidates_are_scored_by_name(spark):
     scores = {
         "train_rows": 220,

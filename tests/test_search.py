@@ -1,6 +1,7 @@
 """Search: exact rankings under skew, the stored index, cells and approximate search."""
 
 import math
+import shutil
 from itertools import product
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from flawmill.jobs.catalog import CatalogTables, sync_silver
+from flawmill.jobs.catalog import CatalogTables, silver_table, sync_silver
 from flawmill.jobs.search import CellIndex, SearchIndex, cut_over
 from flawmill.models.encoder import WordVectorEncoder
 from flawmill.operators.catalog.silver import SILVER_SCHEMA
@@ -203,6 +204,25 @@ def test_cutover_replaces_legacy_silver_and_the_index(indexed):
     assert tuples_of(index.entries(), "weakness_id") == [("live",)]
 
 
+def test_a_mistyped_input_empties_nothing(spark, indexed, tmp_path):
+    tables, index, _ = indexed
+    with pytest.raises(FileNotFoundError):
+        index.sync(silver_table(spark, str(tmp_path / "typo")))
+    with pytest.raises(FileNotFoundError):
+        cut_over(CatalogTables(spark, str(tmp_path / "typo"), tables.silver.path), index)
+    assert index.entries().count() == tables.silver.read().count() == 5
+
+
+def test_an_expired_change_feed_rebuilds_the_index(indexed):
+    tables, index, publish = indexed
+    publish(only="sql")
+    tables.silver.compact()
+    for folder in tables.silver.superseded():
+        shutil.rmtree(folder)
+    index.sync(tables.silver)
+    assert tuples_of(index.entries(), "weakness_id") == [("only",)]
+
+
 def test_a_reset_of_silver_rebuilds_the_index(indexed):
     tables, index, publish = indexed
     save_table(tables.bronze.read(), tables.silver.path)
