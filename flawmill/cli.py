@@ -88,9 +88,10 @@ def follow_fetches(spark: SparkSession, options: StreamOptions, source: str, bro
 
 
 def follow_silver(spark: SparkSession, options: StreamOptions, silver: str, index: str, weights: str) -> None:
-    """Stream silver's change feed into the search index."""
-    table = catalog.silver_table(spark, silver).require()
-    catalog_streams.follow_silver(table, _index(spark, index, weights), options).awaitTermination()
+    """Bring the search index up to date, then stream silver's change feed into it."""
+    table, stored = catalog.silver_table(spark, silver), _index(spark, index, weights)
+    stored.sync(table)
+    catalog_streams.follow_silver(table, stored, options).awaitTermination()
 
 
 def follow_scripts(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,5 +13,5 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Wait for all steps, then return their results or raise the first error. They stay in the caller's job group."""
     with ThreadPoolExecutor(len(steps)) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

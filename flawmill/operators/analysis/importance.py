@@ -41,17 +41,16 @@ def important_tokens() -> Column:
     """The script's distinct cleaned tokens, each with its ``importance``: its best blend over the script's best."""
 
     def best_of_each(ordered: Column) -> Column:
-        return F.filter(ordered, lambda pair, i: ~pair["token"].eqNullSafe(F.get(ordered, i + 1)["token"]))
+        return F.filter(ordered, lambda item, i: ~item["token"].eqNullSafe(F.get(ordered, i + 1)["token"]))
 
-    def relative(blends: Column) -> Column:
-        return bind(
-            F.array_max(blends), lambda top: F.transform(blends, lambda b: F.when(top > 0, b / top).otherwise(0.0))
-        )
+    def with_importance(blends: Column) -> Column:
+        return bind(F.array_max(blends), lambda top: F.zip_with(cleaned_tokens(), blends, lambda t, b: pair(t, b, top)))
 
-    pairs = F.zip_with(
-        cleaned_tokens(), bind(blend(), relative), lambda t, i: F.struct(t.alias("token"), i.alias("importance"))
-    )
-    return bind(F.sort_array(F.filter(pairs, lambda pair: pair["token"].isNotNull())), best_of_each)
+    def pair(token: Column, value: Column, top: Column) -> Column:
+        return F.struct(token.alias("token"), F.when(top > 0, value / top).otherwise(0.0).alias("importance"))
+
+    kept = F.filter(bind(blend(), with_importance), lambda item: item["token"].isNotNull())
+    return bind(F.sort_array(kept), best_of_each)
 
 
 def band(importance: Column) -> Column:

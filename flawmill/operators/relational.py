@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flawmill.sources.scratch import checkpoint
 
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS, BROADCAST_BYTES = 200_000, 64 << 20
 
 # A salted join splits this many keys at most, each into parts of at least ROWS_PER_SALT rows and at most MAX_SALTS.
 HOT_KEYS, ROWS_PER_SALT, MAX_SALTS = 2_000, 250, 2_000
@@ -129,14 +129,15 @@ def salted_join(
 
 
 class Lookup:
-    """A narrow table to attach to facts: broadcast if a count shows that it is small, else joined with a salt."""
+    """A table to attach to facts: broadcast if it proves small in rows and in bytes, else joined with a salt."""
 
     def __init__(self, rows: DataFrame, key: Sequence[str], broadcast_rows: int = BROADCAST_ROWS) -> None:
         self.rows = rows
         self.key = list(key)
-        counted = rows.limit(broadcast_rows + 1).count()
-        self.is_empty = counted == 0
-        self.is_small = counted <= broadcast_rows
+        sizes = rows.select(F.octet_length(F.to_json(F.struct(*rows.columns))).alias("bytes"))
+        count, size = sizes.limit(broadcast_rows + 1).agg(F.count("*"), F.sum("bytes")).first()
+        self.is_empty = count == 0
+        self.is_small = count <= broadcast_rows and (size or 0) <= BROADCAST_BYTES
 
     def attach(self, facts: DataFrame, condition: Column | None = None) -> DataFrame:
         """Left-join ``facts`` on the key and on the optional further ``condition``."""

@@ -72,9 +72,8 @@ def token_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tokens drive the vulnerable and the safe verdicts, across all scripts."""
-    return importance.token_risk_profile(
-        scoring.with_verdict(_measured(spark, data_dir, TOKENS, LOGITS, _IG, ATTENTION))
-    )
+    attributions = scoring.with_verdict(_measured(spark, data_dir, TOKENS, LOGITS, _IG, ATTENTION))
+    return importance.token_risk_profile(attributions)
 
 
 def highlight_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,9 +150,8 @@ def train_weakness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model that names the weakness in vulnerable code, and apply it to the held-out samples."""
     samples, folder = citing_samples(inputs.samples(spark, data_dir)), scratch_folder(spark, "weakness-model")
     training.train_weakness_model(samples, folder)
-    return training.predict_weakness(
-        training.in_split(samples, "test").select("line_id", "weakness_id", "code"), folder
-    )
+    held_out = training.in_split(samples, "test").select("line_id", "weakness_id", "code")
+    return training.predict_weakness(held_out, folder)
 
 
 def _measured(spark: SparkSession, data_dir: str, *measures: scoring.Measure, keep_code: bool = False) -> DataFrame:

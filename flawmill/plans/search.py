@@ -81,9 +81,8 @@ def retrieval_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest weaknesses of each question as the Markdown context for a language model."""
     index, encoder = inputs.index_and_encoder(spark, data_dir)
     questions = _questions(spark, data_dir)
-    contexts = build_context(
-        questions, ranking.vector_search(questions, index, encoder), inputs.silver(spark, data_dir)
-    )
+    hits = ranking.vector_search(questions, index, encoder)
+    contexts = build_context(questions, hits, inputs.silver(spark, data_dir))
     return contexts.select("request_id", F.size("weakness_ids").alias("hits"), "context")
 
 

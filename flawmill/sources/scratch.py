@@ -6,10 +6,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flawmill.sources.files import child
+from flawmill.sources.files import child, hadoop_path
+
+_enclosing_folder: ContextVar[str] = ContextVar("enclosing_folder")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,21 +22,28 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out. It then gets a temporary folder that ends with the process.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="flawmill-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+        context.setCheckpointDir(configured or _local_folder(context.master))
+    return child(configured, context.applicationId) if configured else context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return child(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
+    return child(_enclosing_folder.get(None) or shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch data in one new folder, and remove that folder afterwards."""
+    folder = scratch_folder(spark, "batch")
+    file_system, location = hadoop_path(spark, folder)
+    outer = _enclosing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _enclosing_folder.reset(outer)
+        file_system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -46,3 +58,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _local_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    folder = tempfile.mkdtemp(prefix="flawmill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

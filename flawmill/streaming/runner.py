@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flawmill.sources.files import clean_path
+from flawmill.sources.scratch import short_lived_scratch
 from flawmill.sources.store import StoredTable
 
 # No row is ever dropped for lateness, so state grows with the result. RocksDB keeps it on disk, off the heap.
@@ -39,7 +40,12 @@ class StreamOptions:
 
 def for_each_batch(rows: DataFrame, action: Callable[[DataFrame], object], options: StreamOptions) -> StreamingQuery:
     """Run a batch job on every micro-batch. Spark may replay a batch after a failure, so the job must allow that."""
-    return options.writer(rows).outputMode("update").foreachBatch(lambda batch, _: action(batch)).start()
+
+    def run(batch: DataFrame, _: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            action(batch)
+
+    return options.writer(rows).outputMode("update").foreachBatch(run).start()
 
 
 def maintain(aggregates: DataFrame, table: StoredTable, options: StreamOptions) -> StreamingQuery:

@@ -21,6 +21,13 @@ def test_from_xml_to_search(spark, tmp_path, capsys):
     assert tuples_of(spark.read.parquet(f"{tmp_path}/hits"), "rank", "weakness_id") == [(1, "78"), (2, "89")]
 
 
+def test_a_stream_stops_once_it_has_caught_up(spark, tiny_dir, tmp_path):
+    source = f"--source {tiny_dir}/job_run_periods.parquet"
+    main(f"follow-job-runs {source} --target {tmp_path}/runs --checkpoint {tmp_path}/c --output {tmp_path}/o".split())
+    periods = spark.read.parquet(f"{tiny_dir}/job_run_periods.parquet").count()
+    assert spark.read.parquet(f"{tmp_path}/o").groupBy().sum("periods").first()[0] == periods
+
+
 def test_a_report_can_end_at_another_time(spark, tiny_dir, tmp_path):
     main(f"query --name compute_status --data {tiny_dir} --as-of 2030-01-01 --output {tmp_path}/status".split())
     assert tuples_of(spark.read.parquet(f"{tmp_path}/status"), "telemetry_freshness") == [("NO_DATA",)]

@@ -16,6 +16,8 @@ from flawmill.operators.reports.cost import daily_cost, price_usage
 from flawmill.operators.reports.job_runs import rollup_runs
 from flawmill.operators.search.entries import index_entries
 from flawmill.plans import inputs, reports
+from flawmill.sources.files import list_names
+from flawmill.sources.scratch import shared_folder
 from flawmill.sources.tables import read_table
 from flawmill.streaming import catalog, editor, telemetry
 from flawmill.streaming.runner import STATE_SETTINGS, StreamOptions
@@ -84,7 +86,9 @@ def test_catalog_refresh(spark, tmp_path, options):
         catalog.follow_fetches(spark, source, tables, options).awaitTermination()
         return [table.version() for table in (tables.bronze, tables.silver, tables.ledger)]
 
+    scratch = list_names(spark, shared_folder(spark))
     versions = deliver(tmp_path / "in", "catalog_fetches", history, options, run)
+    assert all(name in scratch or name.startswith("rdd-") for name in list_names(spark, shared_folder(spark)))
     assert_same_rows(tables.overview(), by_hand.refreshed([], history))
     rejected = [f["fetch_id"] for f in by_hand.completed(history) if by_hand.snapshot(f)[1]]
     assert (
