@@ -15,7 +15,10 @@ from flawmill.sources.scratch import materialize
 
 # Questions that are searched exactly to learn how many cells the others must probe.
 CALIBRATION_QUESTIONS = 256
+
+# Calibration has few questions and all entries; a cell has few entries and many questions.
 _CALIBRATION_TILE = TILE_SIZE._replace(entries=2_048)
+_CELL_TILE = TILE_SIZE._replace(questions=65_536)
 
 
 def approximate_search(
@@ -41,7 +44,7 @@ def approximate_search(
     probing = materialize(questions.withColumn("cells", _nearest_cells(F.col("embedding"), cells, probes, k)))
     visits = probing.select("request_id", F.explode("cells").alias("cell"), "embedding")
     visited = members.join(F.broadcast(visits.select("cell").distinct()), "cell", "left_semi")
-    return Tiling(visits, members, "cell").best_matches(visits, visited, CosineScorer, k)
+    return Tiling(visits, members, "cell", _CELL_TILE).best_matches(visits, visited, CosineScorer, k)
 
 
 def _probes_needed(questions: DataFrame, members: DataFrame, cells: pa.Table, k: int, recall: float) -> int:

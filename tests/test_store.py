@@ -93,7 +93,7 @@ def test_scratch_lies_in_the_configured_folder(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
