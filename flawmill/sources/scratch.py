@@ -28,9 +28,19 @@ def shared_folder(spark: SparkSession) -> str:
     return child(configured, context.applicationId) if configured else context.getCheckpointDir()
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A new path in the shared folder. What is written there is removed when the application ends."""
+    folder = child(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
+    file_system, location = hadoop_path(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return child(folder, name)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return child(_enclosing_folder.get(None) or shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
+    """A new path that lasts as long as the enclosing :func:`short_lived_scratch`, or else as the application."""
+    enclosing = _enclosing_folder.get(None)
+    return child(enclosing, f"{name}-{uuid.uuid4().hex}") if enclosing else lasting_folder(spark, name)
 
 
 @contextmanager
