@@ -1,6 +1,6 @@
-"""Byte-level BPE as DuckDB queries, run by each task on its own partition in an in-memory database.
+"""Byte-level BPE as DuckDB queries, run on each partition in an in-memory database of its worker.
 
-Texts are split into words by a pattern, and a task encodes each distinct word once. A word starts as one row per
+Texts are split into words by a pattern, and a worker remembers the words that it has encoded. A word starts as one row per
 byte. A recursive query joins the rows to the merge table and contracts each word's leftmost pair of least rank,
 until no word has a pair left. Decoding joins ids to the vocabulary and aggregates their bytes in order.
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator
-from itertools import chain
 
 import duckdb
 import numpy as np
@@ -18,17 +17,28 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from flawmill.llm.kernels import bounded_slices, owners_of, positions_in, stable_order
-from flawmill.llm.tasks import use_all_cores
-from flawmill.llm.texts import WordEncoder, Words, as_lists, byte_lengths, joined_bytes, list_lengths, text_slices
-from flawmill.llm.vocabularies import broadcast_file
+from pyspark.sql.types import StructType
+
+from flawmill.llm.kernels import bounded_slices, offsets_of, owners_of, positions_in, range_sums, stable_order
+from flawmill.llm.tasks import use_all_cores, with_fields
+from flawmill.llm.texts import (
+    WordEncoder,
+    Words,
+    as_binaries,
+    as_lists,
+    byte_lengths,
+    joined_bytes,
+    list_lengths,
+    numbers,
+    text_slices,
+)
+from flawmill.llm.vocabularies import loaded_per_worker
 
 # The words of GPT-2's tokenizer and its relatives: contractions, runs of letters, digits or marks, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The token rows of one query, which bound the memory of the database.
-QUERY_ROWS = 1 << 17
+ENCODED_ROWS, DECODED_ROWS = 1 << 19, 1 << 16
 
 # The query takes one pass over a word for each merge, so longer words are contracted through a heap instead.
 LONGEST_QUERIED_WORD = 1024
@@ -82,37 +92,91 @@ GROUP BY text
 """
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+class Codec:
+    """The encoder and decoder of one worker. Its database holds bytes as hexadecimal ``digits``, which are text."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+        self._ranks, self._splitter = ranks, regex.compile(pattern)
+        self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
+        self._by_stretch = WordEncoder(self._encode_stretches)
+        self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+        # DuckDB cannot tell the size of an Arrow table, so the joins keep the sides that they are written with.
+        self._database.execute("SET disabled_optimizers = 'join_order,build_side_probe_side'")
+        self._database.register("ranks", pa.table({"content": list(ranks), "id": pa.array(ranks.values(), pa.int32())}))
+        self._database.execute("CREATE TABLE vocabulary AS SELECT id, hex(content) AS digits FROM ranks")
+        self._database.execute(MERGE_TABLE)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self._splitter.pattern == SPLIT_PATTERN:
+            return self._by_stretch(_stretches(texts))
+        return self._encode_stretches(texts.fill_null(""))
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        decoded, lengths = [b"" if is_list else None for is_list in lists.is_valid().to_pylist()], list_lengths(lists)
+        for part in bounded_slices(lengths, DECODED_ROWS):
+            ids, text = lists[part].flatten(), (part.start + owners_of(lengths[part])).astype(np.int32)
+            place = np.arange(len(ids), dtype=np.int32)
+            self._database.register("occurrences", pa.table({"text": text, "place": place, "id": ids}))
+            for row, content in self._database.execute(DECODE_TEXTS).fetchall():
+                decoded[row] = content
+        return pa.array(decoded, pa.binary())
+
+    def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
+        words, counts = [], []
+        for stretch in numbers(stretches):
+            counts.append(len(matches := self._splitter.findall(stretch, concurrent=False)))
+            words += matches
+        return WordEncoder(self._encode_words)(Words.of(pa.array(words, pa.string()), np.array(counts, int)))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        words = words.cast(pa.binary())
+        is_long = byte_lengths(words) > LONGEST_QUERIED_WORD
+        usual, long = words.filter(~is_long), words.filter(is_long).to_pylist()
+        queried = [self._contract(usual[part]) for part in text_slices(usual, ENCODED_ROWS)]
+        heaped = pa.array([contract_long_word(word, self._ranks) for word in long], pa.list_(pa.int32()))
+        return pa.concat_arrays([*queried, heaped]).take(stable_order(stable_order(is_long)))
+
+    def _contract(self, words: pa.Array) -> pa.ListArray:
+        lengths, tokens = byte_lengths(words), self._byte_ids[joined_bytes(words)]
+        word, start = owners_of(lengths).astype(np.int32), positions_in(0, lengths).astype(np.int32)
+        following = np.where(start + 1 < lengths[word], np.roll(tokens, -1), np.int32(-1))
+        letters = pa.table({"word": word, "start": start, "token": tokens, "following": following})
+        self._database.register("letters", letters)
+        self._database.register("words", pa.table({"word": np.arange(len(words), dtype=np.int32), "content": words}))
+        settled = self._database.execute(ENCODE_WORDS).fetchnumpy()
+        in_order = stable_order(settled["word"], settled["start"])
+        return as_lists(settled["token"][in_order], np.bincount(settled["word"], minlength=len(words)))
+
+
+def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decode: bool = False) -> DataFrame:
     """Add ``token_ids``, the encoding of ``text`` by a file of ranks in tiktoken's format, without special tokens.
 
+    With ``decode``, the same pass also adds what :func:`decode_tokens` would.
+
     A null or empty text has no ids, and texts and words of any length are encoded whole. Every row is encoded on
-    its own, whether it is repeated or not. A column named like the result is replaced.
+    its own, whether it is repeated or not. Columns named like a result are replaced.
     """
-    ranks_file = broadcast_file(docs.sparkSession, ranks_path)
+    codec = loaded_per_worker(docs.sparkSession, ranks_path, lambda content: Codec(read_ranks(content), pattern))
+    schema = StructType.fromDDL("token_ids array<int>" + ", decoded binary" * decode)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(schema)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks, splitter = read_ranks(ranks_file.value), regex.compile(pattern)
-        with _open_database(ranks) as database:
-            database.execute(MERGE_TABLE)
-            by_word = WordEncoder(lambda words: _encode_words(database, ranks, words))
-            for texts in batches:
-                yield pa.concat_arrays([by_word(_split(texts[part], splitter)) for part in text_slices(texts)])
+        for texts in batches:
+            for part in text_slices(texts):
+                ids = codec().encode(texts[part])
+                yield pa.StructArray.from_arrays([ids, codec().decode(ids)] if decode else [ids], schema.names)
 
-    # Otherwise every use of the result would get a copy of the call.
-    return use_all_cores(docs).withColumn("token_ids", encode.asNondeterministic()(F.col("text").cast("string")))
+    # Otherwise every use of a result would get a copy of the call.
+    return with_fields(use_all_cores(docs), encode.asNondeterministic()(F.col("text").cast("string")), schema.names)
 
 
 def decode_tokens(rows: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``; null if the list is null or holds a null or an unknown id."""
-    ranks_file = broadcast_file(rows.sparkSession, ranks_path)
+    codec = loaded_per_worker(rows.sparkSession, ranks_path, lambda content: Codec(read_ranks(content)))
 
     @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with _open_database(read_ranks(ranks_file.value)) as database:
-            for lists in batches:
-                parts = bounded_slices(list_lengths(lists), QUERY_ROWS)
-                yield pa.concat_arrays([_decode_lists(database, lists[part]) for part in parts])
+    def decode(lists: pa.Array) -> pa.Array:
+        return codec().decode(lists)
 
     return rows.withColumn("decoded", decode.asNondeterministic()("token_ids"))
 
@@ -151,44 +215,11 @@ def contract_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in enumerate(stops) if stop]
 
 
-def _open_database(ranks: dict[bytes, int]) -> duckdb.DuckDBPyConnection:
-    """A database with the ``vocabulary``, whose bytes are hexadecimal ``digits`` so that text functions apply."""
-    database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-    database.register("ranks", pa.table({"content": list(ranks), "id": pa.array(ranks.values(), pa.int32())}))
-    database.execute("CREATE TABLE vocabulary AS SELECT id, hex(content) AS digits FROM ranks")
-    return database
-
-
-def _split(texts: pa.Array, splitter: regex.Pattern) -> Words:
-    found = [pa.array(splitter.findall(text or "", concurrent=False), pa.string()) for text in texts.to_pylist()]
-    return Words.of(pa.concat_arrays(found), np.array([len(words) for words in found]))
-
-
-def _encode_words(database: duckdb.DuckDBPyConnection, ranks: dict[bytes, int], words: pa.Array) -> pa.ListArray:
-    words = words.cast(pa.binary())
-    is_long = byte_lengths(words) > LONGEST_QUERIED_WORD
-    usual, long = words.filter(~is_long), words.filter(is_long).to_pylist()
-    byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
-    queried = (_contract(database, byte_ids, usual[part]) for part in text_slices(usual, QUERY_ROWS))
-    heaped = pa.array([contract_long_word(word, ranks) for word in long], pa.list_(pa.int32()))
-    return pa.concat_arrays(list(chain(queried, [heaped]))).take(stable_order(stable_order(is_long)))
-
-
-def _contract(database: duckdb.DuckDBPyConnection, byte_ids: np.ndarray, words: pa.Array) -> pa.ListArray:
-    lengths, tokens = byte_lengths(words), byte_ids[joined_bytes(words)]
-    word, start = owners_of(lengths).astype(np.int32), positions_in(0, lengths).astype(np.int32)
-    following = np.where(start + 1 < lengths[word], np.roll(tokens, -1), np.int32(-1))
-    database.register("words", pa.table({"word": np.arange(len(words), dtype=np.int32), "content": words}))
-    database.register("letters", pa.table({"word": word, "start": start, "token": tokens, "following": following}))
-    settled = database.execute(ENCODE_WORDS).fetchnumpy()
-    in_order = stable_order(settled["word"], settled["start"])
-    return as_lists(settled["token"][in_order], np.bincount(settled["word"], minlength=len(words)))
-
-
-def _decode_lists(database: duckdb.DuckDBPyConnection, lists: pa.ListArray) -> pa.Array:
-    ids, text = lists.flatten(), owners_of(list_lengths(lists)).astype(np.int32)
-    database.register("occurrences", pa.table({"text": text, "place": np.arange(len(ids), dtype=np.int32), "id": ids}))
-    decoded = [b"" if is_list else None for is_list in lists.is_valid().to_pylist()]
-    for row, content in database.execute(DECODE_TEXTS).fetchall():
-        decoded[row] = content
-    return pa.array(decoded, pa.binary())
+def _stretches(texts: pa.Array) -> Words:
+    """Cut texts where the usual pattern always does: between a visible ASCII character and ASCII white space."""
+    data, offsets = joined_bytes(texts), offsets_of(byte_lengths(texts))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[:-1] > 0x20) & (data[:-1] < 0x7F) & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return Words.of(as_binaries(data, np.diff(cuts)).view(pa.string()), np.diff(np.searchsorted(cuts, offsets)))

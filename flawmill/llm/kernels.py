@@ -77,6 +77,12 @@ def stable_order(*columns: np.ndarray) -> np.ndarray:
     return order
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable sorting order of 64-bit hashes. Their upper bits settle nearly all of it in one fast pass."""
+    order = stable_order(hashes >> len(hashes).bit_length() + 1)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 class Groups:
     """The groups of equal rows in columns of non-negative integers, numbered in sorted order."""
 

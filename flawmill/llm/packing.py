@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flawmill.llm.kernels import offsets_of, owners_of, positions_in, stable_order
-from flawmill.llm.tasks import conforming, use_all_cores
+from flawmill.llm.tasks import conforming, documents_of, use_all_cores
 from flawmill.llm.texts import WordEncoder, as_binaries, as_lists, list_lengths, numbers, split_words, text_slices
 from flawmill.llm.vocabularies import broadcast_file
 
@@ -78,7 +78,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, layout: La
                 next_sequence = int(numbers(pieces["sequence_id"]).max()) + 1
                 yield from conform(pieces).to_batches()
 
-    rows = use_all_cores(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    rows = use_all_cores(documents_of(docs))
     # With a fixed order, a task that is run again makes the same sequences.
     return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmill.llm import quality
-from flawmill.llm.byte_bpe import decode_tokens, encode_texts
+from flawmill.llm.byte_bpe import encode_texts
+from flawmill.llm.jaccard import JaccardJoin
 from flawmill.llm.licenses import LicenseScan
+from flawmill.llm.lm_scoring import score_documents
 from flawmill.llm.packing import Layout, pack_documents
+from flawmill.llm.repeats import find_repeats
 from flawmill.llm.tasks import stored
 from flawmill.llm.top_k import quantize, search_top_k
 from flawmill.llm.url_filter import build_rule_index, judge_urls
@@ -44,10 +47,32 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under models of four fifths of the corpus, chosen by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return score_documents(_texts(spark, data_dir), held_out)
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 50 bytes that an earlier one has, and a digest of the rest."""
+    return find_repeats(_texts(spark, data_dir), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing nine tenths of their three-word shingles."""
+    return JaccardJoin(words=3, threshold=0.9).components(_texts(spark, data_dir))
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    return decode_tokens(encode_texts(_texts(spark, data_dir), ranks), ranks).select(
+    return encode_texts(_texts(spark, data_dir), ranks, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -80,9 +80,16 @@ def conforming(schema: str | StructType) -> Callable[[pa.Table], pa.Table]:
     return lambda table: table.select(expected.names).cast(expected)
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly this name, whatever characters it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def documents_of(docs: DataFrame, with_others: bool = False) -> DataFrame:
+    """``doc_id`` and ``text``, and on request the whole row, but for its text, out of the way in ``others``."""
+    others = [F.struct("*").withField("text", F.left("text", F.lit(0))).alias("others")] if with_others else []
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
+
+
+def restored(rows: DataFrame, text: Column) -> DataFrame:
+    """The rows that :func:`documents_of` put aside, with ``text`` where they had one."""
+    row = F.col("others").withField("text", F.when(F.col("others.text").isNotNull(), text))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def with_fields(rows: DataFrame, fields: Column, names: Iterable[str]) -> DataFrame:

@@ -8,15 +8,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from flawmill.llm.kernels import bounded_slices, offsets_of, range_sums
+from flawmill.llm.kernels import bounded_slices, mix, offsets_of, positions_in, range_sums
 
 # Bytes of text that a task works on at once. A longer text is worked on whole.
 BATCH_BYTES = 4 << 20
 
-# Bytes of words and their ids that a task remembers.
-MEMO_BYTES = 32 << 20
+# Bytes of words and their ids that an encoder remembers.
+MEMO_BYTES = 64 << 20
+
+HASHED_BYTES = 1 << 16
+LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -73,18 +75,34 @@ def text_slices(texts: pa.Array, budget: int = BATCH_BYTES) -> Iterator[slice]:
     return bounded_slices(byte_lengths(texts), budget)
 
 
+def word_occurrences(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> tuple[pa.Array, np.ndarray]:
+    """The runs of characters between ASCII white space, with A-Z lower-cased on request, and each text's count."""
+    data, offsets = joined_bytes(texts), offsets_of(byte_lengths(texts))
+    in_word = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
+    continues = np.concatenate([[False], in_word])
+    continues[offsets] = False
+    opens, letters = in_word & ~continues[:-1], data[in_word]
+    if lower:
+        letters += (letters - np.uint8(ord("A")) < 26) * np.uint8(ord("a") - ord("A"))
+    lengths = np.diff(np.flatnonzero(opens[in_word]), append=len(letters))
+    return as_binaries(letters, lengths).view(pa.string()), np.diff(np.searchsorted(np.flatnonzero(opens), offsets))
+
+
 def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """The runs of characters between ASCII white space, with A-Z lower-cased on request. Null has no words."""
-    whole = (texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts).fill_null("")
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(whole) if lower else whole)
-    flat = parts.flatten()
-    is_word = numbers(pc.binary_length(flat)) > 0
-    return Words.of(flat if is_word.all() else flat.filter(is_word), range_sums(is_word, list_lengths(parts)))
+    return Words.of(*word_occurrences(texts, lower))
 
 
-def word_hashes(vocabulary: pa.Array) -> np.ndarray:
-    words = numbers(vocabulary.cast(pa.large_binary()))
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, made of its length and of its bytes, eight at a time."""
+    hashes = np.empty(len(words), np.uint64)
+    for part in bounded_slices(byte_lengths(words), HASHED_BYTES):
+        lengths, data = byte_lengths(words[part]), np.pad(joined_bytes(words[part]), (0, 8))
+        eights, counts = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)), lengths // 8 + 1
+        skipped = 8 * positions_in(0, counts)
+        left = np.repeat(lengths, counts) - skipped
+        chunks = eights[np.repeat(offsets_of(lengths)[:-1], counts) + skipped] & LOW_BYTES[np.minimum(left, 8)]
+        hashes[part] = np.add.reduceat(mix(chunks ^ mix(left + 1)), offsets_of(counts)[:-1])
+    return hashes
 
 
 class WordEncoder:
@@ -107,7 +125,7 @@ class WordEncoder:
         new = vocabulary.filter(places < 0)
         if len(new):
             places[places < 0] = len(self._words) + np.arange(len(new))
-            self._words = pa.concat_arrays([self._words, new])
             self._tokens = pa.concat_arrays([self._tokens, self._encode(new)])
+            self._words = pa.concat_arrays([self._words, new])
         tokens = self._tokens.take(places).take(words.ids)
         return as_lists(tokens.flatten(), range_sums(list_lengths(tokens), words.counts))

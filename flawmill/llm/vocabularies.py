@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -32,3 +33,15 @@ def broadcast_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
         return spark.sparkContext.broadcast(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def loaded_per_worker[T](spark: SparkSession, path: str, load: Callable[[bytes], T]) -> Callable[[], T]:
+    """A function for tasks that returns ``load`` of the file's content. A worker keeps it from one task to the next."""
+    content, cell = broadcast_file(spark, path), spark.sparkContext.broadcast([])
+
+    def loaded() -> T:
+        if not cell.value:
+            cell.value.append(load(content.value))
+        return cell.value[0]
+
+    return loaded
