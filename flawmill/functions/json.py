@@ -2,42 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flawmill.functions.arrays import bind
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Spark reads any JSON value as a string, so these fit every object and every list.
+ANY_OBJECT, ANY_LIST = "struct<any: string>", "array<string>"
 
 
 def strict_json(text: Column | str, schema: str) -> Column:
     """The text as a value of ``schema``, or null unless it is exactly one complete JSON value of that shape.
 
     ``from_json`` alone keeps the first part of a cut value, ignores whatever follows a complete one, and takes
-    an object for a list of one. Inside an envelope each of these becomes an error that can be seen.
+    an object for a list of one. Inside an envelope each of these can be seen. The envelope is read as a map of two
+    entries, and the second is named by the text's digest. A text can neither add an entry unseen nor forge that one.
     """
+    seal = F.md5(text)
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}')),
-        f"items array<{schema}>, complete boolean, unreadable string",
-        _STRICT,
-    )
-    return bind(
-        envelope,
-        lambda parsed: F.when(
-            parsed["complete"] & parsed["unreadable"].isNull() & (F.size(parsed["items"]) == 1), parsed["items"][0]
-        ),
+        F.concat(F.lit('{"entries":{"":['), text, F.lit('],"'), seal, F.lit('":[]}}')),
+        f"entries map<string, array<{schema}>>, unreadable string",
+        _STRICT | {"columnNameOfCorruptRecord": "unreadable"},
     )
 
+    def opened(parsed: Column) -> Column:
+        values = F.get(F.map_values(parsed["entries"]), 0)
+        is_sealed = F.map_keys(parsed["entries"]) == F.array(F.lit(""), seal)
+        return F.when(is_sealed & parsed["unreadable"].isNull() & (F.size(values) == 1), values[0])
+
+    return bind(envelope, opened)
+
+
+def json_object(text: Column | str, schema: str) -> Column:
+    """Exactly one complete JSON object as a struct, or else null. A field of the wrong type is null on its own."""
+    partly = F.when(strict_json(text, ANY_OBJECT).isNotNull(), F.from_json(text, schema, _STRICT))
+    return F.coalesce(strict_json(text, schema), partly)
+
+
+def items_schema(fields: Sequence[str]) -> str:
+    return f"array<struct<{', '.join(f'{name}: string' for name in fields)}>>"
+
+
+def json_items(text: Column | str, fields: Sequence[str]) -> Column:
+    """Exactly one complete JSON list as structs of text ``fields``, or else null."""
+    mixed = mixed_items(text, "$", strict_json(text, ANY_LIST), fields)
+    return F.coalesce(strict_json(text, items_schema(fields)), mixed)
+
 
-def variant_of_type(value: Column, data_type: str) -> Column:
-    """A variant as ``data_type`` if it already is one: the string "1" and the number 1.0 are no integers."""
-    return F.when(F.schema_of_variant(value) == data_type.upper(), value.try_cast(data_type))
+def mixed_items(text: Column | str, path: str, items: Column, fields: Sequence[str]) -> Column:
+    """The ``fields`` of each of the ``items`` of the list at ``path``; null for an item that is no object."""
 
+    def field(place: Column, name: str) -> Column:
+        return F.call_function("get_json_object", text, F.format_string(f"{path}[%d].{name}", place)).alias(name)
 
-def text_field(value: Column, name: str) -> Column:
-    """A field of a variant object as text; null if it is missing or the value is no object."""
-    return F.try_variant_get(value, f"$.{name}", "string")
+    return F.transform(items, lambda _, place: F.struct(*(field(place, name) for name in fields)))

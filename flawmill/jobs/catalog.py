@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawmill.functions.time import ReportWindow
 from flawmill.jobs.together import run_together
 from flawmill.operators.catalog.alerts import sync_alerts
 from flawmill.operators.catalog.silver import RETIRED_COLUMNS, SILVER_SCHEMA, WEAKNESS_KEY, audit_silver, to_silver
@@ -17,19 +19,21 @@ from flawmill.operators.catalog.snapshots import (
     bronze_changes,
     bronze_changes_in_order,
     catalogs_of,
-    fetched_documents,
     newest_records,
     of_catalogs,
 )
-from flawmill.operators.catalog.sync import completed_fetches, fetches_to_land, gate_fetches, sync_state
+from flawmill.operators.catalog.sync import Gated, gate_fetches
 from flawmill.operators.merge import changes_by_content
 from flawmill.operators.relational import side_by_side, spread
+from flawmill.operators.reports.catalog import dashboard
+from flawmill.sources.archives import extract_zip_xml, inspect_zips
 from flawmill.sources.catalog_xml import shred_documents
 from flawmill.sources.files import clean_path, scan_payloads
-from flawmill.sources.landing import land_snapshots, read_landed
-from flawmill.sources.scratch import materialize
-from flawmill.sources.store import StoredTable
-from flawmill.sources.tables import SCHEMAS, read_files
+from flawmill.sources.landing import VERSION_KEY, land_snapshots, read_landed
+from flawmill.sources.scratch import materialize, short_lived_scratch
+from flawmill.sources.store import StoredTable, save_table, table_folder
+from flawmill.sources.tables import SCHEMAS, read_files, scan_table
+from flawmill.sources.xml_pieces import split_documents
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +64,9 @@ class CatalogTables:
     def __init__(self, spark: SparkSession, bronze: str, silver: str = "") -> None:
         self.bronze = StoredTable(spark, bronze, SCHEMAS["weakness_bronze"], WEAKNESS_KEY)
         self.silver = silver_table(spark, silver_location(bronze, silver))
-        self.ledger = StoredTable(spark, _beside(bronze, "ledger"), LEDGER_SCHEMA, ["fetch_id"])
-        self.alerts = StoredTable(spark, _beside(bronze, "alerts"), key=["fetch_id"])
-        self.landing = _beside(bronze, "landing")
+        self.ledger = StoredTable(spark, _beside(bronze, "ledger"), LEDGER_SCHEMA, ["fetch_id"], ["catalog_id"])
+        self.alerts = StoredTable(spark, _beside(bronze, "alerts"), None, ["fetch_id"], ["catalog_id"])
+        self.landing = table_folder(spark, _beside(bronze, "landing"))
 
     def overview(self) -> DataFrame:
         """Every bronze row's title, description and lineage, with its search text if silver has the row."""
@@ -80,7 +84,7 @@ def refresh_catalog(spark: SparkSession, source: str, bronze: str, silver: str =
     Tables that do not exist yet are created.
     """
     tables = CatalogTables(spark, bronze, silver)
-    apply_fetches(spread(read_files(spark, source, "catalog_fetches")), tables)
+    apply_fetches(read_files(spark, source, "catalog_fetches"), tables)
     return report_counts(tables)
 
 
@@ -90,34 +94,70 @@ def apply_fetches(fetches: DataFrame, tables: CatalogTables, whole_silver: bool
     The ledger is written last and every step before it can be repeated without effect, so a run that stops
     anywhere is finished by the next. Without ``whole_silver`` only the fetched catalogs are compared with silver.
     """
-    gated = materialize(judge_new_fetches(fetches, tables))
-    if gated.isEmpty():
-        if whole_silver and tables.bronze.version():
-            sync_silver(tables)
-        return False
-
-    def merge() -> DataFrame:
-        shredded = materialize(shred_documents(fetched_documents(completed_fetches(fetches, gated))))
-        tables.bronze.apply(bronze_changes_in_order(tables.bronze.read(), accepted_records(shredded)))
-        sync_silver(tables, None if whole_silver else catalogs_of(gated))
-        return shredded.select("fetch_id", F.col("xml_error").alias("reject_reason")).dropna()
-
-    rejected, _, _ = run_together(
-        fetches.sparkSession,
-        merge,
-        lambda: land_snapshots(fetched_documents(fetches_to_land(fetches, gated)), tables.landing),
-        lambda: tables.alerts.insert_new(sync_alerts(gated)),
-    )
-    record_fetches(gated.join(rejected, "fetch_id", "left"), tables)
+    spark = fetches.sparkSession
+    with short_lived_scratch(spark):
+        gated = judge_new_fetches(fetches, tables, extract_zip_xml)
+        if gated.fetches.isEmpty():
+            if whole_silver and tables.bronze.version():
+                sync_silver(tables)
+            return False
+
+        def merge() -> DataFrame:
+            shredded = materialize(shred_documents(spread(gated.documents())))
+            records = accepted_records(shredded)
+            tables.bronze.apply(bronze_changes_in_order(tables.bronze.read(around=records), records))
+            sync_silver(tables, None if whole_silver else catalogs_of(gated.fetches))
+            return shredded.select("fetch_id", F.col("xml_error").alias("reject_reason")).dropna()
+
+        rejected, _, _ = run_together(
+            spark,
+            merge,
+            lambda: land_snapshots(gated.documents(), tables.landing),
+            lambda: tables.alerts.insert_new(sync_alerts(gated.fetches)),
+        )
+        record_fetches(gated.fetches.join(rejected, "fetch_id", "left"), tables)
     return True
 
 
-def judge_new_fetches(fetches: DataFrame, tables: CatalogTables) -> DataFrame:
+def judge_new_fetches(
+    fetches: DataFrame, tables: CatalogTables, unzip: Callable[[DataFrame], DataFrame] = inspect_zips
+) -> Gated:
     """Gate the fetches that are not in the ledger yet, starting from the saved sync state."""
-    if not tables.ledger.version():
-        return gate_fetches(fetches)
-    ledger = tables.ledger.read()
-    return gate_fetches(fetches.join(ledger, "fetch_id", "left_anti"), sync_state(ledger))
+    return gate_fetches(fetches, tables.ledger.read(around=fetches) if tables.ledger.version() else None, unzip)
+
+
+def rebuild_catalog(spark: SparkSession, landing: str, bronze: str, silver: str = "") -> dict[str, int]:
+    """Build bronze afresh from the landing store alone, bring silver in step, and report the counts.
+
+    Every landed version is merged once, in the order of its fetch. The files that are refused are listed with their
+    reason in the table beside bronze that ends in ``_refused``.
+    """
+    tables = CatalogTables(spark, bronze, silver)
+    with short_lived_scratch(spark):
+        shredded = materialize(shred_documents(spread(read_landed(spark, landing))))
+        refused = shredded.select(*VERSION_KEY, "fetch_id", F.col("xml_error").alias("reject_reason")).dropna()
+        refused = save_table(refused, _beside(bronze, "refused"))
+        records = accepted_records(shredded)
+        tables.bronze.replace(bronze_changes_in_order(tables.bronze.read().limit(0), records))
+        sync_silver(tables)
+        return {"parsed_records": records.count(), "refused_files": refused.count(), **report_counts(tables)}
+
+
+def catalog_dashboard(spark: SparkSession, bronze: str, silver: str, window: ReportWindow) -> DataFrame:
+    """The daily figures of the stored bronze and silver tables, as they are now."""
+    return dashboard(open_table(spark, bronze), open_table(spark, silver_location(bronze, silver)), window)
+
+
+def audit_catalogs(spark: SparkSession, bronze: str, silver: str = "") -> DataFrame:
+    """Per catalog: the rows of the stored bronze and silver tables, and the silver rows that must not be indexed."""
+    return audit_silver(open_table(spark, bronze), open_table(spark, silver_location(bronze, silver)), ["catalog_id"])
+
+
+def open_table(spark: SparkSession, location: str, exclude: Sequence[str] = ()) -> DataFrame:
+    """A stored table by its path, or any table of the session's catalog by its name, without some columns."""
+    table = StoredTable(spark, location)
+    table.register()
+    return scan_table(spark, table.name, exclude) if table.name else table.read().drop(*exclude)
 
 
 def record_fetches(gated: DataFrame, tables: CatalogTables) -> None:
@@ -128,16 +168,20 @@ def record_fetches(gated: DataFrame, tables: CatalogTables) -> None:
 
 
 def merge_xml(spark: SparkSession, xml_path: str, version_id: str, bronze: str, catalog_id: int = 1) -> dict[str, int]:
-    """Merge one snapshot into bronze. The XML files at ``xml_path`` are, together, the whole catalog."""
+    """Merge snapshots from XML files into bronze. A catalog's files at ``xml_path`` are, together, all of it.
+
+    Files in a folder named like ``catalog_id=7`` belong to that catalog, and all others to ``catalog_id``.
+    """
     if not (version_id or "").strip():
         raise ValueError("version_id must not be blank")
+    in_folder = F.regexp_extract("path", r"/catalog_id=(-?\d+)/", 1).try_cast("bigint")
     documents = scan_payloads(spark, xml_path).select(
-        F.lit(catalog_id).cast("bigint").alias("catalog_id"),
+        F.coalesce(in_folder, F.lit(catalog_id)).alias("catalog_id"),
         F.lit(version_id).alias("version_id"),
         F.lit(datetime.now(timezone.utc)).alias("fetched_at"),
         F.col("content").alias("xml"),
     )
-    return merge_documents(documents, CatalogTables(spark, bronze))
+    return merge_documents(split_documents(documents).hint("rebalance"), CatalogTables(spark, bronze))
 
 
 def merge_landed(spark: SparkSession, version_id: str, bronze: str, catalog_id: int = 1) -> dict[str, int]:
@@ -149,7 +193,8 @@ def merge_landed(spark: SparkSession, version_id: str, bronze: str, catalog_id:
 
 def merge_newest(fetches: DataFrame, tables: CatalogTables) -> dict[str, int]:
     """Merge each catalog's newest usable snapshot into bronze, whatever the gate would say."""
-    return _merge_records(newest_records(fetches), tables)
+    with short_lived_scratch(fetches.sparkSession):
+        return _merge_records(newest_records(fetches), tables)
 
 
 def merge_documents(documents: DataFrame, tables: CatalogTables) -> dict[str, int]:
@@ -157,12 +202,13 @@ def merge_documents(documents: DataFrame, tables: CatalogTables) -> dict[str, in
 
     If a snapshot is malformed, is empty or repeats an ID, this raises and bronze stays as it was.
     """
-    shredded = materialize(shred_documents(documents))
-    repeated = F.when(F.count("*") > 1, "duplicate_id")
-    faults = shredded.groupBy(*WEAKNESS_KEY).agg(F.coalesce(F.min("xml_error"), repeated).alias("reason"))
-    if fault := faults.dropna(subset="reason").first():
-        raise ValueError(f"the snapshot of catalog {fault.catalog_id} is refused: {fault.reason}")
-    return _merge_records(accepted_records(shredded), tables)
+    with short_lived_scratch(documents.sparkSession):
+        shredded = materialize(shred_documents(documents))
+        repeated = F.when(F.count("*") > 1, "duplicate_id")
+        faults = shredded.groupBy(*WEAKNESS_KEY).agg(F.coalesce(F.min("xml_error"), repeated).alias("reason"))
+        if fault := faults.dropna(subset="reason").first():
+            raise ValueError(f"the snapshot of catalog {fault.catalog_id} is refused: {fault.reason}")
+        return _merge_records(accepted_records(shredded), tables)
 
 
 def transform_silver(spark: SparkSession, bronze: str, silver: str = "") -> dict[str, int]:
@@ -180,7 +226,7 @@ def sync_silver(tables: CatalogTables, catalogs: DataFrame | None = None) -> Non
     tables.bronze.require()
     if catalogs is None:
         tables.silver.reset_if_retired(RETIRED_COLUMNS)
-    bronze, silver = tables.bronze.read(), tables.silver.read()
+    bronze, silver = tables.bronze.read(around=catalogs), tables.silver.read(around=catalogs)
     if catalogs is not None:
         bronze, silver = of_catalogs(bronze, catalogs), of_catalogs(silver, catalogs)
     tables.silver.apply(changes_by_content(silver, to_silver(bronze), WEAKNESS_KEY))
@@ -194,7 +240,7 @@ def report_counts(tables: CatalogTables) -> dict[str, int]:
 
 
 def _merge_records(records: DataFrame, tables: CatalogTables) -> dict[str, int]:
-    tables.bronze.apply(bronze_changes(tables.bronze.read(), records))
+    tables.bronze.apply(bronze_changes(tables.bronze.read(around=records), records))
     parsed, stored = F.count("*").alias("parsed_records"), F.count("*").alias("bronze_count")
     counts = side_by_side(records.agg(parsed), tables.bronze.read().agg(stored)).first().asDict()
     log.info("merged into %s: %s", tables.bronze.path, counts)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flawmill.jobs.together import run_together
+from flawmill.operators.intake.fields import field_report, infer_fields, schema_of
 from flawmill.operators.intake.requests import ingest_scripts
 from flawmill.operators.intake.workspaces import (
     FILE_SCHEMA,
@@ -15,19 +17,22 @@ from flawmill.operators.intake.workspaces import (
     winning_writes,
 )
 from flawmill.operators.relational import spread
-from flawmill.sources.dataset import parse_samples, scan_json_dataset, scan_lines
+from flawmill.session import setting
+from flawmill.sources.dataset import parse_objects, parse_samples, scan_lines
 from flawmill.sources.files import child, clean_path
-from flawmill.sources.scratch import materialize
+from flawmill.sources.scratch import materialize, short_lived_scratch
 from flawmill.sources.store import StoredTable, save_table
 from flawmill.sources.tables import read_files
 
+_WORKSPACE_OF_PATH = "substring_index(path, '/', 2)"
+
 
 class WorkspaceStore:
     """The current ``files`` by path, the paths that each upload wrote, and the ``rejected`` uploads."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         root = clean_path(root, "store location")
-        self.files = StoredTable(spark, child(root, "files"), FILE_SCHEMA, ["path"])
+        self.files = StoredTable(spark, child(root, "files"), FILE_SCHEMA, ["path"], [_WORKSPACE_OF_PATH])
         self.written = StoredTable(
             spark, child(root, "written"), "request_id bigint, member_no int, path string", ["request_id", "member_no"]
         )
@@ -37,14 +42,15 @@ class WorkspaceStore:
 
     def add_uploads(self, requests: DataFrame) -> None:
         """Unpack uploads into the store. Neither their order nor loading one twice changes the outcome."""
-        unpacked = materialize(unpack_uploads(requests))
         refused = F.col("reject_reason").isNotNull()
-        run_together(
-            requests.sparkSession,
-            lambda: self.files.upsert(winning_writes(unpacked, self.files.read())),
-            lambda: self.written.insert_new(unpacked.where(~refused)),
-            lambda: self.rejected.insert_new(unpacked.where(refused)),
-        )
+        with short_lived_scratch(requests.sparkSession):
+            unpacked = materialize(unpack_uploads(requests))
+            run_together(
+                requests.sparkSession,
+                lambda: self.files.upsert(winning_writes(unpacked, self.files.read(around=unpacked))),
+                lambda: self.written.insert_new(unpacked.where(~refused)),
+                lambda: self.rejected.insert_new(unpacked.where(refused)),
+            )
 
     def add_drafts(self, requests: DataFrame) -> None:
         """Keep each workspace's latest accepted script as its working copy."""
@@ -84,4 +90,23 @@ def load_dataset(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 def load_json_lines(spark: SparkSession, source: str, target: str, schema: str = "") -> DataFrame:
     """Load a folder of any JSON-lines files into a table, inferring the schema if none is given."""
-    return save_table(scan_json_dataset(spark, source, schema), target)
+    lines = scan_lines(spark, source)
+    return _store_objects(lines, StructType.fromDDL(schema) if schema else schema_of(infer_fields(lines)), target)
+
+
+def describe_json_lines(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load a folder of JSON-lines files with an inferred schema, and report its fields and how often each is filled."""
+    return load_and_describe(scan_lines(spark, source), target)
+
+
+def load_and_describe(lines: DataFrame, target: str) -> DataFrame:
+    """:func:`describe_json_lines` for a table of ``json_line`` values."""
+    fields = infer_fields(lines)
+    _store_objects(lines, schema_of(fields), target)
+    return field_report(fields)
+
+
+def _store_objects(lines: DataFrame, schema: StructType, target: str) -> DataFrame:
+    # JSON has names that differ only in case.
+    with setting(lines.sparkSession, "spark.sql.caseSensitive", "true"):
+        return save_table(parse_objects(lines, schema), target)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawmill.functions.arrays import computed_once
-from flawmill.functions.json import strict_json, text_field
+from flawmill.functions.arrays import bind, computed_once
+from flawmill.functions.json import ANY_LIST, items_schema, json_items, mixed_items, strict_json
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
 
 
@@ -28,25 +28,31 @@ def observed_examples(weaknesses: DataFrame) -> DataFrame:
 
 def mapping_notes(weaknesses: DataFrame) -> DataFrame:
     """One row per reason, numbered from 1. Notes without reasons give one row numbered 0, and empty notes none."""
-    schema = "struct<usage: string, rationale: string, comments: string, reasons: variant>"
-    texts = ["usage", "rationale", "comments"]
-    has_reasons = F.col("reasons").isNotNull() & ~F.is_variant_null("reasons")
+    column, texts, fields = "vulnerability_mapping_notes", ["usage", "rationale", "comments"], ["type", "value"]
+    schema = "struct<usage: string, rationale: string, comments: string, reasons: {}>".format
+
+    def with_reasons(notes: Column, reasons: Column) -> Column:
+        parts = [*(notes[name].alias(name) for name in texts), notes["reasons"].isNotNull().alias("listed")]
+        return F.when(notes.isNotNull(), F.struct(*parts, reasons.alias("reasons")))
+
+    usual = bind(strict_json(column, schema(items_schema(fields))), lambda notes: with_reasons(notes, notes["reasons"]))
+    mixed = mixed_items(column, "$.reasons", F.from_json(column, schema(ANY_LIST))["reasons"], fields)
+    unusual = bind(strict_json(column, schema("string")), lambda notes: with_reasons(notes, mixed))
     return (
-        weaknesses.withColumn("notes", computed_once(strict_json("vulnerability_mapping_notes", schema)))
+        weaknesses.withColumn("notes", computed_once(F.coalesce(usual, unusual)))
         .select(*WEAKNESS_KEY, "notes.*")
-        .where(F.coalesce(*texts).isNotNull() | has_reasons)
-        .select("*", F.posexplode_outer(F.col("reasons").try_cast("array<variant>")).alias("pos", "reason"))
+        .where(F.coalesce(*texts).isNotNull() | F.col("listed"))
+        .select("*", F.posexplode_outer("reasons").alias("pos", "reason"))
         .select(
             *WEAKNESS_KEY,
             F.coalesce(F.col("pos") + 1, F.lit(0)).alias("reason_no"),
             *texts,
-            text_field(F.col("reason"), "type").alias("reason_type"),
-            text_field(F.col("reason"), "value").alias("reason_value"),
+            *(F.col("reason")[name].alias(f"reason_{name}") for name in fields),
         )
     )
 
 
 def _items(weaknesses: DataFrame, column: str, *fields: str) -> DataFrame:
     """One row per item of a JSON list, with its place ``pos`` from 0 and the named fields."""
-    items = weaknesses.select(*WEAKNESS_KEY, F.posexplode(strict_json(column, "array<variant>")).alias("pos", "item"))
-    return items.select(*WEAKNESS_KEY, "pos", *[text_field(F.col("item"), name).alias(name) for name in fields])
+    items = weaknesses.select(*WEAKNESS_KEY, F.posexplode(json_items(column, fields)).alias("pos", "item"))
+    return items.select(*WEAKNESS_KEY, "pos", "item.*")

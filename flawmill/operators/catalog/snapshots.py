@@ -9,33 +9,29 @@ from flawmill.functions.time import format_iso_time
 from flawmill.operators.catalog.silver import CONTENT_COLUMNS, WEAKNESS_KEY
 from flawmill.operators.catalog.sync import FETCH_ORDER, version_id
 from flawmill.operators.merge import changes_by_marker
-from flawmill.operators.relational import deal, latest_per_key, once_per_value, salted_join
+from flawmill.operators.relational import latest_per_key, once_per_value, salted_join
 from flawmill.operators.sequences import with_position
 from flawmill.sources.archives import extract_zip_xml
 from flawmill.sources.catalog_xml import check_documents, shred_documents
 from flawmill.sources.scratch import materialize
+from flawmill.sources.xml_pieces import document_bytes
 
 MODIFIED = "content_history_last_modified"
-
-
-def fetched_documents(fetches: DataFrame) -> DataFrame:
-    """The ``xml`` and ``version_id`` of every fetch that brought an XML member."""
-    return _unzipped(_archives(fetches))
+LARGE_ARCHIVE_BYTES = 1 << 20
 
 
 def validate_snapshots(fetches: DataFrame) -> DataFrame:
     """One row per fetch, with its XML member and the ``reject_reason`` if it is not safe to merge."""
 
     def check(archives: DataFrame) -> DataFrame:
-        documents = extract_zip_xml(deal(archives, "digest"))
-        return check_documents(documents.withColumn("xml_bytes", F.octet_length("xml").cast("bigint")))
+        return check_documents(extract_zip_xml(archives).withColumn("xml_bytes", document_bytes()))
 
     failed = F.col("error_type").isNotNull()
     payloads = fetches.select(
         "fetch_id", "catalog_id", "error_type", F.when(~failed, F.col("payload")).alias("payload")
     )
     reason = F.coalesce(F.when(failed, "fetch_error"), "zip_error", "xml_error").alias("reject_reason")
-    checked = once_per_value(payloads, ["payload"], check)
+    checked = once_per_value(payloads, ["payload"], check, use_all_cores=True)
     return checked.select("fetch_id", "catalog_id", "member", "xml_bytes", "records", reason)
 
 
@@ -46,7 +42,7 @@ def accepted_records(shredded: DataFrame) -> DataFrame:
 
 def snapshot_records(fetches: DataFrame) -> DataFrame:
     """One row per weakness of every usable fetch. Most polls repeat a payload, and each payload is parsed once."""
-    return once_per_value(_archives(fetches), ["payload"], lambda archives: _parsed(deal(archives, "digest")))
+    return once_per_value(_archives(fetches), ["payload"], _parsed, use_all_cores=True)
 
 
 def newest_records(fetches: DataFrame) -> DataFrame:
@@ -55,8 +51,11 @@ def newest_records(fetches: DataFrame) -> DataFrame:
     Nearly always that is its latest fetch, so earlier ones are parsed only for the catalogs where it is not.
     """
     headers = fetches.where(F.col("error_type").isNull()).select("catalog_id", *FETCH_ORDER)
-    latest = _records_of(fetches, latest_per_key(headers, ["catalog_id"], FETCH_ORDER))
-    earlier = _records_of(fetches, salted_join(headers, catalogs_of(latest), ["catalog_id"], "left_anti"))
+    latest = _records_of(fetches, materialize(latest_per_key(headers, ["catalog_id"], FETCH_ORDER).select("fetch_id")))
+    unserved = materialize(salted_join(headers, catalogs_of(latest), ["catalog_id"], "left_anti").select("fetch_id"))
+    if unserved.isEmpty():
+        return latest
+    earlier = _records_of(fetches, unserved)
     fallbacks = latest_per_key(earlier, ["catalog_id"], FETCH_ORDER)
     return latest.unionByName(earlier.join(fallbacks, "fetch_id", "left_semi"))
 
@@ -139,12 +138,14 @@ def _unzipped(archives: DataFrame) -> DataFrame:
 
 
 def _parsed(archives: DataFrame) -> DataFrame:
-    return accepted_records(shred_documents(_unzipped(archives)))
+    """A small archive is parsed where it is unzipped. The pieces of a large one are dealt out first."""
+    is_large = F.octet_length("payload") > LARGE_ARCHIVE_BYTES
+    dealt = _unzipped(archives.where(is_large)).hint("rebalance")
+    return accepted_records(shred_documents(_unzipped(archives.where(~is_large)).union(dealt)))
 
 
-def _records_of(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
-    # Once the IDs are stored, Spark knows their size and can broadcast them instead of shuffling the payloads.
-    ids = materialize(chosen.select("fetch_id"))
+def _records_of(fetches: DataFrame, ids: DataFrame) -> DataFrame:
+    # The IDs are stored, so Spark knows their size and can broadcast them instead of shuffling the payloads.
     return materialize(_parsed(_archives(fetches.join(ids, "fetch_id", "left_semi"))))
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.text import is_switched_on, mask_url, or_empty, strip
-from flawmill.operators.relational import latest_per_key, salted_join
-from flawmill.operators.sequences import with_previous
+from flawmill.operators.relational import Lookup, latest_per_key, salted_join, spread
+from flawmill.operators.sequences import Ranges
 from flawmill.sources.archives import inspect_zips
 from flawmill.sources.landing import VERSION_KEY
-from flawmill.sources.scratch import checkpoint
+from flawmill.sources.scratch import checkpoint, materialize
 
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 COMPLETED, SKIPPED, FAILED = "completed", "skipped", "failed"
@@ -22,27 +25,22 @@ def version_id() -> Column:
     return F.substring(F.sha2(headers, 256), 1, 16).alias("version_id")
 
 
-def inspect_fetches(fetches: DataFrame) -> DataFrame:
-    """Reduce each fetch to what the gate needs: its version, its force flag and whether its zip holds XML."""
-    return inspect_zips(
-        fetches.select(
-            "fetch_id",
-            "catalog_id",
-            "fetched_at",
-            "trigger_type",
-            "last_modified",
-            "error_type",
-            "error_message",
-            version_id(),
-            is_switched_on("force_flag").alias("forced"),
-            mask_url("source_url").alias("masked_url"),
-            "payload",
-        )
-    )
+class Gated(NamedTuple):
+    """The ``status`` and ``reason`` of every fetch, and what was ``unzipped`` of the payloads that had to be opened."""
+
+    fetches: DataFrame
+    unzipped: DataFrame
+
+    def documents(self) -> DataFrame:
+        """The unzipped rows of the completed fetches, if the gate was run with ``extract_zip_xml``."""
+        completed = self.fetches.where(F.col("status") == COMPLETED).select(*VERSION_KEY, *FETCH_ORDER)
+        return self.unzipped.select("fetch_id", "xml", "piece").join(completed, "fetch_id")
 
 
-def gate_fetches(fetches: DataFrame, state: DataFrame | None = None) -> DataFrame:
-    """The ``status`` and ``reason`` of every fetch, continuing from a saved ``state`` if there is one.
+def gate_fetches(
+    fetches: DataFrame, ledger: DataFrame | None = None, unzip: Callable[[DataFrame], DataFrame] = inspect_zips
+) -> Gated:
+    """Judge the fetches that the ``ledger`` lacks, continuing from its state.
 
     A fetch is skipped if it is not forced and has the version of its catalog's last completed fetch. That looks
     sequential, but a sound fetch is skipped only when it repeats that very version. So the version in force is
@@ -50,18 +48,22 @@ def gate_fetches(fetches: DataFrame, state: DataFrame | None = None) -> DataFram
 
     A fetch that turns up after a later one was completed is skipped as superseded: it would roll the catalog back.
     """
-    sound = F.col("error_type").isNull() & F.col("zip_error").isNull()
-    inspected = checkpoint(inspect_fetches(fetches))
-    if state is None:
-        polls = inspected.withColumns({"saved_version": F.lit(None).cast("string"), "late": F.lit(False)})
+    headers = _headers(fetches)
+    if ledger is None:
+        polls = headers.withColumns({"saved_version": F.lit(None).cast("string"), "late": F.lit(False)})
     else:
-        saved = state.select(
+        new = headers.join(ledger, "fetch_id", "left_anti")
+        saved = sync_state(ledger).select(
             "catalog_id", F.col("version_id").alias("saved_version"), F.struct(*FETCH_ORDER).alias("saved_at")
         )
         late = F.coalesce(F.struct(*FETCH_ORDER) < F.col("saved_at"), F.lit(False))
-        polls = salted_join(inspected, saved, ["catalog_id"]).withColumn("late", late).drop("saved_at")
-    takes_force = F.when(sound & ~F.col("late"), F.col("version_id"))
-    polls = with_previous(polls, ["catalog_id"], FETCH_ORDER, takes_force, "in_force")
+        polls = checkpoint(salted_join(new, saved, ["catalog_id"]).withColumn("late", late).drop("saved_at"))
+    ranged = Ranges(polls, ["catalog_id"], FETCH_ORDER)
+    unzipped = _unzip_deciding(fetches, ranged, unzip)
+
+    opened = unzipped.select("fetch_id", "member", "zip_error").distinct()
+    takes_force = F.when(F.col("member").isNotNull(), F.col("version_id"))
+    judged = ranged.with_previous(ranged.rows.join(opened, "fetch_id", "left"), takes_force, "in_force")
     unchanged = ~F.col("forced") & (F.col("version_id") == F.coalesce("in_force", "saved_version"))
     reason = (
         F.when(F.col("error_type").isNotNull(), "fetch_error")
@@ -71,18 +73,7 @@ def gate_fetches(fetches: DataFrame, state: DataFrame | None = None) -> DataFram
     )
     harmless = reason.isin("source_unchanged", "superseded")
     status = F.when(reason.isNull(), COMPLETED).when(harmless, SKIPPED).otherwise(FAILED)
-    return polls.select(*inspected.drop("zip_error").columns, status.alias("status"), reason.alias("reason"))
-
-
-def completed_fetches(fetches: DataFrame, gated: DataFrame) -> DataFrame:
-    """The fetches that the gate let through."""
-    return fetches.join(gated.where(F.col("status") == COMPLETED), "fetch_id", "left_semi")
-
-
-def fetches_to_land(fetches: DataFrame, gated: DataFrame) -> DataFrame:
-    """The last completed fetch of each catalog version. Chosen from the headers, so no other payload is unzipped."""
-    last = latest_per_key(gated.where(F.col("status") == COMPLETED), VERSION_KEY, FETCH_ORDER)
-    return fetches.join(last, "fetch_id", "left_semi")
+    return Gated(materialize(judged.select(*headers.columns, status.alias("status"), reason.alias("reason"))), unzipped)
 
 
 def sync_state(ledger: DataFrame) -> DataFrame:
@@ -90,3 +81,43 @@ def sync_state(ledger: DataFrame) -> DataFrame:
     return latest_per_key(ledger.where(F.col("status") == COMPLETED), ["catalog_id"], FETCH_ORDER).select(
         "catalog_id", "version_id", "last_modified", *FETCH_ORDER, "trigger_type", "run_id"
     )
+
+
+def _headers(fetches: DataFrame) -> DataFrame:
+    return fetches.select(
+        "fetch_id",
+        "catalog_id",
+        "fetched_at",
+        "trigger_type",
+        "last_modified",
+        "error_type",
+        "error_message",
+        version_id(),
+        is_switched_on("force_flag").alias("forced"),
+        mask_url("source_url").alias("masked_url"),
+    )
+
+
+def _unzip_deciding(fetches: DataFrame, polls: Ranges, unzip: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Open only the payloads that the headers leave in doubt.
+
+    Of a run of polls with one version, those are the forced ones and the first, unless the catalog has only
+    repeated its saved version. The rest matter only if the first turns out to be damaged.
+    """
+
+    def opened(chosen: DataFrame) -> DataFrame:
+        return unzip(spread(Lookup(chosen.select("fetch_id"), ["fetch_id"]).keep(payloads)))
+
+    payloads, in_order = fetches.select("fetch_id", "payload"), polls.window()
+    version, previous = F.col("version_id"), F.lag("version_id").over(in_order)
+    run = F.last(F.when(~version.eqNullSafe(previous), F.col("fetch_id")), ignorenulls=True).over(in_order)
+    live = polls.rows.where(F.col("error_type").isNull() & ~F.col("late")).withColumn("run", run)
+    is_first = F.col("fetch_id") == F.col("run")
+    news = live.where(~version.eqNullSafe(F.col("saved_version"))).select("catalog_id").distinct()
+    openers = live.where(is_first).join(news, "catalog_id", "left_semi")
+    first = materialize(opened(openers.unionByName(live.where("forced"))))
+
+    damaged = first.where(F.col("zip_error").isNotNull()).select(F.col("fetch_id").alias("run"))
+    if damaged.isEmpty():
+        return first
+    return first.union(materialize(opened(live.where(~is_first & ~F.col("forced")).join(damaged, "run", "left_semi"))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +23,8 @@ def spread(scan: DataFrame) -> DataFrame:
 
     Meant for the input of costly per-row work, before any shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() <= cores:
-        return scan.repartition(cores)
+    if scan.isStreaming or _is_small(scan):
+        return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
     return scan
 
 
@@ -38,15 +38,24 @@ def deal(rows: DataFrame, unique: str) -> DataFrame:
     return rows.repartition(int(tasks), unique)
 
 
-def once_per_value(rows: DataFrame, columns: Sequence[str], compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def once_per_value(
+    rows: DataFrame,
+    columns: Sequence[str],
+    compute: Callable[[DataFrame], DataFrame],
+    how: str = "inner",
+    use_all_cores: bool = False,
+) -> DataFrame:
     """Replace ``columns`` with the rows that ``compute`` makes of them, computing copies only once.
 
-    ``compute`` gets the distinct values with a unique ``digest``, which it must carry into its result.
+    ``compute`` gets the distinct values with a unique ``digest``, which it must carry into its result. A row for
+    which it makes nothing stays only if ``how`` is left. Copies are dropped before the shuffle, which is by digest.
+    With ``use_all_cores``, the values of a small scan are then dealt out again.
     """
     hashes = [F.coalesce(F.sha2(F.col(name).cast("string"), 256), F.lit("")) for name in columns]
     keyed = rows.withColumn("digest", F.unhex(F.sha2(F.concat_ws("|", *hashes), 256)))
-    results = compute(keyed.select("digest", *columns).distinct())
-    return salted_join(checkpoint(keyed.drop(*columns)), results, ["digest"], "inner").drop("digest")
+    distinct = keyed.select("digest", *columns).dropDuplicates(["digest"])
+    results = compute(deal(distinct, "digest") if use_all_cores and _is_small(rows) else distinct)
+    return salted_join(checkpoint(keyed.drop(*columns)), results, ["digest"], how).drop("digest")
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -111,19 +120,20 @@ def salted_join(
 
     Only those keys' lookup rows are copied, and any other key holds less than ``1 / HOT_KEYS`` of the facts.
     Adaptive execution is no substitute: it cannot split a hot key when the lookup is an aggregate by that key.
-    ``how`` is inner, left, left_semi or left_anti. The facts are read twice, and none of their columns is pruned.
+    ``how`` is inner, left, left_semi or left_anti. The facts' keys are read twice.
     """
+    marked = _with_origin(facts)
     if facts.isStreaming:
-        sides = [rows.withColumn("_salts", F.lit(STREAM_SALTS)) for rows in (facts, lookup)]
+        sides = [rows.withColumn("_salts", F.lit(STREAM_SALTS)) for rows in (marked, lookup)]
     else:
         key_hash = F.xxhash64(*key)
         counts = facts.groupBy(key_hash.alias("_hot")).agg(F.count("*").alias("_rows"))
         busiest = counts.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"), "_hot").limit(HOT_KEYS)
         parts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
         splits = F.broadcast(busiest.select("_hot", parts))
-        sides = [rows.join(splits, key_hash == F.col("_hot"), "left") for rows in (facts, lookup)]
+        sides = [rows.join(splits, key_hash == F.col("_hot"), "left") for rows in (marked, lookup)]
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = sides[0].select(*facts.columns, F.pmod(F.hash(*facts.columns), salts).alias("_salt"))
+    dealt = sides[0].select(*facts.columns, F.pmod("_origin", salts).alias("_salt"))
     copied = sides[1].select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     return _join(dealt, copied, [*key, "_salt"], how, condition).drop("_salt")
 
@@ -141,11 +151,35 @@ class Lookup:
 
     def attach(self, facts: DataFrame, condition: Column | None = None) -> DataFrame:
         """Left-join ``facts`` on the key and on the optional further ``condition``."""
+        return self._join(facts, "left", condition)
+
+    def keep(self, facts: DataFrame) -> DataFrame:
+        """The facts whose key the table has."""
+        return self._join(facts, "left_semi", None)
+
+    def _join(self, facts: DataFrame, how: str, condition: Column | None) -> DataFrame:
         if not self.is_small:
-            return salted_join(facts, self.rows, self.key, "left", condition)
+            return salted_join(facts, self.rows, self.key, how, condition)
         # Spark drops a join from the plan when it can see that the right side has no rows.
         rows = self.rows.limit(0) if self.is_empty else F.broadcast(self.rows)
-        return _join(facts, rows, self.key, "left", condition)
+        return _join(facts, rows, self.key, how, condition)
+
+
+def _is_small(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Add ``_origin``, a hash that differs even between equal rows and is the same when a task is run again.
+
+    It is that of a row's place in its Parquet file. Other rows use their values and their partition, so that equal
+    ones share a hash only as far as one task has held them before.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")
+        return rows.withColumn("_origin", F.hash(place["file_path"], place["row_index"]))
+    except AnalysisException:
+        return rows.withColumn("_origin", F.hash(*rows.columns, F.spark_partition_id()))
 
 
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, condition: Column | None) -> DataFrame:

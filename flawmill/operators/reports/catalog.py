@@ -69,6 +69,25 @@ def search_text_quality(bronze: DataFrame, window: ReportWindow) -> DataFrame:
     )
 
 
+def dashboard(bronze: DataFrame, silver: DataFrame, window: ReportWindow) -> DataFrame:
+    """The three daily reports in one pass over bronze, with the layer counts on every row."""
+    rows, deprecated = F.count("*"), F.count_if(is_deprecated())
+    days = _per_day(
+        bronze,
+        window,
+        "metric_date",
+        rows.alias("ingested_rows"),
+        F.count_distinct("source_version_id").alias("distinct_source_versions"),
+        F.max("ingested_at").alias("latest_ingest_time_utc"),
+        deprecated.alias("deprecated_rows"),
+        _percentage(deprecated, rows, 2).alias("deprecated_ratio_pct"),
+        (rows - deprecated).alias("evaluated_rows"),
+        F.count_if(~is_deprecated() & is_blank(search_text(), " ")).alias("empty_search_text_rows"),
+    )
+    layers = layer_counts(bronze, silver, window).select("bronze_count", "silver_count", "count_gap").first()
+    return days.withColumns({name: F.lit(count).cast("bigint") for name, count in layers.asDict().items()})
+
+
 def _per_day(bronze: DataFrame, window: ReportWindow, day: str, *measures: Column) -> DataFrame:
     """Aggregate by UTC date and local date together, so that a dashboard can sum by either."""
     dates = {f"{day}_utc": utc_date("ingested_at"), f"{day}_kst": utc_date(window.local("ingested_at"))}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.time import ReportWindow, seconds_between
-from flawmill.operators.relational import enrich, latest_overall, latest_per_key, salted_join, side_by_side
+from flawmill.operators.relational import Lookup, enrich, latest_overall, latest_per_key, salted_join, side_by_side
 from flawmill.sources.scratch import checkpoint
 
 JOB_KEY = ["workspace_id", "job_id"]
@@ -38,7 +38,7 @@ def rollup_runs(periods: DataFrame) -> DataFrame:
 def recent_runs(periods: DataFrame, window: ReportWindow, jobs: DataFrame | None = None) -> DataFrame:
     """:func:`rollup_runs` over the periods that start inside the window, of all jobs or only of ``jobs``."""
     recent = periods.where(window.covers("period_start_time"))
-    return rollup_runs(recent if jobs is None else salted_join(recent, jobs.select(*JOB_KEY), JOB_KEY, "left_semi"))
+    return rollup_runs(recent if jobs is None else Lookup(jobs.select(*JOB_KEY), JOB_KEY).keep(recent))
 
 
 def latest_run_per_job(jobs: DataFrame, periods: DataFrame, window: ReportWindow) -> DataFrame:
@@ -98,8 +98,8 @@ def approximate_run_durations(runs: DataFrame, accuracy: int = 1_000) -> DataFra
 
 
 def _latest_runs(jobs: DataFrame, periods: DataFrame, window: ReportWindow) -> DataFrame:
-    # Reducing to one run per job comes before the join, so a busy job is never a hot join key.
-    finished = recent_runs(periods, window).where(F.col("result_state").isNotNull())
+    jobs = checkpoint(jobs)
+    finished = recent_runs(periods, window, jobs).where(F.col("result_state").isNotNull())
     return latest_per_key(finished, JOB_KEY, ["run_end_time", "run_id"]).join(jobs, JOB_KEY)
 
 

@@ -15,24 +15,36 @@ from pyspark.sql import functions as F
 from flawmill.sources.scratch import checkpoint
 
 
-def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add ``name``: the last non-null ``value`` among the key's earlier rows."""
-    ranged = _ranges(rows.withColumn("_value", value), key, order)
-    closing = F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order)))
-    carried = ranged.groupBy(*key, "_range").agg(
-        F.last(closing, ignorenulls=True).over(_earlier(key, ["_range"])).alias("_carried")
-    )
-    inside = F.last("_value", ignorenulls=True).over(_earlier([*key, "_range"], order))
-    return (
-        ranged.join(carried, [*key, "_range"])
-        .withColumn(name, F.coalesce(inside, "_carried"))
-        .select(*rows.columns, name)
-    )
+class Ranges:
+    """``rows``, checkpointed with the number of their range in the order of ``key`` and ``order``."""
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> None:
+        # The bounds come from a sample, so the checkpoint is what makes all readers see the same ranges.
+        self.rows = checkpoint(rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id()))
+        self.key, self.order = key, order
+
+    def window(self) -> WindowSpec:
+        """The rows of a key within one range, in order."""
+        return Window.partitionBy(*self.key, "_range").orderBy(*self.order)
+
+    def with_previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """To these rows, perhaps with more columns, add the last non-null ``value`` among the key's earlier rows."""
+        key, valued = self.key, rows.withColumn("_value", value)
+        closing = F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*self.order)))
+        carried = valued.groupBy(*key, "_range").agg(
+            F.last(closing, ignorenulls=True).over(_earlier(key, ["_range"])).alias("_carried")
+        )
+        inside = F.last("_value", ignorenulls=True).over(_earlier([*key, "_range"], self.order))
+        return (
+            valued.join(carried, [*key, "_range"])
+            .withColumn(name, F.coalesce(inside, "_carried"))
+            .select(*rows.drop("_range").columns, name)
+        )
 
 
 def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add the row's ``position`` among the rows of its key, from 1, and the ``last_position`` of that key."""
-    ranged = _ranges(rows, key, order)
+    ranged = Ranges(rows, key, order).rows
     offsets = ranged.groupBy(*key, "_range").agg(
         F.coalesce(F.sum(F.count("*")).over(_earlier(key, ["_range"])), F.lit(0)).alias("_offset"),
         F.sum(F.count("*")).over(Window.partitionBy(*key)).alias("last_position"),
@@ -41,10 +53,5 @@ def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return ranged.join(offsets, [*key, "_range"]).select(*rows.columns, position.alias("position"), "last_position")
 
 
-def _ranges(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    # The bounds come from a sample, so the checkpoint is what makes both readers see the same ranges.
-    return checkpoint(rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id()))
-
-
 def _earlier(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawmill.functions.time import ReportWindow
 from flawmill.jobs import catalog as jobs
 from flawmill.operators.catalog import details, snapshots, sync
 from flawmill.operators.catalog.alerts import sync_alerts
 from flawmill.operators.catalog.coverage import weakness_coverage
-from flawmill.operators.catalog.silver import WEAKNESS_KEY, audit_silver
+from flawmill.operators.catalog.silver import WEAKNESS_KEY
 from flawmill.operators.merge import CHANGE_TYPE, INSERT, POSTIMAGE
 from flawmill.plans import inputs
+from flawmill.sources.archives import extract_zip_xml
+from flawmill.sources.files import list_names
 from flawmill.sources.landing import land_snapshots, landing_inventory
-from flawmill.sources.scratch import materialize, scratch_folder
+from flawmill.sources.scratch import scratch_database, scratch_folder
 from flawmill.sources.tables import read_table, table_path
 
 
@@ -24,6 +27,13 @@ def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.overview()
 
 
+def catalog_dashboard(spark: SparkSession, data_dir: str, window: ReportWindow = inputs.DEFAULT_WINDOW) -> DataFrame:
+    """Run the whole catalog job on named tables, and report each day's ingests and both layers' sizes from them."""
+    bronze = inputs.catalog_tables(spark, data_dir, f"{scratch_database(spark)}.weaknesses").bronze.name
+    jobs.refresh_catalog(spark, table_path(data_dir, "catalog_fetches"), bronze)
+    return jobs.catalog_dashboard(spark, bronze, "", window)
+
+
 def catalog_sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each poll of a publisher was completed, skipped as unchanged, or failed."""
     return _ledger(spark, data_dir).select(
@@ -39,21 +49,31 @@ def catalog_sync_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored alert for every failed catalog sync."""
     alerts = _empty_tables(spark).alerts
-    alerts.insert_new(sync_alerts(sync.gate_fetches(inputs.fetches(spark, data_dir))))
+    alerts.insert_new(sync_alerts(sync.gate_fetches(_fetches(spark, data_dir)).fetches))
     return alerts.read()
 
 
 def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The XML member of each fetched zip, and the reason if it is not safe to merge."""
-    return snapshots.validate_snapshots(read_table(spark, data_dir, "catalog_fetches"))
+    return snapshots.validate_snapshots(_fetches(spark, data_dir))
 
 
 def snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw XML of every synced catalog version, and take stock of the landing store."""
-    fetches, landing = inputs.fetches(spark, data_dir), scratch_folder(spark, "landing")
-    completed = sync.fetches_to_land(fetches, materialize(sync.gate_fetches(fetches)))
-    land_snapshots(snapshots.fetched_documents(completed), landing)
-    return landing_inventory(spark, landing)
+    return landing_inventory(spark, _landed(spark, data_dir))
+
+
+def catalog_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild bronze and silver from the landed XML alone, and read silver by name, with each row's source version."""
+    landing, bronze = _landed(spark, data_dir), f"{scratch_database(spark)}.weaknesses"
+    if any(name.startswith("catalog_id=") for name in list_names(spark, landing)):
+        jobs.rebuild_catalog(spark, landing, bronze)
+    else:
+        tables = jobs.CatalogTables(spark, bronze)
+        tables.bronze.replace(tables.bronze.read())
+        jobs.sync_silver(tables)
+    lineage = jobs.open_table(spark, bronze).select(*WEAKNESS_KEY, "source_version_id")
+    return jobs.open_table(spark, jobs.silver_location(bronze), exclude=["search_text"]).join(lineage, WEAKNESS_KEY)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +130,10 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per catalog: the rows of both layers, and the silver rows that must not be indexed."""
-    return audit_silver(inputs.bronze(spark, data_dir), inputs.silver(spark, data_dir), by=["catalog_id"])
+    """Run the silver job, and audit the stored tables: their rows, and the silver rows that must not be indexed."""
+    tables = inputs.catalog_tables(spark, data_dir)
+    jobs.sync_silver(tables)
+    return jobs.audit_catalogs(spark, tables.bronze.path)
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +182,19 @@ def _empty_tables(spark: SparkSession) -> jobs.CatalogTables:
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _empty_tables(spark)
-    jobs.record_fetches(jobs.judge_new_fetches(inputs.fetches(spark, data_dir), tables), tables)
+    jobs.record_fetches(jobs.judge_new_fetches(_fetches(spark, data_dir), tables).fetches, tables)
     return tables.ledger.read()
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.snapshot_records(read_table(spark, data_dir, "catalog_fetches"))
+    return snapshots.snapshot_records(_fetches(spark, data_dir))
+
+
+def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "catalog_fetches")
+
+
+def _landed(spark: SparkSession, data_dir: str) -> str:
+    landing = scratch_folder(spark, "landing")
+    land_snapshots(sync.gate_fetches(_fetches(spark, data_dir), unzip=extract_zip_xml).documents(), landing)
+    return landing

@@ -11,7 +11,7 @@ from flawmill.plans import inputs
 from flawmill.sources.dataset import SAMPLE_COLUMNS
 from flawmill.sources.scratch import checkpoint, scratch_folder
 from flawmill.sources.store import save_table
-from flawmill.sources.tables import table_path
+from flawmill.sources.tables import read_table, table_path
 
 
 def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +60,11 @@ def dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(inputs.samples(spark, data_dir), scratch_folder(spark, "dataset")).select(*SAMPLE_COLUMNS)
 
 
+def dataset_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dataset's raw lines with an inferred schema, and report its fields and how often each is filled."""
+    lines = spread(read_table(spark, data_dir, "dataset_lines").select("json_line"))
+    return jobs.load_and_describe(lines, scratch_folder(spark, "dataset"))
+
+
 def _unpacked(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspaces.unpack_uploads(spread(inputs.requests(spark, data_dir)))

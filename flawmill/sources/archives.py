@@ -11,12 +11,13 @@ import struct
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import IO
 
 from pyspark.sql import DataFrame
 
 from flawmill.operators.batches import flat_map
+from flawmill.sources.xml_pieces import PIECE_SCHEMA, Outline, needs_pieces
 
 # The name under which publishers ship the catalog.
 CATALOG_MEMBER = "cwec_latest.xml"
@@ -38,26 +39,40 @@ _DAMAGE = (
 
 
 def inspect_zips(archives: DataFrame) -> DataFrame:
-    """Replace ``payload`` with the name and size of its XML member, or a ``zip_error``: bad_zip or no_xml.
+    """Replace ``payload`` with the name of its XML ``member``, or a ``zip_error``: bad_zip or no_xml.
 
     The member is the one named like :data:`CATALOG_MEMBER`, else the first that ends in ``.xml`` in any case.
     """
-    return flat_map(
-        archives,
-        "payload",
-        lambda payload: [_read_xml_member(payload, _drain)],
-        "member string, xml_bytes bigint, zip_error string",
-    )
+
+    def inspect(payload: bytes | None) -> list[tuple]:
+        try:
+            archive, member = _xml_member(payload)
+            if member is None:
+                return [(None, "no_xml")]
+            _drain(archive.open(member))
+        except _DAMAGE:
+            return [(None, "bad_zip")]
+        return [(member.filename, None)]
+
+    return flat_map(archives, "payload", inspect, "member string, zip_error string")
 
 
 def extract_zip_xml(archives: DataFrame) -> DataFrame:
-    """Like :func:`inspect_zips`, with the member's bytes in ``xml`` in place of its size."""
-    return flat_map(
-        archives,
-        "payload",
-        lambda payload: [_read_xml_member(payload, lambda stream: stream.read())],
-        "member string, xml binary, zip_error string",
-    )
+    """Like :func:`inspect_zips`, with the member's bytes in ``xml``. A large member is streamed into ``piece`` rows."""
+
+    def extract(payload: bytes | None) -> Iterable[tuple]:
+        try:
+            archive, member = _xml_member(payload)
+            if member is None:
+                return [(None, "no_xml", None, None)]
+            if not needs_pieces(member.file_size):
+                return [(member.filename, None, archive.open(member).read(member.file_size + 1), None)]
+            outline = Outline(archive.open(member))
+        except _DAMAGE:
+            return [(None, "bad_zip", None, None)]
+        return ((member.filename, None, *piece) for piece in outline.pieces(archive.open(member)))
+
+    return flat_map(archives, "payload", extract, f"member string, zip_error string, {PIECE_SCHEMA}")
 
 
 def inspect_tarballs(archives: DataFrame) -> DataFrame:
@@ -87,27 +102,31 @@ def explode_tarballs(archives: DataFrame) -> DataFrame:
     return flat_map(archives, "body", files, "member_no int, member string, content binary")
 
 
-def _read_xml_member(payload: bytes | None, read) -> tuple:
-    try:
-        with zipfile.ZipFile(io.BytesIO(payload or b"")) as archive:
-            candidates = (name for name in archive.namelist() if name.lower().endswith(".xml"))
-            name = min(candidates, key=lambda candidate: candidate != CATALOG_MEMBER, default=None)
-            if name is None:
-                return None, None, "no_xml"
-            with archive.open(name) as stream:
-                return name, read(stream), None
-    except _DAMAGE:
-        return None, None, "bad_zip"
+def _xml_member(payload: bytes | None) -> tuple[zipfile.ZipFile, zipfile.ZipInfo | None]:
+    archive = zipfile.ZipFile(io.BytesIO(payload or b""))
+    candidates = (name for name in archive.namelist() if name.lower().endswith(".xml"))
+    name = min(candidates, key=lambda candidate: candidate != CATALOG_MEMBER, default=None)
+    return archive, None if name is None else archive.getinfo(name)
 
 
 def _open_tarball(body: bytes | None) -> tuple[tarfile.TarFile | None, list[tarfile.TarInfo] | None]:
-    """The archive and its regular files, after a pass that proves them readable without holding their content."""
+    """The archive and its regular files, after a pass that proves them readable without holding their content.
+
+    The standard library takes a damaged header for the end of the archive, and stops before the gzip checksum. So
+    the pass reads on to the end, where only padding may be left.
+    """
     try:
         archive = tarfile.open(fileobj=io.BytesIO(body or b""), mode="r:gz", encoding="utf-8", errors="replace")
-        return archive, [m for m in archive if m.isfile() and _drain(archive.extractfile(m)) == m.size]
+        files = [m for m in archive if m.isfile() and _drain(archive.extractfile(m)) == m.size]
+        archive.fileobj.seek(archive.offset)
+        return (None, None) if any(block.strip(b"\0") for block in _blocks(archive.fileobj)) else (archive, files)
     except _DAMAGE:
         return None, None
 
 
+def _blocks(stream: IO[bytes]) -> Iterator[bytes]:
+    return iter(lambda: stream.read(1 << 16), b"")
+
+
 def _drain(stream: IO[bytes]) -> int:
-    return sum(map(len, iter(lambda: stream.read(1 << 16), b"")))
+    return sum(map(len, _blocks(stream)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flawmill.functions.arrays import computed_once
-from flawmill.functions.json import strict_json, text_field, variant_of_type
+from flawmill.functions.json import ANY_OBJECT, json_object
 from flawmill.functions.text import ASCII_SPACE, is_blank
 from flawmill.sources.files import clean_path
 
@@ -26,20 +26,8 @@ SAMPLE_COLUMNS = [
 ]
 CORRUPT_LINE = "corrupt_line"
 
-# Typed fields are read as variants, so that one of the wrong type does not spoil its line.
-_SAMPLE = """struct<sample_id: string, repo: string, code: string, label: variant, cwe_id: string,
-                    summary: string, split: string, reviewed: variant, meta: variant>"""
-
-
-def scan_json_dataset(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Any folder of JSON lines, with an inferred schema unless one is given.
-
-    A line that cannot be read keeps its text in ``corrupt_line``.
-    """
-    reader = spark.read.options(columnNameOfCorruptRecord=CORRUPT_LINE, recursiveFileLookup=True)
-    if schema:
-        reader = reader.schema(StructType.fromDDL(schema).add(CORRUPT_LINE, "string"))
-    return reader.json(clean_path(path))
+_SAMPLE = """struct<sample_id: string, repo: string, code: string, label: bigint, cwe_id: string, summary: string,
+                    split: string, reviewed: boolean, meta: struct<path: string, stars: bigint>>"""
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -53,22 +41,21 @@ def parse_samples(lines: DataFrame) -> DataFrame:
 
     A line that is not one complete JSON object is marked ``is_corrupt`` and keeps its text in ``corrupt_line``.
     """
-    sample = F.col("sample")
-    parsed = lines.where(~is_blank("json_line", ASCII_SPACE)).withColumn(
-        "sample", computed_once(strict_json("json_line", _SAMPLE))
-    )
-    return parsed.select(
+    return _parsed(lines, _SAMPLE).select(
         *lines.drop("json_line").columns,
-        "sample.sample_id",
-        "sample.repo",
-        "sample.code",
-        variant_of_type(sample["label"], "bigint").alias("label"),
-        "sample.cwe_id",
-        "sample.summary",
-        "sample.split",
-        variant_of_type(sample["reviewed"], "boolean").alias("reviewed"),
-        text_field(sample["meta"], "path").alias("path"),
-        variant_of_type(F.try_variant_get(sample["meta"], "$.stars", "variant"), "bigint").alias("stars"),
-        sample.isNull().alias("is_corrupt"),
-        F.when(sample.isNull(), F.col("json_line")).alias(CORRUPT_LINE),
+        *(f"sample.meta.{name}" if name in ("path", "stars") else f"sample.{name}" for name in SAMPLE_COLUMNS[:-1]),
+        F.col("sample").isNull().alias("is_corrupt"),
+        CORRUPT_LINE,
     )
+
+
+def parse_objects(lines: DataFrame, fields: StructType) -> DataFrame:
+    """The ``fields`` of any JSON lines, and the text of each ``corrupt_line``. Blank lines give no row."""
+    parsed = _parsed(lines, f"struct<{fields.toDDL()}>" if fields.names else ANY_OBJECT)
+    return parsed.select(*(F.col("sample")[name].alias(name) for name in fields.names), CORRUPT_LINE)
+
+
+def _parsed(lines: DataFrame, schema: str) -> DataFrame:
+    filled = lines.where(~is_blank("json_line", ASCII_SPACE))
+    parsed = filled.withColumn("sample", computed_once(json_object("json_line", schema)))
+    return parsed.withColumn(CORRUPT_LINE, F.when(F.col("sample").isNull(), F.col("json_line")))

@@ -1,7 +1,7 @@
 """The landing store: the raw XML of every catalog version, in one folder per catalog and version.
 
-Landing only adds files. If a version lands again, readers get the copy that was fetched last, so a replay of an
-older fetch cannot undo a newer one.
+Landing never removes a file. A copy is written only if it was fetched after the stored one, so a replay adds
+nothing, and readers get the copy that was fetched last.
 """
 
 from __future__ import annotations
@@ -10,32 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmill.operators.relational import deal, latest_per_key
-from flawmill.sources.files import child, clean_path, require_files
-from flawmill.sources.scratch import checkpoint
+from flawmill.sources.files import child, clean_path, list_names, require_files
+from flawmill.sources.scratch import checkpoint, materialize
+from flawmill.sources.xml_pieces import PIECE_SCHEMA, document_bytes, is_first_piece
 
 VERSION_KEY = ["catalog_id", "version_id"]
 _FETCH_ORDER = ["fetched_at", "fetch_id"]
-_SCHEMA = "fetch_id bigint, fetched_at timestamp, xml binary, catalog_id bigint, version_id string"
+_SCHEMA = f"fetch_id bigint, fetched_at timestamp, {PIECE_SCHEMA}, catalog_id bigint, version_id string"
 
 
 def land_snapshots(documents: DataFrame, root: str) -> None:
-    """Store the ``xml`` of each document byte for byte, well-formed or not."""
-    dealt = deal(documents.select(*VERSION_KEY, *_FETCH_ORDER, "xml"), "fetch_id")
-    dealt.write.mode("append").partitionBy(*VERSION_KEY).parquet(clean_path(root))
+    """Store the last fetched ``xml`` of each version byte for byte, well-formed or not. Reads ``documents`` twice."""
+    spark, root = documents.sparkSession, clean_path(root)
+    offered = documents.select(*VERSION_KEY, *_FETCH_ORDER, F.lit(False).alias("landed"))
+    if list_names(spark, root):
+        offered = offered.union(_copies(spark, root).select(*VERSION_KEY, *_FETCH_ORDER, F.lit(True)))
+    new = latest_per_key(offered, VERSION_KEY, [*_FETCH_ORDER, "landed"]).where(~F.col("landed"))
+    rows = deal(documents.select(*VERSION_KEY, *_FETCH_ORDER, "xml", "piece"), "fetch_id")
+    rows.join(new, "fetch_id", "left_semi").write.mode("append").partitionBy(*VERSION_KEY).parquet(root)
 
 
 def read_landed(spark: SparkSession, root: str, catalog_id: int | None = None, version_id: str = "*") -> DataFrame:
     """The stored XML of every version, or of one catalog or version. A path without any is an error."""
     copies = _copies(spark, root, catalog_id, version_id)
-    if copies.isEmpty():
+    last = materialize(latest_per_key(copies.select(*VERSION_KEY, *_FETCH_ORDER), VERSION_KEY, _FETCH_ORDER))
+    if last.isEmpty():
         raise FileNotFoundError(f"no payload at {clean_path(root)}")
-    return latest_per_key(copies, VERSION_KEY, _FETCH_ORDER)
+    return copies.join(last, "fetch_id", "left_semi")
 
 
 def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
     """The size and SHA-256 of every stored version, and whether it is its catalog's current one."""
-    facts = {"xml_bytes": F.octet_length("xml").cast("bigint"), "xml_sha256": F.sha2("xml", 256)}
-    digests = checkpoint(_copies(spark, root).withColumns(facts).drop("xml").hint("rebalance"))
+    facts = {"xml_bytes": document_bytes(), "xml_sha256": F.coalesce("piece.xml_sha256", F.sha2("xml", 256))}
+    described = _copies(spark, root).where(is_first_piece()).withColumns(facts).drop("xml", "piece")
+    digests = checkpoint(described.hint("rebalance"))
     current = digests.groupBy("catalog_id").agg(F.max_by("fetch_id", F.struct(*_FETCH_ORDER)).alias("fetch_id"))
     return (
         latest_per_key(digests, VERSION_KEY, _FETCH_ORDER)

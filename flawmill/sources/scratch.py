@@ -43,10 +43,17 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return child(enclosing, f"{name}-{uuid.uuid4().hex}") if enclosing else lasting_folder(spark, name)
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """The name of a new database of the session's catalog, whose tables lie in a scratch folder."""
+    name = f"flawmill_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch_folder(spark, 'database')}'")
+    return name
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Put the block's scratch data in one new folder, and remove that folder afterwards."""
-    folder = scratch_folder(spark, "batch")
+    folder = child(_enclosing_folder.get(None) or shared_folder(spark), f"batch-{uuid.uuid4().hex}")
     file_system, location = hadoop_path(spark, folder)
     outer = _enclosing_folder.set(folder)
     try:

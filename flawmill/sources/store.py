@@ -1,186 +1,265 @@
-"""Parquet tables that a failed job cannot damage.
+"""Publishing ordinary Parquet tables so that a failed job cannot damage them.
 
-A table is a folder of numbered Parquet folders, one per write. Spark writes under a staging name and one rename
-publishes the result, so readers see all of a write or none of it. Nothing published is overwritten or removed.
-A merge stores only the rows that changed, and those folders double as the table's change feed.
+Spark writes a release under a staging name and one rename publishes it. A table is read by a plain scan of the
+newest folder of each of its partitions, so a merge writes only the partitions that it touches. A table that is
+given by name is also a view in the session's catalog, which any SQL user can read.
 
-Like a streaming checkpoint, a table needs a file system with atomic rename and one writer at a time.
+Nothing published is overwritten or removed. Like a streaming checkpoint, a table needs a file system with atomic
+rename and one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flawmill.operators.merge import CHANGE_TYPE, COMMIT_VERSION, POSTIMAGE, apply_changes, net_changes
+from flawmill.operators.merge import CHANGE_TYPE, COMMIT_VERSION, POSTIMAGE, apply_changes
 from flawmill.sources.files import child, clean_path, folder_size, hadoop_path, list_names
+from flawmill.sources.scratch import materialize, short_lived_scratch
 
-# The kinds of write. The first two hold the whole table and supersede everything before them.
-REPLACED, COMPACTED, APPENDED, CHANGES = "replaced", "compacted", "appended", "changes"
-_COMMIT_NAME = re.compile(rf"(\d+)-({REPLACED}|{COMPACTED}|{APPENDED}|{CHANGES})")
-_STAGING = "staging-"
+# A release holds the whole table, some of its partitions in full, or further rows for some partitions.
+REPLACED, MERGED, ADDED = "replaced", "merged", "added"
+_RELEASE_NAME = re.compile(rf"(\d+)-({REPLACED}|{MERGED}|{ADDED})-(\d+)")
+_TABLE_NAME = re.compile(r"\w+(\.\w+)?", re.ASCII)
+_STAGING, _ROWS, _CHANGES, _PARTITION = "staging-", "rows", "changes", "_partition"
 
+# A merge that finds partitions of more than twice this size splits the table further.
+PARTITION_BYTES = 512 << 20
 
-class Commit(NamedTuple):
+
+class Release(NamedTuple):
     version: int
     kind: str
+    partitions: int
     path: str
 
 
 class StoredTable:
-    """The table at ``path``. The first write creates it; until then it reads as empty, given a ``schema``."""
+    """The table at ``location``: a path, or a table name, which lies in its database's folder.
+
+    The first write creates it; until then it reads as empty, given a ``schema``. Rows are partitioned by a hash of
+    the expressions ``partition_by``, which the ``key`` must determine; by default by its first column.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        location: str,
         schema: str | StructType | None = None,
         key: Sequence[str] = (),
-        compact_after: int = 16,
+        partition_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
-        self.path = clean_path(path, "table location")
+        location = clean_path(location, "table location")
+        self.name = location if _TABLE_NAME.fullmatch(location) else None
+        self.path = table_folder(spark, location)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.key = list(key)
-        self.compact_after = compact_after
+        self.key, self.partition_by = list(key), list(partition_by or key[:1])
 
-    def commits(self) -> list[Commit]:
+    def releases(self) -> list[Release]:
         """The published writes, oldest first."""
         names = list_names(self.spark, self.path)
-        matches = [_COMMIT_NAME.fullmatch(name) for name in names if not name.startswith((".", "_", _STAGING))]
+        matches = [_RELEASE_NAME.fullmatch(name) for name in names if not name.startswith((".", "_", _STAGING))]
         if not all(matches):
             raise ValueError(f"{self.path} holds files that are not a stored table; choose another location")
-        return sorted(Commit(int(m[1]), m[2], child(self.path, m[0])) for m in matches)
+        return sorted(Release(int(m[1]), m[2], int(m[3]), child(self.path, m[0])) for m in matches)
 
     def version(self) -> int:
         """The number of the last write, 0 if the table does not exist."""
-        return max((commit.version for commit in self.commits()), default=0)
+        return max((release.version for release in self.releases()), default=0)
 
     def require(self) -> StoredTable:
         """The table, which must exist. Jobs ask this of their inputs, lest a mistyped path be mirrored as empty."""
-        if not self.commits():
+        if not self.releases():
             raise FileNotFoundError(f"no table at {self.path}")
         return self
 
-    def superseded(self) -> list[str]:
-        """Folders that only the change feed still needs; a retention policy may expire them."""
-        live = self._live_commits()
-        return [commit.path for commit in self.commits() if commit not in live]
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at ``version``. Later writes do not change the DataFrame."""
-        live = self._live_commits(version)
-        schema = self.schema or self.require().stored_schema()
-        rows = self._scan([commit for commit in live if commit.kind != CHANGES], schema)
-        pending = [commit for commit in live if commit.kind == CHANGES]
-        if not pending:
-            return rows
-        if not self.key:
-            raise ValueError(f"reading {self.path} needs its key")
-        changes = self._scan(pending, _change_schema(schema))
-        return apply_changes(rows, changes if len(pending) == 1 else net_changes(changes, self.key), self.key)
+    def folders(self, partitions: set[int] | None = None) -> list[str]:
+        """The Parquet folders that make up the table, or some of its partitions. Other row folders may be expired."""
+        folders, complete, releases = [], set(), self.releases()
+        for release in reversed(releases):
+            if release.partitions != releases[-1].partitions or len(complete) == release.partitions:
+                break
+            for name in list_names(self.spark, child(release.path, _ROWS)):
+                if name.isdigit() and int(name) not in complete and (partitions is None or int(name) in partitions):
+                    folders.append(child(release.path, _ROWS, name))
+                if name.isdigit() and release.kind != ADDED:
+                    complete.add(int(name))
+        return folders
+
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The table, or only the partitions that the rows ``around`` belong to. Later writes do not change it."""
+        partitions = self._partitions()
+        wanted = None if around is None or partitions == 1 else self._touched(around, partitions)
+        return self._scan(self.folders(wanted), self.schema or self.require().stored_schema())
 
     def stored_schema(self) -> StructType:
         """The columns that the files have, whatever was declared."""
-        return self.spark.read.parquet(self._live_commits()[0].path).drop(CHANGE_TYPE, COMMIT_VERSION).schema
-
-    def changes(self, since: int = 0) -> DataFrame:
-        """The change rows of version ``since`` and later, with ``change_type`` and ``commit_version``."""
-        commits = [commit for commit in self.commits() if commit.kind == CHANGES and commit.version >= since]
-        return self._scan(commits, _change_schema(self.schema))
+        return self.spark.read.parquet(*self.folders()).schema
 
-    def replaced_after(self, version: int) -> bool:
-        """Whether a later write replaced the table, which the change feed does not show."""
-        return any(commit.kind == REPLACED and commit.version > version for commit in self.commits())
+    def beside(self, name: str) -> DataFrame:
+        """A table that was published together with the last release."""
+        return self.spark.read.parquet(child(self.require().releases()[-1].path, name))
 
-    def keeps_changes_after(self, version: int) -> bool:
-        """Whether no write after ``version`` has expired yet."""
-        return sum(commit.version > version for commit in self.commits()) == self.version() - version
+    def changes(self, since: int = 0) -> DataFrame:
+        """The rows given to :meth:`apply` in version ``since`` and later, with their ``commit_version``."""
+        recent = [release.path for release in self.releases() if release.version >= since]
+        folders = [child(path, _CHANGES) for path in recent if _CHANGES in list_names(self.spark, path)]
+        return self._scan(folders, _change_schema(self.schema))
 
     def stream_changes(self, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`changes` as a stream that picks up every later merge."""
         reader = self.spark.readStream.schema(_change_schema(self.schema))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(child(self.path, f"*-{CHANGES}"))
+        return reader.parquet(child(self.path, f"*-{MERGED}-*", _CHANGES))
+
+    def changes_lead_on_from(self, version: int) -> bool:
+        """Whether the change rows alone lead from ``version`` to the present: no replacement and no expired release."""
+        later = [release for release in self.releases() if release.version > version]
+        return sum(release.kind == MERGED for release in later) == self.version() - version
+
+    def register(self) -> None:
+        """Point the table's name, if it has one, at its present folders. Every write does so."""
+        if self.name and (folders := self.folders()):
+            pattern = child(self.path, "{" + ",".join(folder[len(child(self.path, "")) :] for folder in folders) + "}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM parquet.`{pattern}`")
 
     def reset_if_retired(self, retired: Sequence[str]) -> None:
         """Start again, empty and with the declared schema, if the files have a ``retired`` column in any case."""
-        if self.commits() and count_columns(self.stored_schema().names, retired):
+        if self.releases() and count_columns(self.stored_schema().names, retired):
             self.replace(self._scan([], self.schema))
 
-    def replace(self, rows: DataFrame) -> None:
-        self._publish(self._conform(rows), REPLACED)
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **beside: DataFrame) -> None:
+        """Make ``rows`` the whole table, unless ``check`` raises when it is shown them as written."""
+        rows = self._conform(rows)
+        with self._staging() as staging:
+            rows.write.parquet(folder := child(staging, _ROWS, "0"))
+            if check:
+                check(self._scan([folder], self.schema))
+            self._publish(staging, REPLACED, 1, beside)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that repeating a call adds nothing."""
-        live = self._live_commits()
-        if live:
-            rows = rows.join(self.read(), self.key, "left_anti")
-        if any(commit.kind == CHANGES for commit in live):
-            self.upsert(rows)
-        else:
-            self._publish(self._conform(rows), APPENDED)
-            self._compact_if_due()
-
-    def upsert(self, rows: DataFrame) -> None:
+        if not self.releases():
+            return self.replace(rows)
+        with short_lived_scratch(self.spark), self._staging() as staging:
+            new = materialize(self._conform(rows).join(self.read(around=rows), self.key, "left_anti"))
+            if touched := self._touched(new, self._partitions()):
+                if self._wanted_partitions(touched) > self._partitions():
+                    self._merge(new.withColumn(CHANGE_TYPE, F.lit(POSTIMAGE)), staging, {})
+                else:
+                    self._write(new, staging, self._partitions(), touched)
+                    self._publish(staging, ADDED, self._partitions(), {})
+
+    def upsert(self, rows: DataFrame, **beside: DataFrame) -> None:
         """Store one row per key, in place of any stored row with that key."""
-        self.apply(rows.withColumn(CHANGE_TYPE, F.lit(POSTIMAGE)))
+        if not self.releases():
+            return self.replace(rows, **beside)
+        with short_lived_scratch(self.spark), self._staging() as staging:
+            self._merge(materialize(self._conform(rows)).withColumn(CHANGE_TYPE, F.lit(POSTIMAGE)), staging, beside)
 
     def apply(self, changes: DataFrame) -> None:
-        """Store change rows: at most one per key, preimages aside."""
-        self._publish(self._conform(changes, CHANGE_TYPE), CHANGES)
-        self._compact_if_due()
-
-    def compact(self) -> None:
-        """Write the table out whole, so that reading it is a plain scan again."""
-        self._publish(self.read(), COMPACTED)
-
-    def _compact_if_due(self) -> None:
-        """Every few writes, compact if they add up to half of the table, or have become very many."""
-        live = self._live_commits()
-        if len(live) % self.compact_after == 0:
-            base, *added = (folder_size(self.spark, commit.path) for commit in live)
-            if sum(added) >= base / 2 or len(live) >= self.compact_after**2:
-                self.compact()
-
-    def _live_commits(self, version: int | None = None) -> list[Commit]:
-        commits = [commit for commit in self.commits() if version is None or commit.version <= version]
-        first = max((commit.version for commit in commits if commit.kind in (REPLACED, COMPACTED)), default=0)
-        return [commit for commit in commits if commit.version >= first]
-
-    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        if not commits:
-            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
-        return self.spark.read.schema(schema).parquet(*[commit.path for commit in commits])
+        """Merge change rows, at most one per key besides its preimage, and keep them as the change feed."""
+        version = F.lit(self.version() + 1).cast("long")
+        numbered = self._conform(changes, CHANGE_TYPE).withColumn(COMMIT_VERSION, version)
+        with self._staging() as staging:
+            numbered.write.parquet(folder := child(staging, _CHANGES))
+            self._merge(self._scan([folder], numbered.schema), staging, {})
+
+    def _merge(self, changes: DataFrame, staging: str, beside: dict[str, DataFrame]) -> None:
+        partitions = self._partitions()
+        if not (touched := self._touched(changes, partitions) if self.releases() else {0}):
+            return self.register()
+        folders = self.folders(touched)
+        if (wanted := self._wanted_partitions(touched)) > partitions:
+            folders, partitions, touched = self.folders(), wanted, set(range(wanted))
+        self._write(apply_changes(self._scan(folders, self.schema), changes, self.key), staging, partitions, touched)
+        self._publish(staging, MERGED, partitions, beside)
+
+    def _partitions(self) -> int:
+        return next((release.partitions for release in reversed(self.releases())), 1)
+
+    def _wanted_partitions(self, touched: set[int]) -> int:
+        """A power of two that is no less than the present number, judged by the partitions about to be written."""
+        excess = min(sum(folder_size(self.spark, f) for f in self.folders({p})) for p in sorted(touched)[:8])
+        if excess < 2 * PARTITION_BYTES:
+            return self._partitions()
+        total = sum(folder_size(self.spark, folder) for folder in self.folders())
+        return max(self._partitions(), 1 << (total // PARTITION_BYTES).bit_length() - 1)
+
+    def _touched(self, rows: DataFrame, partitions: int) -> set[int]:
+        if partitions == 1:
+            return set() if rows.isEmpty() else {0}
+        return {row[0] for row in rows.select(partition_of(self.partition_by, partitions)).distinct().collect()}
+
+    def _write(self, rows: DataFrame, staging: str, partitions: int, touched: set[int]) -> None:
+        """Write a folder for each touched partition, even for one that is left without rows."""
+        folder = child(staging, _ROWS)
+        if partitions == 1:
+            return rows.write.parquet(child(folder, "0"))
+        placed = rows.withColumn(_PARTITION, partition_of(self.partition_by, partitions))
+        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder)
+        written = set(list_names(self.spark, folder))
+        for partition in touched:
+            if (name := f"{_PARTITION}={partition}") in written:
+                self._rename(child(folder, name), child(folder, str(partition)))
+            else:
+                self._scan([], self.schema).write.parquet(child(folder, str(partition)))
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema.toNullable())))).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         if self.schema is None:
             self.schema = rows.drop(*extra).schema
+            return rows
         return rows.select(*self.schema.names, *extra)
 
-    def _publish(self, rows: DataFrame, kind: str) -> None:
-        version = self.version() + 1
-        if kind == CHANGES:
-            rows = rows.withColumn(COMMIT_VERSION, F.lit(version).cast("bigint"))
-        staging = child(self.path, _STAGING + uuid.uuid4().hex)
-        file_system, staged = hadoop_path(self.spark, staging)
+    @contextmanager
+    def _staging(self) -> Iterator[str]:
+        """A new folder for the next release. Whatever is not published from it is removed."""
+        staging = child(self.path, f"{_STAGING}{uuid.uuid4().hex}-{self.version() + 1}")
         try:
-            rows.write.parquet(staging)
-            adds_to_table = version > 1 and kind in (APPENDED, CHANGES)
-            if adds_to_table and self.spark.read.schema(rows.schema).parquet(staging).isEmpty():
-                return
-            _, target = hadoop_path(self.spark, child(self.path, f"{version:010d}-{kind}"))
-            if self.version() >= version or not file_system.rename(staged, target):
-                raise OSError(f"could not publish version {version} of {self.path}; is another job writing to it?")
+            yield staging
         finally:
-            file_system.delete(staged, True)
+            file_system, location = hadoop_path(self.spark, staging)
+            file_system.delete(location, True)
+
+    def _publish(self, staging: str, kind: str, partitions: int, beside: dict[str, DataFrame]) -> None:
+        for name, rows in beside.items():
+            rows.write.parquet(child(staging, name))
+        version = int(staging.rpartition("-")[2])
+        if self.version() >= version:
+            raise OSError(f"another job has written to {self.path}")
+        self._rename(staging, child(self.path, f"{version:010d}-{kind}-{partitions}"))
+        self.register()
+
+    def _rename(self, source: str, target: str) -> None:
+        file_system, location = hadoop_path(self.spark, source)
+        if not file_system.rename(location, hadoop_path(self.spark, target)[1]):
+            raise OSError(f"could not rename {source} to {target}")
+
+
+def table_folder(spark: SparkSession, location: str) -> str:
+    """A path as it is, or for a table name its folder within its database's."""
+    if not _TABLE_NAME.fullmatch(location):
+        return location
+    database, _, table = location.lower().rpartition(".")
+    return child(spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri, table)
+
+
+def partition_of(expressions: Sequence[str], partitions: int) -> Column:
+    return F.pmod(F.xxhash64(*map(F.expr, expressions)), F.lit(partitions))
 
 
 def count_columns(columns: Sequence[str], wanted: Sequence[str]) -> int:
@@ -188,10 +267,10 @@ def count_columns(columns: Sequence[str], wanted: Sequence[str]) -> int:
     return len({name.lower() for name in columns} & {name.lower() for name in wanted})
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of the table at ``path`` and return them as stored."""
-    table = StoredTable(rows.sparkSession, path)
-    table.replace(rows)
+def save_table(rows: DataFrame, location: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Make ``rows`` the content of the table at ``location`` and return them as stored."""
+    table = StoredTable(rows.sparkSession, location)
+    table.replace(rows, check)
     return table.read()
 
 

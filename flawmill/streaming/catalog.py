@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flawmill.jobs.catalog import CatalogTables, apply_fetches
 from flawmill.jobs.search import SearchIndex
-from flawmill.operators.relational import spread
 from flawmill.sources.store import StoredTable
 from flawmill.sources.tables import stream_files
 from flawmill.streaming.runner import StreamOptions, for_each_batch
@@ -21,11 +20,20 @@ def follow_fetches(spark: SparkSession, source: str, tables: CatalogTables, opti
     """
 
     def refresh(fetches: DataFrame) -> None:
-        apply_fetches(spread(fetches), tables, whole_silver=not tables.ledger.version())
+        apply_fetches(fetches, tables, whole_silver=not tables.ledger.version())
 
     return for_each_batch(stream_files(spark, source, "catalog_fetches", options.files_per_batch), refresh, options)
 
 
 def follow_silver(silver: StoredTable, index: SearchIndex, options: StreamOptions) -> StreamingQuery:
-    """Apply silver's change feed to the index as merges publish it, embedding only changed search texts."""
-    return for_each_batch(silver.stream_changes(options.files_per_batch), index.apply, options)
+    """Apply silver's change feed to the index as merges publish it, embedding only changed search texts.
+
+    The feed does not show a reset of silver, so the start and every batch look for one, and rebuild the index then.
+    """
+
+    def follow(changes: DataFrame) -> None:
+        if not index.rebuild_after_break(silver):
+            index.apply(changes)
+
+    index.rebuild_after_break(silver)
+    return for_each_batch(silver.stream_changes(options.files_per_batch), follow, options)

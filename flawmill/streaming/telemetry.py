@@ -61,5 +61,7 @@ def follow_ml_metrics(
 
 
 def _maintained(aggregates: DataFrame, key: Sequence[str], target: str, options: StreamOptions) -> Maintained:
-    table = StoredTable(aggregates.sparkSession, target, aggregates.schema, key)
+    """A batch mostly holds recent rows, so a table with a time in its key is partitioned by that time."""
+    times = [name for name, kind in aggregates.select(*key).dtypes if kind in ("date", "timestamp")]
+    table = StoredTable(aggregates.sparkSession, target, aggregates.schema, key, times)
     return Maintained(maintain(aggregates, table, options), table)

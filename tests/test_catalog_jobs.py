@@ -1,5 +1,6 @@
 """The version gate and the jobs that keep bronze and silver."""
 
+import hashlib
 import json
 
 import pytest
@@ -7,10 +8,13 @@ from pyspark.sql import functions as F
 
 from flawmill.jobs import catalog as jobs
 from flawmill.operators.catalog.alerts import alert_records
-from flawmill.operators.catalog.silver import audit_silver, to_silver
-from flawmill.operators.catalog.snapshots import fetched_documents
+from flawmill.operators.catalog.silver import SILVER_SCHEMA, to_silver
 from flawmill.operators.catalog.sync import gate_fetches, sync_state
-from flawmill.sources.landing import land_snapshots, read_landed
+from flawmill.sources import xml_pieces
+from flawmill.sources.archives import extract_zip_xml
+from flawmill.sources.files import list_names
+from flawmill.sources.landing import land_snapshots, landing_inventory, read_landed
+from flawmill.sources.scratch import scratch_database, shared_folder
 from flawmill.sources.store import StoredTable, save_table
 from tests import by_hand
 from tests.samples import START, catalog, fetch, random_history, weakness
@@ -50,7 +54,7 @@ def test_gate_compares_with_the_last_completed_version(spark):
             fetch(9, "a", catalog_id=2),
         )
     )
-    assert [row[1:] for row in tuples_of(gated, "fetch_id", "status", "reason")] == [
+    assert [row[1:] for row in tuples_of(gated.fetches, "fetch_id", "status", "reason")] == [
         ("completed", None),
         ("skipped", "source_unchanged"),
         ("failed", "bad_zip"),
@@ -61,13 +65,22 @@ def test_gate_compares_with_the_last_completed_version(spark):
         ("completed", None),
         ("completed", None),
     ]
+    assert tuples_of(gated.unzipped, "fetch_id") == [(1,), (3,), (4,), (5,), (7,), (8,), (9,)]
+
+
+def test_an_unchanged_payload_is_opened_only_after_a_damaged_one(spark, tables):
+    first = [fetch(1, "a"), fetch(2, "a"), fetch(3, "b", payload=None), fetch(4, "b"), fetch(5, "c"), fetch(6, "c")]
+    gated = jobs.judge_new_fetches(fetches_of(spark, *first), tables)
+    assert tuples_of(gated.unzipped, "fetch_id") == [(1,), (3,), (4,), (5,)]
+    jobs.record_fetches(gated.fetches, tables)
+    assert jobs.judge_new_fetches(fetches_of(spark, fetch(7, "c")), tables).unzipped.isEmpty()
 
 
 def test_only_web_addresses_are_masked(spark):
     # The signatures are made up for the test.
     urls = ["https://a.test/x?sig=1\n#f", "http://a.test/x#f?sig=1", "store://a/x?sig=1", None]
     gated = gate_fetches(fetches_of(spark, *(fetch(i, "a", source_url=url) for i, url in enumerate(urls))))
-    assert [url for _, url in tuples_of(gated, "fetch_id", "masked_url")] == [
+    assert [url for _, url in tuples_of(gated.fetches, "fetch_id", "masked_url")] == [
         "https://a.test/x",
         "http://a.test/x",
         *urls[2:],
@@ -147,8 +160,9 @@ def test_a_later_run_continues_from_the_saved_state(spark, tables):
 def test_landing_a_version_again_replaces_only_that_version(spark, tmp_path):
     root = str(tmp_path / "landing")
     batches = [[fetch(1, "a", b"\xff<one"), fetch(2, "b", "two")], [fetch(4, "b", "four")], [fetch(3, "b", "three")]]
-    for batch in batches:
-        land_snapshots(fetched_documents(fetches_of(spark, *batch)), root)
+    for batch in [*batches, batches[0]]:
+        land_snapshots(gate_fetches(fetches_of(spark, *batch), unzip=extract_zip_xml).documents(), root)
+    assert tuples_of(spark.read.parquet(root), "fetch_id") == [(1,), (2,), (4,)]
     assert tuples_of(read_landed(spark, root), "fetch_id", "xml") == [(1, b"\xff<one"), (4, b"four")]
     assert len(list((tmp_path / "landing" / "catalog_id=1").glob("version_id=*"))) == 2
     assert tuples_of(read_landed(spark, root, 1, by_hand.version_of({"etag": "b"})), "xml") == [(b"four",)]
@@ -156,6 +170,25 @@ def test_landing_a_version_again_replaces_only_that_version(spark, tmp_path):
         read_landed(spark, root, 2)
 
 
+def test_a_catalog_in_pieces_is_merged_landed_and_rebuilt_and_leaves_no_scratch(spark, tables, monkeypatch):
+    monkeypatch.setattr(xml_pieces, "PIECE_BYTES", 500)
+    xml = catalog(*(weakness(str(number)) for number in range(20)))
+    scratch = list_names(spark, shared_folder(spark))
+    jobs.apply_fetches(fetches_of(spark, fetch(1, "a", xml), fetch(2, "b", xml[:-3])), tables)
+    assert list_names(spark, shared_folder(spark)) == scratch
+    assert tuples_of(landing_inventory(spark, tables.landing), "fetch_id", "xml_bytes", "xml_sha256") == [
+        (number, len(text), hashlib.sha256(text.encode()).hexdigest()) for number, text in [(1, xml), (2, xml[:-3])]
+    ]
+    pieces = tuples_of(read_landed(spark, tables.landing).where("fetch_id = 1"), "piece.number", "xml")
+    assert len(pieces) > 5 and b"".join(piece for _, piece in pieces) == xml.encode()
+
+    name = f"{scratch_database(spark)}.cwe"
+    counts = jobs.rebuild_catalog(spark, tables.landing, name)
+    assert (counts["parsed_records"], counts["refused_files"], counts["silver_count"]) == (20, 1, 20)
+    assert tuples_of(spark.table(f"{name}_refused"), "fetch_id", "reject_reason") == [(2, "bad_xml")]
+    assert_same_rows(spark.table(name), tables.bronze.read().where("catalog_id = 1"))
+
+
 def test_merging_xml_files(spark, tables, tmp_path):
     path = tmp_path / "catalog.xml"
     path.write_text(
@@ -244,9 +277,10 @@ def test_silver_is_reset_once_and_then_left_alone(spark, tables):
     assert tables.silver.stored_schema().names == to_silver(tables.bronze.read()).columns
 
 
-def test_audit_finds_damage(spark):
+def test_audit_finds_damage_in_the_stored_table(spark, tables):
     rows = [{"title": " Deprecated: x", "search_text": "x"}, {"search_text": "  "}, {}]
-    audit = audit_silver(frame(spark, "weakness_bronze", []), frame(spark, "title string, search_text string", rows))
+    tables.silver.replace(frame(spark, SILVER_SCHEMA, [{"catalog_id": 5, **row} for row in rows]))
+    audit = jobs.audit_catalogs(spark, tables.bronze.path).where("catalog_id = 5").drop("catalog_id")
     assert rows_of(audit) == [{"bronze_count": 0, "silver_count": 3, "deprecated_rows": 1, "empty_search_text": 2}]
 
 

@@ -3,10 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from flawmill.operators.catalog import details
+from flawmill.operators.catalog import details, snapshots
 from flawmill.operators.catalog.snapshots import snapshot_records, validate_snapshots
-from flawmill.sources import catalog_xml
+from flawmill.sources import catalog_xml, xml_pieces
 from tests.samples import catalog, fetch, weakness
 from tests.support import frame, rows_of, tuples_of, zip_of
 
@@ -16,6 +17,13 @@ def parse(spark, xml: str) -> dict[str, dict]:
     return {record["weakness_id"]: record for record in records}
 
 
+@pytest.fixture(params=["whole", "in pieces"])
+def any_size(request, monkeypatch):
+    if request.param == "in pieces":
+        monkeypatch.setattr(xml_pieces, "PIECE_BYTES", 10)
+        monkeypatch.setattr(snapshots, "LARGE_ARCHIVE_BYTES", 10)
+
+
 def test_text_keeps_its_order_around_markup(spark):
     text = " Un<b>safe</b>ly\u00a0\u2003used<!-- note -->: <![CDATA[<i>x</i>]]> &lt;b&gt; &#x41;\n"
     [record] = parse(spark, catalog(weakness("007", text=text, title=" Padded "))).values()
@@ -24,7 +32,7 @@ def test_text_keeps_its_order_around_markup(spark):
 
 
 @pytest.mark.parametrize("block", [1, 7, 10_000])
-def test_records_are_found_at_any_depth_and_under_any_prefix(spark, monkeypatch, block):
+def test_records_are_found_at_any_depth_and_under_any_prefix(spark, monkeypatch, any_size, block):
     monkeypatch.setattr(catalog_xml, "BLOCK_CHARACTERS", block)
     xml = """\ufeff<?xml version="1.0" encoding="ISO-8859-1"?>
         <c:Weakness xmlns:c="urn:test" ID="root"><!-- <c:Weakness ID="withdrawn"/> -->
@@ -87,7 +95,7 @@ def test_latest_modification_prefers_real_dates(spark):
     }
 
 
-def test_each_kind_of_damage_has_its_reason(spark):
+def test_each_kind_of_damage_has_its_reason(spark, any_size):
     good = catalog(weakness("1"), weakness("01"))
     fetches = [
         fetch(1, "a", payload=zip_of(("index.xml", "<i/>"), ("cwec_latest.xml", good))),
@@ -129,6 +137,7 @@ def bronze_with(spark, column: str, values: list):
 
 def test_only_a_complete_json_list_gives_items(spark):
     unusable = [None, "", "[]", '{"term": "a"}', '[{"term": "a"}', '[{"term": "a"}] x', "[{'term': 'a'}]"]
+    unusable += ['[{"term":"a"}]],"z":[1', '[{"term":"a"}]],"z":[[]', '[]],"":[[{"term":"a"}]', '[{"term":"a"}]]}}']
     bronze = bronze_with(
         spark, "alternative_terms", ['[{"term": "a\\nb", "description": ""}, {"Term": "c"}, null, 3]', *unusable]
     )
@@ -143,6 +152,7 @@ def test_only_a_complete_json_list_gives_items(spark):
 def test_mapping_notes_without_reasons_keep_one_row(spark):
     notes = ['{"usage": "", "reasons": [{"type": "A"}, {"type": "A"}]}', '{"usage": "u"}', '{"reasons": []}']
     unusable = [None, "{}", '{"usage": null, "reasons": null}', '{"Usage": "u"}', '[{"usage": "u"}]', '{"usage": "u"']
+    unusable += ['{"usage": "u"}],"z":[{}']
     rows = details.mapping_notes(bronze_with(spark, "vulnerability_mapping_notes", notes + unusable))
     assert tuples_of(rows, "catalog_id", "reason_no", "usage", "reason_type") == [
         (0, 1, "", "A"),
@@ -150,3 +160,22 @@ def test_mapping_notes_without_reasons_keep_one_row(spark):
         (1, 0, "u", None),
         (2, 0, None, None),
     ]
+
+
+def test_repeated_and_mistyped_fields_lose_no_item(spark):
+    lists = ['[{"term":"a","k":1,"k":2},{"term":"b"}]', '[{"term":"a","k":1,"k":2},"{\\"term\\":\\"b\\"}"]']
+    terms = details.alternate_terms(bronze_with(spark, "alternative_terms", lists))
+    assert tuples_of(terms, "catalog_id", "pos", "term") == [(0, 0, "a"), (0, 1, "b"), (1, 0, "a"), (1, 1, None)]
+    notes = ['{"reasons": [7, {"type": "A", "k": 1, "k": 2}]}', '{"reasons": "none"}']
+    reasons = details.mapping_notes(bronze_with(spark, "vulnerability_mapping_notes", notes))
+    assert tuples_of(reasons, "catalog_id", "reason_no", "reason_type") == [(0, 1, None), (0, 2, "A"), (1, 0, None)]
+
+
+def test_the_pieces_of_one_document_keep_its_entities_and_are_parsed_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(xml_pieces, "PIECE_BYTES", 100)
+    declarations = """<!DOCTYPE c [<!ENTITY word "é"><!ENTITY more "<Weakness ID='x'/><Weakness ID='y'/>">]>"""
+    xml = declarations + catalog(*(weakness(str(number), text="&word;") for number in range(30)), "&more;")
+    pieces = xml_pieces.split_documents(frame(spark, "xml binary", [{"xml": xml.encode()}])).repartition(4)
+    records = catalog_xml.shred_documents(pieces.withColumn("task", F.spark_partition_id()))
+    assert tuples_of(records.groupBy("description").count()) == [("", 2), ("é", 30)]
+    assert records.select("task").distinct().count() == 4

@@ -42,6 +42,24 @@ def test_refused_uploads_keep_their_reason_and_write_nothing(spark, store):
     assert store.files.read().isEmpty()
 
 
+def test_damage_after_the_first_member_refuses_the_whole_upload(spark):
+    plain = gzip.decompress(tarball_of(("a.js", b"AAAA"), ("b.js", b"BBBB"), ("c.js", b"CCCC")))
+    bodies = [
+        gzip.compress(plain[:1024] + b"X" + plain[1025:]),
+        gzip.compress(plain[:1100]),
+        gzip.compress(plain, compresslevel=0).replace(b"AAAA", b"ZAAA"),
+        gzip.compress(plain)[:-4],
+        gzip.compress(plain),
+    ]
+    uploads = requests_of(spark, *(upload(number, body=body) for number, body in enumerate(bodies)))
+    refused = [(number, "bad_archive", None) for number in range(4)]
+    assert tuples_of(workspaces.validate_uploads(uploads), "request_id", "reject_reason", "regular_files") == [
+        *refused,
+        (4, None, 3),
+    ]
+    assert tuples_of(workspaces.unpack_uploads(uploads), "request_id", "reject_reason", "content")[:-3] == refused
+
+
 def test_member_names_become_paths(spark):
     names = [".env", " ./a//b.js ", "../../etc/x", "/a/../A", "..", "한.js"]
     unpacked = workspaces.unpack_uploads(
@@ -146,12 +164,15 @@ def test_dataset_lines_are_typed_field_by_field(spark, tmp_path):
         '{"sample_id": "b", "label": "1", "reviewed": "true", "meta": {"stars": 1.0, "path": "p"}}',
         '{"sample_id": "c", "label": {"x": 1}, "Reviewed": true, "meta": "none"}',
         "{}",
+        '{"sample_id": "e", "label": {"k": 1, "k": 2}, "meta": {"k": 1, "k": 2, "stars": 5}, "reviewed": true}',
     ]
     corrupt = [
         '{"sample_id": "d"',
         '{"sample_id": "d"} x',
         '{"sample_id": "d"}, {}',
         '[{"sample_id": "d"}]',
+        '{"code":"x","label":1}],"z":[1',
+        '{"code":"x","label":1}],"z":[{}',
         "42",
         "null",
         "\u00a0",
@@ -164,6 +185,7 @@ def test_dataset_lines_are_typed_field_by_field(spark, tmp_path):
         ("a", -1, False, "p", 3),
         ("b", None, None, "p", None),
         ("c", None, None, None, None),
+        ("e", None, True, None, 5),
     ]
     assert tuples_of(table.where("is_corrupt"), "corrupt_line", "sample_id") == [
         (line, None) for line in sorted(corrupt)
@@ -183,6 +205,30 @@ def test_other_datasets_get_an_inferred_schema(spark, tmp_path):
         jobs.load_dataset(spark, " ", str(tmp_path / "table"))
 
 
+def test_fields_are_profiled_at_any_depth(spark, tmp_path):
+    lines = [
+        '{"n": 1, "N": "1", "big": 1, "real": 1, "a/b": {"c": {"d": true}}, "mixed": {"x": 1}, "blank": ""}',
+        '{"n": "x", "n": "", "big": 9223372036854775808, "real": 1e0, "a/b": null, "mixed": [], "list": [{"y": 1}]}',
+        "{}",
+        '[{"skipped": 1}]',
+        '{"skipped": NaN}',
+        '{"skipped": 1} x',
+    ]
+    (tmp_path / "a.jsonl").write_text("\n".join(lines))
+    assert tuples_of(jobs.describe_json_lines(spark, str(tmp_path / "a.jsonl"), str(tmp_path / "table"))) == [
+        ("/N", "string", 1, 2),
+        ("/a~1b", "struct", 1, 2),
+        ("/a~1b/c", "struct", 1, 2),
+        ("/a~1b/c/d", "boolean", 1, 2),
+        ("/big", "decimal", 2, 1),
+        ("/blank", "string", 1, 2),
+        ("/list", "array", 1, 2),
+        ("/mixed", "string", 2, 1),
+        ("/n", "bigint", 2, 1),
+        ("/real", "double", 2, 1),
+    ]
+
+
 def test_the_latest_accepted_script_is_the_working_copy(spark, store):
     store.add_uploads(requests_of(spark, upload(2, ("work.js", b"uploaded"))))
     store.add_drafts(requests_of(spark, request(1, "scripts", body=b"older")))

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from flawmill.operators.intake.workspaces import FILE_FACTS
-from flawmill.plans import analysis, catalog, inputs, intake, search, search_sql, streams
+from flawmill.plans import analysis, catalog, inputs, intake, reports_sql, search, search_sql, streams
 from tests import by_hand
 from tests.support import assert_same_rows, only, read_rows, rows_of, run_sql, write_rows
 
@@ -144,6 +144,29 @@ def test_catalog_refresh(spark, data_dir, bronze, fetches, query):
     assert_same_rows(query(spark, data_dir), by_hand.refreshed(bronze, fetches))
 
 
+def test_catalog_rebuild(spark, data_dir, fetches):
+    landed = {(f["catalog_id"], by_hand.version_of(f)): f for f in by_hand.completed(fetches)}
+    rebuilt = by_hand.merged([], by_hand.usable(list(landed.values())))
+    result, live = catalog.catalog_rebuild(spark, data_dir), by_hand.silver(rebuilt)
+    assert len(result.columns) == 12
+    expected = [row for row in rebuilt if (row["catalog_id"], row["weakness_id"]) in live]
+    assert_same_rows(result, only(expected, *result.columns))
+
+
+def test_catalog_dashboard(spark, data_dir, bronze, fetches, tmp_path):
+    refreshed = by_hand.merged(bronze, by_hand.usable(by_hand.completed(fetches)))
+    stored = write_rows(tmp_path / "bronze.parquet", "weakness_bronze", refreshed)
+    sql = f"""
+        WITH weakness_bronze AS (FROM '{stored}')
+        SELECT * FROM ({reports_sql.DEPRECATED_RATIO})
+        JOIN ({reports_sql.INGEST_TREND}) ON ingest_date_utc = metric_date_utc AND ingest_date_kst = metric_date_kst
+        LEFT JOIN ({reports_sql.SEARCH_TEXT_QUALITY}) USING (metric_date_utc, metric_date_kst),
+        ({reports_sql.LAYER_COUNTS})"""
+    result = catalog.catalog_dashboard(spark, data_dir)
+    days = [{name: 0 if value is None else value for name, value in row.items()} for row in run_sql(data_dir, sql)]
+    assert_same_rows(result, only(days, *result.columns))
+
+
 def test_silver_change_feed(spark, data_dir, silvers):
     old, new = silvers
     expected = [{**new[key], "change_type": "insert"} for key in new.keys() - old.keys()]

@@ -13,3 +13,21 @@ def test_query_matches_its_sql(spark, data_dir, name):
     result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, SQL[name])
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dataset_load",
+        "weakness_mapping_notes",
+        "weakness_mitigations",
+        "ticket_status",
+        "latest_run_per_job",
+        "daily_cost_report",
+        "ml_runs_report",
+        "routed_search",
+        "explanation_prompts",
+    ],
+)
+def test_query_matches_its_sql_on_odd_tables(spark, odd_dir, name):
+    assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(odd_dir, SQL[name]))

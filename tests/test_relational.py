@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flawmill.operators import batches
 from flawmill.operators.relational import Lookup, key_profile, once_per_value, salted_join, side_by_side
-from flawmill.operators.sequences import with_position, with_previous
+from flawmill.operators.sequences import Ranges, with_position
 from tests.support import frame, tuples_of
 
 
@@ -20,7 +20,8 @@ def skewed(spark):
 def test_previous_value_crosses_ranges(skewed, many_partitions):
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.withColumn("previous", F.last("value", ignorenulls=True).over(earlier))
-    assert tuples_of(with_previous(skewed, ["key"], ["id"], F.col("value"), "previous")) == tuples_of(expected)
+    ranges = Ranges(skewed, ["key"], ["id"])
+    assert tuples_of(ranges.with_previous(ranges.rows, F.col("value"), "previous")) == tuples_of(expected)
 
 
 def test_positions_cross_ranges(skewed, many_partitions):
@@ -53,6 +54,17 @@ def test_a_salted_join_equals_a_plain_one_and_has_no_hot_task(spark, many_partit
     assert max(loads) < sum(loads) / 4
 
 
+@pytest.mark.parametrize("stored", [True, False], ids=["one file", "computed rows"])
+def test_equal_rows_get_different_salts(spark, many_partitions, tmp_path, stored):
+    facts = spark.range(0, 60_000, 1, 32).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    if stored:
+        facts.coalesce(1).write.parquet(str(tmp_path / "facts"))
+        facts = spark.read.parquet(str(tmp_path / "facts")).where("key >= 0").select("key")
+    joined = salted_join(facts, spark.range(60_000).withColumnRenamed("id", "key"), ["key"], "left_semi")
+    loads = [rows for _, rows in tuples_of(joined.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert sum(loads) == 60_000 and max(loads) < sum(loads) / 5
+
+
 def test_copies_are_computed_once(spark):
     values = [("a", "b"), ("a", "b"), ("ab", ""), ("ab", None), (None, "ab")]
     rows = frame(spark, "id int, x string, y string", [{"id": i, "x": x, "y": y} for i, (x, y) in enumerate(values)])

@@ -282,3 +282,8 @@ def test_active_compute_is_exact_for_small_workspaces(spark, data_dir):
 def test_reports_need_neither_python_nor_cross_joins(spark, tiny_dir, many_partitions, query):
     plan = query(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in ("Python", "InArrow", "Cartesian", "NestedLoop") if step in plan]
+
+
+def test_other_jobs_are_dropped_before_their_periods_are_folded(spark, tiny_dir, many_partitions):
+    plan = reports.latest_run_per_job(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_max(run_name") < plan.index("LeftSemi, BuildRight")

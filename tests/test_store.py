@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flawmill.operators.merge import apply_changes, changes_by_content, changes_by_marker
+from flawmill.sources import store
 from flawmill.sources.files import scan_payloads
-from flawmill.sources.scratch import scratch_folder, shared_folder
+from flawmill.sources.scratch import scratch_database, scratch_folder, shared_folder
 from flawmill.sources.store import StoredTable
 from flawmill.sources.tables import scan_table
 from tests.support import frame, tuples_of
@@ -25,7 +26,7 @@ def pairs(spark, content: dict):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), SCHEMA, ["k"], compact_after=3)
+    return StoredTable(spark, str(tmp_path / "table"), SCHEMA, ["k"])
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -37,17 +38,15 @@ def test_changes_turn_the_old_table_into_the_new(spark, before, after):
         assert tuples_of(apply_changes(old, changes, ["k"])) == sorted(expected.items())
 
 
-def test_a_table_follows_its_merges_through_compaction(spark, table):
+def test_a_table_follows_its_merges(spark, table):
     assert tuples_of(table.read()) == []
     for content in [{1: "a", 2: "b"}, {2: "c", 3: "d"}, {1: "e", 2: "c"}, {1: "e", 4: "f"}]:
         table.apply(changes_by_content(table.read(), pairs(spark, content), ["k"]))
         assert tuples_of(table.read()) == sorted(content.items())
-    assert [commit.kind for commit in table.commits()] == ["changes"] * 3 + ["compacted", "changes"]
-    assert len(table.superseded()) == 3
     assert tuples_of(table.changes(since=2).where("k = 2"), "commit_version", "v", "change_type") == [
         (2, "b", "update_preimage"),
         (2, "c", "update_postimage"),
-        (5, "c", "delete"),
+        (4, "c", "delete"),
     ]
 
 
@@ -73,12 +72,20 @@ def test_rows_are_inserted_once(spark, table):
     assert tuples_of(table.read()) == [(1, "again"), (2, "b")]
 
 
-def test_small_writes_do_not_rewrite_a_large_table(spark, table):
+def test_small_writes_rewrite_only_their_partitions_of_a_table_that_sql_reads_by_name(spark, monkeypatch):
+    monkeypatch.setattr(store, "PARTITION_BYTES", 100_000)
+    table = StoredTable(spark, f"{scratch_database(spark)}.pairs", SCHEMA, ["k"])
     table.replace(spark.range(20_000).select(F.col("id").cast("int").alias("k"), F.md5(F.hex("id")).alias("v")))
-    for value in "ab":
-        table.upsert(pairs(spark, {1: value}))
-    assert [commit.kind for commit in table.commits()] == ["replaced", "changes", "changes"]
-    assert [tuples_of(table.read(version).where("k = 1")) for version in (2, None)] == [[(1, "a")], [(1, "b")]]
+    table.upsert(pairs(spark, {1: "a"}))
+    before = set(table.folders())
+    table.upsert(pairs(spark, {1: "b"}))
+    table.insert_new(pairs(spark, {1: "c", -1: "d"}))
+    assert (len(before), len(before & set(table.folders())), len(table.folders())) == (4, 3, 5)
+    assert table.read(around=pairs(spark, {1: None})).count() < 6_000
+    summary = f"SELECT count(*), max(v) FILTER (WHERE k = 1), max(v) FILTER (WHERE k = -1) FROM {table.name}"
+    assert tuples_of(spark.sql(summary).toDF("a", "b", "c")) == [(20_001, "b", "d")]
+    table.apply(table.read().where("k <> 1").withColumn("change_type", F.lit("delete")))
+    assert tuples_of(spark.newSession().table(table.name)) == [(1, "b")]
 
 
 def test_plain_files_are_not_taken_for_an_empty_table(spark, table):

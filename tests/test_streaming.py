@@ -18,6 +18,7 @@ from flawmill.operators.search.entries import index_entries
 from flawmill.plans import inputs, reports
 from flawmill.sources.files import list_names
 from flawmill.sources.scratch import shared_folder
+from flawmill.sources.store import save_table
 from flawmill.sources.tables import read_table
 from flawmill.streaming import catalog, editor, telemetry
 from flawmill.streaming.runner import STATE_SETTINGS, StreamOptions
@@ -115,6 +116,23 @@ def test_index_follows_silver(spark, tiny_dir, tmp_path, options):
     )
 
 
+def test_index_follows_a_reset_of_silver(spark, tiny_dir, tmp_path, options):
+    tables, bronze = CatalogTables(spark, str(tmp_path / "weaknesses")), inputs.bronze(spark, tiny_dir)
+    index = SearchIndex(spark, str(tmp_path / "index"), inputs.encoder(spark, tiny_dir))
+    tables.bronze.replace(bronze)
+    sync_silver(tables)
+    stream = catalog.follow_silver(tables.silver, index, StreamOptions(options.checkpoint, "200 milliseconds"))
+    try:
+        stream.processAllAvailable()
+        save_table(bronze, tables.silver.path)
+        tables.bronze.replace(bronze.where("weakness_id < '3'"))
+        sync_silver(tables)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_same_rows(index.entries().select(tables.silver.key), tables.silver.read().select(tables.silver.key))
+
+
 def test_uploads(spark, data_dir, tmp_path, options):
     store, requests = WorkspaceStore(spark, str(tmp_path / "store")), shuffled(data_dir, "editor_requests")
     deliver(
