@@ -1,6 +1,6 @@
 """Byte-level BPE as DuckDB queries, run on each partition in an in-memory database of its worker.
 
-Texts are split into words by a pattern, and a worker remembers the words that it has encoded. A word starts as one row per
+Texts are split into words by a pattern, and a worker remembers what it has encoded. A word starts as one row per
 byte. A recursive query joins the rows to the merge table and contracts each word's leftmost pair of least rank,
 until no word has a pair left. Decoding joins ids to the vocabulary and aggregates their bytes in order.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flawmill.llm.kernels import bounded_slices, offsets_of, owners_of, positions_in, range_sums, stable_order
+from flawmill.llm.kernels import bounded_slices, offsets_of, owners_of, positions_in, stable_order
 from flawmill.llm.tasks import use_all_cores, with_fields
 from flawmill.llm.texts import (
     WordEncoder,

@@ -69,7 +69,7 @@ class LicenseScan:
         )
 
     def matches(self) -> DataFrame:
-        """Every match: ``doc_id``, the block's ``first_word``, the ``template``'s number, ``label``, ``containment``."""
+        """Every match: ``doc_id``, the block's ``first_word``, ``template``, ``label`` and ``containment``."""
         return self._matches().drop("row")
 
     def summary(self) -> DataFrame:
@@ -129,7 +129,8 @@ class LicenseScan:
             for label, words in self._templates
             for wanted in [sorted(set(words), key=rank.get)]
         ]
-        listed = F.from_json(F.lit(json.dumps(templates)), "array<struct<label string, wanted array<string>, needed int>>")
+        schema = "array<struct<label: string, wanted: array<string>, needed: int>>"
+        listed = F.from_json(F.lit(json.dumps(templates)), schema)
         rows = spark.range(1).select(F.posexplode(listed).alias("template", "entry")).select("template", "entry.*")
         return rows.withColumn("word", F.explode(F.slice("wanted", 1, F.size("wanted") - F.col("needed") + 1)))
 

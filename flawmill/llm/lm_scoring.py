@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,17 +85,15 @@ def score_documents(
     buckets = packs.buckets
     asked = checkpoint(packs.ask(lambda pack: _token_counts(pack, buckets)))
     vocabulary = stored(packs.summarize(asked, _training_tokens, "word binary, lead byte, count long, is_new boolean"))
-    n_tokens, n_words, n_pairs, n_bytes = (
-        figure or 0
-        for figure in vocabulary.agg(F.sum("count"), F.count_if("is_new"), F.count("*"), F.sum(F.length("word"))).first()
-    )
+    totals = vocabulary.agg(F.sum("count"), F.count_if("is_new"), F.count("*"), F.sum(F.length("word"))).first()
+    n_tokens, n_words, n_pairs, n_bytes = (total or 0 for total in totals)
 
     spark = docs.sparkSession
     shards = max(min(spark.sparkContext.defaultParallelism, 32 * n_bytes // SHARD_BYTES), n_bytes // SHARD_BYTES + 1)
     example_weight = max(1, 4 * n_tokens // max(n_pairs, 1))
     examples = _deal_examples(vocabulary, shards, example_weight)
     counters = spark.sparkContext.broadcast(_count(examples, shards, table_bits))
-    parameters = _train_mixer(examples, shards, example_weight, lambda: counters.value)
+    parameters = _train_mixer(examples, shards, example_weight, counters)
 
     def assess(questions: pa.Table) -> pa.Table:
         tokens, counts = _asked_tokens(questions)
@@ -162,7 +161,7 @@ def _count(examples: DataFrame, shards: int, table_bits: int) -> np.ndarray:
     return _sum_over_shards(examples, shards, count, (PREDICTORS, table_size(table_bits)))
 
 
-def _train_mixer(examples: DataFrame, shards: int, example_weight: int, counters: Callable[[], np.ndarray]) -> np.ndarray:
+def _train_mixer(examples: DataFrame, shards: int, example_weight: int, counters: Broadcast[np.ndarray]) -> np.ndarray:
     """The mean of the learners' parameters, each weighted by the evidence that its learner had for it."""
 
     def learn(shard: pa.Table) -> np.ndarray:
@@ -171,7 +170,7 @@ def _train_mixer(examples: DataFrame, shards: int, example_weight: int, counters
         token = owners_of(turns)
         lots = word_hashes(words)[token] ^ mix(positions_in(0, turns) * len(LEADS) + leads[token])
         stream = token[np.argsort(lots)]
-        model = ContextMixer(counters(), first_parameters())
+        model = ContextMixer(counters.value, first_parameters())
         model.learn(words.take(stream), leads[stream], (counts / turns)[stream])
         evidence = np.sqrt(model.squared_gradients)
         return np.stack([evidence * model.parameters, evidence])
@@ -203,7 +202,8 @@ def _sum_over_shards(
 
     schema, result = "section long, content binary", np.zeros(shape, np.float32)
     parts = per_key(examples, "shard", shards, sections, schema)
-    for section, content in in_turn(parts, "section", task_count(parts.sparkSession)).applyInArrow(add, schema).collect():
+    sums = in_turn(parts, "section", task_count(parts.sparkSession)).applyInArrow(add, schema)
+    for section, content in sums.collect():
         values = np.frombuffer(zstandard.decompress(content), np.float32)
         result.reshape(-1)[section * SUMMED_NUMBERS :][: len(values)] = values
     return result

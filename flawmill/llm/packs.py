@@ -76,7 +76,7 @@ class Packs:
         return per_key(asked, "bucket", self.buckets, lambda blocks: [summary(_questions(blocks)[0])], schema)
 
     def answer(self, asked: DataFrame, respond: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        """Blocks of answers. ``respond`` gets a bucket's questions, each with its ``pack``, and gives a row for each."""
+        """Blocks of answers. ``respond`` gets a bucket's questions, with their ``pack``, and gives a row for each."""
 
         def reply(blocks: pa.Table) -> Iterator[pa.Table]:
             questions, bounds = _questions(blocks)

@@ -100,7 +100,8 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     tokenizer = tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)
     pieces = pack_documents(docs, tokenizer, END_OF_DOCUMENT, Layout(SEQUENCE_TOKENS))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "size_class", "ids")
+    place = "sequence_id", "offset", "size_class"
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "ids")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flawmill.llm.kernels import bounded_slices, owners_of, starts_run
+from flawmill.llm.kernels import owners_of, starts_run
 from flawmill.llm.tasks import per_batch, stored, task_count
 from flawmill.llm.texts import as_lists, list_lengths, numbers
 
@@ -109,7 +109,7 @@ def compare_tiles(tiles: DataFrame, pairs: DataFrame, threshold: Fraction) -> Da
         nodes, roots, links = np.hstack([rows for left, right in sides for rows in _links(left, right, threshold)])
         yield pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
-    left, right = (tiles.select(F.col("tile").alias(side), F.col("sets").alias(f"{side}_sets")) for side in pairs.columns)
+    left, right = (tiles.select("tile", "sets").toDF(side, f"{side}_sets") for side in ("left", "right"))
     paired = pairs.join(left, "left").join(right, "right").select("left_sets", "right_sets")
     return per_batch(paired, compare, "node long, root long, links long")
 

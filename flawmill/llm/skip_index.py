@@ -49,7 +49,8 @@ def candidate_families(sets: DataFrame, threshold: Fraction, list_entries: int =
         Lookup(lengths.where(F.col("parts") > 1), ["token"])
         .attach(entries)
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select(F.xxhash64("token", F.least(own, other), F.greatest(own, other)).alias("list"), "family", "size", "largest")
+        .withColumn("list", F.xxhash64("token", F.least(own, other), F.greatest(own, other)))
+        .select("list", "family", "size", "largest")
     )
     tasks = task_count(sets.sparkSession, lists.count() // ENTRIES_PER_TASK + 1)
     bucketed = lists.withColumn("bucket", F.pmod("list", F.lit(tasks)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flawmill.session import setting
 from flawmill.sources.scratch import materialize
 
 # Stored bytes below which one more task costs more than it saves.
@@ -34,13 +35,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that made them, which nothing will read again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
         return materialize(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
 
 
 def in_turn(rows: DataFrame, key: str, tasks: int) -> GroupedData:

@@ -50,7 +50,8 @@ class Postings(NamedTuple):
         rows, order = owners_of(list_lengths(vectors["terms"])), np.argsort(terms, kind="stable")
         distinct, starts = np.unique(terms[order], return_index=True)
         norm = np.sqrt(np.bincount(rows, weights.astype(float) ** 2).max(initial=0))
-        return cls(numbers(vectors["vec_id"]), distinct, np.append(starts, len(terms)), rows[order], weights[order], norm)
+        offsets = np.append(starts, len(terms))
+        return cls(numbers(vectors["vec_id"]), distinct, offsets, rows[order], weights[order], norm)
 
     def at(self, place: int) -> tuple[np.ndarray, np.ndarray]:
         span = slice(self.offsets[place], self.offsets[place + 1])

@@ -57,14 +57,16 @@ def test_both_versions_convert_and_read_back(spark, tmp_path):
     assert revisit["payload_digest"] == revisit["original"]["payload_digest"]
     assert (lookup["date"], lookup["payload_digest"]) == (at("1996-11-04 14:21"), "VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5")
     first_members = [zlib.decompressobj(31).decompress(file.read_bytes()) for file in tmp_path.glob("warc/*.warc.gz")]
-    assert [[fields["warc-type"] for fields, _ in warc_records(io.BytesIO(m))] for m in first_members] == [["warcinfo"]] * 2
+    kinds = [fields["warc-type"] for member in first_members for fields, _ in warc_records(io.BytesIO(member))]
+    assert kinds == ["warcinfo", "warcinfo"]
 
 
 def test_damage_is_reported_and_earlier_records_are_kept(spark, tmp_path):
     (tmp_path / "cut.arc").write_bytes(b"".join(VERSION_1)[:-5])
     listing = convert_archives(spark, str(tmp_path / "cut.arc"), str(tmp_path / "warc"))
     assert tuples_of(listing, "error")[-2:] == [(None,), ("ValueError: a record declares 33 bytes but has 29",)]
-    (tmp_path / "warc" / "other.warc").write_bytes(format_record({"WARC-Type": "resource"}, b"abc").replace(b"abc", b"abd"))
+    altered = format_record({"WARC-Type": "resource"}, b"abc").replace(b"abc", b"abd")
+    (tmp_path / "warc" / "other.warc").write_bytes(altered)
     assert tuples_of(read_warc(spark, str(tmp_path / "warc")), "record_type", "error") == [
         (None, "ValueError: a record does not match its digest"),
         ("resource", None),

@@ -44,7 +44,9 @@ def test_skipping_blocks_loses_no_pair_and_adds_none(entries):
     table = pa.table(dict(zip(("list", "size", "largest"), zip(*entries))) | {"family": range(len(entries))})
     found = {(row["family"], row["other"]) for pairs in probe_lists(table) for row in pairs.to_pylist()}
     assert found == {
-        (i, j) for (i, a), (j, b) in combinations(enumerate(entries), 2) if a[0] == b[0] and a[1] <= b[2] and b[1] <= a[2]
+        (i, j)
+        for (i, one), (j, other) in combinations(enumerate(entries), 2)
+        if one[0] == other[0] and one[1] <= other[2] and other[1] <= one[2]
     }
 
 
