@@ -18,8 +18,9 @@ from flawmill.jobs import analysis, catalog, intake
 from flawmill.jobs.search import SearchIndex, cut_over
 from flawmill.models.detector import AttentionPoolingDetector, Detector
 from flawmill.models.encoder import WordVectorEncoder
+from flawmill.models.language import import_language_model
 from flawmill.models.saved import load_detector
-from flawmill.operators.intake.requests import accepted_scripts
+from flawmill.operators.intake.requests import accepted_scripts, ingest_scripts
 from flawmill.operators.relational import spread
 from flawmill.operators.reports.cost import Workspace
 from flawmill.operators.search.ranking import routed_search, with_columns
@@ -55,6 +56,11 @@ def import_bronze(spark: SparkSession, source: str, bronze: str) -> None:
     catalog.CatalogTables(spark, bronze).bronze.replace(read_files(spark, source, "weakness_bronze"))
 
 
+def catalog_dashboard(spark: SparkSession, bronze: str, silver: str = "", as_of: str = "", days: int = 30) -> DataFrame:
+    """Report the daily ingests, deprecations and blank search texts of the stored bronze and silver tables."""
+    return catalog.catalog_dashboard(spark, bronze, silver, _window(as_of, days))
+
+
 def sync_index(spark: SparkSession, silver: str, index: str, weights: str) -> None:
     """Build the search index, or bring it up to date with silver."""
     _index(spark, index, weights).sync(catalog.silver_table(spark, silver))
@@ -78,7 +84,26 @@ def search(spark: SparkSession, text: str, index: str, weights: str, catalog_id:
 def analyze(spark: SparkSession, source: str, target: str, weights: str = "", model_folder: str = "") -> DataFrame:
     """Score and attribute submitted scripts, with the detector in --weights or the transformer in --model-folder."""
     scripts = spread(accepted_scripts(read_files(spark, source, "editor_requests")))
-    return analysis.analyze_scripts(scripts, _detector(spark, weights, model_folder), target)
+    return analysis.analyze_scripts(scripts, _detector(spark, weights, model_folder), target, whole=True)
+
+
+def explain(
+    spark: SparkSession,
+    source: str,
+    index: str,
+    silver: str,
+    weights: str,
+    target: str,
+    model_folder: str = "",
+    language_model: str = "",
+) -> DataFrame:
+    """Judge submitted scripts, search the stored index, and have the --language-model, module:name, explain them."""
+    runs = spread(ingest_scripts(read_files(spark, source, "editor_requests")).drop("code"))
+    detector = _detector(spark, "" if model_folder else weights, model_folder)
+    stored, weaknesses = _index(spark, index, weights), catalog.open_table(spark, silver)
+    stored.table.require()
+    model = import_language_model(language_model) if language_model else None
+    return analysis.analyze_submissions(runs, detector, stored.entries(), weaknesses, stored.encoder, model, target)
 
 
 def follow_fetches(spark: SparkSession, options: StreamOptions, source: str, bronze: str, silver: str = "") -> None:
@@ -136,7 +161,10 @@ COMMANDS = [
     catalog.refresh_catalog,
     catalog.merge_xml,
     catalog.merge_landed,
+    catalog.rebuild_catalog,
     catalog.transform_silver,
+    catalog.audit_catalogs,
+    catalog_dashboard,
     sync_index,
     cut_over_search,
     search,
@@ -145,7 +173,10 @@ COMMANDS = [
     intake.load_scripts,
     intake.load_dataset,
     intake.load_json_lines,
+    intake.describe_json_lines,
     analyze,
+    explain,
+    analysis.ticket_results,
     follow_fetches,
     follow_silver,
     follow_scripts,

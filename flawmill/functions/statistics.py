@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,19 @@ def correlation(first: Column | str, second: Column | str) -> Column:
     return F.arrow_udf(_correlate, ", ".join(f"{name} double" for name in _FIELDS))(first, second)
 
 
+def mean_spearman(*arrays: Column | str) -> Column:
+    """The mean Spearman coefficient of all pairs of the arrays; null if one of them has none."""
+    return F.arrow_udf(_mean_spearman, "double")(*arrays)
+
+
+def _mean_spearman(*arrays):
+    sizes = pc.list_value_length(arrays[0]).fill_null(0).to_numpy()
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    ranks = [_average_ranks(values.flatten().to_numpy(), owners, sizes) for values in arrays]
+    mean = np.mean([_pearson(*pair, owners, sizes) for pair in combinations(ranks, 2)], axis=0)
+    return pa.array(mean, mask=np.isnan(mean) | (sizes < 3))
+
+
 def _correlate(first, second):
     sizes = pc.list_value_length(first).fill_null(0).to_numpy()
     owners = np.repeat(np.arange(len(sizes)), sizes)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmill.models.detector import Detector
@@ -10,31 +12,48 @@ from flawmill.models.encoder import TextEncoder
 from flawmill.models.language import LanguageModel
 from flawmill.operators.analysis.agreement import attribution_summary
 from flawmill.operators.analysis.attribution import attribute
-from flawmill.operators.analysis.findings import explanation_prompts, generate_answers, scan_files
+from flawmill.operators.analysis.findings import (
+    question_about_verdict,
+    question_verdicts,
+    scan_files,
+    with_answers,
+    with_prompts,
+)
 from flawmill.operators.analysis.importance import with_highlighting
-from flawmill.operators.analysis.scoring import score
+from flawmill.operators.analysis.lines import locate_risks
+from flawmill.operators.analysis.scoring import score, score_in_windows
+from flawmill.operators.intake.requests import decode_parameter
 from flawmill.operators.relational import deal
-from flawmill.sources.store import StoredTable, save_table
+from flawmill.sources.scratch import materialize, scratch_folder, short_lived_scratch
+from flawmill.sources.store import StoredTable, partition_of, save_table
+
+log = logging.getLogger(__name__)
 
 ANSWER_SCHEMA = "request_id bigint, prediction string, weakness_ids array<string>, answer string, error string"
+SUBMISSION_SCHEMA = """
+    request_id bigint, ticket_id string, reject_reason string, code_sha256 string, prediction string,
+    vulnerability_prob double, flagged_lines array<int>, weakness_ids array<string>, user_message string,
+    answer string, error string"""
 
+# Answers are stored in parts of about this many, which is the most that a stopped job loses.
+ANSWERS_PER_COMMIT = 20_000
 
-def score_scripts(scripts: DataFrame, detector: Detector, target: str) -> DataFrame:
-    """Store every script's verdict as the table ``target``, and return it."""
-    return save_table(score(scripts, detector), target)
 
+def score_scripts(scripts: DataFrame, detector: Detector, target: str, whole: bool = False) -> DataFrame:
+    """Store and return every script's verdict, on its opening or on the ``whole`` of it, as the table ``target``."""
+    return save_table((score_in_windows if whole else score)(scripts, detector), target, _report_failures)
 
-def analyze_scripts(scripts: DataFrame, detector: Detector, target: str) -> DataFrame:
+
+def analyze_scripts(scripts: DataFrame, detector: Detector, target: str, whole: bool = False) -> DataFrame:
     """Store every script's verdict, tokens, three token scores and highlighted code, and return their summary."""
-    attributions = attribute(scripts, detector, keep_code=True).withColumn(
-        "code_chars", F.length("code").cast("bigint")
-    )
-    return attribution_summary(save_table(with_highlighting(attributions).drop("code"), target))
+    attributions = attribute(scripts, detector, keep_code=True, whole=whole)
+    attributions = attributions.withColumn("code_chars", F.length("code").cast("bigint"))
+    return attribution_summary(save_table(with_highlighting(attributions).drop("code"), target, _report_failures))
 
 
 def scan_workspaces(files: DataFrame, detector: Detector, target: str) -> DataFrame:
     """Store the findings for the JavaScript files of a workspace store as the table ``target``, and return it."""
-    return save_table(scan_files(files, detector), target)
+    return save_table(scan_files(files, detector), target, _report_failures)
 
 
 def explain_scripts(
@@ -43,15 +62,104 @@ def explain_scripts(
     index: DataFrame,
     silver: DataFrame,
     encoder: TextEncoder,
-    model: LanguageModel,
+    model: LanguageModel | None,
     target: str,
 ) -> DataFrame:
     """Store the language model's explanation of every verdict in the table ``target``, and return it.
 
     Model calls are slow and cost money, so a later run asks only about the scripts that have no answer yet.
+    Without a model, the answer states the verdict and shows the retrieved weaknesses.
     """
-    answers = StoredTable(scripts.sparkSession, target, ANSWER_SCHEMA, ["request_id"])
-    unanswered = scripts.join(answers.read().where(F.col("answer").isNotNull()), "request_id", "left_anti")
-    prompts = explanation_prompts(unanswered, detector, index, silver, encoder)
-    answers.upsert(generate_answers(deal(prompts, "request_id"), model))
+    spark = scripts.sparkSession
+    answers = StoredTable(spark, target, ANSWER_SCHEMA, ["request_id"])
+    quoted = F.concat(F.lit("The detector rates this code as "), F.lower("prediction"), F.lit(".\n\n"), "context")
+    with short_lived_scratch(spark):
+        unanswered = scripts.join(answers.read().where(F.col("answer").isNotNull()), "request_id", "left_anti")
+        questions = materialize(question_verdicts(unanswered, detector, record_failures=True))
+        _report_failures(questions, answers.read())
+        prompts = with_prompts(questions, index, silver, encoder)
+        if model is None:
+            answers.upsert(prompts.withColumn("answer", quoted))
+        else:
+            _answer_in_parts(prompts.drop("context", "query_text"), model, answers)
     return answers.read()
+
+
+def analyze_submissions(
+    runs: DataFrame,
+    detector: Detector,
+    index: DataFrame,
+    silver: DataFrame,
+    encoder: TextEncoder,
+    model: LanguageModel | None,
+    target: str,
+) -> DataFrame:
+    """The whole job behind a ticket: decode, judge, locate, search and explain. Returns the table ``target``.
+
+    ``runs`` have a ``request_id``, ``ticket_id``, ``catalog_id``, any ``reject_reason``, and ``code_base64``. A run
+    whose parameter is no base64 of UTF-8 is rejected as bad_parameter. A later job takes up only the runs that are
+    new, that failed, or that still lack the answer of a ``model``.
+    """
+    spark, results = runs.sparkSession, submission_table(runs.sparkSession, target)
+    lacks_answer = F.lit(model is not None) & F.col("user_message").isNotNull() & F.col("answer").isNull()
+    finished = results.read(around=runs).where(F.col("error").isNull() & ~lacks_answer)
+    decoded = (
+        runs.join(finished, "request_id", "left_anti")
+        .withColumn("code", F.when(F.col("reject_reason").isNull(), decode_parameter("code_base64")))
+        .withColumn("reject_reason", F.coalesce("reject_reason", F.when(F.col("code").isNull(), "bad_parameter")))
+        .select("request_id", "ticket_id", "catalog_id", "reject_reason", "code")
+    )
+    facts = {
+        "code_sha256": F.sha2("code", 256),
+        "flagged_lines": F.col("flagged.line_no"),
+        "query_text": question_about_verdict(),
+    }
+    with short_lived_scratch(spark):
+        judged = materialize(locate_risks(decoded, detector, record_failures=True).withColumns(facts).drop("code"))
+        _report_failures(judged, results.read(around=runs))
+        prompts = with_prompts(judged, index, silver, encoder).drop("context", "query_text")
+        prompts = prompts.withColumn("weakness_ids", F.when(F.col("prediction").isNotNull(), F.col("weakness_ids")))
+        if model is None:
+            results.upsert(prompts.withColumn("answer", F.lit(None).cast("string")))
+        else:
+            _answer_in_parts(prompts, model, results)
+    return results.read()
+
+
+def submission_table(spark: SparkSession, location: str) -> StoredTable:
+    return StoredTable(spark, location, SUBMISSION_SCHEMA, ["request_id"], ["ticket_id"])
+
+
+def ticket_results(spark: SparkSession, target: str, ticket_id: str) -> DataFrame:
+    """Look up the stored analyses of one ticket."""
+    ticket = spark.sql("SELECT :ticket AS ticket_id", {"ticket": ticket_id})
+    return submission_table(spark, target).require().read(around=ticket).where(F.col("ticket_id") == ticket_id)
+
+
+def _report_failures(results: DataFrame, earlier: DataFrame | None = None) -> None:
+    """Log the scripts that could not be scored. Raise if no script could, now or ``earlier``: the model is at fault."""
+    failed, cause, scored = results.agg(F.count("error"), F.min("error"), F.count("prediction")).first()
+    if failed and not scored and (earlier is None or earlier.dropna(subset="prediction").isEmpty()):
+        raise ValueError(f"the detector failed on all {failed} scripts, for example with {cause}")
+    if failed:
+        log.warning("the detector failed on %d scripts, for example with %s", failed, cause)
+
+
+def _answer_in_parts(prompts: DataFrame, model: LanguageModel, table: StoredTable) -> None:
+    """Store the model's answers a part at a time. Parts follow the table's partitions, so each rewrites few.
+
+    Failed prompts are stored with their cause. If the table then holds no answer at all, this raises.
+    """
+    spark, rows = prompts.sparkSession, materialize(prompts)
+    parts = 1 << (rows.count() // ANSWERS_PER_COMMIT).bit_length()
+    if parts > 1:
+        folder = scratch_folder(spark, "parts")
+        numbered = rows.withColumn("part", partition_of(table.partition_by, parts))
+        numbered.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        rows = spark.read.parquet(folder)
+    for part in range(parts):
+        some = rows.where(F.col("part") == part) if parts > 1 else rows
+        table.upsert(with_answers(deal(some, "request_id"), model))
+    answers, cause = table.read().dropna(subset="prediction").agg(F.count("answer"), F.min("error")).first()
+    if cause and not answers:
+        raise ValueError(f"the language model failed on every prompt, for example with {cause}")

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from flawmill.jobs.catalog import CatalogTables, sync_silver
 from flawmill.models.encoder import TextEncoder
+from flawmill.models.weights import BROADCAST_NUMBERS
 from flawmill.operators.catalog.silver import RETIRED_COLUMNS, WEAKNESS_KEY, audit_silver
+from flawmill.operators.merge import COMMIT_VERSION
+from flawmill.operators.relational import Lookup
 from flawmill.operators.search.approximate import approximate_search
-from flawmill.operators.search.cells import CENTRE_SCHEMA, assign_cells, centre_table, fit_cells
+from flawmill.operators.search.cells import Centres, fit_cells
 from flawmill.operators.search.entries import ENTRY_SCHEMA, changed_entries, index_entries
-from flawmill.sources.files import child, clean_path
-from flawmill.sources.scratch import checkpoint, materialize
+from flawmill.sources.scratch import checkpoint, materialize, short_lived_scratch
 from flawmill.sources.store import StoredTable, count_columns
 
 
@@ -27,54 +29,57 @@ class SearchIndex:
         return self.table.read().where(~F.col("removed")).drop("removed")
 
     def rebuild(self, silver: DataFrame, silver_version: int = 0) -> None:
-        """Replace the index with one built from ``silver``, the rows of that version of the silver table."""
-        self.table.replace(index_entries(silver, self.encoder, silver_version))
+        """Replace the index with one built from ``silver``, the rows of that version of the silver table or later."""
+        entries = index_entries(silver, self.encoder, silver_version)
+        self.table.replace(entries, versions=self._version_table(silver_version, silver_version))
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply rows of silver's change feed, in any order and any number of times."""
-        built, _ = self._versions()
-        self.table.upsert(changed_entries(self.table.read(), changes, self.encoder, built or 0))
+        """Apply rows of silver's change feed, in any order and any number of times. Only their entries are joined."""
+        built, seen = self._versions()
+        changes = changes.where(F.col(COMMIT_VERSION) > built)
+        if latest := changes.agg(F.max(COMMIT_VERSION)).first()[0]:
+            stored = Lookup(changes.select(*WEAKNESS_KEY), WEAKNESS_KEY).keep(self.table.read(around=changes))
+            versions = self._version_table(built, max(seen, latest))
+            self.table.upsert(changed_entries(stored, changes, self.encoder), versions=versions)
 
     def sync(self, silver: StoredTable) -> None:
         """Catch up with silver: from its change feed, or afresh if there is no index or the feed has a break."""
-        silver.require()
-        built, seen = self._versions()
-        if built is None or silver.replaced_after(built) or not silver.keeps_changes_after(seen):
-            version = silver.version()
-            self.rebuild(silver.read(version), version)
-        else:
+        if not self.rebuild_after_break(silver):
             # The last version seen is read again, since a stream may have applied only part of it.
-            self.table.upsert(changed_entries(self.table.read(), silver.changes(since=seen), self.encoder, built))
+            self.apply(silver.changes(since=self._versions()[1]))
+
+    def rebuild_after_break(self, silver: StoredTable) -> bool:
+        """Rebuild the index unless silver's change feed leads on from it, and tell whether that was needed."""
+        version = silver.require().version()
+        if self.table.version() and silver.changes_lead_on_from(self._versions()[1]):
+            return False
+        self.rebuild(silver.read(), version)
+        return True
 
-    def _versions(self) -> tuple[int | None, int | None]:
+    def _versions(self) -> tuple[int, int]:
         """The version of silver that the index was built from, and the latest that it has seen."""
-        if not self.table.version():
-            return None, None
-        return self.table.read().agg(F.max("built_version"), F.max("silver_version")).first()
+        return tuple(self.table.beside("versions").first()) if self.table.version() else (0, 0)
 
+    def _version_table(self, built: int, seen: int) -> DataFrame:
+        return self.table.spark.sql("SELECT :built AS built, :seen AS seen", {"built": built, "seen": seen})
 
-class CellIndex:
-    """The stored layout for approximate search: the cells' ``centres`` and their ``members``.
 
-    The centres are written last and name their version of the members, so a failed rebuild changes no search.
-    """
+class CellIndex:
+    """The stored layout for approximate search: the cells' ``members``, published together with their centres."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.centres = StoredTable(spark, child(clean_path(path), "centres"), f"{CENTRE_SCHEMA}, members_version int")
-        self.members = StoredTable(spark, child(clean_path(path), "members"))
+    def __init__(self, spark: SparkSession, location: str, broadcast_numbers: int = BROADCAST_NUMBERS) -> None:
+        self.members = StoredTable(spark, location)
+        self.broadcast_numbers = broadcast_numbers
 
     def rebuild(self, index: DataFrame) -> None:
-        embedded = _embedded(index.select(*WEAKNESS_KEY, "embedding"))
-        cells = fit_cells(embedded)
-        self.members.replace(assign_cells(embedded, cells))
-        centres = centre_table(index.sparkSession, cells)
-        self.centres.replace(centres.withColumn("members_version", F.lit(self.members.version())))
+        with short_lived_scratch(index.sparkSession):
+            members, centres = fit_cells(_embedded(index.select(*WEAKNESS_KEY, "embedding")), self.broadcast_numbers)
+            self.members.replace(members, centres=centres)
 
     def search(self, questions: DataFrame, encoder: TextEncoder, k: int = 10, probes: int | None = None) -> DataFrame:
-        centres = self.centres.read()
-        members = self.members.read(centres.agg(F.max("members_version")).first()[0])
+        centres = Centres(self.members.beside("centres"), self.broadcast_numbers)
         embedded = _embedded(encoder(questions, "query_text", ["request_id"]).select("request_id", "embedding"))
-        return approximate_search(embedded, members, centres, k, probes=probes)
+        return approximate_search(embedded, self.members.read(), centres, k, probes=probes)
 
 
 def cut_over(tables: CatalogTables, index: SearchIndex) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +28,10 @@ def in_split(samples: DataFrame, split: str) -> DataFrame:
     return samples.where((F.col("split") == split) & F.col("code").isNotNull())
 
 
-def train_vulnerability_model(samples: DataFrame, folder: str, identifiers: int = 1 << 16, passes: int = 10) -> None:
-    """Fit a sparse logistic regression on which of the commonest ``identifiers`` the code holds.
+def train_vulnerability_model(samples: DataFrame, folder: str, features: int = 1 << 18, passes: int = 10) -> None:
+    """Fit a sparse logistic regression on which identifiers the code holds.
 
+    Every identifier counts: each is hashed to one of ``features`` weights, so no vocabulary is gathered.
     ``folder`` must not exist yet, so a model that is in use is never overwritten.
     """
     labelled = in_split(samples, "train").where(F.col("label").isin(0, 1)).select("code", "label")
@@ -38,7 +39,7 @@ def train_vulnerability_model(samples: DataFrame, folder: str, identifiers: int
     prior = samples.sparkSession.range(2, numPartitions=1).select(F.lit("_").alias("code"), F.col("id").alias("label"))
     stages = [
         RegexTokenizer(inputCol="code", outputCol="identifiers", pattern=r"\W+", toLowercase=False),
-        CountVectorizer(inputCol="identifiers", outputCol="features", vocabSize=identifiers, binary=True),
+        HashingTF(inputCol="identifiers", outputCol="features", numFeatures=features, binary=True),
         LogisticRegression(regParam=0.01, elasticNetParam=1.0, maxIter=passes),
     ]
     Pipeline(stages=stages).fit(stack(labelled, prior)).save(clean_path(folder))

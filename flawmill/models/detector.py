@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flawmill.models.subwords import SubwordTokenizer, TokenBatch
-from flawmill.models.weights import Vectors, fetch_vectors
+from flawmill.models.weights import BROADCAST_NUMBERS, Vectors, fetch_vectors, ship_vectors
 
 # Attributions explain the loss -ln(p + LOSS_EPSILON), where p is the probability that the code is vulnerable.
 LOSS_EPSILON = 1e-8
 
 
 class Detector(ABC):
-    """A two-class code classifier. It travels to the tasks, which call it with a few scripts at a time.
+    """A code classifier whose class 1 means vulnerable. Tasks call it with a few scripts at a time.
 
     A script's results must not depend on the other scripts of its batch.
     """
@@ -38,9 +38,13 @@ class Detector(ABC):
     def windows(self, codes: Sequence[str], overlap: int) -> list[list[Sequence[int]]]:
         """Per script, inputs that together cover all of it, of which neighbours share ``overlap`` tokens."""
 
+    @abstractmethod
+    def window_lines(self, codes: Sequence[str], overlap: int) -> list[list[Sequence[int]]]:
+        """For each token of :meth:`windows`, the line of the code that holds it, from 1; 0 for a special token."""
+
     @abstractmethod
     def logits(self, batch: TokenBatch, scale: float = 1.0) -> np.ndarray:
-        """Per script, the logits for safe and for vulnerable, with all token vectors multiplied by ``scale``."""
+        """Per script, the logit of each class, with all token vectors multiplied by ``scale``."""
 
     @abstractmethod
     def attention(self, batch: TokenBatch) -> np.ndarray:
@@ -55,38 +59,55 @@ class Detector(ABC):
         """
 
 
+def margin(logits: np.ndarray) -> np.ndarray:
+    """Per script, the log-odds of the vulnerable class against all others. A detector's only class is certain."""
+    if logits.shape[1] == 1:
+        return np.full(len(logits), np.inf)
+    return logits[:, 1] - np.logaddexp.reduce(np.delete(logits, 1, axis=1), axis=1)
+
+
 def loss(logits: np.ndarray) -> np.ndarray:
-    return -np.log(_sigmoid(logits[:, 1] - logits[:, 0]) + LOSS_EPSILON)
+    return -np.log(_sigmoid(margin(logits)) + LOSS_EPSILON)
 
 
-def loss_slope(margin: np.ndarray) -> np.ndarray:
-    """The derivative of the loss with respect to the margin: the vulnerable logit minus the safe one."""
-    vulnerable = _sigmoid(margin)
-    return -vulnerable * _sigmoid(-margin) / (vulnerable + LOSS_EPSILON)
+def loss_slope(logits: np.ndarray) -> np.ndarray:
+    """The derivative of the loss with respect to the :func:`margin`."""
+    odds = margin(logits)
+    return -_sigmoid(odds) * _sigmoid(-odds) / (_sigmoid(odds) + LOSS_EPSILON)
 
 
 class AttentionPoolingDetector(Detector):
     """Adds position vectors to the token vectors, pools them with attention heads and classifies the result.
 
     The model sees an input only through its dot products with the head and class vectors. Those are worked out
-    once per vocabulary token and position, as rows of affinities followed by two rows of class evidence.
+    once per vocabulary token and position, as rows of affinities followed by rows of class evidence.
     """
 
-    def __init__(self, tokens: Vectors, positions: np.ndarray, heads: np.ndarray, classes: np.ndarray) -> None:
-        self.tokenizer = SubwordTokenizer(tokens.names, len(positions))
-        if missing := self.tokenizer.vocabulary[len(tokens.names) :]:
-            raise ValueError(f"the model has no vectors for {missing}")
-        self.vocabulary = pa.array(tokens.names)
-        self.token_vectors, self.positions, self.heads, self.classes = tokens.matrix, positions, heads, classes
-        self._probes = np.vstack([heads, classes])
-        self._of_token, self._of_position = self._probes @ tokens.matrix.T, self._probes @ positions.T
+    KINDS = ("token", "position", "head", "class")
+
+    def __init__(self, vectors: Callable[[], dict[str, Vectors]]) -> None:
+        self._vectors = vectors
 
     @classmethod
-    def from_weights(cls, weights: DataFrame) -> AttentionPoolingDetector:
-        parts = fetch_vectors(weights, ["token", "position", "head", "class"])
-        if parts is None:
-            raise ValueError("this detector is too large to travel with a job; load it from a model folder")
-        return cls(parts["token"], parts["position"].numbered(), parts["head"].numbered(), parts["class"].numbered())
+    def from_weights(cls, weights: DataFrame, broadcast_numbers: int = BROADCAST_NUMBERS) -> AttentionPoolingDetector:
+        """A detector of up to ``broadcast_numbers`` numbers travels with its job. Tasks load a larger one."""
+        if (small := fetch_vectors(weights, cls.KINDS, broadcast_numbers)) is None:
+            return cls(ship_vectors(weights, cls.KINDS))
+        detector = cls(lambda: small)
+        detector.load()
+        return detector
+
+    def load(self) -> None:
+        if self._vectors is None:
+            return
+        tokens, *others = map(self._vectors().get, self.KINDS)
+        self.positions, self.heads, self.classes = (vectors.numbered() for vectors in others)
+        self.tokenizer = SubwordTokenizer(tokens.names, len(self.positions))
+        if missing := self.tokenizer.vocabulary[len(tokens.names) :]:
+            raise ValueError(f"the model has no vectors for {missing}")
+        self.vocabulary, self.token_vectors, self._vectors = pa.array(tokens.names), tokens.matrix, None
+        self._probes = np.vstack([self.heads, self.classes])
+        self._of_token, self._of_position = self._probes @ tokens.matrix.T, self._probes @ self.positions.T
 
     def tokenize(self, codes: Sequence[str]) -> TokenBatch:
         return self.tokenizer(codes)
@@ -94,14 +115,16 @@ class AttentionPoolingDetector(Detector):
     def windows(self, codes: Sequence[str], overlap: int) -> list[list[Sequence[int]]]:
         return self.tokenizer.windows(codes, overlap)
 
+    def window_lines(self, codes: Sequence[str], overlap: int) -> list[list[Sequence[int]]]:
+        return self.tokenizer.window_lines(codes, overlap)
+
     def logits(self, batch: TokenBatch, scale: float = 1.0) -> np.ndarray:
         tokens, positions = self._products(batch)
-        inputs = scale * tokens + positions
-        return batch.reduce(_softmax(batch, inputs[:-2]).mean(axis=0) * inputs[-2:]).T
+        weights, evidence = self._attend(batch, scale * tokens + positions)
+        return batch.reduce(weights.mean(axis=0) * evidence).T
 
     def attention(self, batch: TokenBatch) -> np.ndarray:
-        tokens, positions = self._products(batch)
-        return _softmax(batch, tokens[:-2] + positions[:-2]).mean(axis=0)
+        return self._attend(batch, sum(self._products(batch)))[0].mean(axis=0)
 
     def loss_gradient(self, batch: TokenBatch, origin: np.ndarray, points: Sequence[float]) -> np.ndarray:
         # A token moves the margin directly, by its own evidence, and indirectly, by drawing each head's attention
@@ -109,20 +132,31 @@ class AttentionPoolingDetector(Detector):
         tokens, positions = self._products(batch)
         of_origin = (self._probes @ origin)[:, None]
         start, travel = positions + of_origin, tokens - of_origin
-        direct, indirect = np.zeros((2, len(self.heads), len(batch.ids)))
+        along_probes = np.zeros_like(start)
+        indirect, direct = np.split(along_probes, [len(self.heads)])
         for point in points:
-            inputs = start + point * travel
-            weights, evidence = _softmax(batch, inputs[:-2]), inputs[-1] - inputs[-2]
-            pooled = batch.reduce(weights * evidence)
-            weights *= batch.repeat(loss_slope(pooled.mean(axis=0)) / len(self.heads) / len(points))
-            direct += weights
-            indirect += weights * (evidence - batch.repeat(pooled))
-        along_margin = np.outer(direct.sum(axis=0), self.classes[1] - self.classes[0])
-        return along_margin + np.einsum("ht,hd->td", indirect, self.heads)
+            weights, by_class = self._attend(batch, start + point * travel)
+            shares = weights.mean(axis=0)
+            pulls = batch.repeat(_logit_slopes(batch.reduce(shares * by_class).T).T)
+            evidence = (pulls * by_class).sum(axis=0) / len(self.heads)
+            direct += shares * pulls
+            indirect += weights * (evidence - batch.repeat(batch.reduce(weights * evidence)))
+        return np.einsum("pt,pd->td", along_probes, self._probes)
 
     def _products(self, batch: TokenBatch) -> tuple[np.ndarray, np.ndarray]:
         return self._of_token.take(batch.ids, axis=1), self._of_position.take(batch.positions(), axis=1)
 
+    def _attend(self, batch: TokenBatch, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each head's attention and each class's evidence, per token."""
+        return _softmax(batch, products[: len(self.heads)]), products[len(self.heads) :]
+
+
+def _logit_slopes(logits: np.ndarray) -> np.ndarray:
+    """The derivative of the loss with respect to each logit."""
+    rivals = np.where(np.arange(logits.shape[1]) == 1, -np.inf, logits)
+    shares = np.exp(rivals - np.logaddexp.reduce(rivals, axis=1, keepdims=True))
+    return loss_slope(logits)[:, None] * (np.isneginf(rivals) - shares)
+
 
 def _softmax(batch: TokenBatch, affinities: np.ndarray) -> np.ndarray:
     weights = np.exp(affinities - batch.repeat(batch.reduce(affinities, np.maximum)))
@@ -130,5 +164,5 @@ def _softmax(batch: TokenBatch, affinities: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0.0, -margin))
+def _sigmoid(odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0.0, -odds))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import re
-from typing import Protocol
+import pkgutil
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 # What the language model is told, what it is asked about each verdict, and how it samples its answer.
 SYSTEM_MESSAGE = (
@@ -15,22 +17,33 @@ SAFE_QUESTION = "Why is this code safe?"
 MAX_ANSWER_TOKENS = 1024
 TEMPERATURE = 0.7
 
+Chat = list[dict[str, str]]
 
-class LanguageModel(Protocol):
-    def __call__(self, messages: list[dict[str, str]], max_tokens: int, temperature: float) -> str:
-        """Answer a chat whose messages have a ``role`` and a ``content``. Runs inside tasks."""
-
-
-def quote_catalog(messages: list[dict[str, str]], max_tokens: int, temperature: float) -> str:
-    """The fallback for sites without a language model: it only quotes the three closest weaknesses of the prompt."""
-    asking = f"(?m)^({re.escape(VULNERABLE_QUESTION)}|{re.escape(SAFE_QUESTION)})$"
-    context, question, _ = re.split(asking, messages[-1]["content"], maxsplit=1)
-    documents = re.split(r"(?m)^\*\*Document \d+:\*\*$", context)[1:4]
-    verdict = "safe" if question == SAFE_QUESTION else "vulnerable"
-    lines = [f"The detector rates this code as {verdict}."]
-    lines.append("The closest catalog entries are:" if documents else "The catalog has no related entry.")
-    for document in documents:
-        fields = dict(re.findall(r"(?m)^- (Weakness Id|Title|Description): (.*)$", document))
-        summary = ". ".join(fields[name].strip() for name in ("Title", "Description") if name in fields)
-        lines.append(f"- CWE-{fields.get('Weakness Id', '')}: {summary}")
-    return " ".join("\n".join(lines).split(" ")[:max_tokens])
+
+class LanguageModel(ABC):
+    """Answers chats, whose messages have a ``role`` and a ``content``. It travels to the tasks."""
+
+    def load(self) -> None:
+        """Get ready in this task, for example by opening a client. A failure here fails the job."""
+
+    @abstractmethod
+    def answer(self, chats: Sequence[Chat], max_tokens: int, temperature: float) -> list[str | Exception]:
+        """The answer to each chat, or the reason why it has none."""
+
+
+class ChatFunction(LanguageModel):
+    """A function that answers one chat, such as a call to a hosted model. A task keeps ``calls`` of them going."""
+
+    def __init__(self, function: Callable[[Chat, int, float], str], calls: int = 8) -> None:
+        self.function, self.calls = function, calls
+
+    def answer(self, chats: Sequence[Chat], max_tokens: int, temperature: float) -> list[str | Exception]:
+        with ThreadPoolExecutor(self.calls) as threads:
+            started = [threads.submit(self.function, chat, max_tokens, temperature) for chat in chats]
+        return [call.exception() or call.result() for call in started]
+
+
+def import_language_model(name: str) -> LanguageModel:
+    """The model, or the function for :class:`ChatFunction`, that ``module:attribute`` names."""
+    found = pkgutil.resolve_name(name)
+    return found if isinstance(found, LanguageModel) else ChatFunction(found)

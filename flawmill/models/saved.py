@@ -9,7 +9,7 @@ Only the folder's name travels with a job. Two layouts are understood:
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import batched
 from pathlib import Path
 
@@ -19,7 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from flawmill.models.detector import Detector, loss_slope
-from flawmill.models.subwords import MAX_TOKENS, TokenBatch
+from flawmill.models.subwords import MAX_TOKENS, TokenBatch, usable_overlap
 from flawmill.sources.files import clean_path, hadoop_path, list_names
 
 
@@ -44,11 +44,11 @@ def load_detector(spark: SparkSession, folder: str, max_tokens: int = MAX_TOKENS
 class SavedDetector(Detector):
     """``folder`` is an absolute path on the executors, or the name of a folder that was added to the job.
 
-    Scripts go through the model one by one, so no padding can touch a result. The points of a script's integration
-    path go through together, ``points_per_call`` at a time.
+    Inputs of equal length go through the model together, so no padding can touch a result. So do the points of an
+    input's integration path. A call takes ``inputs_per_call`` at most.
     """
 
-    points_per_call = 10
+    inputs_per_call = 10
 
     def __init__(self, folder: str, max_tokens: int = MAX_TOKENS) -> None:
         self.folder = Path(folder)
@@ -59,36 +59,63 @@ class SavedDetector(Detector):
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.vocabulary = pa.array(map(self.tokenizer.id_to_token, range(len(self.token_vectors))), pa.string())
+        self._check_outputs()
 
     def tokenize(self, codes: Sequence[str]) -> TokenBatch:
         return TokenBatch.of([windows[0] for windows in self.windows(codes, 0)])
 
     def windows(self, codes: Sequence[str], overlap: int) -> list[list[Sequence[int]]]:
-        return [self._windows_of(code, overlap) for code in codes]
+        return [[window.ids for window in self._encoded(code, overlap)] for code in codes]
 
-    def _windows_of(self, code: str, overlap: int) -> list[list[int]]:
-        pieces = self.tokenizer.encode(code, add_special_tokens=False)
-        pieces.truncate(self.max_tokens - self.tokenizer.num_special_tokens_to_add(False), overlap)
-        return [self.tokenizer.post_process(window).ids for window in (pieces, *pieces.overflowing)]
+    def window_lines(self, codes: Sequence[str], overlap: int) -> list[list[Sequence[int]]]:
+        def lines_of(code: str) -> list[np.ndarray]:
+            ends = np.cumsum([len(line) + 1 for line in code.split("\n")])
+            return [
+                np.where(window.special_tokens_mask, 0, np.searchsorted(ends, [end for _, end in window.offsets]) + 1)
+                for window in self._encoded(code, overlap)
+            ]
+
+        return [lines_of(code) for code in codes]
 
     def logits(self, batch: TokenBatch, scale: float = 1.0) -> np.ndarray:
-        return np.concatenate([self._logits(scale * vectors) for vectors in self._inputs(batch)])
+        return np.stack(self._by_length(batch, lambda inputs: self._logits(scale * inputs)))
 
     def attention(self, batch: TokenBatch) -> np.ndarray:
-        return np.concatenate([self._attention(vectors)[0].mean(axis=0) for vectors in self._inputs(batch)])
+        return np.concatenate(self._by_length(batch, lambda inputs: self._attention(inputs).mean(axis=1)))
 
     def loss_gradient(self, batch: TokenBatch, origin: np.ndarray, points: Sequence[float]) -> np.ndarray:
-        def summed(vectors: np.ndarray, some_points: Sequence[float]) -> np.ndarray:
-            path = origin + np.reshape(some_points, (-1, 1, 1)) * (vectors - origin)
-            logits, gradients = self._margin_gradients(path)
-            return np.tensordot(loss_slope(logits[:, 1] - logits[:, 0]), gradients, axes=1)
+        def summed(inputs: np.ndarray, some_points: Sequence[float]) -> np.ndarray:
+            paths = origin + np.reshape(some_points, (-1, 1, 1, 1)) * (inputs - origin)
+            logits, gradients = self._margin_gradients(np.concatenate(paths))
+            return (loss_slope(logits)[:, None, None] * gradients).reshape(paths.shape).sum(axis=0)
 
-        calls = list(batched(points, self.points_per_call))
-        totals = [sum(summed(vectors, call) for call in calls) for vectors in self._inputs(batch)]
-        return np.concatenate(totals) / len(points)
+        def averaged(inputs: np.ndarray) -> np.ndarray:
+            calls = batched(points, self.inputs_per_call // len(inputs))
+            return sum(summed(inputs, call) for call in calls) / len(points)
 
-    def _inputs(self, batch: TokenBatch) -> Iterator[np.ndarray]:
-        return (self.token_vectors[ids][None] for ids in batch.scripts())
+        return np.concatenate(self._by_length(batch, averaged))
+
+    def _encoded(self, code: str, overlap: int) -> list:
+        pieces = self.tokenizer.encode(code, add_special_tokens=False)
+        room = self.max_tokens - self.tokenizer.num_special_tokens_to_add(False)
+        pieces.truncate(room, usable_overlap(overlap, room))
+        return [self.tokenizer.post_process(window) for window in (pieces, *pieces.overflowing)]
+
+    def _by_length(self, batch: TokenBatch, compute: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
+        """Each script's row of what ``compute`` returns for the token vectors of several equally long scripts."""
+        scripts, results = batch.scripts(), {}
+        for size in np.unique(batch.sizes):
+            for call in batched(np.flatnonzero(batch.sizes == size), self.inputs_per_call):
+                results.update(zip(call, compute(self.token_vectors[np.stack([scripts[i] for i in call])])))
+        return [results[i] for i in range(len(scripts))]
+
+    def _check_outputs(self) -> None:
+        """Refuse a folder that could not score any script, before a script is blamed for it."""
+        if self.tokenizer.get_vocab_size() > len(self.token_vectors):
+            raise ValueError(f"the tokenizer of {self.folder} has more tokens than the model has vectors")
+        logits = self._logits(self.token_vectors[np.zeros((2, 3), int)])
+        if logits.ndim != 2 or len(logits) != 2 or not logits.size or not np.isfinite(logits).all():
+            raise ValueError(f"the model of {self.folder} must give one row of finite logits per input")
 
     @abstractmethod
     def _read(self, folder: Path) -> None:
@@ -96,7 +123,7 @@ class SavedDetector(Detector):
 
     @abstractmethod
     def _logits(self, inputs: np.ndarray) -> np.ndarray:
-        """[batch, 2], for token vectors of shape [batch, tokens, width]."""
+        """[batch, classes], for token vectors of shape [batch, tokens, width]."""
 
     @abstractmethod
     def _attention(self, inputs: np.ndarray) -> np.ndarray:
@@ -104,15 +131,15 @@ class SavedDetector(Detector):
 
     @abstractmethod
     def _margin_gradients(self, inputs: np.ndarray) -> list[np.ndarray]:
-        """The logits, and the gradient of the second minus the first with respect to the inputs."""
+        """The logits, and the gradient of their ``margin`` with respect to the inputs."""
 
 
 class OnnxDetector(SavedDetector):
     """A folder with ``tokenizer.json``, ``token_embeddings.npy`` and ``model.onnx``.
 
-    The graph takes ``inputs_embeds`` [batch, tokens, width] and gives ``logits`` [batch, 2]. For attributions it
+    The graph takes ``inputs_embeds`` [batch, tokens, width] and gives ``logits`` [batch, classes]. For attributions it
     must also give ``attention`` [batch, heads of all layers, tokens], as seen from the classifying position, and
-    ``margin_gradient``, the gradient of the second logit minus the first with respect to the input.
+    ``margin_gradient``, the gradient of the log-odds of class 1 with respect to the input.
     """
 
     def _read(self, folder: Path) -> None:

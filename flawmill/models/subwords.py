@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterable, Sequence
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,19 +38,24 @@ class SubwordTokenizer:
         self._pieces_of: dict[str, list[int]] = {}
 
     def __call__(self, codes: Sequence[str]) -> TokenBatch:
-        return TokenBatch.of([self._framed(pieces, 0) for pieces in self._pieces(codes)])
+        start, end = self.ids[START], self.ids[END]
+        return TokenBatch.of([np.concatenate([[start], pieces[: self.room], [end]]) for pieces in self._pieces(codes)])
 
     def windows(self, codes: Sequence[str], overlap: int) -> list[list[np.ndarray]]:
         """All pieces of each script, as framed inputs of which neighbours share ``overlap`` pieces."""
-        if not 0 <= overlap < self.room:
-            raise ValueError(f"the overlap must be less than {self.room} pieces")
-        return [
-            [self._framed(pieces, start) for start in range(0, max(len(pieces) - overlap, 1), self.room - overlap)]
-            for pieces in self._pieces(codes)
-        ]
+        return [self._framed(pieces, overlap, self.ids[START], self.ids[END]) for pieces in self._pieces(codes)]
 
-    def _framed(self, pieces: np.ndarray, start: int) -> np.ndarray:
-        return np.concatenate([[self.ids[START]], pieces[start : start + self.room], [self.ids[END]]])
+    def window_lines(self, codes: Sequence[str], overlap: int) -> list[list[np.ndarray]]:
+        """The line of each token of :meth:`windows`, from 1; 0 for the start and the end token."""
+        lines = [code.split("\n") for code in codes]
+        counts = map(len, self._pieces(list(chain(*lines))))
+        numbers = (np.repeat(np.arange(len(script)) + 1, list(islice(counts, len(script)))) for script in lines)
+        return [self._framed(per_piece, overlap, 0, 0) for per_piece in numbers]
+
+    def _framed(self, per_piece: np.ndarray, overlap: int, before: int, after: int) -> list[np.ndarray]:
+        overlap = usable_overlap(overlap, self.room)
+        starts = range(0, max(len(per_piece) - overlap, 1), self.room - overlap)
+        return [np.concatenate([[before], per_piece[start : start + self.room], [after]]) for start in starts]
 
     def _pieces(self, codes: Sequence[str]) -> list[np.ndarray]:
         """The pieces of each script. Only units that this task has not met before are cut in Python."""
@@ -77,6 +83,13 @@ class SubwordTokenizer:
         return pieces
 
 
+def usable_overlap(overlap: int, room: int) -> int:
+    """Windows of ``room`` pieces share at most half of them, so that each brings enough new ones."""
+    if overlap < 0 or room < 1:
+        raise ValueError("windows need room for a piece, and an overlap that is not negative")
+    return min(overlap, room // 2)
+
+
 def split_units(codes: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
     """The units of all scripts end to end, and where each script's units end.
 

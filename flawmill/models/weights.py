@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flawmill.sources.files import child, list_names
+from flawmill.sources.scratch import lasting_folder
+
 # The most numbers that are sent to every executor: 128 MB.
 BROADCAST_NUMBERS = 16_000_000
 
@@ -30,10 +36,24 @@ def fetch_vectors(
     wanted = weights.where(F.col("weight_kind").isin(*kinds))
     if (wanted.agg(F.sum(F.size("weights"))).first()[0] or 0) > limit:
         return None
-    table = wanted.toArrow().sort_by("weight_name")
+    return _by_kind(wanted.toArrow(), kinds)
+
+
+def ship_vectors(weights: DataFrame, kinds: Sequence[str]) -> Callable[[], dict[str, Vectors]]:
+    """A function with which tasks load vectors of any size. Each executor fetches them once from the shared folder."""
+    spark = weights.sparkSession
+    folder = lasting_folder(spark, "vectors")
+    weights.where(F.col("weight_kind").isin(*kinds)).write.parquet(folder)
+    names = [name for name in list_names(spark, folder) if name.startswith("part-")]
+    for name in names:
+        spark.sparkContext.addFile(child(folder, name))
+    return lambda: _by_kind(pq.read_table([SparkFiles.get(name) for name in names]), kinds)
+
+
+def _by_kind(table: pa.Table, kinds: Sequence[str]) -> dict[str, Vectors]:
     found = {}
     for kind in kinds:
-        rows = table.filter(pc.field("weight_kind") == kind)
+        rows = table.filter(pc.field("weight_kind") == kind).sort_by("weight_name")
         if not rows.num_rows:
             raise ValueError(f"the model has no vectors of kind {kind!r}")
         matrix = pc.list_flatten(rows["weights"]).to_numpy().reshape(rows.num_rows, -1)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.arrays import array_mean, min_max_scale, top_positions
-from flawmill.functions.statistics import correlation
+from flawmill.functions.statistics import correlation, mean_spearman
 from flawmill.operators.analysis.attribution import METHODS
 from flawmill.operators.analysis.importance import blend, cleaned_tokens
 
@@ -78,7 +78,7 @@ def attribution_summary(attributions: DataFrame) -> DataFrame:
         leaders.append(best.alias(f"{method}_top_score"))
     agreement = F.col("mean_spearman")
     consistency = F.when(agreement > HIGH_ABOVE, "high").when(agreement > MEDIUM_ABOVE, "medium").otherwise("low")
-    summary = attributions.select("*", *_correlations()).select(
+    summary = attributions.select(
         "request_id",
         "prediction",
         "vulnerability_prob",
@@ -87,7 +87,7 @@ def attribution_summary(attributions: DataFrame) -> DataFrame:
         F.array_size(F.array_distinct(F.array_compact(cleaned_tokens()))).alias("important_tokens"),
         array_mean(blend()).alias("mean_importance"),
         *leaders,
-        (sum(F.col(pair)["spearman"] for pair in PAIRS) / len(PAIRS)).alias("mean_spearman"),
+        mean_spearman(*METHODS).alias("mean_spearman"),
     )
     return summary.withColumn("consistency", F.when(F.col("token_count") > 2, consistency))
 

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from flawmill.functions.arrays import min_max_scale
 from flawmill.models.detector import Detector, loss
 from flawmill.models.subwords import TokenBatch
-from flawmill.operators.analysis.scoring import LOGITS, TOKENS, Measure, run_detector, with_verdict
+from flawmill.operators.analysis.scoring import (
+    LOGITS,
+    TOKENS,
+    Measure,
+    riskiest_window,
+    run_detector,
+    run_in_windows,
+    with_verdict,
+)
 
 METHODS = ["saliency", "ig", "attention"]
 BASELINES = ("zero", "mask", "pad")
@@ -54,10 +62,18 @@ def convergence(steps: int = STEPS, max_steps: int = 320, absolute: float = 0.00
     return Measure(f"convergence struct<{fields}>", compute)
 
 
-def attribute(scripts: DataFrame, detector: Detector, keep_code: bool = False) -> DataFrame:
-    """Each script's verdict, its tokens and the scores of all three methods."""
+def attribute(scripts: DataFrame, detector: Detector, keep_code: bool = False, whole: bool = False) -> DataFrame:
+    """Each script's verdict, its tokens and the scores of all three methods, or the ``error`` that prevented them.
+
+    Normally they cover what the detector reads at once. For the ``whole`` script, the tokens and scores of adjacent
+    windows follow each other, and the verdict is that of the riskiest window.
+    """
     measures = [TOKENS, LOGITS, SALIENCY, integrated_gradients(), ATTENTION]
-    return with_verdict(run_detector(scripts, detector, *measures, keep_code=keep_code))
+    if not whole:
+        return with_verdict(run_detector(scripts, detector, *measures, keep_code=keep_code, record_failures=True))
+    joined = {name: F.flatten(name) for name in ("tokens", *METHODS)}
+    joined["logits"] = F.element_at("logits", riskiest_window(F.col("logits")))
+    return with_verdict(run_in_windows(scripts, detector, 0, *measures, keep_code=keep_code).withColumns(joined))
 
 
 def per_token(attributions: DataFrame, *score_columns: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.models.detector import Detector
@@ -15,11 +16,11 @@ from flawmill.models.language import (
     VULNERABLE_QUESTION,
     LanguageModel,
 )
-from flawmill.operators.analysis.scoring import VULNERABLE, score
-from flawmill.operators.batches import describe_error, flat_map
+from flawmill.operators.analysis.scoring import SAFE, VULNERABLE, score
+from flawmill.operators.batches import describe_error, map_chunks
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
 from flawmill.operators.relational import stack
-from flawmill.operators.search.context import build_context
+from flawmill.operators.search.context import with_context
 from flawmill.operators.search.ranking import vector_search
 from flawmill.operators.sequences import with_position
 from flawmill.sources.scratch import checkpoint, materialize
@@ -28,14 +29,14 @@ from flawmill.sources.scratch import checkpoint, materialize
 def scan_files(files: DataFrame, detector: Detector, suffix: str = ".js") -> DataFrame:
     """Score the stored files that end in ``suffix``, and number each folder's vulnerable ones by risk.
 
-    A file that is not UTF-8 is ``UNREADABLE``.
+    A file that is not UTF-8 is ``UNREADABLE``, and one on which the detector fails has its cause in ``error``.
     """
     code = F.try_validate_utf8(F.col("content").cast("string"))
     sources = files.where(F.lower("path").endswith(suffix)).select("path", "folder", code.alias("code"))
     unreadable = F.when(F.col("error").isNull(), "UNREADABLE")
     verdicts = checkpoint(
         score(sources, detector).select(
-            "path", "folder", F.coalesce("prediction", unreadable).alias("prediction"), "vulnerability_prob"
+            "path", "folder", F.coalesce("prediction", unreadable).alias("prediction"), "vulnerability_prob", "error"
         )
     )
     vulnerable = F.col("prediction").eqNullSafe(VULNERABLE)
@@ -44,51 +45,64 @@ def scan_files(files: DataFrame, detector: Detector, suffix: str = ".js") -> Dat
     return stack(ranked.select(*verdicts.columns, F.col("position").alias("priority")), verdicts.where(~vulnerable))
 
 
-def question_verdicts(scripts: DataFrame, detector: Detector) -> DataFrame:
-    """Score the scripts and replace ``code`` with ``query_text``: a question about the verdict, then the code."""
-    sentence = F.when(F.col("prediction") == VULNERABLE, VULNERABLE_QUESTION).otherwise(SAFE_QUESTION)
-    return (
-        score(scripts, detector, keep_code=True)
-        .where(F.col("prediction").isNotNull())
-        .select(
-            *scripts.drop("code").columns,
-            "prediction",
-            "vulnerability_prob",
-            F.concat(sentence, F.lit("\n"), "code").alias("query_text"),
-        )
+def question_about_verdict() -> Column:
+    """A question that fits the ``prediction``, then the ``code``; null without a prediction."""
+    prediction = F.col("prediction")
+    sentence = F.when(prediction == VULNERABLE, VULNERABLE_QUESTION).when(prediction == SAFE, SAFE_QUESTION)
+    return F.concat(sentence, F.lit("\n"), "code")
+
+
+def question_verdicts(scripts: DataFrame, detector: Detector, record_failures: bool = False) -> DataFrame:
+    """Score the scripts, and replace ``code`` with ``query_text``, the question about the verdict."""
+    return score(scripts, detector, keep_code=True, record_failures=record_failures).select(
+        *scripts.drop("code").columns,
+        "prediction",
+        "vulnerability_prob",
+        question_about_verdict().alias("query_text"),
+        "error",
     )
 
 
+def with_prompts(
+    questions: DataFrame, index: DataFrame, silver: DataFrame, encoder: TextEncoder, k: int = 10
+) -> DataFrame:
+    """Add the ``weakness_ids`` of the ``k`` closest weaknesses, and the ``user_message`` that shows them and asks."""
+    grounded = with_context(questions, index, silver, encoder, k)
+    return grounded.withColumn("user_message", F.concat("context", "query_text"))
+
+
 def explanation_prompts(
     scripts: DataFrame, detector: Detector, index: DataFrame, silver: DataFrame, encoder: TextEncoder, k: int = 10
 ) -> DataFrame:
     """For each script, the chat messages that ask about its verdict, grounded in the ``k`` closest weaknesses."""
-    questions = materialize(question_verdicts(scripts, detector))
-    return build_context(questions, vector_search(questions, index, encoder, k), silver).select(
+    return with_prompts(materialize(question_verdicts(scripts, detector)), index, silver, encoder, k).select(
         "request_id",
         "prediction",
         F.col("query_text").alias("question"),
         "weakness_ids",
         F.lit(SYSTEM_MESSAGE).alias("system_message"),
-        F.concat("context", "query_text").alias("user_message"),
+        "user_message",
         F.lit(MAX_ANSWER_TOKENS).alias("max_tokens"),
         F.lit(TEMPERATURE).alias("temperature"),
     )
 
 
-def generate_answers(prompts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Put every prompt to the model. A call that fails leaves a null ``answer`` and its cause in ``error``."""
+def with_answers(prompts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the model's ``answer`` to every ``user_message``, asking about a batch of them at a time.
+
+    A prompt that fails leaves a null answer and its cause in ``error``, a column that the prompts must have.
+    """
 
-    def ask(prompt: dict) -> list[tuple]:
-        messages = [{"role": role, "content": prompt[f"{role}_message"]} for role in ("system", "user")]
-        try:
-            return [(model(messages, prompt["max_tokens"], prompt["temperature"]), None)]
-        except Exception as error:
-            return [(None, describe_error(error))]
+    def ask(messages: list[str]) -> list[pa.Array]:
+        chats = [[{"role": "system", "content": SYSTEM_MESSAGE}, {"role": "user", "content": m}] for m in messages]
+        replies = model.answer(chats, MAX_ANSWER_TOKENS, TEMPERATURE)
+        outcomes = [(None, describe_error(r)) if isinstance(r, Exception) else (r, None) for r in replies]
+        return [pa.array(values, pa.string()) for values in zip(*outcomes)]
 
-    prompt = F.struct("system_message", "user_message", "max_tokens", "temperature").alias("prompt")
-    calls = prompts.select("request_id", "prediction", "weakness_ids", prompt)
-    return flat_map(calls, "prompt", ask, "answer string, error string")
+    asked = prompts.withColumnRenamed("error", "earlier_error")
+    answered = map_chunks(asked, "user_message", ask, "answer string, refusal string", model.load, True, True)
+    error = F.coalesce("earlier_error", "refusal", "error")
+    return answered.withColumn("error", error).drop("earlier_error", "refusal")
 
 
 def recurring_weaknesses(scripts: DataFrame, detector: Detector, index: DataFrame, encoder: TextEncoder) -> DataFrame:

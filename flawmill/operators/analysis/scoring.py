@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.models.detector import Detector
-from flawmill.models.subwords import SubwordTokenizer, TokenBatch
+from flawmill.models.subwords import TokenBatch
 from flawmill.operators.batches import CHUNK_ROWS, map_chunks
 
 VULNERABLE, SAFE = "VULNERABLE", "SAFE"
 
+# The tokens that neighbouring windows share, so that a statement at an edge is seen whole in one of them.
+WINDOW_OVERLAP = 64
+
 
 class Measure(NamedTuple):
     """A column, as name and type, and how a detector computes it for a batch of scripts."""
@@ -29,22 +32,19 @@ TOKENS = Measure("tokens array<string>", lambda detector, batch: batch.as_lists(
 LOGITS = Measure("logits array<double>", lambda detector, batch: pa.array(detector.logits(batch).tolist()))
 
 
-def tokenize(scripts: DataFrame, tokenizer: SubwordTokenizer) -> DataFrame:
-    """Replace ``code`` with one row per token, with its place ``pos`` from 0."""
-    vocabulary = pa.array(tokenizer.vocabulary)
-
-    def cut(codes: list[str]) -> list[pa.Array]:
-        batch = tokenizer(codes)
-        return [batch.as_lists(vocabulary.take(batch.ids))]
-
-    tokens = map_chunks(scripts, "code", cut, TOKENS.column)
+def tokenize(scripts: DataFrame, detector: Detector) -> DataFrame:
+    """Replace ``code`` with one row per token that the detector reads, with its place ``pos`` from 0."""
+    tokens = run_detector(scripts, detector, TOKENS)
     return tokens.select(*scripts.drop("code").columns, F.posexplode("tokens").alias("pos", "token"))
 
 
-def run_detector(scripts: DataFrame, detector: Detector, *measures: Measure, keep_code: bool = False) -> DataFrame:
-    """Replace ``code`` with the measures, all in one pass.
+def run_detector(
+    scripts: DataFrame, detector: Detector, *measures: Measure, keep_code: bool = False, record_failures: bool = False
+) -> DataFrame:
+    """Replace ``code`` with the measures of as much of it as the detector reads at once, all in one pass.
 
-    Null code gives nulls. So does a script on which the detector fails, with the cause in ``error``.
+    Null code gives nulls. A script on which the detector fails stops the job, unless the caller will
+    ``record_failures``. Then it gives nulls too, with the cause in ``error``.
     """
     if detector is None:
         raise ValueError("a detector is required")
@@ -54,51 +54,84 @@ def run_detector(scripts: DataFrame, detector: Detector, *measures: Measure, kee
         return [measure.compute(detector, batch) for measure in measures]
 
     schema = ", ".join(measure.column for measure in measures)
-    return map_chunks(scripts, "code", measure_all, schema, detector.load, keep_code)
+    return map_chunks(scripts, "code", measure_all, schema, detector.load, keep_code, record_failures)
+
+
+def run_in_windows(
+    scripts: DataFrame, detector: Detector, overlap: int, *measures: Measure, keep_code: bool = False
+) -> DataFrame:
+    """Like :func:`run_detector` for all of the code: each measure is an array over the windows. Records failures."""
+
+    def measure_all(codes: list[str]) -> list[pa.Array]:
+        windows = detector.windows(codes, overlap)
+        batches = window_batches(windows)
+        return [per_script(pa.concat_arrays([m.compute(detector, b) for b in batches]), windows) for m in measures]
+
+    schema = ", ".join("{} array<{}>".format(*measure.column.split(maxsplit=1)) for measure in measures)
+    return map_chunks(scripts, "code", measure_all, schema, detector.load, keep_code, record_failures=True)
+
+
+def window_batches(windows: list[list[Sequence[int]]]) -> list[TokenBatch]:
+    return [TokenBatch.of(some) for some in batched(chain.from_iterable(windows), CHUNK_ROWS)]
+
+
+def per_script(per_window: pa.Array, windows: list[list]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, windows)], dtype=np.int32), per_window)
+
+
+def vulnerability_prob(logits: Column) -> Column:
+    """The softmax probability of class 1, or of a detector's only class."""
+    return _probability(logits, F.coalesce(F.get(logits, 1), F.get(logits, 0)))
 
 
 def with_verdict(results: DataFrame) -> DataFrame:
-    """Replace ``logits`` with the prediction, its probabilities and the two logits. A tie is safe."""
-    safe, vulnerable = F.col("logits")[0], F.col("logits")[1]
-    margin = vulnerable - safe
+    """Replace ``logits`` with the prediction, its probabilities and the first two logits.
+
+    Code is vulnerable only if class 1 is the first class with the greatest logit, so a tie with class 0 is safe.
+    """
+    logits = F.col("logits")
     verdict = {
-        "prediction": F.when(margin > 0, VULNERABLE).when(margin <= 0, SAFE),
-        "vulnerability_prob": 1 / (1 + F.exp(-margin)),
-        "confidence": 1 / (1 + F.exp(-F.abs(margin))),
-        "logit_safe": safe,
-        "logit_vulnerable": vulnerable,
+        "prediction": F.when(_is_vulnerable(logits), VULNERABLE).when(logits.isNotNull(), SAFE),
+        "vulnerability_prob": vulnerability_prob(logits),
+        "confidence": _probability(logits, F.array_max(logits)),
+        "logit_safe": F.get(logits, 0),
+        "logit_vulnerable": F.get(logits, 1),
     }
     return results.withColumns(verdict).drop("logits")
 
 
-def score(scripts: DataFrame, detector: Detector, keep_code: bool = False) -> DataFrame:
+def score(scripts: DataFrame, detector: Detector, keep_code: bool = False, record_failures: bool = True) -> DataFrame:
     """Replace ``code`` with the detector's verdict, in batch or on a stream."""
-    return with_verdict(run_detector(scripts, detector, LOGITS, keep_code=keep_code))
+    return with_verdict(run_detector(scripts, detector, LOGITS, keep_code=keep_code, record_failures=record_failures))
+
+
+def riskiest_window(by_window: Column) -> Column:
+    """The place, from 1, of the first window with the best odds of class 1, a vulnerable one if there is any."""
+
+    def risk(logits: Column, place: Column) -> Column:
+        against = F.transform(logits, lambda logit, i: F.when(i != 1, F.exp(logit - F.get(logits, 1))).otherwise(0.0))
+        odds = F.aggregate(against, F.lit(0.0), lambda total, term: total + term)
+        return F.struct(~_is_vulnerable(logits), odds, (place + 1).alias("place"))
+
+    return F.array_min(F.transform(by_window, risk))["place"]
 
 
-def score_in_windows(scripts: DataFrame, detector: Detector, overlap: int = 64) -> DataFrame:
+def score_in_windows(scripts: DataFrame, detector: Detector, overlap: int = WINDOW_OVERLAP) -> DataFrame:
     """Judge each script by its riskiest window, so that code beyond the detector's input length counts too.
 
     ``missed_by_opening`` marks the vulnerable scripts that :func:`score`, which reads one window, calls safe.
     """
-
-    def window_logits(codes: list[str]) -> list[pa.Array]:
-        windows = detector.windows(codes, overlap)
-        chunks = map(TokenBatch.of, batched(chain.from_iterable(windows), CHUNK_ROWS))
-        logits = pa.concat_arrays([LOGITS.compute(detector, chunk) for chunk in chunks])
-        return [pa.ListArray.from_arrays(np.cumsum([0, *map(len, windows)], dtype=np.int32), logits)]
-
-    margins = F.transform("by_window", lambda logits: logits[1] - logits[0])
-    riskiest = F.array_position("margins", F.array_max("margins")).cast("int")
+    deciding = F.element_at("logits", F.col("riskiest_window"))
     scored = (
-        map_chunks(scripts, "code", window_logits, "by_window array<array<double>>", detector.load)
-        .withColumn("margins", margins)
+        run_in_windows(scripts, detector, overlap, LOGITS)
+        .withColumn("riskiest_window", riskiest_window(F.col("logits")))
         .select(
             *scripts.drop("code").columns,
-            F.size("by_window").alias("windows"),
-            riskiest.alias("riskiest_window"),
-            ((F.array_max("margins") > 0) & (F.col("margins")[0] <= 0)).alias("missed_by_opening"),
-            F.element_at("by_window", riskiest).alias("logits"),
+            F.size("logits").alias("windows"),
+            "riskiest_window",
+            (_is_vulnerable(deciding) & ~_is_vulnerable(F.col("logits")[0])).alias("missed_by_opening"),
+            deciding.alias("logits"),
+            "error",
         )
     )
     return with_verdict(scored)
@@ -107,7 +140,8 @@ def score_in_windows(scripts: DataFrame, detector: Detector, overlap: int = 64)
 def evaluate_detector(samples: DataFrame, detector: Detector) -> DataFrame:
     """The confusion matrix and its ratios for each split of a labelled dataset. Vulnerable is the positive class."""
     labelled = samples.where(F.col("code").isNotNull() & F.col("label").isin(0, 1))
-    scored = score(labelled.select(F.coalesce("split", F.lit("none")).alias("split"), "label", "code"), detector)
+    labelled = labelled.select(F.coalesce("split", F.lit("none")).alias("split"), "label", "code")
+    scored = score(labelled, detector, record_failures=False)
     flagged, truly = F.col("prediction") == VULNERABLE, F.col("label") == 1
     hits, alarms = F.count_if(flagged & truly), F.count_if(flagged & ~truly)
     passes, misses = F.count_if(~flagged & ~truly), F.count_if(~flagged & truly)
@@ -121,3 +155,11 @@ def evaluate_detector(samples: DataFrame, detector: Detector) -> DataFrame:
         F.try_divide(2 * hits, 2 * hits + alarms + misses).alias("f1"),
         F.try_divide(hits + passes, hits + alarms + passes + misses).alias("accuracy"),
     )
+
+
+def _is_vulnerable(logits: Column) -> Column:
+    return F.array_position(logits, F.array_max(logits)) == 2
+
+
+def _probability(logits: Column, logit: Column) -> Column:
+    return 1 / F.aggregate(logits, F.lit(0.0), lambda total, other: total + F.exp(other - logit))

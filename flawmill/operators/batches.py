@@ -60,11 +60,13 @@ def map_chunks(
     schema: str,
     prepare: Callable[[], None] = lambda: None,
     keep: bool = False,
+    record_failures: bool = False,
 ) -> DataFrame:
     """Add the arrays that ``compute`` returns for a list of values of ``column``, which stays only if ``keep``.
 
-    ``prepare`` runs once per task. A null value gives nulls, and copies within a chunk are computed once. A chunk
-    that fails is halved until the failing values stand alone; those give nulls too, with the cause in ``error``.
+    ``prepare`` runs once per task. A null value gives nulls, and copies within a chunk are computed once. A
+    failure fails the job, unless the caller will ``record_failures``. Then a chunk that fails is halved until the
+    failing values stand alone; those give nulls too, with the cause in ``error``.
     """
     added, carried = StructType.fromDDL(schema), (rows if keep else rows.drop(column)).schema
     arrow_types = to_arrow_schema(added).types
@@ -81,6 +83,8 @@ def map_chunks(
             if len(distinct):
                 results = compute(distinct.to_pylist())
         except Exception as cause:
+            if not record_failures:
+                raise
             if len(distinct) > 1:
                 return by_halves(chunk)
             error = describe_error(cause)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
-from flawmill.operators.search.cells import closeness_slabs
-from flawmill.operators.search.scorers import CosineScorer
-from flawmill.operators.search.tiles import TILE_SIZE, Tiling, as_matrix
+from flawmill.operators.relational import Lookup
+from flawmill.operators.search.cells import Centres
+from flawmill.operators.search.scorers import CosineScorer, NearnessScorer
+from flawmill.operators.search.tiles import SCORE_PLACES, TILE_SIZE, Tiling, as_matrix
 from flawmill.sources.scratch import materialize
 
 # Questions that are searched exactly to learn how many cells the others must probe.
@@ -24,7 +27,7 @@ _CELL_TILE = TILE_SIZE._replace(questions=65_536)
 def approximate_search(
     questions: DataFrame,
     members: DataFrame,
-    centres: DataFrame,
+    centres: Centres,
     k: int = 10,
     recall: float = 0.97,
     probes: int | None = None,
@@ -32,55 +35,47 @@ def approximate_search(
     """About ``recall`` of each question's ``k`` nearest entries, filled up to ``k``, with their true scores.
 
     ``questions`` have a ``request_id`` and a non-null ``embedding``. ``members`` and ``centres`` come from
-    ``assign_cells`` and ``centre_table``; ``fit_cells`` keeps the cells few enough to send to every task.
-    Measuring how many cells give that recall costs a scan of the members. A known number of ``probes`` saves it.
+    ``fit_cells``. Measuring how many cells give that recall costs a scan of the members. A known number of
+    ``probes`` saves it.
     """
-    cells = centres.orderBy("cell").toArrow()
     members = members.select(*WEAKNESS_KEY, "cell", "embedding")
     questions = questions.select("request_id", "embedding")
-    if not cells.num_rows:
-        questions = questions.limit(0)
-    probes = probes or _probes_needed(questions, members, cells, k, recall)
-    probing = materialize(questions.withColumn("cells", _nearest_cells(F.col("embedding"), cells, probes, k)))
-    visits = probing.select("request_id", F.explode("cells").alias("cell"), "embedding")
-    visited = members.join(F.broadcast(visits.select("cell").distinct()), "cell", "left_semi")
+    probes = probes or _probes_needed(questions, members, centres, k, recall)
+
+    # Beyond its probes, a question takes further cells until they hold k entries.
+    def is_needed(_: Column, place: Column) -> Column:
+        sizes = F.slice("nearest.cell_size", 1, place)
+        held = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+        return (place < probes) | (held < k)
+
+    near = centres.with_nearest(questions, "request_id", max(probes, k))
+    cells = F.filter("nearest", is_needed)["cell"]
+    visits = materialize(near).select("request_id", F.explode(cells).alias("cell"), "embedding")
+    visited = Lookup(visits.select("cell").distinct(), ["cell"]).keep(members)
     return Tiling(visits, members, "cell", _CELL_TILE).best_matches(visits, visited, CosineScorer, k)
 
 
-def _probes_needed(questions: DataFrame, members: DataFrame, cells: pa.Table, k: int, recall: float) -> int:
+def _probes_needed(questions: DataFrame, members: DataFrame, centres: Centres, k: int, recall: float) -> int:
     """How many of its nearest cells a question must scan for ``recall`` of the true neighbours, on these data."""
     trial = questions.orderBy(F.xxhash64("request_id")).limit(CALIBRATION_QUESTIONS).toArrow()
     if not trial.num_rows:
         return 1
-    numbered = pa.table({"request_id": np.arange(trial.num_rows), "embedding": trial["embedding"]})
-    asked, offered = (
-        rows.withColumn("scope", F.lit(0)) for rows in (questions.sparkSession.createDataFrame(numbered), members)
-    )
-    exact = Tiling(asked, offered, "scope", _CALIBRATION_TILE).best_matches(asked, offered, CosineScorer, k)
-    neighbours = exact.join(members, WEAKNESS_KEY).select("request_id", "cell").toArrow()
-    asker, home = neighbours["request_id"].to_numpy(), np.searchsorted(cells["cell"], neighbours["cell"])
-    slabs = closeness_slabs(as_matrix(trial["embedding"]), as_matrix(cells["centre"]))
-    places = [
-        (closeness >= closeness[cell]).sum()
-        for question, closeness in enumerate(row for slab in slabs for row in slab)
-        for cell in home[asker == question]
-    ]
-    return int(np.quantile(places, recall, method="higher"))
-
-
-def _nearest_cells(embedding: Column, cells: pa.Table, probes: int, k: int) -> Column:
-    """The cells nearest to an embedding: ``probes`` of them, or more until they hold ``k`` entries."""
+    trial = pa.table({"request_id": np.arange(trial.num_rows), "embedding": trial["embedding"]})
+    asked = members.sparkSession.createDataFrame(trial).withColumn("scope", F.lit(0))
+    offered = members.withColumn("scope", F.lit(0))
+    tiling = Tiling(asked, offered, "scope", _CALIBRATION_TILE, [*WEAKNESS_KEY, "cell"])
+    homes = tiling.best_matches(asked, offered, CosineScorer, k).join(centres.table, "cell").toArrow()
+    if not homes.num_rows:
+        return 1
+    vectors, asker, home = as_matrix(trial["embedding"]), homes["request_id"].to_numpy(), as_matrix(homes["embedding"])
+    bars = ((vectors[asker] - home / 2) * home).sum(axis=1) - 10.0**-SCORE_PLACES
 
-    def choose(embeddings):
-        names, sizes = cells["cell"].to_numpy(), cells["cell_size"].to_numpy()
-        width = min(max(probes, k), len(names))
-        chosen, counts = [], [[0]]
-        for closeness in closeness_slabs(as_matrix(embeddings), as_matrix(cells["centre"])):
-            near = np.argpartition(-closeness, width - 1, axis=1)[:, :width]
-            near = np.take_along_axis(near, np.argsort(-np.take_along_axis(closeness, near, axis=1), axis=1), axis=1)
-            wanted = (np.arange(width) < probes) | (np.cumsum(sizes[near], axis=1) - sizes[near] < k)
-            chosen.append(names[near[wanted]])
-            counts.append(wanted.sum(axis=1))
-        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts), dtype=np.int32), np.concatenate(chosen))
+    def count_as_near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nearness = np.empty((trial.num_rows, len(batch)))
+            NearnessScorer(batch)(trial, nearness)
+            counts = [(nearness[question] >= bar).sum() for question, bar in zip(asker, bars)]
+            yield pa.record_batch({"neighbour": np.arange(len(counts)), "cells": counts})
 
-    return F.arrow_udf(choose, "array<int>")(embedding)
+    counted = centres.table.mapInArrow(count_as_near, "neighbour long, cells long").groupBy("neighbour").sum("cells")
+    return int(np.quantile([place for _, place in counted.collect()], recall, method="higher"))

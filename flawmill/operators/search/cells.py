@@ -7,112 +7,85 @@ choosing cells against the work of scanning them.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.models.weights import BROADCAST_NUMBERS
-from flawmill.operators.search.tiles import SCORE_PLACES, as_matrix
+from flawmill.operators.relational import Lookup, salted_join
+from flawmill.operators.search.scorers import NearnessScorer
+from flawmill.operators.search.tiles import Tiling, search_tile
+from flawmill.operators.sequences import with_position
 from flawmill.sources.scratch import materialize
 
-CENTRE_SCHEMA = "cell int, cell_size bigint, centre array<double>"
 
-# An entry is misplaced if another centre is nearer than its own by more than this squared distance.
-_TOLERANCE = 1e-6
-_SLAB_CELLS = 250_000
+class Centres:
+    """A stored table of ``cell``, ``cell_size`` and ``centre``.
 
+    Up to ``broadcast_numbers`` numbers go to every task. More stay a table, and meet the embeddings in tiles.
+    """
 
-class Cells(NamedTuple):
-    """An embedding belongs to the cell of its nearest anchor. A cell's centre is the mean of its members."""
-
-    anchors: np.ndarray
-    centres: np.ndarray
-    sizes: np.ndarray
-
-
-def fit_cells(entries: DataFrame, misplaced_share: float = 0.05) -> Cells:
-    """Refine cells until at most ``misplaced_share`` of the entries are nearer to another cell's centre.
-
-    Each pass is one scan of the distinct embeddings and returns one row per cell. Every pass that misplaces an
-    entry lowers the total distance, so the loop ends. MLlib's k-means stops on centre movement instead and
-    cannot promise the share.
+    def __init__(self, table: DataFrame, broadcast_numbers: int = BROADCAST_NUMBERS) -> None:
+        self.table = table.select("cell", "cell_size", F.col("centre").alias("embedding"))
+        self.shared = None
+        if (table.agg(F.sum(F.size("centre"))).first()[0] or 0) <= broadcast_numbers:
+            self.shared = table.sparkSession.sparkContext.broadcast(self.table.toArrow())
+
+    def with_nearest(self, rows: DataFrame, key: str, n: int) -> DataFrame:
+        """Add ``nearest``: the ``cell`` and ``cell_size`` of the ``n`` centres nearest to ``embedding``, in order."""
+        if self.shared is not None:
+            return rows.withColumn("nearest", self._nearest_in_place(n))
+        asked = rows.select(F.col(key).alias("request_id"), "embedding", F.lit(0).alias("scope"))
+        offered, cell = self.table.withColumn("scope", F.lit(0)), ["cell", "cell_size"]
+        winners = Tiling(asked, offered, "scope", key=cell).best_matches(asked, offered, NearnessScorer, n)
+        in_order = F.sort_array(F.collect_list(F.struct("rank", F.struct(*cell).alias("cell"))))
+        nearest = winners.groupBy(F.col("request_id").alias(key)).agg(in_order["cell"].alias("nearest"))
+        return rows.join(nearest, key)
+
+    def _nearest_in_place(self, n: int) -> Column:
+        shared = self.shared
+
+        def nearest(embeddings):
+            asked = pa.table({"request_id": np.arange(len(embeddings)), "embedding": embeddings})
+            found = search_tile(asked, shared.value, NearnessScorer, n, ["cell", "cell_size"])
+            offsets = np.searchsorted(found["request_id"], np.arange(len(embeddings) + 1)).astype(np.int32)
+            cells = [found[name].combine_chunks() for name in ("cell", "cell_size")]
+            return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(cells, ["cell", "cell_size"]))
+
+        return F.arrow_udf(nearest, "array<struct<cell: int, cell_size: bigint>>")("embedding")
+
+
+def fit_cells(
+    entries: DataFrame, broadcast_numbers: int = BROADCAST_NUMBERS, misplaced_share: float = 0.05
+) -> tuple[DataFrame, DataFrame]:
+    """The entries with their ``cell``, ``cell_size`` and squared ``distance`` to its centre, and the centres.
+
+    Embeddings must not be null. Cells are refined until at most ``misplaced_share`` of the entries are nearer to
+    another cell's centre. Every pass that moves an entry lowers the total distance, so the loop ends. MLlib's
+    k-means stops on centre movement instead and cannot promise the share.
     """
-    points = materialize(entries.where(F.col("embedding").isNotNull()).groupBy("embedding").count())
-    distinct, dimensions = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    if not distinct:
-        return Cells(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, np.int64))
-    # The centres go to every task. Past that budget the cells grow larger instead of more numerous.
-    k = min(math.isqrt(distinct - 1) + 1, BROADCAST_NUMBERS // dimensions)
-    centres = as_matrix(points.orderBy(F.xxhash64("embedding")).limit(k).toArrow()["embedding"])
-    cells = None
+    distinct = materialize(entries.groupBy("embedding").count().withColumn("scope", F.lit(0)))
+    points = materialize(with_position(distinct, ["scope"], [F.xxhash64("embedding"), "embedding"]))
+    count, dimensions = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    k = math.isqrt(max(count, 1) - 1) + 1
+    seed = [(F.col("position") - 1).cast("int").alias("cell"), F.col("count").alias("cell_size")]
+    centres = points.where(F.col("position") <= k).select(*seed, F.col("embedding").alias("centre"))
+
+    points = points.select("position", "embedding", "count", F.lit(-1).alias("cell"))
+    sums = ", ".join(f"sum(embedding[{i}] * count) / sum(count)" for i in range(dimensions or 1))
     while True:
-        means, sizes, misplaced = _refine(points, centres, None if cells is None else cells.anchors)
-        if cells is not None and misplaced <= misplaced_share * sizes.sum():
-            return cells
-        cells, centres = Cells(centres, means, sizes), means
-
-
-def assign_cells(entries: DataFrame, cells: Cells) -> DataFrame:
-    """Add ``cell``, ``cell_size`` and the squared ``distance`` to the cell's centre. Embeddings must not be null."""
-
-    def place(embeddings):
-        vectors = as_matrix(embeddings)
-        cell = nearest(vectors, cells.anchors)
-        columns = [cell.astype(np.int32), cells.sizes[cell], _squared_distances(vectors, cells.centres[cell])]
-        return pa.StructArray.from_arrays(columns, ["cell", "cell_size", "distance"])
-
-    placed = F.arrow_udf(place, "cell int, cell_size bigint, distance double")("embedding")
-    return entries.withColumn("placed", placed).select(*entries.columns, "placed.*")
-
-
-def centre_table(spark: SparkSession, cells: Cells) -> DataFrame:
-    """One row per cell that has members."""
-    used = np.flatnonzero(cells.sizes)
-    centres = pa.array(list(cells.centres[used]), pa.list_(pa.float64()))
-    rows = pa.table({"cell": used.astype(np.int32), "cell_size": cells.sizes[used], "centre": centres})
-    return spark.createDataFrame(rows, CENTRE_SCHEMA).coalesce(1)
-
-
-def closeness_slabs(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
-    """For a few vectors at a time, a value per centre that is greater the nearer the centre is."""
-    bias, step = (centres * centres).sum(axis=1) / 2, max(1, _SLAB_CELLS // len(centres))
-    for start in range(0, len(vectors), step):
-        # Rounded, so that equal vectors choose alike wherever they lie in a batch.
-        yield (vectors[start : start + step] @ centres.T - bias).round(SCORE_PLACES)
-
-
-def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([slab.argmax(axis=1) for slab in closeness_slabs(vectors, centres)])
-
-
-def _squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return ((vectors - others) ** 2).sum(axis=1)
-
-
-def _refine(points: DataFrame, centres: np.ndarray, anchors: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, int]:
-    """The means and sizes of the cells around ``centres``, and the entries that ``anchors`` had misplaced."""
-    k, dimensions = centres.shape
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((k, dimensions + 2))
-        for batch in batches:
-            vectors, copies = as_matrix(batch["embedding"]), batch["count"].to_numpy()
-            cell = nearest(vectors, centres)
-            former = cell if anchors is None else nearest(vectors, anchors)
-            gain = _squared_distances(vectors, centres[former]) - _squared_distances(vectors, centres[cell])
-            for column, values in enumerate([*vectors.T, 1, gain > _TOLERANCE]):
-                totals[:, column] += np.bincount(cell, values * copies, k)
-        used = np.flatnonzero(totals[:, dimensions])
-        yield pa.record_batch({"cell": used, "totals": pa.array(list(totals[used]), pa.list_(pa.float64()))})
-
-    merged = F.array(*[F.expr(f"sum(totals[{i}])") for i in range(dimensions + 2)]).alias("totals")
-    rows = points.mapInArrow(add_up, "cell bigint, totals array<double>").groupBy("cell").agg(merged).toArrow()
-    used, totals = rows["cell"].to_numpy(), as_matrix(rows["totals"])
-    means, sizes = centres.copy(), np.zeros(k, np.int64)
-    sizes[used] = totals[:, dimensions]
-    means[used] = totals[:, :dimensions] / totals[:, dimensions, None]
-    return means, sizes, int(totals[:, -1].sum())
+        moved = Centres(centres, broadcast_numbers).with_nearest(points, "position", 1)
+        moved = materialize(moved.withColumn("nearest", F.col("nearest")[0]["cell"]))
+        misplaced = F.sum(F.when(F.col("nearest") != F.col("cell"), F.col("count")).otherwise(0)) / F.sum("count")
+        if (moved.agg(misplaced).first()[0] or 0) <= misplaced_share:
+            break
+        points = moved.drop("cell").withColumnRenamed("nearest", "cell")
+        means = F.sum("count").alias("cell_size"), F.expr(f"array({sums})").alias("centre")
+        centres = materialize(points.groupBy("cell").agg(*means))
+
+    squares = F.zip_with("embedding", "centre", lambda x, c: (x - c) * (x - c))
+    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("distance")
+    placed = Lookup(centres, ["cell"]).attach(points).select("embedding", "cell", "cell_size", distance)
+    return salted_join(entries, placed, ["embedding"], "inner"), centres

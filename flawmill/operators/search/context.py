@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.text import is_blank
-from flawmill.operators.catalog.silver import WEAKNESS_KEY
+from flawmill.models.encoder import TextEncoder
+from flawmill.operators.search.ranking import nearest_entries, once_per_question, with_columns
 
 HEADING = "### Related CWE Information\n\n"
 
@@ -22,20 +23,25 @@ def describe(columns: Sequence[str]) -> Column:
     return F.concat_ws("", *lines)
 
 
-def build_context(questions: DataFrame, hits: DataFrame, silver: DataFrame) -> DataFrame:
-    """Add to every question the ``weakness_ids`` of its hits in rank order, and the ``context`` that shows them.
+def with_context(
+    questions: DataFrame, index: DataFrame, silver: DataFrame, encoder: TextEncoder, k: int = 10
+) -> DataFrame:
+    """Add to every question the ``weakness_ids`` of its ``k`` nearest entries, and the ``context`` that shows them.
 
-    A hit shows all columns of its silver row but the catalog and the search text.
+    A hit shows all columns of its silver row but the catalog and the search text. The text is gathered once for
+    each distinct question, however many requests ask it.
     """
-    described = silver.select(*WEAKNESS_KEY, describe(silver.drop("catalog_id", "search_text").columns).alias("lines"))
+    described = silver.withColumn("lines", describe(silver.drop("catalog_id", "search_text").columns))
     section = F.concat(F.lit("**Document "), F.col("rank").cast("string"), F.lit(":**\n"), "lines", F.lit("\n"))
-    ranked = (
-        hits.join(described, WEAKNESS_KEY)
-        .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "weakness_id", section.alias("section")))).alias("ranked"))
-    )
-    return questions.join(ranked, "request_id", "left").select(
-        *questions.columns,
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "weakness_id", section.alias("section")))).alias("ranked")
+
+    def gather(asked: DataFrame) -> DataFrame:
+        hits = nearest_entries(asked, questions, index, encoder, k)
+        return with_columns(hits, described, ["lines"]).groupBy("request_id").agg(ranked)
+
+    asking = questions.select("catalog_id", "query_text", F.struct("*").alias("question"))
+    return once_per_question(asking, gather, "left").select(
+        "question.*",
         F.coalesce("ranked.weakness_id", F.array()).alias("weakness_ids"),
         F.concat_ws("", F.lit(HEADING), "ranked.section").alias("context"),
     )

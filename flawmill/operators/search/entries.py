@@ -12,12 +12,12 @@ from flawmill.operators.catalog.silver import WEAKNESS_KEY
 from flawmill.operators.merge import COMMIT_VERSION, is_upsert, net_changes
 
 # An entry stores raw term counts and no weights, so it stays valid when the rest of its catalog changes.
-# The versions are those of silver when the index was built, and when the entry and its embedding were last written.
+# The versions are those of silver when the entry and its embedding were last written.
 ENTRY_SCHEMA = """
     catalog_id bigint, weakness_id string, title string, description string, extended_description string,
     word_count bigint, distinct_words bigint, terms array<string>, term_counts array<int>,
     embedding array<double>, text_sha256 string, removed boolean,
-    built_version bigint, silver_version bigint, embedded_version bigint"""
+    silver_version bigint, embedded_version bigint"""
 
 
 def with_keywords(silver: DataFrame) -> DataFrame:
@@ -36,7 +36,6 @@ def index_entries(silver: DataFrame, encoder: TextEncoder, silver_version: int =
     return with_keywords(encoder(silver, "search_text", WEAKNESS_KEY)).withColumns(
         {
             "text_sha256": F.sha2("search_text", 256),
-            "built_version": version,
             "silver_version": version,
             "embedded_version": version,
             "removed": F.lit(False),
@@ -44,17 +43,17 @@ def index_entries(silver: DataFrame, encoder: TextEncoder, silver_version: int =
     )
 
 
-def changed_entries(stored: DataFrame, changes: DataFrame, encoder: TextEncoder, built_version: int = 0) -> DataFrame:
+def changed_entries(stored: DataFrame, changes: DataFrame, encoder: TextEncoder) -> DataFrame:
     """The entries to write for some silver changes. Only a search text that is new to its entry is embedded.
 
-    A change counts only if it is newer than both the build and the stored entry, and a delete leaves an entry
-    marked ``removed``. So changes may arrive in any order, or twice.
+    A change counts only if it is newer than the stored entry, and a delete leaves an entry marked ``removed``.
+    So changes may arrive in any order, or twice.
     """
     before = F.struct("text_sha256", "embedding", "silver_version", "embedded_version").alias("before")
     version = F.col(COMMIT_VERSION)
     needs_embedding = is_upsert() & ~F.col("text_sha256").eqNullSafe(F.col("before.text_sha256"))
     due = (
-        net_changes(changes.where(version > built_version), WEAKNESS_KEY)
+        net_changes(changes, WEAKNESS_KEY)
         .join(stored.select(*WEAKNESS_KEY, before), WEAKNESS_KEY, "left")
         .where(F.col("before").isNull() | (version > F.col("before.silver_version")))
         .withColumn("text_sha256", F.when(is_upsert(), F.sha2("search_text", 256)))
@@ -65,7 +64,6 @@ def changed_entries(stored: DataFrame, changes: DataFrame, encoder: TextEncoder,
         {
             "embedding": F.when(reused, F.col("before.embedding")).otherwise(F.col("embedding")),
             "embedded_version": F.when(reused, F.col("before.embedded_version")).otherwise(version),
-            "built_version": F.lit(built_version).cast("bigint"),
             "silver_version": version,
             "removed": ~is_upsert(),
         }

@@ -18,6 +18,7 @@ from flawmill.operators.catalog.silver import WEAKNESS_KEY
 from flawmill.operators.relational import once_per_value, salted_join, stack, top_per_key
 from flawmill.operators.search.scorers import CosineScorer, KeywordScorer
 from flawmill.operators.search.tiles import SCORE_PLACES, TILE_SIZE, TileSize, Tiling, best_first
+from flawmill.sources.scratch import checkpoint
 
 # Reciprocal rank fusion (Cormack et al., 2009): the rank offset, and the length of the rankings that are fused.
 FUSION_OFFSET, FUSION_DEPTH = 60, 50
@@ -33,8 +34,28 @@ def vector_search(
 ) -> DataFrame:
     """The ``k`` entries with the greatest cosine similarity to each question."""
     entries = _passing(index, where)
-    tiling = Tiling(questions, entries, "catalog_id", tile)
-    return _once_per_text(questions, lambda asked: tiling.best_matches(*_by_meaning(asked, entries, encoder), k))
+    return _hits(questions, lambda asked: nearest_entries(asked, questions, entries, encoder, k, tile))
+
+
+def nearest_entries(
+    asked: DataFrame, questions: DataFrame, entries: DataFrame, encoder: TextEncoder, k: int, tile: TileSize = TILE_SIZE
+) -> DataFrame:
+    """The hits by meaning of ``asked``, the distinct ones of the ``questions``."""
+    embedded = encoder(asked, "query_text", ["request_id"])
+    return Tiling(questions, entries, "catalog_id", tile).best_matches(embedded, entries, CosineScorer, k)
+
+
+def once_per_question(questions: DataFrame, answer: Callable[[DataFrame], DataFrame], how: str = "inner") -> DataFrame:
+    """Replace ``catalog_id`` and ``query_text`` with the rows that ``answer`` gives once for each distinct pair.
+
+    ``answer`` gets the pairs with a ``request_id`` of their own, which it must carry into its result.
+    """
+
+    def by_digest(texts: DataFrame) -> DataFrame:
+        asked = texts.dropna().withColumnRenamed("digest", "request_id")
+        return answer(asked).withColumnRenamed("request_id", "digest")
+
+    return once_per_value(questions, ["catalog_id", "query_text"], by_digest, how)
 
 
 def keyword_search(
@@ -46,7 +67,11 @@ def keyword_search(
     """
     entries = _passing(index, where)
     tiling = Tiling(questions, entries, "catalog_id", tile)
-    return _once_per_text(questions, lambda asked: tiling.best_matches(*_by_keywords(asked, entries, index), k))
+
+    def search(asked: DataFrame) -> DataFrame:
+        return tiling.best_matches(_with_statistics(asked, index), entries, KeywordScorer, k)
+
+    return _hits(questions, search)
 
 
 def hybrid_search(
@@ -62,18 +87,18 @@ def hybrid_search(
     tiling = Tiling(questions, entries, "catalog_id", tile)
 
     def search(asked: DataFrame) -> DataFrame:
-        winners = stack(
-            tiling.winners(*_by_meaning(asked, entries, encoder), FUSION_DEPTH).withColumn("by", F.lit("meaning")),
-            tiling.winners(*_by_keywords(asked, entries, index), FUSION_DEPTH).withColumn("by", F.lit("words")),
-        )
-        # One shuffle by question serves both rankings, their fusion and the final ranking.
-        rankings = top_per_key(winners.repartition("request_id"), ["request_id", "by"], best_first(), FUSION_DEPTH)
-        fused = rankings.groupBy("request_id", *WEAKNESS_KEY).agg(
-            F.sum(1 / (FUSION_OFFSET + F.col("rank"))).alias("score")
+        prepared = encoder(_with_statistics(asked, index), "query_text", ["request_id"])
+        winners = tiling.winners(prepared, entries, [CosineScorer, KeywordScorer], FUSION_DEPTH)
+        rankings = top_per_key(winners, ["request_id", "scorer"], best_first(), FUSION_DEPTH)
+        # One shuffle by question serves both the fusion and the final ranking.
+        fused = (
+            rankings.repartition("request_id")
+            .groupBy("request_id", *WEAKNESS_KEY)
+            .agg(F.sum(1 / (FUSION_OFFSET + F.col("rank"))).alias("score"))
         )
         return top_per_key(fused, ["request_id"], [F.round("score", SCORE_PLACES).desc(), "weakness_id"], k)
 
-    return _once_per_text(questions, search)
+    return _hits(questions, search)
 
 
 def filtered_search(
@@ -90,7 +115,7 @@ def routed_search(questions: DataFrame, index: DataFrame, encoder: TextEncoder,
     """
     cited = cited_weakness("query_text")
     citing = questions.select("request_id", "catalog_id", cited.alias("weakness_id"))
-    looked_up = citing.join(index, WEAKNESS_KEY, "left_semi")
+    looked_up = salted_join(citing.dropna(), index.select(*WEAKNESS_KEY), WEAKNESS_KEY, "left_semi")
     current = ~or_empty("title").contains("DEPRECATED")
     searched = hybrid_search(questions.where(cited.isNull()), index, encoder, k, current)
     return stack(
@@ -101,7 +126,7 @@ def routed_search(questions: DataFrame, index: DataFrame, encoder: TextEncoder,
 
 def with_columns(hits: DataFrame, weaknesses: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Attach stored columns of each hit's weakness. Done after ranking, so that only winners carry their text."""
-    return hits.join(weaknesses.select(*WEAKNESS_KEY, *columns), WEAKNESS_KEY)
+    return salted_join(checkpoint(hits), weaknesses.select(*WEAKNESS_KEY, *columns), WEAKNESS_KEY, "inner")
 
 
 def evaluate_retrieval(cases: DataFrame, index: DataFrame, encoder: TextEncoder) -> DataFrame:
@@ -119,23 +144,13 @@ def evaluate_retrieval(cases: DataFrame, index: DataFrame, encoder: TextEncoder)
     )
 
 
-def _once_per_text(questions: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _hits(questions: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Search each distinct question of a catalog once, and hand its hits to every request that asked it."""
-    return once_per_value(
-        questions.select("request_id", "catalog_id", "query_text").dropna(),
-        ["catalog_id", "query_text"],
-        lambda texts: search(texts.withColumnRenamed("digest", "request_id")).withColumnRenamed("request_id", "digest"),
-    )
-
+    return once_per_question(questions.select("request_id", "catalog_id", "query_text").dropna(), search)
 
-def _by_meaning(questions: DataFrame, entries: DataFrame, encoder: TextEncoder) -> tuple:
-    """The questions, entries and scorer of a search by meaning."""
-    asked = encoder(questions, "query_text", ["request_id"])
-    return asked.drop("query_text"), entries.select(*WEAKNESS_KEY, "embedding"), CosineScorer
 
-
-def _by_keywords(questions: DataFrame, entries: DataFrame, index: DataFrame) -> tuple:
-    """The questions, entries and scorer of a keyword search.
+def _with_statistics(questions: DataFrame, index: DataFrame) -> DataFrame:
+    """The questions with what a keyword search must know of their words and of their catalog.
 
     Joining questions to postings would pair every question with every entry through words like "the". So only
     the word statistics are joined, and the postings are summed inside tiles.
@@ -147,17 +162,18 @@ def _by_keywords(questions: DataFrame, entries: DataFrame, index: DataFrame) ->
         .groupBy("catalog_id", "term")
         .agg(F.count("*").alias("holders"), F.avg("word_count").alias("mean_words"))
     )
-    terms = F.explode(F.array_union(words("query_text"), F.lit([""]))).alias("term")
-    asked = (
-        salted_join(questions.select("request_id", "catalog_id", terms), statistics, ["catalog_id", "term"], "inner")
+    terms = questions.withColumn("term", F.explode(F.array_union(words("query_text"), F.lit([""]))))
+    terms = terms.withColumn("query_text", F.when(term == "", F.col("query_text")))
+    return (
+        salted_join(terms, statistics, ["catalog_id", "term"], "inner")
         .groupBy("request_id", "catalog_id")
         .agg(
+            F.max("query_text").alias("query_text"),
             F.max(F.when(term == "", F.col("holders"))).alias("catalog_size"),
             F.max(F.when(term == "", F.col("mean_words"))).alias("mean_words"),
             F.sort_array(F.collect_list(F.when(term != "", F.struct("term", "holders")))).alias("wanted"),
         )
     )
-    return asked, entries.select(*WEAKNESS_KEY, "word_count", "terms", "term_counts"), KeywordScorer
 
 
 def _passing(index: DataFrame, where: Column | None) -> DataFrame:

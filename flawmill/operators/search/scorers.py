@@ -21,6 +21,7 @@ class CosineScorer:
     """The dot product of unit-length embeddings."""
 
     floor = -np.inf
+    question_columns = entry_columns = ("embedding",)
 
     def __init__(self, entries: pa.Table) -> None:
         self.embeddings = as_matrix(entries["embedding"])
@@ -29,10 +30,23 @@ class CosineScorer:
         np.matmul(as_matrix(questions["embedding"]), self.embeddings.T, out=scores)
 
 
+class NearnessScorer(CosineScorer):
+    """A value that is the greater the nearer an entry is to the question, whatever the lengths of their vectors."""
+
+    def __init__(self, entries: pa.Table) -> None:
+        super().__init__(entries)
+        self.bias = (self.embeddings**2).sum(axis=1) / 2
+
+    def __call__(self, questions: pa.Table, scores: np.ndarray) -> None:
+        super().__call__(questions, scores)
+        scores -= self.bias
+
+
 class KeywordScorer:
     """BM25 from the tile's postings. The questions bring the statistics of the whole catalog."""
 
     floor = 0.0
+    question_columns, entry_columns = ("catalog_size", "mean_words", "wanted"), ("word_count", "terms", "term_counts")
 
     def __init__(self, entries: pa.Table) -> None:
         terms = entries["terms"].combine_chunks()

@@ -8,6 +8,7 @@ the shards' winners.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -25,11 +26,18 @@ SCORE_PLACES = 9
 # Questions that are scored against a tile's entries at once.
 _SLAB_QUESTIONS = 64
 
+# The factor by which a block of questions may be smaller or larger than usual.
+_BLOCK_RANGE = 16.0
+
+_SCORE_SCHEMA = "score double, rounded double, scorer byte"
+
 
 class Scorer(Protocol):
     """Made from a tile's entries. An entry is a hit only if it scores above ``floor``."""
 
     floor: float
+    question_columns: Sequence[str]
+    entry_columns: Sequence[str]
 
     def __init__(self, entries: pa.Table) -> None: ...
 
@@ -46,55 +54,71 @@ TILE_SIZE = TileSize(questions=4_096, entries=32_768)
 
 
 class Tiling:
-    """How the groups are cut, from a count of the questions and entries in each value of the column ``group``."""
-
-    def __init__(self, questions: DataFrame, entries: DataFrame, group: str, size: TileSize = TILE_SIZE) -> None:
+    """How the groups are cut, from a count of the questions and entries in each value of the column ``group``.
+
+    Entries are identified by ``key``, and equal scores go to the least.
+    """
+
+    def __init__(
+        self,
+        questions: DataFrame,
+        entries: DataFrame,
+        group: str,
+        size: TileSize = TILE_SIZE,
+        key: Sequence[str] = WEAKNESS_KEY,
+    ) -> None:
         members = stack(questions.select(group, F.lit(1).alias("q")), entries.select(group, F.lit(1).alias("e")))
-        # Every block needs its own copy of the entries, so a group with few entries can afford smaller blocks.
+        # Every block needs its own copy of the entries, so blocks grow with the number of a group's entries.
         fullness = F.count("e") / size.entries
-        block_size = size.questions * F.least(F.greatest(fullness, F.lit(1 / 16)), F.lit(1.0))
+        block_size = size.questions * F.least(F.greatest(fullness, F.lit(1 / _BLOCK_RANGE)), F.lit(_BLOCK_RANGE))
         cuts = members.groupBy(group).agg(
             F.greatest(F.ceil(F.count("q") / block_size), F.lit(1)).alias("blocks"),
             F.greatest(F.ceil(fullness), F.lit(1)).alias("shards"),
         )
-        self.group = group
+        self.group, self.key = group, list(key)
         self.large_groups = Lookup(cuts.where(F.col("blocks") * F.col("shards") > 1), [group])
 
-    def winners(self, questions: DataFrame, entries: DataFrame, scorer: type[Scorer], k: int) -> DataFrame:
-        """The ``k`` best entries of every shard for each question, to be ordered by :func:`best_first`.
+    def winners(self, questions: DataFrame, entries: DataFrame, scorers: Sequence[type[Scorer]], k: int) -> DataFrame:
+        """The ``k`` best entries of every shard for each question and ``scorer``, which is given by its place.
 
-        Apart from their keys and the group, both inputs should hold only the columns that ``scorer`` reads.
+        All scorers share one shuffle, of just the columns that they read.
         """
+        group, key = self.group, self.key
+        asking = dict.fromkeys(["request_id", group, *(name for each in scorers for name in each.question_columns)])
+        offering = dict.fromkeys([*key, group, *(name for each in scorers for name in each.entry_columns)])
         blocks, shards = F.coalesce("blocks", F.lit(1)), F.coalesce("shards", F.lit(1))
-        question_tiles = self.large_groups.attach(questions.where(F.col(self.group).isNotNull())).select(
-            *questions.columns,
+        question_tiles = self.large_groups.attach(questions.where(F.col(group).isNotNull())).select(
+            *asking,
             F.pmod(F.xxhash64("request_id"), blocks).alias("block"),
             F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
         )
         entry_tiles = self.large_groups.attach(entries).select(
-            *entries.columns,
+            *offering,
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-            F.pmod(F.xxhash64(*WEAKNESS_KEY), shards).alias("shard"),
+            F.pmod(F.xxhash64(*key), shards).alias("shard"),
         )
-        keys = StructType([questions.schema["request_id"], *[entries.schema[name] for name in WEAKNESS_KEY]])
+
+        def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            found = [search_tile(asked, offered, scorer, k, key) for scorer in scorers]
+            places = np.repeat(np.arange(len(found), dtype=np.int8), [len(hits) for hits in found])
+            return pa.concat_tables(found).append_column("scorer", pa.array(places))
+
+        keys = StructType([questions.schema["request_id"], *[entries.schema[name] for name in key]])
         return (
-            question_tiles.groupBy(self.group, "block", "shard")
-            .cogroup(entry_tiles.groupBy(self.group, "block", "shard"))
-            .applyInArrow(
-                lambda asked, offered: _search_tile(asked, offered, scorer, k),
-                keys.toNullable().add("score", "double").add("rounded", "double"),
-            )
+            question_tiles.groupBy(group, "block", "shard")
+            .cogroup(entry_tiles.groupBy(group, "block", "shard"))
+            .applyInArrow(search, StructType([*keys.toNullable(), *StructType.fromDDL(_SCORE_SCHEMA)]))
         )
 
     def best_matches(self, questions: DataFrame, entries: DataFrame, scorer: type[Scorer], k: int) -> DataFrame:
         """The ``k`` best entries of each question's group: ``request_id``, ``rank``, the entry's key and ``score``."""
-        ranked = top_per_key(self.winners(questions, entries, scorer, k), ["request_id"], best_first(), k)
-        return ranked.select("request_id", "rank", *WEAKNESS_KEY, "score")
+        ranked = top_per_key(self.winners(questions, entries, [scorer], k), ["request_id"], best_first(self.key), k)
+        return ranked.select("request_id", "rank", *self.key, "score")
 
 
-def best_first() -> list[Column | str]:
+def best_first(key: Sequence[str] = WEAKNESS_KEY) -> list[Column | str]:
     """The order of a question's winners. Equal scores go to the least key."""
-    return [F.desc("rounded"), *WEAKNESS_KEY]
+    return [F.desc("rounded"), *key]
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -125,10 +149,11 @@ def _among_first(rows: np.ndarray, k: int) -> np.ndarray:
     return rows != np.concatenate([np.full(k, -1), rows])[: len(rows)]
 
 
-def _search_tile(questions: pa.Table, entries: pa.Table, scorer: type[Scorer], k: int) -> pa.Table:
+def search_tile(questions: pa.Table, entries: pa.Table, scorer: type[Scorer], k: int, key: Sequence[str]) -> pa.Table:
+    """The ``k`` best entries of each question, in the order of the questions and then best first."""
     # Rows without an embedding drop out here: a Spark filter on that column would compute it a second time.
-    questions = questions.drop_null().combine_chunks()
-    entries = entries.drop_null().sort_by([(name, "ascending") for name in WEAKNESS_KEY])
+    questions = questions.select(["request_id", *scorer.question_columns]).drop_null().combine_chunks()
+    entries = entries.select([*key, *scorer.entry_columns]).drop_null().sort_by([(name, "ascending") for name in key])
     found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
     if questions.num_rows and entries.num_rows:
         score, slab = scorer(entries), np.empty((_SLAB_QUESTIONS, entries.num_rows))
@@ -141,7 +166,7 @@ def _search_tile(questions: pa.Table, entries: pa.Table, scorer: type[Scorer], k
     return pa.table(
         {
             "request_id": questions["request_id"].take(rows),
-            **{name: entries[name].take(columns) for name in WEAKNESS_KEY},
+            **{name: entries[name].take(columns) for name in key},
             "score": scores,
             "rounded": scores.round(SCORE_PLACES),
         }

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flawmill.jobs import analysis as jobs
 from flawmill.jobs import training
-from flawmill.models.language import LanguageModel, quote_catalog
-from flawmill.operators.analysis import agreement, attribution, findings, importance, scoring
+from flawmill.models.language import LanguageModel
+from flawmill.operators.analysis import agreement, attribution, findings, importance, lines, scoring
 from flawmill.operators.analysis.attribution import ATTENTION, SALIENCY
 from flawmill.operators.analysis.scoring import LOGITS, TOKENS
 from flawmill.operators.catalog.coverage import citing_samples
+from flawmill.operators.intake.requests import ingest_scripts
 from flawmill.operators.intake.workspaces import unpack_uploads, winning_writes
 from flawmill.operators.relational import spread
 from flawmill.plans import inputs
@@ -22,7 +23,7 @@ _ALL_METHODS = (SALIENCY, _IG, ATTENTION)
 
 def tokenize_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every script as the subword tokens that the detector reads, one per row."""
-    return scoring.tokenize(inputs.scripts(spark, data_dir), inputs.detector(spark, data_dir).tokenizer)
+    return scoring.tokenize(inputs.scripts(spark, data_dir), inputs.detector(spark, data_dir))
 
 
 def score_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def score_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_whole_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every script by all of its code, in overlapping windows, and show what the token limit hides."""
-    return scoring.score_in_windows(inputs.scripts(spark, data_dir), inputs.detector(spark, data_dir))
+    scripts, detector = inputs.scripts(spark, data_dir), inputs.detector(spark, data_dir)
+    return jobs.score_scripts(scripts, detector, scratch_folder(spark, "verdicts"), whole=True).drop("error")
 
 
 def gradient_saliency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +113,8 @@ def attribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def workspace_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the current JavaScript files of every uploaded workspace, order them by risk and store the findings."""
     files = winning_writes(unpack_uploads(spread(inputs.requests(spark, data_dir))))
-    return jobs.scan_workspaces(files, inputs.detector(spark, data_dir), scratch_folder(spark, "findings"))
+    target = scratch_folder(spark, "findings")
+    return jobs.scan_workspaces(files, inputs.detector(spark, data_dir), target).drop("error")
 
 
 def explanation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,16 +122,29 @@ def explanation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.explanation_prompts(*_grounding(spark, data_dir))
 
 
-def explain_findings(spark: SparkSession, data_dir: str, model: LanguageModel = quote_catalog) -> DataFrame:
-    """Have a language model explain each verdict, and store the answers. The default only quotes the catalog."""
+def explain_findings(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
+    """Have a language model explain each verdict, and store the answers. Without one, quote the catalog."""
     return jobs.explain_scripts(*_grounding(spark, data_dir), model, scratch_folder(spark, "answers"))
 
 
+def line_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that make each script look vulnerable, with the likely weakness, its advisories and mitigations."""
+    return lines.line_findings(*_grounding(spark, data_dir))
+
+
+def analyze_submissions(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
+    """Decode each submitted script, judge it, locate its risk, search the stored index and ask a model about it."""
+    runs = spread(ingest_scripts(inputs.requests(spark, data_dir)).drop("code"))
+    encoder, target = inputs.encoder(spark, data_dir), scratch_folder(spark, "submissions")
+    grounding = inputs.stored_index(spark, data_dir, encoder), inputs.silver(spark, data_dir), encoder
+    return jobs.analyze_submissions(runs, inputs.detector(spark, data_dir), *grounding, model, target).drop("error")
+
+
 def recurring_weaknesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which weaknesses keep coming back in each editor workspace."""
     scripts = inputs.scripts(spark, data_dir, "catalog_id", "workspace_id", "file_name", "received_at")
     return findings.recurring_weaknesses(
-        scripts, inputs.detector(spark, data_dir), *inputs.index_and_encoder(spark, data_dir)
+        scripts, inputs.detector(spark, data_dir), *inputs.index_and_encoder(spark, data_dir, "scripts")
     )
 
 
@@ -161,6 +177,6 @@ def _measured(spark: SparkSession, data_dir: str, *measures: scoring.Measure, ke
 
 def _grounding(spark: SparkSession, data_dir: str) -> tuple:
     """The scripts, detector, index, silver rows and encoder from which prompts are made."""
-    index, encoder = inputs.index_and_encoder(spark, data_dir)
+    index, encoder = inputs.index_and_encoder(spark, data_dir, "scripts")
     scripts = inputs.scripts(spark, data_dir, "catalog_id")
     return scripts, inputs.detector(spark, data_dir), index, inputs.silver(spark, data_dir), encoder

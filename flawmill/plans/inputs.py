@@ -10,10 +10,10 @@ from flawmill.functions.time import ReportWindow
 from flawmill.jobs.catalog import CatalogTables, sync_silver
 from flawmill.jobs.search import SearchIndex
 from flawmill.models.detector import AttentionPoolingDetector
-from flawmill.models.encoder import WordVectorEncoder
+from flawmill.models.encoder import TextEncoder, WordVectorEncoder
 from flawmill.operators.catalog.silver import WEAKNESS_KEY, to_silver
-from flawmill.operators.intake.requests import accepted_scripts
-from flawmill.operators.relational import spread
+from flawmill.operators.intake.requests import accepted_scripts, on_route
+from flawmill.operators.relational import Lookup, spread
 from flawmill.sources.dataset import parse_samples
 from flawmill.sources.files import child
 from flawmill.sources.scratch import scratch_folder
@@ -39,9 +39,9 @@ def silver_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_silver(spread(bronze(spark, data_dir)))
 
 
-def catalog_tables(spark: SparkSession, data_dir: str) -> CatalogTables:
+def catalog_tables(spark: SparkSession, data_dir: str, location: str = "") -> CatalogTables:
     """New stored tables whose bronze starts as the data folder's, which therefore stays untouched."""
-    tables = CatalogTables(spark, child(scratch_folder(spark, "catalog"), "weaknesses"))
+    tables = CatalogTables(spark, location or child(scratch_folder(spark, "catalog"), "weaknesses"))
     tables.bronze.replace(bronze(spark, data_dir))
     return tables
 
@@ -66,10 +66,22 @@ def encoder(spark: SparkSession, data_dir: str) -> WordVectorEncoder:
     return WordVectorEncoder(read_table(spark, data_dir, "model_weights"))
 
 
-def index_and_encoder(spark: SparkSession, data_dir: str) -> tuple[DataFrame, WordVectorEncoder]:
-    """Silver with its embeddings, unstored: a search by meaning reads them only once."""
-    words = encoder(spark, data_dir)
-    return words(silver_to_index(spark, data_dir), "search_text", WEAKNESS_KEY), words
+def index_and_encoder(spark: SparkSession, data_dir: str, route: str = "") -> tuple[DataFrame, WordVectorEncoder]:
+    """Silver with its embeddings, unstored: a search by meaning reads them only once.
+
+    With a ``route``, only the catalogs that its requests ask about are embedded.
+    """
+    words, rows = encoder(spark, data_dir), silver_to_index(spark, data_dir)
+    if route:
+        asked = on_route(requests(spark, data_dir), route).select("catalog_id").distinct()
+        rows = Lookup(asked, ["catalog_id"]).keep(rows)
+    return words(rows, "search_text", WEAKNESS_KEY), words
+
+
+def stored_index(spark: SparkSession, data_dir: str, words: TextEncoder) -> DataFrame:
+    index = SearchIndex(spark, scratch_folder(spark, "index"), words)
+    index.rebuild(silver_to_index(spark, data_dir))
+    return index.entries()
 
 
 def indexed_catalog(spark: SparkSession, data_dir: str) -> tuple[CatalogTables, SearchIndex]:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmill.jobs.catalog import merge_newest, sync_silver
-from flawmill.jobs.search import CellIndex, SearchIndex
+from flawmill.jobs.search import CellIndex
 from flawmill.models.encoder import TextEncoder
 from flawmill.operators.catalog.coverage import citing_samples
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
 from flawmill.operators.intake.requests import search_questions
 from flawmill.operators.search import ranking
-from flawmill.operators.search.context import build_context
+from flawmill.operators.search.context import with_context
 from flawmill.operators.search.entries import with_keywords
 from flawmill.plans import inputs
 from flawmill.sources.scratch import materialize, scratch_folder
@@ -22,7 +22,7 @@ _HIT = ["request_id", "rank", "weakness_id", "score"]
 
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the search index: an embedding, word counts and display columns per live weakness."""
-    return _stored_index(spark, data_dir, inputs.encoder(spark, data_dir)).select(
+    return inputs.stored_index(spark, data_dir, inputs.encoder(spark, data_dir)).select(
         *WEAKNESS_KEY, "title", "description", "extended_description", "word_count", "distinct_words", "embedding"
     )
 
@@ -40,7 +40,7 @@ def search_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten weaknesses closest in meaning to each question, exactly."""
-    index, encoder = inputs.index_and_encoder(spark, data_dir)
+    index, encoder = inputs.index_and_encoder(spark, data_dir, "search")
     hits = ranking.vector_search(_questions(spark, data_dir), index, encoder)
     return _show(hits, inputs.silver(spark, data_dir), "title")
 
@@ -55,14 +55,14 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five weaknesses that best match each question by keywords and meaning together."""
     encoder = inputs.encoder(spark, data_dir)
-    hits = ranking.hybrid_search(_questions(spark, data_dir), _stored_index(spark, data_dir, encoder), encoder)
+    hits = ranking.hybrid_search(_questions(spark, data_dir), inputs.stored_index(spark, data_dir, encoder), encoder)
     texts = ["title", "description", "extended_description", "potential_mitigations", "likelihood_of_exploit"]
     return _show(hits, inputs.silver(spark, data_dir), *texts)
 
 
 def filtered_search(spark: SparkSession, data_dir: str, where: str = "likelihood_of_exploit = 'High'") -> DataFrame:
     """Search by meaning among the weaknesses that pass a filter, by default those most likely to be exploited."""
-    index, encoder = inputs.index_and_encoder(spark, data_dir)
+    index, encoder = inputs.index_and_encoder(spark, data_dir, "search")
     hits = ranking.vector_search(_questions(spark, data_dir), index, encoder, where=F.expr(where))
     return _show(hits, inputs.silver(spark, data_dir), "title")
 
@@ -70,7 +70,7 @@ def filtered_search(spark: SparkSession, data_dir: str, where: str = "likelihood
 def routed_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer questions that cite a weakness ID by lookup, and all others by hybrid search."""
     encoder = inputs.encoder(spark, data_dir)
-    index = _stored_index(spark, data_dir, encoder)
+    index = inputs.stored_index(spark, data_dir, encoder)
     hits = ranking.routed_search(_questions(spark, data_dir), index, encoder)
     return ranking.with_columns(hits, index, ["title", "description"]).select(
         "request_id", "rank", "search_mode", "weakness_id", "score", "title", "description"
@@ -79,10 +79,8 @@ def routed_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieval_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest weaknesses of each question as the Markdown context for a language model."""
-    index, encoder = inputs.index_and_encoder(spark, data_dir)
-    questions = _questions(spark, data_dir)
-    hits = ranking.vector_search(questions, index, encoder)
-    contexts = build_context(questions, hits, inputs.silver(spark, data_dir))
+    index, encoder = inputs.index_and_encoder(spark, data_dir, "search")
+    contexts = with_context(_questions(spark, data_dir), index, inputs.silver(spark, data_dir), encoder)
     return contexts.select("request_id", F.size("weakness_ids").alias("hits"), "context")
 
 
@@ -109,12 +107,6 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_questions(inputs.requests(spark, data_dir))
 
 
-def _stored_index(spark: SparkSession, data_dir: str, encoder: TextEncoder) -> DataFrame:
-    index = SearchIndex(spark, scratch_folder(spark, "index"), encoder)
-    index.rebuild(inputs.silver_to_index(spark, data_dir))
-    return index.entries()
-
-
 def _stored_cells(spark: SparkSession, data_dir: str) -> tuple[CellIndex, TextEncoder]:
     index, encoder = inputs.index_and_encoder(spark, data_dir)
     cells = CellIndex(spark, scratch_folder(spark, "cells"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import json
@@ -216,7 +217,7 @@ def upload(request: dict) -> tuple[list[tuple[str, bytes]] | None, str | None]:
     if not (request.get("body") or b"").startswith(bytes.fromhex("1f8b")):
         return None, "not_gzip"
     try:
-        archive = tarfile.TarFile.gzopen("", fileobj=io.BytesIO(request["body"]))
+        archive = tarfile.TarFile(fileobj=io.BytesIO(gzip.decompress(request["body"])))
         return [(entry.name, archive.extractfile(entry).read()) for entry in archive if entry.isreg()], None
     except (tarfile.TarError, EOFError, OSError, zlib.error):
         return None, "bad_archive"
@@ -264,5 +265,5 @@ def probability(detector, code: str) -> float:
 def _probability(detector, vectors: np.ndarray):
     inputs = vectors + detector.positions[: len(vectors)]
     masses = np.exp(inputs @ detector.heads.T)
-    safe, vulnerable = np.exp(detector.classes @ ((masses / masses.sum(axis=0)).mean(axis=1) @ inputs))
-    return vulnerable / (safe + vulnerable)
+    odds = np.exp(detector.classes @ ((masses / masses.sum(axis=0)).mean(axis=1) @ inputs))
+    return odds[:2][-1] / odds.sum()

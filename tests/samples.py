@@ -74,7 +74,7 @@ def word_weights(**vectors: list[float]) -> list[dict]:
     return [{"weight_kind": "word", "weight_name": word, "weights": list(map(float, v))} for word, v in vectors.items()]
 
 
-def detector_weights(positions: int = 12) -> list[dict]:
+def detector_weights(positions: int = 12, classes: int = 2) -> list[dict]:
     """A random detector with four numbers per vector."""
     tokens = [
         "<s>",
@@ -94,10 +94,15 @@ def detector_weights(positions: int = 12) -> list[dict]:
         "(",
         ")",
     ]
-    names = {"token": tokens, "position": range(positions), "head": range(2), "class": range(2)}
+    names = {"token": tokens, "position": range(positions), "head": range(2), "class": range(classes)}
     random = np.random.default_rng(7)
     return [
         {"weight_kind": kind, "weight_name": str(name), "weights": random.normal(size=4).tolist()}
         for kind, members in names.items()
         for name in members
     ]
+
+
+def count_messages(chat: list[dict], max_tokens: int, temperature: float) -> str:
+    """Stands in for a language model."""
+    return f"{len(chat)} messages"

@@ -10,11 +10,14 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from flawmill.functions.statistics import correlation_p_value
 from flawmill.jobs import analysis as jobs
 from flawmill.models.detector import AttentionPoolingDetector
 from flawmill.models.encoder import WordVectorEncoder
+from flawmill.models.language import ChatFunction
 from flawmill.models.saved import load_detector
 from flawmill.models.subwords import SubwordTokenizer, split_units
 from flawmill.operators.analysis import agreement, attribution, findings, importance, scoring
@@ -80,7 +83,9 @@ def test_windows_cover_every_piece():
     ]
 
 
-def test_gradient_matches_numerical_differentiation(detector):
+@pytest.mark.parametrize("classes", [1, 2, 3])
+def test_gradient_matches_numerical_differentiation(spark, classes):
+    detector = AttentionPoolingDetector.from_weights(frame(spark, "model_weights", detector_weights(classes=classes)))
     vectors = by_hand.token_vectors(detector, "evalInput(abc)")
     expected = [
         by_hand.loss_derivative(detector, vectors, axis.reshape(vectors.shape)) for axis in np.eye(vectors.size)
@@ -89,6 +94,24 @@ def test_gradient_matches_numerical_differentiation(detector):
     assert gradient.ravel() == pytest.approx(expected, rel=1e-9)
 
 
+def test_the_verdict_is_a_softmax_over_any_number_of_classes(spark):
+    cases = [[5.0], [0.0, 1.0, 9.0], [0.0, 1.0, 1.0]]
+    logits = frame(spark, "n int, logits array<double>", [{"n": n, "logits": case} for n, case in enumerate(cases)])
+    assert tuples_of(scoring.with_verdict(logits), "n", "prediction", "vulnerability_prob", "confidence") == [
+        (0, "SAFE", 1.0, 1.0),
+        (1, "SAFE", pytest.approx(0.00033531, rel=1e-4), pytest.approx(0.99954134)),
+        (2, "VULNERABLE", pytest.approx(0.4223188), pytest.approx(0.4223188)),
+    ]
+
+
+def test_a_detector_that_is_too_large_to_travel_is_loaded_by_the_tasks(spark, detector):
+    weights = frame(spark, "model_weights", detector_weights())
+    large = AttentionPoolingDetector.from_weights(weights, broadcast_numbers=9)
+    scripts = scripts_of(spark, "eval(a)", "")
+    assert tuples_of(attribution.attribute(scripts, large)) == tuples_of(attribution.attribute(scripts, detector))
+    assert not hasattr(large, "token_vectors")
+
+
 def test_a_tie_is_safe_and_extreme_logits_do_not_overflow(spark):
     logits = frame(
         spark, "logits array<double>", [{"logits": pair} for pair in ([1.0, 1.0], [-900.0, 900.0], [900.0, -900.0])]
@@ -115,14 +138,27 @@ def test_a_missing_model_is_an_error(spark, tmp_path):
         load_detector(spark, str(tmp_path))
 
 
-def test_a_script_that_cannot_be_scored_stops_no_other(spark, tmp_path):
+@pytest.fixture
+def picky(spark):
     class Picky(AttentionPoolingDetector):
         def tokenize(self, codes):
             if "?" in codes:
                 raise ValueError("cannot read")
             return self.tokenizer(codes)
 
-    picky = Picky.from_weights(frame(spark, "model_weights", detector_weights()))
+    return Picky.from_weights(frame(spark, "model_weights", detector_weights()))
+
+
+def test_a_failure_that_cannot_be_recorded_or_that_spares_no_script_fails_the_job(spark, picky, tmp_path):
+    samples = scripts_of(spark, "a", "?").withColumns({"label": F.lit(1), "split": F.lit("test")})
+    with pytest.raises(PySparkException, match="cannot read"):
+        scoring.evaluate_detector(samples, picky).collect()
+    with pytest.raises(ValueError, match="failed on all 2 scripts"):
+        jobs.score_scripts(scripts_of(spark, "?", "?"), picky, str(tmp_path))
+    assert StoredTable(spark, str(tmp_path)).version() == 0
+
+
+def test_a_script_that_cannot_be_scored_stops_no_other(spark, picky, tmp_path):
     summary = jobs.analyze_scripts(scripts_of(spark, "eval(a)", "?", "").coalesce(1), picky, str(tmp_path))
     assert [(row["token_count"], row["consistency"] is None) for row in rows_of(summary.orderBy("request_id"))] == [
         (6, False),
@@ -159,6 +195,10 @@ def test_windows_find_what_lies_beyond_the_token_limit(spark, detector):
         (1, 1, 1, False, pytest.approx(by_hand.probability(detector, riskiest))),
         (2, 1, 1, False, pytest.approx(by_hand.probability(detector, safest))),
     ]
+    scripts = scripts_of(spark, safest + riskiest, safest, riskiest)
+    both, first, second = rows_of(attribution.attribute(scripts, detector, whole=True).orderBy("request_id"))
+    assert both["vulnerability_prob"] == second["vulnerability_prob"]
+    assert all(both[name] == first[name] + second[name] for name in ("tokens", *attribution.METHODS))
 
 
 def test_whole_scripts_are_at_least_as_risky_as_their_opening(spark, data_dir):
@@ -314,11 +354,12 @@ def test_only_unanswered_scripts_are_put_to_the_model_again(spark, detector, tmp
 
     answered = (0, ["95"], "system user 1024 0.7", None)
     columns = ["request_id", "weakness_ids", "answer", "error"]
-    assert tuples_of(jobs.explain_scripts(*arguments, flaky, str(tmp_path)), *columns) == [
+    assert tuples_of(jobs.explain_scripts(*arguments, ChatFunction(flaky), str(tmp_path)), *columns) == [
         answered,
         (1, [], None, "TimeoutError: busy"),
     ]
-    assert tuples_of(jobs.explain_scripts(*arguments, lambda *_: "later", str(tmp_path)), *columns) == [
+    later = ChatFunction(lambda *_: "later")
+    assert tuples_of(jobs.explain_scripts(*arguments, later, str(tmp_path)), *columns) == [
         answered,
         (1, [], "later", None),
     ]
@@ -329,7 +370,7 @@ def test_the_fallback_explanation_quotes_the_closest_weaknesses(spark, tiny_dir)
     assert len(answers) == inputs.scripts(spark, tiny_dir).count()
     for row in answers:
         assert f"rates this code as {row['prediction'].lower()}" in row["answer"]
-        assert re.findall(r"(?m)^- CWE-(.*?):", row["answer"]) == row["weakness_ids"][:3]
+        assert re.findall(r"(?m)^- Weakness Id: (.*)", row["answer"]) == list(filter(None, row["weakness_ids"]))
 
 
 def test_a_saved_torch_classifier_is_scored_and_attributed(spark, tmp_path):

@@ -1,17 +1,18 @@
-"""The command line, from the first catalog load to a search."""
+"""The command line, from the first catalog load to an explained script."""
 
 import json
 
 import pytest
 
 from flawmill.cli import main
-from tests.samples import catalog, weakness, word_weights
+from tests.samples import catalog, detector_weights, request, weakness, word_weights
 from tests.support import tuples_of, write_rows
 
 
-def test_from_xml_to_search(spark, tmp_path, capsys):
+def test_from_xml_to_an_explained_ticket(spark, tmp_path, capsys):
     (tmp_path / "catalog.xml").write_text(catalog(weakness("89", text="sql"), weakness("78", text="shell")))
-    weights = write_rows(tmp_path / "weights.parquet", "model_weights", word_weights(sql=[1, 0], shell=[0, 1]))
+    vectors = word_weights(sql=[1, 0], shell=[0, 1]) + detector_weights()
+    weights = write_rows(tmp_path / "weights.parquet", "model_weights", vectors)
     index = f"--index {tmp_path}/index --weights {weights}"
     main(f"merge-xml --xml-path {tmp_path}/catalog.xml --version-id v1 --bronze {tmp_path}/cwe".split())
     assert json.loads(capsys.readouterr().out) == {"parsed_records": 2, "bronze_count": 2}
@@ -20,6 +21,16 @@ def test_from_xml_to_search(spark, tmp_path, capsys):
     main(f"search --text shell {index} --output {tmp_path}/hits".split())
     assert tuples_of(spark.read.parquet(f"{tmp_path}/hits"), "rank", "weakness_id") == [(1, "78"), (2, "89")]
 
+    submitted = [request(1, "scripts", body=b"sql", ticket_id="t")]
+    scripts = write_rows(tmp_path / "scripts.parquet", "editor_requests", submitted)
+    grounding = f"--silver {tmp_path}/cwe_silver {index} --language-model tests.samples:count_messages"
+    main(f"explain --source {scripts} {grounding} --target {tmp_path}/results".split())
+    main(f"ticket-results --target {tmp_path}/results --ticket-id t --output {tmp_path}/ticket".split())
+    answered = tuples_of(spark.read.parquet(f"{tmp_path}/ticket"), "weakness_ids", "answer")
+    assert answered == [(["89", "78"], "2 messages")]
+    main(f"catalog-dashboard --bronze {tmp_path}/cwe --as-of now --output {tmp_path}/days".split())
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/days"), "ingested_rows", "silver_count") == [(2, 2)]
+
 
 def test_a_stream_stops_once_it_has_caught_up(spark, tiny_dir, tmp_path):
     source = f"--source {tiny_dir}/job_run_periods.parquet"

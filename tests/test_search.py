@@ -15,7 +15,7 @@ from flawmill.models.encoder import WordVectorEncoder
 from flawmill.operators.catalog.silver import SILVER_SCHEMA
 from flawmill.operators.intake.requests import search_questions
 from flawmill.operators.search import ranking
-from flawmill.operators.search.context import build_context
+from flawmill.operators.search.context import with_context
 from flawmill.operators.search.entries import index_entries
 from flawmill.operators.search.tiles import TileSize, top_cells
 from flawmill.plans import inputs, search, search_sql
@@ -129,9 +129,7 @@ def test_a_filter_on_silver_applies_before_ranking(spark, encoder, tmp_path):
 def test_context_leaves_out_blank_values(spark, encoder):
     silver = silver_of(spark, {"1": " sql "}, description=" \n", alternative_terms="[]")
     questions = asking(spark, "sql", None)
-    contexts = build_context(
-        questions, ranking.vector_search(questions, index_entries(silver, encoder), encoder), silver
-    )
+    contexts = with_context(questions, index_entries(silver, encoder), silver, encoder)
     heading = "### Related CWE Information\n\n"
     assert tuples_of(contexts, "request_id", "weakness_ids", "context") == [
         (0, ["1"], heading + "**Document 1:**\n- Weakness Id: 1\n- Title:  sql \n- Alternative Terms: []\n\n"),
@@ -216,9 +214,9 @@ def test_a_mistyped_input_empties_nothing(spark, indexed, tmp_path):
 def test_an_expired_change_feed_rebuilds_the_index(indexed):
     tables, index, publish = indexed
     publish(only="sql")
-    tables.silver.compact()
-    for folder in tables.silver.superseded():
-        shutil.rmtree(folder)
+    publish(only="shell")
+    for release in tables.silver.releases()[:-1]:
+        shutil.rmtree(release.path)
     index.sync(tables.silver)
     assert tuples_of(index.entries(), "weakness_id") == [("only",)]
 
@@ -255,6 +253,18 @@ def test_cells_are_refined_means(spark, data_dir, embeddings):
     assert np.mean(to_own > distances.min(axis=0) + 1e-6) <= 0.05
 
 
+def test_centres_that_are_too_many_to_broadcast_give_the_same_cells_and_hits(spark, encoder, tmp_path):
+    texts = {f"{a}{b}": "sql " * a + "shell " * b for a in range(1, 5) for b in range(1, 5)}
+    results = []
+    for budget in (0, 100):
+        cells = CellIndex(spark, str(tmp_path / str(budget)), budget)
+        cells.rebuild(index_entries(silver_of(spark, texts), encoder))
+        hits = cells.search(asking(spark, "sql", "shell"), encoder, k=5, probes=1)
+        results.append((tuples_of(cells.members.read(), "weakness_id", "cell"), tuples_of(hits, *HIT[:3])))
+    assert results[0] == results[1]
+    assert {cell for _, cell in results[0][0]} == {0, 1, 2, 3} and len(results[0][1]) == 10
+
+
 def test_approximate_search_finds_most_true_neighbours(spark, data_dir, embeddings):
     questions = search_questions(read_table(spark, data_dir, "editor_requests"))
     embedded = inputs.encoder(spark, data_dir)(questions, "query_text", ["request_id"])

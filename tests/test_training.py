@@ -1,8 +1,5 @@
 """The learned models: held-out accuracy, and what they must not learn from."""
 
-import os
-from pathlib import Path
-
 import numpy as np
 import pytest
 
@@ -17,13 +14,9 @@ def samples_of(spark, *rows: tuple):
     return frame(spark, schema, [{"line_id": i, **dict(zip(names, row))} for i, row in enumerate(rows)])
 
 
-def folder(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
-
-
 @pytest.mark.parametrize("scale, accuracy", [("sf0.01", 0.8), ("sf0.1", 0.9)])
-def test_vulnerability_accuracy(spark, scale, accuracy):
-    rows = rows_of(analysis.train_vulnerability_detector(spark, folder(scale)))
+def test_vulnerability_accuracy(spark, data_root, scale, accuracy):
+    rows = rows_of(analysis.train_vulnerability_detector(spark, str(data_root / scale)))
     assert all((0.5 < row["vulnerability_prob"] <= 1) == (row["prediction"] == "VULNERABLE") for row in rows)
     assert (
         np.mean([(row["prediction"] == "VULNERABLE") == row["label"] for row in rows if row["label"] in (0, 1)])
@@ -32,8 +25,8 @@ def test_vulnerability_accuracy(spark, scale, accuracy):
 
 
 @pytest.mark.parametrize("scale, accuracy", [("sf0.01", 0.7), ("sf0.1", 0.85)])
-def test_weakness_accuracy(spark, scale, accuracy):
-    rows = rows_of(analysis.train_weakness_classifier(spark, folder(scale)))
+def test_weakness_accuracy(spark, data_root, scale, accuracy):
+    rows = rows_of(analysis.train_weakness_classifier(spark, str(data_root / scale)))
     assert all(0 <= row["confidence"] <= 1 for row in rows)
     assert np.mean([row["predicted_weakness_id"] == row["weakness_id"] for row in rows]) >= accuracy
 
@@ -67,3 +60,11 @@ def test_models_without_training_rows_still_answer(spark, tmp_path):
         tuples_of(training.predict_weakness(samples, str(tmp_path / "weakness")), "predicted_weakness_id", "confidence")
         == [(None, None)]
     )
+
+
+def test_a_cue_is_learned_however_many_identifiers_are_commoner(spark, tmp_path):
+    common = " ".join(f"name{number}" for number in range(70_000))
+    taught = [("train", common, 0), ("train", common, 1)] * 4 + [("train", "eval", 1), ("train", "parse", 0)] * 6
+    training.train_vulnerability_model(samples_of(spark, *taught).coalesce(1), str(tmp_path / "detector"))
+    verdicts = training.predict_vulnerability(samples_of(spark, *taught[-2:]), str(tmp_path / "detector"))
+    assert tuples_of(verdicts, "code", "prediction") == [("eval", "VULNERABLE"), ("parse", "SAFE")]
