@@ -141,7 +141,7 @@ class AttentionPoolingDetector(Detector):
             evidence = (pulls * by_class).sum(axis=0) / len(self.heads)
             direct += shares * pulls
             indirect += weights * (evidence - batch.repeat(batch.reduce(weights * evidence)))
-        return np.einsum("pt,pd->td", along_probes, self._probes)
+        return np.einsum("pt,pd->td", along_probes, self._probes / len(points))
 
     def _products(self, batch: TokenBatch) -> tuple[np.ndarray, np.ndarray]:
         return self._of_token.take(batch.ids, axis=1), self._of_position.take(batch.positions(), axis=1)
