@@ -103,7 +103,7 @@ def apply_fetches(fetches: DataFrame, tables: CatalogTables, whole_silver: bool
             return False
 
         def merge() -> DataFrame:
-            shredded = materialize(shred_documents(spread(gated.documents())))
+            shredded = materialize(shred_documents(gated.documents()))
             records = accepted_records(shredded)
             tables.bronze.apply(bronze_changes_in_order(tables.bronze.read(around=records), records))
             sync_silver(tables, None if whole_silver else catalogs_of(gated.fetches))

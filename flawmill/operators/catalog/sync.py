@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.text import is_switched_on, mask_url, or_empty, strip
-from flawmill.operators.relational import Lookup, latest_per_key, salted_join, spread
+from flawmill.operators.relational import latest_per_key, salted_join, spread
 from flawmill.operators.sequences import Ranges
 from flawmill.sources.archives import inspect_zips
 from flawmill.sources.landing import VERSION_KEY
@@ -34,7 +34,7 @@ class Gated(NamedTuple):
     def documents(self) -> DataFrame:
         """The unzipped rows of the completed fetches, if the gate was run with ``extract_zip_xml``."""
         completed = self.fetches.where(F.col("status") == COMPLETED).select(*VERSION_KEY, *FETCH_ORDER)
-        return self.unzipped.select("fetch_id", "xml", "piece").join(completed, "fetch_id")
+        return spread(self.unzipped.select("fetch_id", "xml", "piece")).join(completed, "fetch_id")
 
 
 def gate_fetches(
@@ -59,7 +59,7 @@ def gate_fetches(
         late = F.coalesce(F.struct(*FETCH_ORDER) < F.col("saved_at"), F.lit(False))
         polls = checkpoint(salted_join(new, saved, ["catalog_id"]).withColumn("late", late).drop("saved_at"))
     ranged = Ranges(polls, ["catalog_id"], FETCH_ORDER)
-    unzipped = _unzip_deciding(fetches, ranged, unzip)
+    unzipped = _unzip_deciding(fetches, ranged, unzip, continues=ledger is not None)
 
     opened = unzipped.select("fetch_id", "member", "zip_error").distinct()
     takes_force = F.when(F.col("member").isNotNull(), F.col("version_id"))
@@ -98,26 +98,26 @@ def _headers(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _unzip_deciding(fetches: DataFrame, polls: Ranges, unzip: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _unzip_deciding(
+    fetches: DataFrame, polls: Ranges, unzip: Callable[[DataFrame], DataFrame], continues: bool
+) -> DataFrame:
     """Open only the payloads that the headers leave in doubt.
 
-    Of a run of polls with one version, those are the forced ones and the first, unless the catalog has only
-    repeated its saved version. The rest matter only if the first turns out to be damaged.
+    Of a run of polls with one version, those are the forced ones and the first, unless the sync ``continues`` and
+    the catalog has only repeated its saved version. The rest matter only if the first turns out to be damaged.
     """
-
-    def opened(chosen: DataFrame) -> DataFrame:
-        return unzip(spread(Lookup(chosen.select("fetch_id"), ["fetch_id"]).keep(payloads)))
-
     payloads, in_order = fetches.select("fetch_id", "payload"), polls.window()
     version, previous = F.col("version_id"), F.lag("version_id").over(in_order)
     run = F.last(F.when(~version.eqNullSafe(previous), F.col("fetch_id")), ignorenulls=True).over(in_order)
-    live = polls.rows.where(F.col("error_type").isNull() & ~F.col("late")).withColumn("run", run)
-    is_first = F.col("fetch_id") == F.col("run")
-    news = live.where(~version.eqNullSafe(F.col("saved_version"))).select("catalog_id").distinct()
-    openers = live.where(is_first).join(news, "catalog_id", "left_semi")
-    first = materialize(opened(openers.unionByName(live.where("forced"))))
+    live = polls.rows.where(F.col("error_type").isNull() & ~F.col("late"))
+    if continues:
+        news = live.where(F.col("forced") | ~version.eqNullSafe(F.col("saved_version")))
+        live = salted_join(live, news.select("catalog_id").distinct(), ["catalog_id"], "left_semi")
+    # Once the IDs are stored, Spark knows their size and can broadcast them instead of shuffling the payloads.
+    runs = materialize(live.select("fetch_id", "forced", run.alias("run")))
+    comes_first = (F.col("fetch_id") == F.col("run")) | F.col("forced")
+    first = materialize(unzip(spread(payloads).join(runs.where(comes_first), "fetch_id", "left_semi")))
 
     damaged = first.where(F.col("zip_error").isNotNull()).select(F.col("fetch_id").alias("run"))
-    if damaged.isEmpty():
-        return first
-    return first.union(materialize(opened(live.where(~is_first & ~F.col("forced")).join(damaged, "run", "left_semi"))))
+    rest = materialize(runs.where(~comes_first).join(damaged, "run", "left_semi"))
+    return first if rest.isEmpty() else first.union(materialize(unzip(payloads.join(rest, "fetch_id", "left_semi"))))
