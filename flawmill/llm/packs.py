@@ -4,10 +4,14 @@ Documents are checkpointed in compressed packs of a few megabytes. A pack lists
 sends one compressed block of them to each bucket. A bucket sees all questions about its keys and answers each in
 place. The pack is then visited again with its answers. A key that a third of all documents hold thus costs one
 question per pack, and no task holds more than a pack or a bucket.
+
+In a large corpus, a block from each pack to each bucket would hold next to nothing. There the blocks travel through
+relays, each of which serves the square root of the packs and the square root of the buckets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import count
 from typing import NamedTuple
@@ -27,6 +31,7 @@ from flawmill.sources.scratch import checkpoint
 
 PACK_BYTES = 8 << 20
 BLOCK_SCHEMA = "pack long, bucket long, content binary"
+DIRECT_BUCKETS = 1024
 
 # A pack's number is made of its partition and its turn there. A prime spreads the numbers evenly over any tasks.
 PACKS_PER_PARTITION = 65_537
@@ -57,32 +62,36 @@ class Packs:
         self._packs = checkpoint(use_all_cores(rows).mapInArrow(cut, "pack long, content binary"))
         self.count = self._packs.count()
         self.buckets = task_count(rows.sparkSession, self.count)
+        self._relay_width = math.isqrt(self.buckets) + 1 if self.buckets > DIRECT_BUCKETS else 1
 
     def ask(self, questions: Callable[[Pack], pa.Table]) -> DataFrame:
         """Blocks of every pack's questions, a table that is sorted by its column ``bucket``."""
+        width = self._relay_width
 
         def blocks(batch: pa.RecordBatch) -> Iterator[pa.Table]:
             for number, content in zip(batch["pack"].to_pylist(), batch["content"]):
                 asked = questions(Pack(number, _expand(content)))
-                buckets, asked = numbers(asked["bucket"]), asked.drop_columns("bucket")
-                starts = np.flatnonzero(starts_run(buckets))
-                contents = _compress_ranges(asked, np.append(starts, len(asked)))
-                yield pa.table({"pack": np.full(len(starts), number), "bucket": buckets[starts], "content": contents})
+                sent = asked if width > 1 else asked.drop_columns("bucket")
+                yield _blocks(sent, pack=number, bucket=numbers(asked["bucket"]) // width)
 
-        return per_batch(self._packs, blocks, BLOCK_SCHEMA)
+        return self._relayed(per_batch(self._packs, blocks, BLOCK_SCHEMA), "pack", "bucket")
 
     def summarize(self, asked: DataFrame, summary: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that ``summary`` makes of each bucket's questions."""
-        return per_key(asked, "bucket", self.buckets, lambda blocks: [summary(_questions(blocks)[0])], schema)
+        return per_key(asked, "bucket", self.buckets, lambda blocks: [summary(_opened(blocks, "pack")[0])], schema)
 
     def answer(self, asked: DataFrame, respond: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """Blocks of answers. ``respond`` gets a bucket's questions, with their ``pack``, and gives a row for each."""
+        is_relayed = self._relay_width > 1
 
         def reply(blocks: pa.Table) -> Iterator[pa.Table]:
-            questions, bounds = _questions(blocks)
-            yield blocks.drop_columns("content").append_column("content", _compress_ranges(respond(questions), bounds))
+            questions, bounds = _opened(blocks, "pack")
+            answers = respond(questions)
+            if is_relayed:
+                answers = answers.append_column("pack", questions["pack"])
+            yield blocks.drop_columns("content").append_column("content", _compress_ranges(answers, bounds))
 
-        return per_key(asked, "bucket", self.buckets, reply, BLOCK_SCHEMA)
+        return self._relayed(per_key(asked, "bucket", self.buckets, reply, BLOCK_SCHEMA), "bucket", "pack")
 
     def revisit(
         self, replies: DataFrame, compute: Callable[[Pack, pa.Table], pa.Table], schema: str | StructType
@@ -96,6 +105,20 @@ class Packs:
         packs, addressed = (in_turn(rows, "pack", self.buckets) for rows in (self._packs, replies))
         return packs.cogroup(addressed).applyInArrow(visit, schema)
 
+    def _relayed(self, blocks: DataFrame, sender: str, receiver: str) -> DataFrame:
+        """Turn blocks from one sender to a group of receivers into blocks from a group of senders to one receiver."""
+        if (width := self._relay_width) == 1:
+            return blocks
+
+        def regroup(received: pa.Table) -> Iterator[pa.Table]:
+            groups = dict(zip(("pack", "bucket"), divmod(received["relay"][0].as_py(), width)))
+            rows = _opened(received.sort_by(sender), sender)[0].sort_by(receiver)
+            yield _blocks(rows.drop_columns(receiver), **groups | {receiver: numbers(rows[receiver])})
+
+        buckets = F.floor(F.col("bucket") / width) if sender == "bucket" else F.col("bucket")
+        relays = blocks.withColumn("relay", F.col("pack") % width * width + buckets)
+        return per_key(relays, "relay", self.buckets, regroup, BLOCK_SCHEMA)
+
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each 64-bit hash. Sorted hashes have sorted buckets."""
@@ -114,11 +137,21 @@ def answers_in(blocks: pa.Table, *names: str) -> list[np.ndarray]:
     return [numbers(answers[name]) for name in names]
 
 
-def _questions(blocks: pa.Table) -> tuple[pa.Table, np.ndarray]:
+def _blocks(rows: pa.Table, pack: np.ndarray | int, bucket: np.ndarray | int) -> pa.Table:
+    """One block for each run of rows with the same ``pack`` and ``bucket``."""
+    pack, bucket = np.broadcast_arrays(pack, bucket)
+    starts = np.flatnonzero(starts_run(pack, bucket))
+    contents = _compress_ranges(rows, np.append(starts, len(rows)))
+    return pa.table({"pack": pack[starts], "bucket": bucket[starts], "content": contents})
+
+
+def _opened(blocks: pa.Table, sender: str) -> tuple[pa.Table, np.ndarray]:
+    """The rows of all blocks, each with its ``sender``, and where each block's rows start."""
     tables = [_expand(content) for content in blocks["content"]]
-    sizes = np.array([len(table) for table in tables])
-    packs = pa.array(np.repeat(numbers(blocks["pack"]), sizes))
-    return pa.concat_tables(tables).combine_chunks().append_column("pack", packs), offsets_of(sizes)
+    rows, sizes = pa.concat_tables(tables).combine_chunks(), np.array([len(table) for table in tables])
+    if sender not in rows.column_names:
+        rows = rows.append_column(sender, pa.array(np.repeat(numbers(blocks[sender]), sizes)))
+    return rows, offsets_of(sizes)
 
 
 def _compress_ranges(table: pa.Table, bounds: np.ndarray) -> pa.Array:

@@ -16,6 +16,9 @@ from flawmill.sources.scratch import materialize
 # Stored bytes below which one more task costs more than it saves.
 LEAST_TASK_BYTES = 1 << 20
 
+# Beyond this many tasks, or the configured number if that is greater, a task takes several groups one by one.
+MOST_TASKS = 20_011
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,6 +44,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def in_turn(rows: DataFrame, key: str, tasks: int) -> GroupedData:
     """Group by a number, giving the numbers to the tasks in turn. Hashing would leave a third of the tasks idle."""
+    tasks = min(tasks, task_count(rows.sparkSession, MOST_TASKS))
     placed = rows.withColumn("_task", F.pmod(key, F.lit(tasks)).cast("int"))
     return placed.repartitionById(tasks, "_task").groupBy("_task", key)
 
