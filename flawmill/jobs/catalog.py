@@ -156,8 +156,11 @@ def audit_catalogs(spark: SparkSession, bronze: str, silver: str = "") -> DataFr
 def open_table(spark: SparkSession, location: str, exclude: Sequence[str] = ()) -> DataFrame:
     """A stored table by its path, or any table of the session's catalog by its name, without some columns."""
     table = StoredTable(spark, location)
-    table.register()
-    return scan_table(spark, table.name, exclude) if table.name else table.read().drop(*exclude)
+    if not table.name:
+        return table.read().drop(*exclude)
+    if not spark.catalog.tableExists(table.name):
+        table.require().register()
+    return scan_table(spark, table.name, exclude)
 
 
 def record_fetches(gated: DataFrame, tables: CatalogTables) -> None:
