@@ -182,7 +182,7 @@ def _train_mixer(examples: DataFrame, shards: int, example_weight: int, counters
 def _sum_over_shards(
     examples: DataFrame, shards: int, compute: Callable[[pa.Table], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:
-    """Add up an array of fixed shape from each shard. Tasks add its sections, so the driver gets only the sum."""
+    """Add up an array of fixed shape from each shard. Tasks add its sections, so only the sum is collected."""
 
     def packed(values: np.ndarray) -> bytes:
         return zstandard.compress(values.astype(np.float32), 1)

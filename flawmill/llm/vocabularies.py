@@ -15,7 +15,7 @@ MAX_FILE_BYTES = 256 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a file in ``folder``, by default in the driver's folder that ``TOKENIZER_DIR`` names."""
+    """The path of a file in ``folder``, by default in the local folder that ``TOKENIZER_DIR`` names."""
     if folder is not None:
         return child(folder, name)
     if not (configured := os.environ.get("TOKENIZER_DIR")):
