@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from flawmill.llm.kernels import offsets_of, owners_of, positions_in, stable_order
 from flawmill.llm.tasks import conforming, documents_of, use_all_cores
 from flawmill.llm.texts import WordEncoder, as_binaries, as_lists, list_lengths, numbers, split_words, text_slices
-from flawmill.llm.vocabularies import broadcast_file
+from flawmill.llm.vocabularies import loaded_per_worker
 
 PIECE_SCHEMA = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     size_class int, ids binary"""
@@ -67,16 +67,17 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, layout: La
     """
     if layout.capacity < 1 or layout.classes < 1 or not 0 <= layout.max_waste <= 1:
         raise ValueError(f"{layout} is not a possible layout")
-    definition, conform = broadcast_file(docs.sparkSession, tokenizer_path), conforming(PIECE_SCHEMA)
+    encoder, conform = loaded_per_worker(docs.sparkSession, tokenizer_path, _encoder), conforming(PIECE_SCHEMA)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, next_sequence = None, TaskContext.get().partitionId() << 32
+        encode, next_sequence = encoder(), TaskContext.get().partitionId() << 32
         for batch in batches:
-            encode = encode or _encoder(definition.value)
             for load in text_slices(batch["text"], LOAD_BYTES):
                 pieces = _pack_load(batch["doc_id"][load], encode(batch["text"][load]), end_id, layout, next_sequence)
                 next_sequence = int(numbers(pieces["sequence_id"]).max()) + 1
                 yield from conform(pieces).to_batches()
+                # The remembered words are copied as they grow, and Arrow would hold on to every old copy's pages.
+                pa.default_memory_pool().release_unused()
 
     rows = use_all_cores(documents_of(docs))
     # With a fixed order, a task that is run again makes the same sequences.
