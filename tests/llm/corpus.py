@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import random
-from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -62,13 +60,3 @@ def documents(spark, docs: list[tuple], clashing: bool = False) -> DataFrame:
 
 def stored_docs(data_dir: str) -> list[tuple]:
     return [(row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents")]
-
-
-def run_corpus_sql(data_dir: str, sql: str) -> list[dict]:
-    """The rows of a query over the corpus tables that a folder has."""
-    with duckdb.connect() as database:
-        for name in ("documents", "pages", "embeddings"):
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                database.sql(f"CREATE VIEW {name} AS FROM '{path}'")
-        result = database.sql(sql)
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]

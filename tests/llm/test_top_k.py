@@ -7,8 +7,7 @@ from flawmill.llm import top_k
 from flawmill.llm.queries import nearest_embeddings
 from flawmill.llm.queries_sql import NEAREST_EMBEDDINGS
 from flawmill.llm.top_k import quantize, search_top_k
-from tests.llm.corpus import run_corpus_sql
-from tests.support import assert_same_rows, frame, tuples_of
+from tests.support import assert_same_rows, frame, run_sql, tuples_of
 
 
 def dense(spark, *rows: tuple):
@@ -18,7 +17,7 @@ def dense(spark, *rows: tuple):
 
 
 def test_the_query_matches_its_sql(spark, data_dir):
-    assert_same_rows(nearest_embeddings(spark, data_dir), run_corpus_sql(data_dir, NEAREST_EMBEDDINGS))
+    assert_same_rows(nearest_embeddings(spark, data_dir), run_sql(data_dir, NEAREST_EMBEDDINGS))
 
 
 def test_sparse_vectors_with_many_ties_in_small_tiles(spark, monkeypatch):

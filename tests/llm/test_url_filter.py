@@ -5,8 +5,7 @@ import pytest
 from flawmill.llm.queries import url_verdicts
 from flawmill.llm.queries_sql import URL_VERDICTS
 from flawmill.llm.url_filter import build_rule_index, judge_urls
-from tests.llm.corpus import run_corpus_sql
-from tests.support import assert_same_rows, frame, tuples_of
+from tests.support import assert_same_rows, frame, run_sql, tuples_of
 
 
 def rules_of(spark, *rules: tuple):
@@ -21,7 +20,7 @@ def judged(spark, index, urls, **options) -> list[tuple]:
 
 
 def test_the_query_matches_its_sql(spark, data_dir):
-    assert_same_rows(url_verdicts(spark, data_dir), run_corpus_sql(data_dir, URL_VERDICTS))
+    assert_same_rows(url_verdicts(spark, data_dir), run_sql(data_dir, URL_VERDICTS))
 
 
 @pytest.mark.parametrize("digest_bits", [64, 1], ids=["whole digests", "colliding digests"])
