@@ -188,12 +188,13 @@ class StoredTable:
         return next((release.partitions for release in reversed(self.releases())), 1)
 
     def _wanted_partitions(self, touched: set[int]) -> int:
-        """A power of two that is no less than the present number, judged by the partitions about to be written."""
-        excess = min(sum(folder_size(self.spark, f) for f in self.folders({p})) for p in sorted(touched)[:8])
-        if excess < 2 * PARTITION_BYTES:
+        """A power of two, no less than at present. The whole table is measured only if a touched partition is large."""
+        if self._size({min(touched)}) < 2 * PARTITION_BYTES:
             return self._partitions()
-        total = sum(folder_size(self.spark, folder) for folder in self.folders())
-        return max(self._partitions(), 1 << (total // PARTITION_BYTES).bit_length() - 1)
+        return max(self._partitions(), 1 << (self._size() // PARTITION_BYTES).bit_length() - 1)
+
+    def _size(self, partitions: set[int] | None = None) -> int:
+        return sum(folder_size(self.spark, folder) for folder in self.folders(partitions))
 
     def _touched(self, rows: DataFrame, partitions: int) -> set[int]:
         if partitions == 1:

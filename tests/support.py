@@ -63,8 +63,8 @@ def only(rows: Iterable[dict], *columns: str) -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
