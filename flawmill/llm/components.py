@@ -12,24 +12,26 @@ from flawmill.sources.scratch import checkpoint
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (``node``, ``root``), every ``node`` that is not the least of its component, with that ``root``.
 
-    No step adds edges, and the number of rounds grows at most with the squared logarithm of the number of nodes.
+    The number of rounds grows at most with the squared logarithm of the number of nodes. No step adds edges, so
+    none is checkpointed in more files than the scan of the stored ``edges`` has partitions.
     """
-    edges = _downward(edges, F.col("node"), F.col("root"))
+    files = max(edges.rdd.getNumPartitions(), 1)
+
+    def downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+        """The distinct edges, each from its greater to its lesser end."""
+        ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+        return checkpoint(rows.where(one != other).select(*ends).distinct().coalesce(files))
+
+    edges = downward(edges, F.col("node"), F.col("root"))
     while not _are_stars(edges):
         climbed = salted_join(edges, _least_neighbours(edges).withColumnRenamed("node", "root"), ["root"])
-        edges = _downward(climbed, F.col("node"), F.coalesce("least", "root"))
+        edges = downward(climbed, F.col("node"), F.coalesce("least", "root"))
         gathered = salted_join(edges, _least_neighbours(edges), ["node"])
         moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        edges = _downward(gathered, moved, F.col("least"))
+        edges = downward(gathered, moved, F.col("least"))
     return edges
 
 
-def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-    """The distinct edges, each from its greater to its lesser end."""
-    edges = rows.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    return checkpoint(edges.distinct())
-
-
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 

@@ -93,18 +93,20 @@ class JaccardJoin:
         rows = self._shingle_sets(packs)
         itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
         members = rows.where(F.col("digest").isNotNull()).select("row", "doc_id", "size", "digest")
-        nodes = stored(
-            members.groupBy("digest").agg(
-                F.min("row").alias("node"), F.count("*").alias("copies"), F.min(itself).alias("first")
-            )
-        )
+        copies = F.min("row").alias("node"), F.count("*").alias("copies"), F.min(itself).alias("first")
+        files = max(rows.rdd.getNumPartitions(), 1)
+        nodes = stored(members.groupBy("digest").agg(*copies).coalesce(files))
         sets = rows.where(F.col("family").isNotNull()).withColumnRenamed("row", "node")
-        neighbours = stored(self._neighbours(sets))
+        neighbours = self._neighbours(sets, packs.buckets)
         sets = sets.join(nodes.select("node", "copies"), "node")
-        links = self._all_links(sets, neighbours) if count_links else self._spanning_links(sets, neighbours)
+        if count_links:
+            links = self._all_links(sets, neighbours)
+        else:
+            links = self._spanning_links(sets, stored(neighbours.coalesce(files)))
 
         rooted = _with_root(nodes, links).join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        rooted = stored(rooted.withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0))))
+        n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+        rooted = stored(rooted.withColumn("n_links", n_links).coalesce(files))
         leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
         verdicts = salted_join(rooted.select("digest", "root", "n_links"), leaders, ["root"]).drop("root")
         alone = rows.where(F.col("digest").isNull()).select(*members.columns, itself.alias("leader"))
@@ -115,9 +117,9 @@ class JaccardJoin:
         rarities = packs.answer(packs.ask(lambda pack: _shingle_counts(pack, words, buckets)), _frequency_classes)
         return stored(packs.revisit(rarities, lambda *visit: _describe_sets(*visit, words, threshold), SET_SCHEMA))
 
-    def _neighbours(self, sets: DataFrame) -> DataFrame:
+    def _neighbours(self, sets: DataFrame, tasks: int) -> DataFrame:
         """Each ``family`` with itself and with every ``other`` one that it might link with."""
-        pairs = candidate_families(sets, self.threshold, self.list_entries)
+        pairs = candidate_families(sets, self.threshold, tasks, self.list_entries)
         turned = F.struct(F.col("other").alias("family"), F.col("family").alias("other"))
         both_ways = pairs.select(F.inline(F.array(F.struct("family", "other"), turned)))
         return both_ways.union(sets.select("family", F.col("family").alias("other")).distinct())

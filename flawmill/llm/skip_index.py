@@ -19,28 +19,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.llm.kernels import bounded_slices, owners_of, positions_in, starts_run
-from flawmill.llm.tasks import per_key, stored, task_count
+from flawmill.llm.tasks import per_key
 from flawmill.llm.texts import numbers
 from flawmill.operators.relational import Lookup
 
 # A longer list is cut into parts, and every two parts are probed together in a task of their own.
 LIST_ENTRIES = 2048
 
-ENTRIES_PER_TASK = 1 << 20
 VISITS_AT_ONCE = 1 << 19
 
 
-def candidate_families(sets: DataFrame, threshold: Fraction, list_entries: int = LIST_ENTRIES) -> DataFrame:
+def candidate_families(sets: DataFrame, threshold: Fraction, tasks: int, list_entries: int = LIST_ENTRIES) -> DataFrame:
     """The pairs (``family``, ``other``) between which two sets might link, the lesser family first.
 
     A set has its ``family``, its ``size``, the number ``n_shared`` of its tokens that another set has too, and the
-    ``prefix`` of those in the global order.
+    ``prefix`` of those in the global order. The lists are dealt out to ``tasks`` tasks.
     """
     postings = sets.select("family", "size", "n_shared", F.posexplode("prefix").alias("position", "token"))
     reach = (F.col("n_shared") - F.col("position")) * (threshold.numerator + threshold.denominator)
     largest = F.call_function("div", reach, F.lit(threshold.numerator)) - F.col("size")
     bounds = F.min("size").alias("size"), F.max(largest).alias("largest")
-    entries = stored(postings.groupBy("token", "family").agg(*bounds))
+    entries = postings.groupBy("token", "family").agg(*bounds)
 
     lengths = entries.groupBy("token").agg(F.ceil(F.count("*") / list_entries).alias("parts"))
     parts = F.coalesce("parts", F.lit(1))
@@ -52,7 +51,6 @@ def candidate_families(sets: DataFrame, threshold: Fraction, list_entries: int =
         .withColumn("list", F.xxhash64("token", F.least(own, other), F.greatest(own, other)))
         .select("list", "family", "size", "largest")
     )
-    tasks = task_count(sets.sparkSession, lists.count() // ENTRIES_PER_TASK + 1)
     bucketed = lists.withColumn("bucket", F.pmod("list", F.lit(tasks)))
     return per_key(bucketed, "bucket", tasks, probe_lists, "family long, other long").distinct()
 
