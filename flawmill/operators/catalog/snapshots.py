@@ -9,7 +9,7 @@ from flawmill.functions.time import format_iso_time
 from flawmill.operators.catalog.silver import CONTENT_COLUMNS, WEAKNESS_KEY
 from flawmill.operators.catalog.sync import FETCH_ORDER, version_id
 from flawmill.operators.merge import changes_by_marker
-from flawmill.operators.relational import latest_per_key, once_per_value, salted_join
+from flawmill.operators.relational import balanced_join, latest_per_key, once_per_value
 from flawmill.operators.sequences import with_position
 from flawmill.sources.archives import extract_zip_xml
 from flawmill.sources.catalog_xml import check_documents, shred_documents
@@ -52,7 +52,7 @@ def newest_records(fetches: DataFrame) -> DataFrame:
     """
     headers = fetches.where(F.col("error_type").isNull()).select("catalog_id", *FETCH_ORDER)
     latest = _records_of(fetches, materialize(latest_per_key(headers, ["catalog_id"], FETCH_ORDER).select("fetch_id")))
-    unserved = materialize(salted_join(headers, catalogs_of(latest), ["catalog_id"], "left_anti").select("fetch_id"))
+    unserved = materialize(balanced_join(headers, catalogs_of(latest), ["catalog_id"], "left_anti").select("fetch_id"))
     if unserved.isEmpty():
         return latest
     earlier = _records_of(fetches, unserved)
@@ -65,7 +65,7 @@ def catalogs_of(records: DataFrame) -> DataFrame:
 
 
 def of_catalogs(rows: DataFrame, catalogs: DataFrame) -> DataFrame:
-    return salted_join(rows, catalogs.select("catalog_id"), ["catalog_id"], "left_semi")
+    return balanced_join(rows, catalogs.select("catalog_id"), ["catalog_id"], "left_semi")
 
 
 def bronze_changes(bronze: DataFrame, records: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def _steps(records: DataFrame, snapshots: DataFrame) -> DataFrame:
     record = F.struct(*records.drop(*WEAKNESS_KEY).columns)
     here_and_next = F.sequence("position", F.least(F.col("position") + 1, "last_position"))
     return (
-        salted_join(records, snapshots.select("fetch_id", "position", "last_position"), ["fetch_id"], "inner")
+        balanced_join(records, snapshots.select("fetch_id", "position", "last_position"), ["fetch_id"], "inner")
         .select(*WEAKNESS_KEY, record.alias("record"), F.posexplode(here_and_next).alias("age", "position"))
         .groupBy(*WEAKNESS_KEY, "position")
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.text import is_switched_on, mask_url, or_empty, strip
-from flawmill.operators.relational import latest_per_key, salted_join, spread
+from flawmill.operators.relational import balanced_join, latest_per_key, spread
 from flawmill.operators.sequences import Ranges
 from flawmill.sources.archives import inspect_zips
 from flawmill.sources.landing import VERSION_KEY
@@ -57,7 +57,7 @@ def gate_fetches(
             "catalog_id", F.col("version_id").alias("saved_version"), F.struct(*FETCH_ORDER).alias("saved_at")
         )
         late = F.coalesce(F.struct(*FETCH_ORDER) < F.col("saved_at"), F.lit(False))
-        polls = checkpoint(salted_join(new, saved, ["catalog_id"]).withColumn("late", late).drop("saved_at"))
+        polls = checkpoint(balanced_join(new, saved, ["catalog_id"]).withColumn("late", late).drop("saved_at"))
     ranged = Ranges(polls, ["catalog_id"], FETCH_ORDER)
     unzipped = _unzip_deciding(fetches, ranged, unzip, continues=ledger is not None)
 
@@ -112,7 +112,7 @@ def _unzip_deciding(
     live = polls.rows.where(F.col("error_type").isNull() & ~F.col("late"))
     if continues:
         news = live.where(F.col("forced") | ~version.eqNullSafe(F.col("saved_version")))
-        live = salted_join(live, news.select("catalog_id").distinct(), ["catalog_id"], "left_semi")
+        live = balanced_join(live, news.select("catalog_id").distinct(), ["catalog_id"], "left_semi")
     # Once the IDs are stored, Spark knows their size and can broadcast them instead of shuffling the payloads.
     runs = materialize(live.select("fetch_id", "forced", run.alias("run")))
     comes_first = (F.col("fetch_id") == F.col("run")) | F.col("forced")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.text import or_empty
-from flawmill.operators.relational import latest_per_key, salted_join
+from flawmill.operators.relational import balanced_join, latest_per_key
 
 # Life cycle states in which a remote run is over.
 FINAL_STATES = ("TERMINATED", "SKIPPED", "INTERNAL_ERROR")
@@ -79,7 +79,7 @@ def ticket_status(requests: DataFrame) -> DataFrame:
     is_task = F.col("pos").isNotNull()
     never_ran = is_task & (or_empty(task["task_run_id"]) == "")
     return (
-        salted_join(on_route(requests, "ticket").select("request_id", "ticket_id"), runs, ["ticket_id"])
+        balanced_join(on_route(requests, "ticket").select("request_id", "ticket_id"), runs, ["ticket_id"])
         .select("*", status.alias("status"), F.posexplode_outer(run["tasks"]).alias("pos", "task"))
         .select(
             "request_id",

@@ -55,7 +55,7 @@ def once_per_value(
     keyed = rows.withColumn("digest", F.unhex(F.sha2(F.concat_ws("|", *hashes), 256)))
     distinct = keyed.select("digest", *columns).dropDuplicates(["digest"])
     results = compute(deal(distinct, "digest") if use_all_cores and _is_small(rows) else distinct)
-    return salted_join(checkpoint(keyed.drop(*columns)), results, ["digest"], how).drop("digest")
+    return balanced_join(keyed.drop(*columns), results, ["digest"], how, costly=True).drop("digest")
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -138,6 +138,30 @@ def salted_join(
     return _join(dealt, copied, [*key, "_salt"], how, condition).drop("_salt")
 
 
+def balanced_join(
+    facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left", costly: bool = False
+) -> DataFrame:
+    """:func:`salted_join`, or a plain join where the facts are too few for any key to overload a task.
+
+    The rows are the same either way. ``costly`` facts are checkpointed before salting, which reads them twice.
+    """
+    if has_tiny_inputs(facts):
+        return _join(facts, lookup, key, how, None)
+    return salted_join(checkpoint(facts) if costly else facts, lookup, key, how)
+
+
+def has_tiny_inputs(rows: DataFrame) -> bool:
+    """Whether each table behind ``rows`` is so small that Spark would send it whole to every task. Runs no job.
+
+    Never true of a stream, of a table of unknown size, or in a session that has automatic broadcasts turned off.
+    """
+    if rows.isStreaming:
+        return False
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return all(int(tables.apply(place).stats().sizeInBytes()) <= limit for place in range(tables.size()))
+
+
 class Lookup:
     """A table to attach to facts: broadcast if it proves small in rows and in bytes, else joined with a salt."""
 

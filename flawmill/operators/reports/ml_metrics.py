@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.time import ReportWindow
-from flawmill.operators.relational import salted_join, top_per_key
+from flawmill.operators.relational import balanced_join, top_per_key
 from flawmill.sources.scratch import materialize
 
 BUCKET_KEY = ["run_id", "bucket"]
@@ -87,7 +87,7 @@ def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
 def scope_metrics(metrics: DataFrame, runs: DataFrame, window: ReportWindow) -> DataFrame:
     """The recent values of the live runs, unreduced."""
     live = live_runs(runs, window).select("run_id")
-    return salted_join(recent_metrics(metrics, window), live, ["run_id"], "left_semi")
+    return balanced_join(recent_metrics(metrics, window), live, ["run_id"], "left_semi")
 
 
 def classify_metrics(metrics: DataFrame) -> DataFrame:

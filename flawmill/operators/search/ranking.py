@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from flawmill.functions.text import cited_weakness, or_empty, words
 from flawmill.models.encoder import TextEncoder
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
-from flawmill.operators.relational import once_per_value, salted_join, stack, top_per_key
+from flawmill.operators.relational import balanced_join, once_per_value, stack, top_per_key
 from flawmill.operators.search.scorers import CosineScorer, KeywordScorer
 from flawmill.operators.search.tiles import SCORE_PLACES, TILE_SIZE, TileSize, Tiling, best_first
-from flawmill.sources.scratch import checkpoint
 
 # Reciprocal rank fusion (Cormack et al., 2009): the rank offset, and the length of the rankings that are fused.
 FUSION_OFFSET, FUSION_DEPTH = 60, 50
@@ -115,7 +114,7 @@ def routed_search(questions: DataFrame, index: DataFrame, encoder: TextEncoder,
     """
     cited = cited_weakness("query_text")
     citing = questions.select("request_id", "catalog_id", cited.alias("weakness_id"))
-    looked_up = salted_join(citing.dropna(), index.select(*WEAKNESS_KEY), WEAKNESS_KEY, "left_semi")
+    looked_up = balanced_join(citing.dropna(), index.select(*WEAKNESS_KEY), WEAKNESS_KEY, "left_semi")
     current = ~or_empty("title").contains("DEPRECATED")
     searched = hybrid_search(questions.where(cited.isNull()), index, encoder, k, current)
     return stack(
@@ -126,7 +125,7 @@ def routed_search(questions: DataFrame, index: DataFrame, encoder: TextEncoder,
 
 def with_columns(hits: DataFrame, weaknesses: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Attach stored columns of each hit's weakness. Done after ranking, so that only winners carry their text."""
-    return salted_join(checkpoint(hits), weaknesses.select(*WEAKNESS_KEY, *columns), WEAKNESS_KEY, "inner")
+    return balanced_join(hits, weaknesses.select(*WEAKNESS_KEY, *columns), WEAKNESS_KEY, "inner", costly=True)
 
 
 def evaluate_retrieval(cases: DataFrame, index: DataFrame, encoder: TextEncoder) -> DataFrame:
@@ -165,7 +164,7 @@ def _with_statistics(questions: DataFrame, index: DataFrame) -> DataFrame:
     terms = questions.withColumn("term", F.explode(F.array_union(words("query_text"), F.lit([""]))))
     terms = terms.withColumn("query_text", F.when(term == "", F.col("query_text")))
     return (
-        salted_join(terms, statistics, ["catalog_id", "term"], "inner")
+        balanced_join(terms, statistics, ["catalog_id", "term"], "inner")
         .groupBy("request_id", "catalog_id")
         .agg(
             F.max("query_text").alias("query_text"),

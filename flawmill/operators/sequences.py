@@ -12,16 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flawmill.operators.relational import has_tiny_inputs
 from flawmill.sources.scratch import checkpoint
 
 
 class Ranges:
-    """``rows``, checkpointed with the number of their range in the order of ``key`` and ``order``."""
+    """``rows`` with the number of their range in the order of ``key`` and ``order``. Tiny inputs are one range."""
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> None:
-        # The bounds come from a sample, so the checkpoint is what makes all readers see the same ranges.
-        self.rows = checkpoint(rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id()))
         self.key, self.order = key, order
+        if has_tiny_inputs(rows):
+            self.rows = rows.withColumn("_range", F.lit(0))
+        else:
+            # The bounds come from a sample, so the checkpoint is what makes all readers see the same ranges.
+            self.rows = checkpoint(rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id()))
 
     def window(self) -> WindowSpec:
         """The rows of a key within one range, in order."""

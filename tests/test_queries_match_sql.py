@@ -31,3 +31,8 @@ def test_query_matches_its_sql(spark, data_dir, name):
 )
 def test_query_matches_its_sql_on_odd_tables(spark, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(odd_dir, SQL[name]))
+
+
+@pytest.mark.parametrize("name", ["ticket_status", "ml_metric_history", "routed_search", "retrieval_context"])
+def test_query_matches_its_sql_with_the_plan_for_large_tables(spark, tiny_dir, many_partitions, name):
+    assert_same_rows(QUERIES[name](spark, tiny_dir), run_sql(tiny_dir, SQL[name]))

@@ -5,8 +5,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flawmill.operators import batches
-from flawmill.operators.relational import Lookup, key_profile, once_per_value, salted_join, side_by_side
+from flawmill.operators.relational import (
+    Lookup,
+    balanced_join,
+    has_tiny_inputs,
+    key_profile,
+    once_per_value,
+    salted_join,
+    side_by_side,
+)
 from flawmill.operators.sequences import Ranges, with_position
+from flawmill.session import setting
 from tests.support import frame, tuples_of
 
 
@@ -65,6 +74,30 @@ def test_equal_rows_get_different_salts(spark, many_partitions, tmp_path, stored
     assert sum(loads) == 60_000 and max(loads) < sum(loads) / 5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_balanced_join_salts_all_but_tiny_facts_and_gives_the_same_rows(spark, skewed, how):
+    lookup = spark.range(0, 28, 8).select(F.col("id").alias("key"), F.lit("found").alias("mark"))
+    plain = balanced_join(skewed, lookup, ["key"], how, costly=True)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1000"):
+        salted = balanced_join(skewed, lookup, ["key"], how, costly=True)
+    assert ["_salt" in rows._jdf.queryExecution().analyzed().toString() for rows in (plain, salted)] == [False, True]
+    assert tuples_of(plain) == tuples_of(salted) == tuples_of(skewed.join(lookup, "key", how))
+
+
+def test_one_large_unmeasured_or_endless_table_makes_the_inputs_large(spark):
+    few = spark.range(10)
+    assert has_tiny_inputs(few.union(few))
+    assert not has_tiny_inputs(few.union(spark.range(10**9).limit(1)))
+    assert not has_tiny_inputs(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long"))
+    assert not has_tiny_inputs(spark.readStream.format("rate").load())
+
+
+def test_positions_within_a_single_range(skewed):
+    whole = Window.partitionBy("key")
+    expected = skewed.withColumns({"place": F.row_number().over(whole.orderBy("id")), "n": F.count("*").over(whole)})
+    assert tuples_of(with_position(skewed, ["key"], ["id"])) == tuples_of(expected)
+
+
 def test_copies_are_computed_once(spark):
     values = [("a", "b"), ("a", "b"), ("ab", ""), ("ab", None), (None, "ab")]
     rows = frame(spark, "id int, x string, y string", [{"id": i, "x": x, "y": y} for i, (x, y) in enumerate(values)])
