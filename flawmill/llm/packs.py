@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -54,7 +53,7 @@ class Packs:
         row_weight = (pack_bytes >> ROW_BITS) + 1
 
         def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            turns = count(TaskContext.get().partitionId() * PACKS_PER_PARTITION)
+            turns = pack_numbers(TaskContext.get().partitionId())
             for batch in batches:
                 for part in bounded_slices(byte_lengths(batch["text"]) + row_weight, pack_bytes):
                     yield pa.record_batch({"pack": [next(turns)], "content": [_compress(pa.table(batch[part]))]})
@@ -120,6 +119,12 @@ class Packs:
         return per_key(relays, "relay", self.buckets, regroup, BLOCK_SCHEMA)
 
 
+def pack_numbers(partition: int) -> Iterator[int]:
+    """The numbers of a partition's packs. One more would be the next partition's, and hide one of its packs."""
+    yield from range(partition * PACKS_PER_PARTITION, (partition + 1) * PACKS_PER_PARTITION)
+    raise ValueError(f"partition {partition} fills more than {PACKS_PER_PARTITION} packs; repartition the documents")
+
+
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each 64-bit hash. Sorted hashes have sorted buckets."""
     return ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int64)

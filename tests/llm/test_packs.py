@@ -1,15 +1,21 @@
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from flawmill.llm import packs, tasks
+from flawmill.llm.jaccard import JaccardJoin
 from flawmill.llm.kernels import Groups
-from flawmill.llm.packs import Packs, answers_in, bucket_of
+from flawmill.llm.lm_scoring import score_documents
+from flawmill.llm.packs import Packs, answers_in, bucket_of, pack_numbers
+from flawmill.llm.repeats import find_repeats
 from flawmill.llm.texts import numbers, split_words, word_hashes
-from tests.llm.corpus import documents, prose
-from tests.support import tuples_of
+from tests.llm import brute_force
+from tests.llm.corpus import ODD_DOCS, documents, edited, prose
+from tests.support import assert_same_rows, tuples_of
 
 
 @pytest.mark.parametrize("direct_buckets", [1024, 2], ids=["direct", "through relays"])
@@ -35,3 +41,35 @@ def test_every_pack_gets_the_answers_to_its_own_questions(spark, monkeypatch, di
     found = corpus.revisit(corpus.answer(corpus.ask(questions), totals), with_totals, "word string, total long")
     assert buckets > 9
     assert set(tuples_of(found)) == set(Counter(word for _, text in docs for word in text.split()).items())
+
+
+def test_no_two_partitions_share_a_pack_number():
+    turns = pack_numbers(0)
+    assert max(islice(turns, packs.PACKS_PER_PARTITION)) < next(pack_numbers(1))
+    with pytest.raises(ValueError, match="repartition"):
+        next(turns)
+
+
+@pytest.fixture
+def relayed_docs(monkeypatch) -> list[tuple]:
+    """Odd rows and groups of near copies, whose packs use relays as those of a large corpus do."""
+    monkeypatch.setattr(packs, "DIRECT_BUCKETS", 2)
+    monkeypatch.setattr(tasks, "MOST_TASKS", 2)
+    return ODD_DOCS + [(100 + i, edited(prose(20 + i % 7, 60), i, i % 4)) for i in range(70)]
+
+
+def test_repeats_are_exact_through_relays(spark, relayed_docs):
+    found = find_repeats(documents(spark, relayed_docs), 50, pack_bytes=1500)
+    counted = found.withColumn("n_spans", F.size("removed")).drop("removed")
+    assert_same_rows(counted, brute_force.repeats(relayed_docs, 50))
+
+
+def test_components_are_exact_through_relays(spark, relayed_docs):
+    found = JaccardJoin(3, 0.8, pack_bytes=1500).components(documents(spark, relayed_docs))
+    assert_same_rows(found, brute_force.components(relayed_docs, 3, 0.8))
+
+
+def test_token_counts_are_exact_through_relays(spark, relayed_docs):
+    scored = score_documents(documents(spark, relayed_docs), F.col("doc_id") == 101, table_bits=12, pack_bytes=1500)
+    expected = brute_force.unigram_scores(relayed_docs, lambda doc_id: doc_id == 101)
+    assert_same_rows(scored.select(*expected[0]), expected)
