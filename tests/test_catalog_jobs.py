@@ -170,7 +170,9 @@ def test_landing_a_version_again_replaces_only_that_version(spark, tmp_path):
         read_landed(spark, root, 2)
 
 
-def test_a_catalog_in_pieces_is_merged_landed_and_rebuilt_and_leaves_no_scratch(spark, tables, monkeypatch):
+def test_a_catalog_in_pieces_is_merged_landed_and_rebuilt_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
+    # A rebuild knows only what was landed, so it can equal the merged table only if that starts empty.
+    tables = jobs.CatalogTables(spark, str(tmp_path / "weaknesses"))
     monkeypatch.setattr(xml_pieces, "PIECE_BYTES", 500)
     xml = catalog(*(weakness(str(number)) for number in range(20)))
     scratch = list_names(spark, shared_folder(spark))
