@@ -17,7 +17,7 @@ from flawmill.models.encoder import TextEncoder
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
 from flawmill.operators.relational import balanced_join, once_per_value, stack, top_per_key
 from flawmill.operators.search.scorers import CosineScorer, KeywordScorer
-from flawmill.operators.search.tiles import SCORE_PLACES, TILE_SIZE, TileSize, Tiling, best_first
+from flawmill.operators.search.tiles import SCORE_PLACES, TILE_SIZE, TileSize, Tiling
 
 # Reciprocal rank fusion (Cormack et al., 2009): the rank offset, and the length of the rankings that are fused.
 FUSION_OFFSET, FUSION_DEPTH = 60, 50
@@ -41,7 +41,7 @@ def nearest_entries(
 ) -> DataFrame:
     """The hits by meaning of ``asked``, the distinct ones of the ``questions``."""
     embedded = encoder(asked, "query_text", ["request_id"])
-    return Tiling(questions, entries, "catalog_id", tile).best_matches(embedded, entries, CosineScorer, k)
+    return Tiling(questions, entries, "catalog_id", tile).rankings(embedded, entries, [CosineScorer], k).drop("scorer")
 
 
 def once_per_question(questions: DataFrame, answer: Callable[[DataFrame], DataFrame], how: str = "inner") -> DataFrame:
@@ -68,7 +68,7 @@ def keyword_search(
     tiling = Tiling(questions, entries, "catalog_id", tile)
 
     def search(asked: DataFrame) -> DataFrame:
-        return tiling.best_matches(_with_statistics(asked, index), entries, KeywordScorer, k)
+        return tiling.rankings(_with_statistics(asked, index), entries, [KeywordScorer], k).drop("scorer")
 
     return _hits(questions, search)
 
@@ -87,8 +87,7 @@ def hybrid_search(
 
     def search(asked: DataFrame) -> DataFrame:
         prepared = encoder(_with_statistics(asked, index), "query_text", ["request_id"])
-        winners = tiling.winners(prepared, entries, [CosineScorer, KeywordScorer], FUSION_DEPTH)
-        rankings = top_per_key(winners, ["request_id", "scorer"], best_first(), FUSION_DEPTH)
+        rankings = tiling.rankings(prepared, entries, [CosineScorer, KeywordScorer], FUSION_DEPTH)
         # One shuffle by question serves both the fusion and the final ranking.
         fused = (
             rankings.repartition("request_id")

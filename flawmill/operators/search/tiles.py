@@ -2,8 +2,8 @@
 
 Questions meet only the entries of their own group, such as a catalog. A large group is cut into tiles, each a
 block of its questions and a shard of its entries, so no task holds more than one tile however skewed the groups
-are. A task scores its tile as a matrix, a slab at a time, and keeps ``k`` entries per question; Spark then merges
-the shards' winners.
+are. A task scores its tile as a matrix, a slab at a time, and ranks ``k`` entries per question. Where a question
+has met several tiles, Spark then merges their winners.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from flawmill.operators.catalog.silver import WEAKNESS_KEY
 from flawmill.operators.relational import Lookup, stack, top_per_key
+from flawmill.sources.scratch import materialize
 
 # Scores are compared at this many places, so that rounding noise cannot reorder equal entries.
 SCORE_PLACES = 9
@@ -29,7 +30,7 @@ _SLAB_QUESTIONS = 64
 # The factor by which a block of questions may be smaller or larger than usual.
 _BLOCK_RANGE = 16.0
 
-_SCORE_SCHEMA = "score double, rounded double, scorer byte"
+_SCORE_SCHEMA = "score double, rounded double, rank int, scorer byte"
 
 
 class Scorer(Protocol):
@@ -75,13 +76,15 @@ class Tiling:
             F.greatest(F.ceil(F.count("q") / block_size), F.lit(1)).alias("blocks"),
             F.greatest(F.ceil(fullness), F.lit(1)).alias("shards"),
         )
+        large = materialize(cuts.where(F.col("blocks") * F.col("shards") > 1))
         self.group, self.key = group, list(key)
-        self.large_groups = Lookup(cuts.where(F.col("blocks") * F.col("shards") > 1), [group])
+        self.large_groups = Lookup(large, [group])
+        self.is_sharded = not (self.large_groups.is_empty or large.where(F.col("shards") > 1).isEmpty())
 
     def winners(self, questions: DataFrame, entries: DataFrame, scorers: Sequence[type[Scorer]], k: int) -> DataFrame:
         """The ``k`` best entries of every shard for each question and ``scorer``, which is given by its place.
 
-        All scorers share one shuffle, of just the columns that they read.
+        Their ``rank`` is that within the shard. All scorers share one shuffle, of just the columns that they read.
         """
         group, key = self.group, self.key
         asking = dict.fromkeys(["request_id", group, *(name for each in scorers for name in each.question_columns)])
@@ -110,8 +113,18 @@ class Tiling:
             .applyInArrow(search, StructType([*keys.toNullable(), *StructType.fromDDL(_SCORE_SCHEMA)]))
         )
 
+    def rankings(self, questions: DataFrame, entries: DataFrame, scorers: Sequence[type[Scorer]], k: int) -> DataFrame:
+        """:meth:`best_matches` by each ``scorer``, for questions that belong to one group only.
+
+        If no group has several shards, a tile's ranks are final and no winner is shuffled.
+        """
+        ranked = self.winners(questions, entries, scorers, k)
+        if self.is_sharded:
+            ranked = top_per_key(ranked, ["request_id", "scorer"], best_first(self.key), k)
+        return ranked.select("request_id", "rank", *self.key, "score", "scorer")
+
     def best_matches(self, questions: DataFrame, entries: DataFrame, scorer: type[Scorer], k: int) -> DataFrame:
-        """The ``k`` best entries of each question's group: ``request_id``, ``rank``, the entry's key and ``score``."""
+        """The ``k`` best entries of all of a question's groups: ``request_id``, ``rank``, their key and ``score``."""
         ranked = top_per_key(self.winners(questions, entries, [scorer], k), ["request_id"], best_first(self.key), k)
         return ranked.select("request_id", "rank", *self.key, "score")
 
@@ -169,5 +182,6 @@ def search_tile(questions: pa.Table, entries: pa.Table, scorer: type[Scorer], k:
             **{name: entries[name].take(columns) for name in key},
             "score": scores,
             "rounded": scores.round(SCORE_PLACES),
+            "rank": (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32),
         }
     )

@@ -95,6 +95,16 @@ def test_ties_go_to_the_least_id_as_text(spark, encoder):
         assert tuples_of(hits, "rank", "weakness_id") == [(1, "10"), (2, "11"), (3, "12")]
 
 
+def test_winners_are_merged_only_if_a_catalog_has_several_shards(spark, encoder):
+    texts = {str(i): ["sql", "shell", "sql shell"][i % 3] for i in range(8, 30)}
+    index, questions = index_entries(silver_of(spark, texts), encoder), asking(spark, "sql", "shell", "k")
+    whole, sharded = (ranking.vector_search(questions, index, encoder, tile=TileSize(1, size)) for size in (22, 21))
+    merges = ["Window" in hits._jdf.queryExecution().optimizedPlan().toString() for hits in (whole, sharded)]
+    assert merges == [False, True]
+    assert len(expected := rows_of(sharded)) == 30
+    assert_same_rows(whole, expected)
+
+
 def test_questions_that_cannot_match_give_no_rows(spark, encoder):
     index = index_entries(silver_of(spark, {"1": "sql", "2": "unknown words"}), encoder)
     for questions in (
