@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -17,6 +18,9 @@ from flawmill.functions.text import word_text, words
 from flawmill.models.weights import BROADCAST_NUMBERS, fetch_vectors
 from flawmill.operators.relational import salted_join
 
+# Text that is embedded at once. Its words take many times its size while they are looked up and summed.
+SLICE_BYTES = 1 << 18
+
 
 class TextEncoder(Protocol):
     def __call__(self, rows: DataFrame, text: str, key: Sequence[str]) -> DataFrame:
@@ -58,7 +62,7 @@ class WordVectorEncoder:
 
 
 def _embed_in_place(spaced_words: Column, shared: Broadcast) -> Column:
-    def embed(texts):
+    def embed_slice(texts):
         vocabulary, by_dimension = shared.value
         split = pc.split_pattern(texts, " ")
         rows = pc.index_in(pc.list_flatten(split), vocabulary)
@@ -70,4 +74,9 @@ def _embed_in_place(spaced_words: Column, shared: Broadcast) -> Column:
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(by_dimension)
         return pa.ListArray.from_arrays(offsets, units.ravel(), mask=pa.array(norms == 0))
 
+    def embed(texts):
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
+        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+        return pa.concat_arrays([embed_slice(texts[start:end]) for start, end in pairwise([0, *cuts, len(texts)])])
+
     return F.arrow_udf(embed, "array<double>")(spaced_words)

@@ -57,6 +57,17 @@ def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows_of(chosen.orderBy(*chosen.columns))]
 
 
+def python_workers_per_task(result: DataFrame) -> int:
+    """The most Python steps that follow each other without a shuffle. Each has a process and a batch of its own."""
+
+    def longest(node, chained: int) -> int:
+        name, children = node.nodeName(), node.children()
+        chained = 0 if name == "Exchange" else chained + (name == "MapInArrow")
+        return max([chained, *(longest(children.apply(place), chained) for place in range(children.size()))])
+
+    return longest(result._jdf.queryExecution().sparkPlan(), 0)
+
+
 def only(rows: Iterable[dict], *columns: str) -> list[dict]:
     return [{name: row[name] for name in columns} for row in rows]
 

@@ -9,7 +9,7 @@ from flawmill.operators.catalog import details, snapshots
 from flawmill.operators.catalog.snapshots import snapshot_records, validate_snapshots
 from flawmill.sources import catalog_xml, xml_pieces
 from tests.samples import catalog, fetch, weakness
-from tests.support import frame, rows_of, tuples_of, zip_of
+from tests.support import frame, python_workers_per_task, rows_of, tuples_of, zip_of
 
 
 def parse(spark, xml: str) -> dict[str, dict]:
@@ -129,6 +129,15 @@ def test_each_kind_of_damage_has_its_reason(spark, any_size):
     assert tuples_of(snapshot_records(fetches), "fetch_id", "weakness_id") == [(1, "01"), (1, "1"), (2, "01"), (2, "1")]
 
 
+def test_the_newest_snapshots_are_unzipped_and_parsed_by_one_worker_per_task(spark, monkeypatch, any_size):
+    stored, materialize = [], snapshots.materialize
+    monkeypatch.setattr(snapshots, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    fetches = [fetch(1, "a", catalog(weakness("1"), weakness("2"))), fetch(2, "b", payload=b"junk")]
+    records = snapshots.newest_records(frame(spark, "catalog_fetches", fetches))
+    assert tuples_of(records, "fetch_id", "weakness_id") == [(1, "1"), (1, "2")]
+    assert max(map(python_workers_per_task, stored)) == 1
+
+
 def bronze_with(spark, column: str, values: list):
     return frame(
         spark, "weakness_bronze", [{"catalog_id": i, "weakness_id": "1", column: v} for i, v in enumerate(values)]

@@ -2,9 +2,11 @@
 
 import math
 import shutil
+import tracemalloc
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -59,6 +61,21 @@ def test_embeddings(spark, weights, broadcast_numbers):
     )
 
 
+def test_embedding_a_batch_of_long_texts_takes_less_memory_than_the_texts(spark, encoder, monkeypatch):
+    functions, arrow_udf = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda embed, kind: functions.append(embed) or arrow_udf(embed, kind))
+    encoder(asking(spark, "sql"), "query_text", ["request_id"])
+    texts = pa.array(["sql " * 900 + "shell " * 1_200, None, "other " * 500, "", "safe"] * 1_000)
+    tracemalloc.start()
+    try:
+        vectors = functions[0](texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert vectors.to_pylist() == [[0.6, 0.8], None, None, None, [-1.0, 0.0]] * 1_000
+    assert peak < texts.nbytes / 2
+
+
 @pytest.mark.parametrize("width, values", [(9, 4), (1_500, 4), (1_500, 300), (1_500, 10**6)])
 def test_top_cells_match_a_full_sort(width, values):
     random = np.random.default_rng(0)
