@@ -138,6 +138,23 @@ def test_the_newest_snapshots_are_unzipped_and_parsed_by_one_worker_per_task(spa
     assert max(map(python_workers_per_task, stored)) == 1
 
 
+@pytest.mark.parametrize("read", [snapshot_records, validate_snapshots])
+def test_all_snapshots_are_unzipped_and_read_by_one_worker_per_task(spark, read):
+    assert python_workers_per_task(read(frame(spark, "catalog_fetches", [fetch(1, "a")]))) == 1
+
+
+def test_a_small_archive_of_a_large_document_is_read_in_full(spark, monkeypatch):
+    monkeypatch.setattr(xml_pieces, "PIECE_BYTES", 100)
+    ids = [f"{number:02}" for number in range(30)]
+    sound, repeating = catalog(*map(weakness, ids)), catalog(*map(weakness, [*ids, "00"]))
+    fetches = frame(spark, "catalog_fetches", [fetch(1, "a", sound), fetch(2, "b", repeating)])
+    assert tuples_of(snapshot_records(fetches), "fetch_id", "weakness_id") == [(1, key) for key in ids]
+    assert tuples_of(validate_snapshots(fetches), "fetch_id", "xml_bytes", "records", "reject_reason") == [
+        (1, len(sound), 30, None),
+        (2, len(repeating), 31, "duplicate_id"),
+    ]
+
+
 def bronze_with(spark, column: str, values: list):
     return frame(
         spark, "weakness_bronze", [{"catalog_id": i, "weakness_id": "1", column: v} for i, v in enumerate(values)]
