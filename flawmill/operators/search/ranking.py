hybrid_search: count inside a tile that holds its whole catalog

Symptom: hybrid_search wrote 97 MB of shuffle and read 99 MB for 21 MB of input.
Evidence: 31 MB went to joining word statistics to questions, and 13 MB to 893,957 ranking rows that fused into 93,831 hits.
Fix: a tile that holds its whole catalog counts the statistics itself and passes on only entries that can win the fusion; catalogs of several shards keep the join and the merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 410 -> 401 s, shuffle 1.04 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.21 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 252 -> 111 MB; at 6 GB of input CPU 1036 -> 775 s, shuffle 5.26 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.23 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1107 -> 252 MB; with hot keys, at 1 GB of input CPU 483 -> 386 s, shuffle 1.03 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.21 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 252 -> 111 MB.

@@ -8,7 +8,10 @@ of the index and applies before ranking.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +71,8 @@ def keyword_search(
     tiling = Tiling(questions, entries, "catalog_id", tile)
 
     def search(asked: DataFrame) -> DataFrame:
-        return tiling.rankings(_with_statistics(asked, index), entries, [KeywordScorer], k).drop("scorer")
+        prepared = _with_words(asked, index, tiling) if where is None else _with_statistics(asked, index)
+        return tiling.rankings(prepared, entries, [KeywordScorer], k).drop("scorer")
 
     return _hits(questions, search)
 
@@ -86,8 +90,10 @@ def hybrid_search(
     tiling = Tiling(questions, entries, "catalog_id", tile)
 
     def search(asked: DataFrame) -> DataFrame:
-        prepared = encoder(_with_statistics(asked, index), "query_text", ["request_id"])
-        rankings = tiling.rankings(prepared, entries, [CosineScorer, KeywordScorer], FUSION_DEPTH)
+        worded = _with_words(asked, index, tiling) if where is None else _with_statistics(asked, index)
+        prepared = encoder(worded, "query_text", ["request_id"])
+        shortlist = partial(_fusion_shortlist, k=k)
+        rankings = tiling.rankings(prepared, entries, [CosineScorer, KeywordScorer], FUSION_DEPTH, shortlist)
         # One shuffle by question serves both the fusion and the final ranking.
         fused = (
             rankings.repartition("request_id")
@@ -147,6 +153,28 @@ def _hits(questions: DataFrame, search: Callable[[DataFrame], DataFrame]) -> Dat
     return once_per_question(questions.select("request_id", "catalog_id", "query_text").dropna(), search)
 
 
+def _fusion_shortlist(rankings: pa.Table, k: int) -> pa.Table:
+    """The rows of the entries that fewer than ``k`` others beat by fused score. Spark breaks the ties."""
+    question, entry = (
+        rankings[name].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+        for name in ("request_id", "weakness_id")
+    )
+    _, first_row, pair = np.unique(question * len(entry) + entry, return_index=True, return_inverse=True)
+    fused = np.bincount(pair, 1 / (FUSION_OFFSET + rankings["rank"].to_numpy()))
+    best_first = np.lexsort((-fused, question[first_row]))
+    sizes = np.bincount(question[first_row])
+    kth_best = fused[best_first[sizes.cumsum() - sizes + np.minimum(sizes, max(k, 1)) - 1]]
+    return rankings.filter(fused[pair] >= kth_best[question] - 10.0**-SCORE_PLACES)
+
+
+def _with_words(questions: DataFrame, index: DataFrame, tiling: Tiling) -> DataFrame:
+    """The questions with their ``wanted`` words, and with statistics only where a tile cannot count them itself."""
+    in_one_tile, in_several = tiling.split(questions)
+    _, large_catalogs = tiling.split(index)
+    wanted = F.sort_array(F.array_distinct(words("query_text")))
+    return stack(in_one_tile.withColumn("wanted", wanted), _with_statistics(in_several, large_catalogs))
+
+
 def _with_statistics(questions: DataFrame, index: DataFrame) -> DataFrame:
     """The questions with what a keyword search must know of their words and of their catalog.
 
@@ -169,8 +197,10 @@ def _with_statistics(questions: DataFrame, index: DataFrame) -> DataFrame:
             F.max("query_text").alias("query_text"),
             F.max(F.when(term == "", F.col("holders"))).alias("catalog_size"),
             F.max(F.when(term == "", F.col("mean_words"))).alias("mean_words"),
-            F.sort_array(F.collect_list(F.when(term != "", F.struct("term", "holders")))).alias("wanted"),
+            F.sort_array(F.collect_list(F.when(term != "", F.struct("term", "holders")))).alias("known"),
         )
+        .withColumns({"wanted": F.col("known.term"), "holders": F.col("known.holders")})
+        .drop("known")
     )
 
 

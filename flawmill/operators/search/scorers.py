@@ -26,6 +26,10 @@ class CosineScorer:
     def __init__(self, entries: pa.Table) -> None:
         self.embeddings = as_matrix(entries["embedding"])
 
+    @staticmethod
+    def prepare(questions: pa.Table, entries: pa.Table) -> pa.Table:
+        return questions
+
     def __call__(self, questions: pa.Table, scores: np.ndarray) -> None:
         np.matmul(as_matrix(questions["embedding"]), self.embeddings.T, out=scores)
 
@@ -43,10 +47,11 @@ class NearnessScorer(CosineScorer):
 
 
 class KeywordScorer:
-    """BM25 from the tile's postings. The questions bring the statistics of the whole catalog."""
+    """BM25 from the tile's postings. The questions bring the catalog's statistics, unless the tile holds all of it."""
 
     floor = 0.0
-    question_columns, entry_columns = ("catalog_size", "mean_words", "wanted"), ("word_count", "terms", "term_counts")
+    question_columns = ("catalog_size", "mean_words", "wanted", "holders")
+    entry_columns = ("word_count", "terms", "term_counts")
 
     def __init__(self, entries: pa.Table) -> None:
         terms = entries["terms"].combine_chunks()
@@ -59,13 +64,31 @@ class KeywordScorer:
         self.lengths = entries["word_count"].to_numpy()
         self.gains: dict[str, tuple] = {}
 
+    @staticmethod
+    def prepare(questions: pa.Table, entries: pa.Table) -> pa.Table:
+        """Give questions that came without statistics those of the tile."""
+        if not questions["catalog_size"].null_count:
+            return questions
+        lengths = entries["word_count"].filter(entries["terms"].is_valid())
+        terms, counts = pc.value_counts(pc.list_flatten(entries["terms"])).flatten()
+        wanted = questions["wanted"].combine_chunks()
+        return pa.table(
+            {
+                "request_id": questions["request_id"],
+                "catalog_size": pa.repeat(len(lengths), len(wanted)),
+                "mean_words": pa.repeat(pc.mean(lengths), len(wanted)),
+                "wanted": wanted,
+                "holders": pa.ListArray.from_arrays(wanted.offsets, counts.take(pc.index_in(wanted.values, terms))),
+            }
+        )
+
     def __call__(self, questions: pa.Table, scores: np.ndarray) -> None:
         scores.fill(0.0)
         catalog = questions["catalog_size"][0].as_py(), questions["mean_words"][0].as_py()
-        for row, wanted in zip(scores, questions["wanted"].to_numpy()):
-            for word in wanted:
-                if (term := word["term"]) in self.numbers:
-                    holders, gains = self.gains.get(term) or self._weigh(term, word["holders"], *catalog)
+        for row, terms, counts in zip(scores, questions["wanted"].to_pylist(), questions["holders"].to_pylist()):
+            for term, all_holders in zip(terms, counts):
+                if term in self.numbers:
+                    holders, gains = self.gains.get(term) or self._weigh(term, all_holders, *catalog)
                     row[holders] += gains
 
     def _weigh(self, term: str, all_holders: int, catalog_size: int, mean_words: float) -> tuple:

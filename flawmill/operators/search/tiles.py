@@ -8,7 +8,7 @@ has met several tiles, Spark then merges their winners.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -32,6 +32,9 @@ _BLOCK_RANGE = 16.0
 
 _SCORE_SCHEMA = "score double, rounded double, rank int, scorer byte"
 
+# Picks, from the final rankings of a tile's questions, the rows that the caller still needs.
+Shortlist = Callable[[pa.Table], pa.Table]
+
 
 class Scorer(Protocol):
     """Made from a tile's entries. An entry is a hit only if it scores above ``floor``."""
@@ -42,6 +45,10 @@ class Scorer(Protocol):
 
     def __init__(self, entries: pa.Table) -> None: ...
 
+    @staticmethod
+    def prepare(questions: pa.Table, entries: pa.Table) -> pa.Table:
+        """The questions, completed from all of the tile's entries, including those that cannot be hits."""
+
     def __call__(self, questions: pa.Table, scores: np.ndarray) -> None:
         """Fill ``scores``, which has a row per question and a column per entry."""
 
@@ -81,10 +88,25 @@ class Tiling:
         self.large_groups = Lookup(large, [group])
         self.is_sharded = not (self.large_groups.is_empty or large.where(F.col("shards") > 1).isEmpty())
 
-    def winners(self, questions: DataFrame, entries: DataFrame, scorers: Sequence[type[Scorer]], k: int) -> DataFrame:
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the groups whose entries all fit in one tile, and those of the other groups."""
+        if not self.is_sharded:
+            return rows, rows.limit(0)
+        marked, fits = self.large_groups.attach(rows), F.coalesce("shards", F.lit(1)) == 1
+        return marked.where(fits).select(rows.columns), marked.where(~fits).select(rows.columns)
+
+    def winners(
+        self,
+        questions: DataFrame,
+        entries: DataFrame,
+        scorers: Sequence[type[Scorer]],
+        k: int,
+        shortlist: Shortlist | None = None,
+    ) -> DataFrame:
         """The ``k`` best entries of every shard for each question and ``scorer``, which is given by its place.
 
         Their ``rank`` is that within the shard. All scorers share one shuffle, of just the columns that they read.
+        A group with one shard gives only the winners on the ``shortlist``.
         """
         group, key = self.group, self.key
         asking = dict.fromkeys(["request_id", group, *(name for each in scorers for name in each.question_columns)])
@@ -92,6 +114,7 @@ class Tiling:
         blocks, shards = F.coalesce("blocks", F.lit(1)), F.coalesce("shards", F.lit(1))
         question_tiles = self.large_groups.attach(questions.where(F.col(group).isNotNull())).select(
             *asking,
+            *([(shards == 1).alias("is_final")] if shortlist else []),
             F.pmod(F.xxhash64("request_id"), blocks).alias("block"),
             F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
         )
@@ -104,7 +127,8 @@ class Tiling:
         def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
             found = [search_tile(asked, offered, scorer, k, key) for scorer in scorers]
             places = np.repeat(np.arange(len(found), dtype=np.int8), [len(hits) for hits in found])
-            return pa.concat_tables(found).append_column("scorer", pa.array(places))
+            ranked = pa.concat_tables(found).append_column("scorer", pa.array(places))
+            return shortlist(ranked) if shortlist and ranked.num_rows and asked["is_final"][0].as_py() else ranked
 
         keys = StructType([questions.schema["request_id"], *[entries.schema[name] for name in key]])
         return (
@@ -113,13 +137,26 @@ class Tiling:
             .applyInArrow(search, StructType([*keys.toNullable(), *StructType.fromDDL(_SCORE_SCHEMA)]))
         )
 
-    def rankings(self, questions: DataFrame, entries: DataFrame, scorers: Sequence[type[Scorer]], k: int) -> DataFrame:
+    def rankings(
+        self,
+        questions: DataFrame,
+        entries: DataFrame,
+        scorers: Sequence[type[Scorer]],
+        k: int,
+        shortlist: Shortlist | None = None,
+    ) -> DataFrame:
         """:meth:`best_matches` by each ``scorer``, for questions that belong to one group only.
 
         If no group has several shards, a tile's ranks are final and no winner is shuffled.
         """
-        ranked = self.winners(questions, entries, scorers, k)
-        if self.is_sharded:
+        ranked = self.winners(questions, entries, scorers, k, shortlist)
+        if self.is_sharded and shortlist:
+            # A shortlist leaves gaps in the ranks of a group with one shard, which the merge must not close.
+            final = F.when(F.coalesce("shards", F.lit(1)) == 1, F.col("rank"))
+            marked = self.large_groups.attach(ranked).withColumn("final_rank", final)
+            merged = top_per_key(marked, ["request_id", "scorer"], best_first(self.key), k)
+            ranked = merged.withColumn("rank", F.coalesce("final_rank", "rank"))
+        elif self.is_sharded:
             ranked = top_per_key(ranked, ["request_id", "scorer"], best_first(self.key), k)
         return ranked.select("request_id", "rank", *self.key, "score", "scorer")
 
@@ -164,6 +201,7 @@ def _among_first(rows: np.ndarray, k: int) -> np.ndarray:
 
 def search_tile(questions: pa.Table, entries: pa.Table, scorer: type[Scorer], k: int, key: Sequence[str]) -> pa.Table:
     """The ``k`` best entries of each question, in the order of the questions and then best first."""
+    questions = scorer.prepare(questions, entries)
     # Rows without an embedding drop out here: a Spark filter on that column would compute it a second time.
     questions = questions.select(["request_id", *scorer.question_columns]).drop_null().combine_chunks()
     entries = entries.select([*key, *scorer.entry_columns]).drop_null().sort_by([(name, "ascending") for name in key])

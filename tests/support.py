@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 import tarfile
 import zipfile
 from collections.abc import Iterable
@@ -68,6 +69,12 @@ def python_workers_per_task(result: DataFrame) -> int:
     return longest(result._jdf.queryExecution().sparkPlan(), 0)
 
 
+def shuffle_keys(result: DataFrame) -> list[list[str]]:
+    """The columns by which each shuffle of the plan deals out its rows."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return [re.findall(r"(\w+)#", key) for key in re.findall(r"Exchange hashpartitioning\((.*)\)", plan)]
+
+
 def only(rows: Iterable[dict], *columns: str) -> list[dict]:
     return [{name: row[name] for name in columns} for row in rows]
 

@@ -19,12 +19,13 @@ from flawmill.operators.intake.requests import search_questions
 from flawmill.operators.search import ranking
 from flawmill.operators.search.context import with_context
 from flawmill.operators.search.entries import index_entries
-from flawmill.operators.search.tiles import TileSize, top_cells
+from flawmill.operators.search.tiles import TileSize, Tiling, top_cells
 from flawmill.plans import inputs, search, search_sql
+from flawmill.sources.scratch import materialize
 from flawmill.sources.store import save_table
 from flawmill.sources.tables import read_table
 from tests.samples import word_weights
-from tests.support import assert_same_rows, frame, only, rows_of, run_sql, tuples_of
+from tests.support import assert_same_rows, frame, only, rows_of, run_sql, shuffle_keys, tuples_of
 
 HIT = ["request_id", "rank", "weakness_id", "score"]
 
@@ -122,6 +123,47 @@ def test_winners_are_merged_only_if_a_catalog_has_several_shards(spark, encoder)
     assert_same_rows(whole, expected)
 
 
+@pytest.fixture(scope="module")
+def uneven(spark, encoder):
+    """Questions and an index of a large, a small and a wordless catalog, with nulls, empty texts and repeated IDs."""
+    large = [(1, str(i), "sql " * (i % 4) + "shell " * (i % 7) + "other " * (i % 3)) for i in range(60)]
+    small = [(2, str(i), "sql " * i + "shell k " * (8 - i) + "other " * (i * 5 % 8)) for i in range(8)]
+    odd = [(2, None, "sql sql"), (2, "8", None), (2, "9", ""), small[3], (3, "1", ""), (4, "1", None), (None, "1", "k")]
+    entries = [{"catalog_id": c, "weakness_id": i, "title": t, "search_text": t} for c, i, t in large + small + odd]
+    asked = product([1, 2, 3, 4, 5, None], ["sql", "Shell other sql sql", "other", "k absent", "", None])
+    rows = [{"request_id": i, "catalog_id": c, "query_text": text} for i, (c, text) in enumerate(asked)]
+    questions = frame(spark, "request_id bigint, catalog_id bigint, query_text string", [*rows, rows[7]])
+    return questions, materialize(index_entries(frame(spark, SILVER_SCHEMA, entries), encoder))
+
+
+def test_hybrid_hits_do_not_depend_on_which_catalogs_fit_a_tile(uneven, encoder):
+    none_fit, *others = (ranking.hybrid_search(*uneven, encoder, 3, tile=TileSize(64, size)) for size in (4, 20, 60))
+    assert len(expected := rows_of(none_fit)) == 27
+    for hits in others:
+        assert_same_rows(hits, expected, tolerance=0)
+
+
+def test_word_statistics_count_entries_without_an_id_but_not_those_without_text(spark, uneven):
+    # Of the 11 texts of catalog 2, 9 hold the word. They have 150 words, and the best has it 7 times in 12.
+    score = math.log(1 + 2.5 / 9.5) * 2.2 * 7 / (7 + 1.2 * (0.25 + 0.75 * 12 / (150 / 11)))
+    for size in (4, 20):
+        hits = ranking.keyword_search(asking(spark, "sql", catalog_id=2), uneven[1], 1, tile=TileSize(64, size))
+        assert tuples_of(hits, "weakness_id", "score") == [("7", pytest.approx(score, rel=1e-12))]
+
+
+def test_words_are_shuffled_only_if_a_catalog_does_not_fit_a_tile(uneven, encoder):
+    searches = (ranking.hybrid_search(*uneven, encoder, tile=TileSize(64, size)) for size in (60, 59))
+    assert [any("term" in key for key in shuffle_keys(hits)) for hits in searches] == [False, True]
+
+
+def test_only_entries_that_can_win_the_fusion_leave_their_tile(spark, encoder, monkeypatch):
+    left, winners = [], Tiling.winners
+    monkeypatch.setattr(Tiling, "winners", lambda *arguments: left.append(winners(*arguments)) or left[-1])
+    index = index_entries(silver_of(spark, {str(i): "sql" for i in range(10, 70)}), encoder)
+    ranking.hybrid_search(asking(spark, "sql"), index, encoder, k=2)
+    assert tuples_of(left[0], "weakness_id", "scorer") == [("10", 0), ("10", 1), ("11", 0), ("11", 1)]
+
+
 def test_questions_that_cannot_match_give_no_rows(spark, encoder):
     index = index_entries(silver_of(spark, {"1": "sql", "2": "unknown words"}), encoder)
     for questions in (
