routed_search: count word statistics in the tile under a filter too

Symptom: routed_search wrote 81 MB of shuffle and read 82 MB for 21 MB of input.
Evidence: its title filter kept tiles from seeing whole catalogs, so 27 MB still went to joining word statistics to questions.
Fix: where a catalog fits a tile, entries that fail the filter send only their words there, to be counted but never ranked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 472 -> 363 s, shuffle 0.89 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.27 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 294 -> 164 MB; at 6 GB of input CPU 1223 -> 803 s, shuffle 4.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.55 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 805 -> 285 MB; with hot keys, at 1 GB of input CPU 510 -> 418 s, shuffle 0.90 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.27 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 294 -> 164 MB.

@@ -67,12 +67,11 @@ def keyword_search(
 
     Word statistics are those of the catalog's whole index, whatever ``where`` lets through.
     """
-    entries = _passing(index, where)
-    tiling = Tiling(questions, entries, "catalog_id", tile)
+    unfiltered = Tiling(questions, index, "catalog_id", tile)
+    entries, tiling = _filter_tiles(questions, index, unfiltered, where, tile)
 
     def search(asked: DataFrame) -> DataFrame:
-        prepared = _with_words(asked, index, tiling) if where is None else _with_statistics(asked, index)
-        return tiling.rankings(prepared, entries, [KeywordScorer], k).drop("scorer")
+        return tiling.rankings(_with_words(asked, index, unfiltered), entries, [KeywordScorer], k).drop("scorer")
 
     return _hits(questions, search)
 
@@ -86,12 +85,11 @@ def hybrid_search(
     tile: TileSize = TILE_SIZE,
 ) -> DataFrame:
     """The ``k`` entries that rank best by meaning and by keywords together."""
-    entries = _passing(index, where)
-    tiling = Tiling(questions, entries, "catalog_id", tile)
+    unfiltered = Tiling(questions, index, "catalog_id", tile)
+    entries, tiling = _filter_tiles(questions, index, unfiltered, where, tile)
 
     def search(asked: DataFrame) -> DataFrame:
-        worded = _with_words(asked, index, tiling) if where is None else _with_statistics(asked, index)
-        prepared = encoder(worded, "query_text", ["request_id"])
+        prepared = encoder(_with_words(asked, index, unfiltered), "query_text", ["request_id"])
         shortlist = partial(_fusion_shortlist, k=k)
         rankings = tiling.rankings(prepared, entries, [CosineScorer, KeywordScorer], FUSION_DEPTH, shortlist)
         # One shuffle by question serves both the fusion and the final ranking.
@@ -153,6 +151,22 @@ def _hits(questions: DataFrame, search: Callable[[DataFrame], DataFrame]) -> Dat
     return once_per_question(questions.select("request_id", "catalog_id", "query_text").dropna(), search)
 
 
+def _filter_tiles(
+    questions: DataFrame, index: DataFrame, unfiltered: Tiling, where: Column | None, tile: TileSize
+) -> tuple[DataFrame, Tiling]:
+    """The entries that a keyword search sends to its tiles, and how they are cut.
+
+    A tile that holds a whole catalog counts its word statistics, so it also gets the words of the entries that
+    fail ``where``. They come without an ID and cannot be hits. Larger catalogs are cut by what passes.
+    """
+    entries = _passing(index, where)
+    if where is None:
+        return entries, unfiltered
+    left_out, _ = unfiltered.split(index.where(~where.eqNullSafe(True)).select("catalog_id", "word_count", "terms"))
+    entries = stack(entries, left_out)
+    return entries, Tiling(questions, entries, "catalog_id", tile) if unfiltered.is_sharded else unfiltered
+
+
 def _fusion_shortlist(rankings: pa.Table, k: int) -> pa.Table:
     """The rows of the entries that fewer than ``k`` others beat by fused score. Spark breaks the ties."""
     question, entry = (

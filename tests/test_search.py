@@ -185,6 +185,23 @@ def test_a_cited_id_is_looked_up_without_fallback(spark, encoder):
     ]
 
 
+def test_leaving_out_deprecated_titles_shuffles_no_words(uneven, encoder):
+    assert not any("term" in key for key in shuffle_keys(ranking.routed_search(*uneven, encoder)))
+
+
+def test_entries_that_a_filter_leaves_out_still_count_in_word_statistics(uneven):
+    # The condition is false for some entries and null for others.
+    where = F.when(F.col("weakness_id") > "2", F.col("weakness_id") < "6")
+    columns = ["request_id", "weakness_id", "score"]
+    assert (expected := tuples_of(ranking.keyword_search(*uneven, 60).where(where), *columns))
+    for size in (4, 50, 60):
+        assert tuples_of(ranking.keyword_search(*uneven, 60, where, TileSize(64, size)), *columns) == expected
+
+
+def test_a_filter_that_nothing_passes_gives_no_hits(uneven, encoder):
+    assert ranking.hybrid_search(*uneven, encoder, where=F.col("title") == "absent").isEmpty()
+
+
 def test_a_filter_on_silver_applies_before_ranking(spark, encoder, tmp_path):
     silver = silver_of(spark, {"1": "sql"}).union(silver_of(spark, {"2": "safe"}, likelihood_of_exploit="High"))
     index = SearchIndex(spark, str(tmp_path / "index"), encoder)
