explanation_prompts: put contexts together after the last shuffle

Symptom: explanation_prompts wrote and read 301 MB of shuffle for 21 MB of input.
Evidence: the text of 345,748 hits was shuffled twice, 119 MB to group it by question and 104 MB to join it to requests.
Fix: hits travel as IDs, and each block of about 1,024 questions of a catalog gets one copy of the texts that it shows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 624 -> 522 s, shuffle 2.69 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.48 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 1627 -> 1394 s, shuffle 17.71 -> 4.93 GB, spill 0.16 -> 0.00 GB, read 2.34 -> 2.87 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 203 -> 210 MB; with hot keys, at 1 GB of input CPU 536 -> 637 s, shuffle 2.68 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.48 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -4,15 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flawmill.functions.text import is_blank
 from flawmill.models.encoder import TextEncoder
+from flawmill.operators.relational import Lookup
 from flawmill.operators.search.ranking import nearest_entries, once_per_question, with_columns
+from flawmill.sources.scratch import materialize
 
 HEADING = "### Related CWE Information\n\n"
 
+# About this many questions of a catalog share one copy of their hits' text. A task holds one such block at a time.
+BLOCK_QUESTIONS = 1_024
+
+_SHOWN_SCHEMA = "shown array<struct<rank: bigint, weakness_id: string, lines: string>>"
+
 
 def describe(columns: Sequence[str]) -> Column:
     """One Markdown list line per column that is not blank."""
@@ -28,20 +39,59 @@ def with_context(
 ) -> DataFrame:
     """Add to every question the ``weakness_ids`` of its ``k`` nearest entries, and the ``context`` that shows them.
 
-    A hit shows all columns of its silver row but the catalog and the search text. The text is gathered once for
-    each distinct question, however many requests ask it.
+    A hit shows all columns of its silver row but the catalog and the search text. Each distinct question is
+    searched once, however many requests ask it. Contexts are put together after the last shuffle.
     """
     described = silver.withColumn("lines", describe(silver.drop("catalog_id", "search_text").columns))
-    section = F.concat(F.lit("**Document "), F.col("rank").cast("string"), F.lit(":**\n"), "lines", F.lit("\n"))
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "weakness_id", section.alias("section")))).alias("ranked")
+    best_first = F.sort_array(F.collect_list(F.struct("rank", "weakness_id")))["weakness_id"].alias("hits")
 
     def gather(asked: DataFrame) -> DataFrame:
-        hits = nearest_entries(asked, questions, index, encoder, k)
-        return with_columns(hits, described, ["lines"]).groupBy("request_id").agg(ranked)
+        return nearest_entries(asked, questions, index, encoder, k).groupBy("request_id").agg(best_first)
+
+    def as_section(hit: Column) -> Column:
+        section = F.concat(F.lit("**Document "), hit["rank"].cast("string"), F.lit(":**\n"), hit["lines"], F.lit("\n"))
+        return F.struct(hit["rank"].alias("rank"), hit["weakness_id"].alias("weakness_id"), section.alias("section"))
 
     asking = questions.select("catalog_id", "query_text", F.struct("*").alias("question"))
-    return once_per_question(asking, gather, "left").select(
+    shown = _show_hits(materialize(once_per_question(asking, gather, "left")), described)
+    return shown.withColumn("ranked", F.sort_array(F.transform("shown", as_section))).select(
         "question.*",
         F.coalesce("ranked.weakness_id", F.array()).alias("weakness_ids"),
         F.concat_ws("", F.lit(HEADING), "ranked.section").alias("context"),
     )
+
+
+def _show_hits(answered: DataFrame, described: DataFrame) -> DataFrame:
+    """Replace the ``hits`` of each ``question``, IDs in rank order, with the rank, ID and lines to be ``shown``.
+
+    Questions of one catalog share many hits. So they meet in blocks, and a weakness's text is sent once to each
+    block that shows it, not once for every hit.
+    """
+    # Counting by hash also cuts up the questions without a catalog, which a join on the ID would miss.
+    keyed = answered.withColumn("catalog_hash", F.xxhash64("question.catalog_id"))
+    cuts = keyed.groupBy("catalog_hash").agg(F.ceil(F.count("*") / BLOCK_QUESTIONS).alias("blocks"))
+    counted = Lookup(cuts.where(F.col("blocks") > 1), ["catalog_hash"]).attach(keyed)
+    block = F.pmod(F.xxhash64("question.request_id"), F.coalesce("blocks", F.lit(1)))
+
+    asking = counted.select("question.catalog_id", block.alias("block"), "question", "hits")
+    wanted = counted.select("question.catalog_id", block.alias("block"), F.explode("hits").alias("weakness_id"))
+    return (
+        asking.groupBy("catalog_id", "block")
+        .cogroup(with_columns(wanted.distinct(), described, ["lines"]).groupBy("catalog_id", "block"))
+        .applyInArrow(_join_block, StructType([answered.schema["question"], *StructType.fromDDL(_SHOWN_SCHEMA)]))
+    )
+
+
+def _join_block(questions: pa.Table, weaknesses: pa.Table) -> pa.Table:
+    """An inner join of a block's hits with its weaknesses, gathered into one row for every question."""
+    asker = pc.list_parent_indices(questions["hits"]).to_numpy()
+    rank = np.arange(len(asker)) - np.searchsorted(asker, asker) + 1
+    hits = pa.table({"asker": asker, "rank": rank, "weakness_id": pc.list_flatten(questions["hits"])})
+    # Row numbers stand in for the text until the end, so that it is copied only once.
+    rows = pa.table({"weakness_id": weaknesses["weakness_id"], "row": np.arange(len(weaknesses))})
+    joined = hits.join(rows, "weakness_id", join_type="inner", use_threads=False).sort_by("asker")
+    asker, rank, ids, row = (joined[name].combine_chunks() for name in ("asker", "rank", "weakness_id", "row"))
+    lines = weaknesses["lines"].combine_chunks().take(row)
+    shown = pa.StructArray.from_arrays([rank, ids, lines], ["rank", "weakness_id", "lines"])
+    offsets = np.searchsorted(asker, np.arange(len(questions) + 1)).astype(np.int32)
+    return pa.table({"question": questions["question"], "shown": pa.ListArray.from_arrays(offsets, shown)})

@@ -16,7 +16,7 @@ from flawmill.jobs.search import CellIndex, SearchIndex, cut_over
 from flawmill.models.encoder import WordVectorEncoder
 from flawmill.operators.catalog.silver import SILVER_SCHEMA
 from flawmill.operators.intake.requests import search_questions
-from flawmill.operators.search import ranking
+from flawmill.operators.search import context, ranking
 from flawmill.operators.search.context import with_context
 from flawmill.operators.search.entries import index_entries
 from flawmill.operators.search.tiles import TileSize, Tiling, top_cells
@@ -223,6 +223,45 @@ def test_context_leaves_out_blank_values(spark, encoder):
     ]
 
 
+def test_questions_that_share_a_hit_share_one_copy_of_its_text(spark, encoder, monkeypatch):
+    joined, attach = [], context.with_columns
+    monkeypatch.setattr(context, "with_columns", lambda *arguments: joined.append(attach(*arguments)) or joined[-1])
+    silver = silver_of(spark, {"1": "sql", "2": "shell", "3": "k"})
+    questions = asking(spark, *(f"sql {i}" for i in range(20)))
+    contexts = with_context(questions, index_entries(silver, encoder), silver, encoder, k=2)
+    assert tuples_of(contexts, "weakness_ids") == [(["1", "3"],)] * 20
+    assert tuples_of(joined[0], "weakness_id") == [("1",), ("3",)]
+
+
+@pytest.mark.parametrize("block", [1, 100])
+def test_context_of_odd_questions_and_a_stale_index(spark, encoder, many_partitions, monkeypatch, block):
+    monkeypatch.setattr(context, "BLOCK_QUESTIONS", block)
+    index = index_entries(silver_of(spark, {"1": "sql", "2": "k", "3": "shell"}), encoder)
+    # Silver has lost weakness 2, holds 3 twice, and has another weakness 1 in another catalog.
+    silver = silver_of(spark, {"1": "a", "3": "c"}).union(silver_of(spark, {"3": "b"}))
+    silver = silver.union(silver_of(spark, {"1": "other"}, catalog_id=2))
+    asked = [(0, 1, "sql"), (0, 1, "sql"), (0, 1, "shell"), (None, 1, "sql")]
+    asked += [(1, None, "sql"), (2, None, "sql"), (3, 2, "sql"), (4, 1, None), (5, 1, "")]
+    rows = [{"request_id": i, "catalog_id": c, "query_text": text} for i, c, text in asked]
+    questions = frame(spark, "request_id bigint, catalog_id bigint, query_text string", rows)
+    shown = {
+        (1, "sql"): [(1, "1", "a"), (3, "3", "b"), (3, "3", "c")],
+        (1, "shell"): [(1, "3", "b"), (1, "3", "c"), (3, "1", "a")],
+    }
+
+    def expected(row: dict) -> dict:
+        hits = shown.get((row["catalog_id"], row["query_text"]), [])
+        sections = "".join("**Document {}:**\n- Weakness Id: {}\n- Title: {}\n\n".format(*hit) for hit in hits)
+        return {**row, "weakness_ids": [key for _, key, _ in hits], "context": context.HEADING + sections}
+
+    assert_same_rows(with_context(questions, index, silver, encoder), map(expected, rows))
+
+
+def test_no_questions_give_no_contexts(spark, encoder):
+    silver = silver_of(spark, {"1": "sql"})
+    assert with_context(asking(spark), index_entries(silver, encoder), silver, encoder).isEmpty()
+
+
 @pytest.fixture
 def indexed(spark, encoder, tmp_path):
     """Catalog tables, their index, and a function that publishes a new bronze state to silver."""
